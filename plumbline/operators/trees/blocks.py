@@ -1,0 +1,156 @@
+"""The train rows in the compact form that tree growing reads hundreds of times."""
+
+from __future__ import annotations
+
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel, TaskContext
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from plumbline.functions.columns import column
+from plumbline.functions.hashing import key_hash
+from plumbline.operators.summary import Summary, value_buckets
+from plumbline.operators.training_set import TrainingSet
+from plumbline.operators.trees.ensemble import Trees, feature_matrix
+from plumbline.session import shared_folder, ship_package
+from plumbline.sources import files
+
+MAX_BINS = 64
+# The fold that a fit on all train rows leaves out.
+NO_FOLD = -1
+
+# Below this many pairs of tree and row, a task spends more time starting than working.
+_MIN_WORK_PER_TASK = 32_768
+_MAX_ROWS_PER_TASK = 1_000_000
+_MERGE_FAN_IN = 32
+
+
+class Block(NamedTuple):
+    """A few thousand rows: their key hashes, folds, labels in `Binning` units and cells."""
+
+    number: tuple[int, int]
+    keys: np.ndarray
+    folds: np.ndarray
+    labels: np.ndarray
+    cells: np.ndarray
+
+
+@dataclass(frozen=True, eq=False)
+class Binning:
+    """Turns features into histogram cells and labels into whole numbers, and trees back.
+
+    The bins of all features are numbered through as cells. ``thresholds`` holds each cell's upper
+    end and ``features`` its feature. Labels count steps of ``unit`` from ``origin``; their sums are
+    then exact, so the trees do not depend on partitioning or on the order in which tasks finish.
+    """
+
+    thresholds: np.ndarray
+    features: np.ndarray
+    origin: float
+    unit: float
+
+    @classmethod
+    def fit(cls, data: TrainingSet, max_bins: int = MAX_BINS) -> Binning:
+        preparation, labels = data.preparation, data.labels
+        buckets = value_buckets(preparation.apply(data.rows), preparation.value_fields)
+        ends = [_equal_weight_ends(parts, max_bins) for parts in buckets.values()]
+        ends += [[0.5, math.inf]] * (len(preparation.feature_names) - len(ends))
+        features = np.repeat(np.arange(len(ends)), [len(bins) for bins in ends])
+
+        # As many bits as leave room, in a double, for a sum over all rows and features.
+        bits = int(np.clip(51 - math.log2(labels.n * len(ends)), 20, 36))
+        unit = 2.0 ** (math.frexp(labels.hi - labels.lo)[1] - bits)
+        return cls(np.concatenate(ends), features, (labels.lo + labels.hi) / 2, unit)
+
+    @property
+    def n_cells(self) -> int:
+        return len(self.features)
+
+    @property
+    def n_features(self) -> int:
+        return int(self.features[-1]) + 1
+
+    @cached_property
+    def first_cells(self) -> np.ndarray:
+        """Where each feature's cells begin, and last, where they all end."""
+        return np.searchsorted(self.features, np.arange(self.n_features + 1))
+
+    def cells(self, matrix: np.ndarray) -> np.ndarray:
+        cells = np.empty(matrix.shape, np.min_scalar_type(self.n_cells))
+        for feature, (first, end) in enumerate(zip(self.first_cells, self.first_cells[1:])):
+            cells[:, feature] = first + self.thresholds[first:end].searchsorted(matrix[:, feature])
+        return cells
+
+    def restore(self, trees: Trees, weight: float = 1.0) -> Trees:
+        """Trees over cells and label units, as trees over features and labels."""
+        thresholds = self.thresholds[trees.threshold]
+        return replace(trees, threshold=thresholds, value=trees.value * (self.unit * weight))
+
+
+def _equal_weight_ends(buckets: Sequence[Summary], max_bins: int) -> list[float]:
+    """Upper ends of bins that hold about equally many rows. They are values of the data."""
+    chosen = np.arange(len(buckets))
+    if len(buckets) > max_bins:
+        passed = np.cumsum([bucket.n for bucket in buckets])
+        chosen = np.unique(passed.searchsorted(passed[-1] * np.arange(1, max_bins) / max_bins))
+    return [*(buckets[at].hi for at in chosen if at < len(buckets) - 1), math.inf]
+
+
+def pack_blocks(data: TrainingSet, binning: Binning, trees_per_pass: int) -> RDD[Block]:
+    """The train rows as blocks, spread evenly over as many tasks as the work per pass can use."""
+    spark = data.rows.sparkSession
+    ship_package(spark)
+    useful = math.ceil(data.labels.n * trees_per_pass / _MIN_WORK_PER_TASK)
+    needed = math.ceil(data.labels.n / _MAX_ROWS_PER_TASK)
+    tasks = max(2, needed, min(useful, spark.sparkContext.defaultParallelism))
+    fields = data.preparation.fields
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for position, batch in enumerate(batches):
+            block = Block(
+                (TaskContext.get().partitionId(), position),
+                batch["key"].to_numpy().astype(np.uint64),
+                batch["fold"].to_numpy().astype(np.int16),
+                np.rint((batch["label"].to_numpy() - binning.origin) / binning.unit),
+                binning.cells(feature_matrix(batch.select(fields), binning.n_features)),
+            )
+            yield pa.record_batch({"block": [pickle.dumps(block)]})
+
+    prepared = data.preparation.apply(data.rows).select(
+        (key_hash(data.key, data.seed) if data.key else F.lit(0)).alias("key"),
+        (F.col("fold") if data.key else F.lit(0)).alias("fold"),
+        column(data.label).cast("double").alias("label"),
+        *fields,
+    )
+    packed = prepared.repartition(tasks).mapInArrow(pack, "block binary")
+    return packed.rdd.map(lambda row: pickle.loads(row.block))
+
+
+def keep(spark: SparkSession, blocks: RDD, durable: bool) -> RDD:
+    """Cache ``blocks``; if ``durable``, also write them to the shared folder and cut lineage."""
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    if durable:
+        shared_folder(spark)
+        blocks.checkpoint()
+    return blocks
+
+
+def release(spark: SparkSession, blocks: RDD) -> None:
+    """Drop the cache and the checkpoint that `keep` made for ``blocks``."""
+    blocks.unpersist()
+    if blocks.isCheckpointed():
+        files.remove_own(spark, blocks.getCheckpointFile())
+
+
+def sum_over_partitions(blocks: RDD, measure: Callable[[Iterable], np.ndarray]) -> np.ndarray:
+    """Add up one array per partition, in tiers so that no process gets more than a few dozen."""
+    tiers = max(1, math.ceil(math.log(blocks.getNumPartitions(), _MERGE_FAN_IN)))
+    return blocks.mapPartitions(lambda part: [measure(part)]).treeReduce(np.add, tiers)

@@ -1,0 +1,90 @@
+"""Finishing one small node of a forest inside a task.
+
+Deep nodes hold a handful of rows each, so ordering those rows is far cheaper than filling a
+histogram per node. The splits chosen are the same as those of `best_splits`.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+
+from plumbline.operators.trees.blocks import Binning
+from plumbline.operators.trees.growth import Growth, Splits, error_fall
+
+# A sort key packs node, cell and row into this many bits each.
+KEY_BITS = 21
+_KEY_MASK = (1 << KEY_BITS) - 1
+
+
+def grow_branch(
+    binning: Binning,
+    root: np.void,
+    cells: np.ndarray,
+    weights: np.ndarray,
+    labels: np.ndarray,
+    candidates: Callable[[np.ndarray], np.ndarray],
+    max_depth: int,
+) -> Growth:
+    """Grow the node ``root`` from its rows. ``candidates`` gives the features for node paths."""
+    growth = Growth(binning, 1)
+    for name in ("depth", "path", "weight", "total"):
+        growth.nodes[name] = root[name]
+    flat, width = cells.ravel(), cells.shape[1]
+    weights = weights.astype(np.float64)
+    totals = weights * labels
+
+    rows = np.flatnonzero(weights)
+    nodes, owners = growth.roots, np.zeros(len(rows), np.intp)
+    for _ in range(root["depth"], max_depth):
+        if not len(rows):
+            break
+        features = candidates(growth.nodes["path"][nodes]).T.take(owners, axis=1)
+        tried = flat.take(features + rows * width)
+        splits = _best_ordered_splits(owners, tried, weights.take(rows), totals.take(rows))
+        children = growth.split(nodes, splits).ravel()
+
+        was_split = splits.gain > 0
+        rows, owners = rows[was_split[owners]], owners[was_split[owners]]
+        last_left = splits.cell[owners]
+        goes_right = flat.take(rows * width + binning.features[last_left]) > last_left
+        owners = 2 * (was_split.cumsum() - 1)[owners] + goes_right
+        # A child with a single row is a leaf already.
+        divisible = np.bincount(owners, minlength=len(children)) > 1
+        rows, owners = rows[divisible[owners]], owners[divisible[owners]]
+        nodes, owners = children[divisible], (divisible.cumsum() - 1)[owners]
+    return growth
+
+
+def _best_ordered_splits(
+    owners: np.ndarray, tried: np.ndarray, weights: np.ndarray, totals: np.ndarray
+) -> Splits:
+    """``tried[k, r]`` is row ``r``'s cell in the ``k``-th candidate feature of its node."""
+    n_rows = len(owners)
+    keys = tried.astype(np.int64)
+    keys <<= KEY_BITS
+    keys |= (owners << 2 * KEY_BITS) | np.arange(n_rows)
+    keys.sort(axis=1)
+    order = keys & _KEY_MASK
+    keys >>= KEY_BITS
+    node = keys[0] >> KEY_BITS
+
+    def running(amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        per_node = np.bincount(owners, amounts)
+        left = amounts.take(order).cumsum(axis=1)
+        left -= (per_node.cumsum() - per_node).take(node)
+        return left, per_node.take(node)
+
+    (left_weight, weight), (left_total, total) = running(weights), running(totals)
+    gains = error_fall(left_weight, left_total, weight, total)
+    gains[:, :-1] *= keys[:, :-1] != keys[:, 1:]
+
+    gain = np.zeros(node[-1] + 1)
+    np.maximum.at(gain, node, gains.max(axis=0))
+    hits = np.flatnonzero(gains == gain.take(node))
+    best = np.full(len(gain), gains.size)
+    np.minimum.at(best, node.take(hits % n_rows), hits)
+    last_left, first_right = keys.take([best, best + 1], mode="clip") & _KEY_MASK
+    middle = (last_left + first_right - 1) // 2
+    return Splits(gain, middle, left_weight.take(best), left_total.take(best))

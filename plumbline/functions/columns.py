@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from plumbline.functions import sql
+
 
 def column(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(sql.quoted(name))
 
 
 def numeric_columns(rows: DataFrame, among: Sequence[str] | None = None) -> list[str]:
@@ -26,14 +28,21 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"input lacks the column(s): {', '.join(absent)}")
 
 
-def stack(values: Iterable[Column], name: str = "value") -> Column:
-    """Turn several columns into rows of ``(column_no, value)``, counted from 0.
+def with_expressions(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """`DataFrame.withColumns` for SQL text."""
+    projection = {name: sql.quoted(name) for name in rows.columns}
+    projection |= {name: f"{text} AS {sql.quoted(name)}" for name, text in expressions.items()}
+    return rows.selectExpr(*projection.values())
+
+
+def stack(expressions: Iterable[str], name: str = "value") -> Column:
+    """Turn several SQL expressions into rows of ``(column_no, value)``, counted from 0.
 
     One small aggregate by ``column_no`` then serves a table of any width in a single scan.
     """
-    return F.posexplode(F.array(*values)).alias("column_no", name)
+    return F.expr(f"posexplode(array({', '.join(expressions)})) AS (column_no, {name})")
 
 
 def per_column(constants: Iterable) -> Column:
     """The constant that belongs to a stacked row's ``column_no``."""
-    return F.lit(list(constants))[F.col("column_no")]
+    return F.expr(f"{sql.array(constants)}[column_no]")

@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import column
+from plumbline.functions import sql
 
 _LARGEST_SPLITTABLE = 1e290
 
 
-def finite(value: Column | str) -> Column:
-    """The value as a double, with NaN and the infinities turned to null."""
-    number = (column(value) if isinstance(value, str) else value).cast("double")
-    # Spark orders NaN above infinity, so one comparison excludes both.
-    return F.when(F.abs(number) < math.inf, number)
+def finite(name: str) -> Column:
+    """The column as a double, with NaN and the infinities turned to null."""
+    return F.expr(sql.finite(name))
 
 
 def varies(value: Column) -> Column:
@@ -36,9 +33,9 @@ def right_closed_bin(value: Column, edges: Sequence[float]) -> Column:
     return number
 
 
-def grid_cell(value: Column | str, width: float) -> Column:
-    """The number of the cell that holds the value, on a grid with an edge at 0."""
-    return F.floor(finite(value) / width)
+def grid_cell(name: str, width: float) -> Column:
+    """The number of the cell that holds the column's value, on a grid with an edge at 0."""
+    return F.floor(finite(name) / width)
 
 
 def leading_bits(value: Column, bits: int) -> Column:

@@ -1,5 +1,7 @@
 """The housing problem: the one configuration of the general operators that the jobs use."""
 
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+
 from plumbline.operators.preparation import Ratio
 
 KEY = "block_id"
@@ -21,6 +23,13 @@ NUMERIC_INPUTS = (
 NUMERIC_COLUMNS = (*NUMERIC_INPUTS, LABEL)
 INPUTS = (*NUMERIC_INPUTS, PROXIMITY)
 
+# The fields of the raw files, in their order.
+LABELLED_CSV = StructType(
+    [StructField(name, DoubleType()) for name in NUMERIC_COLUMNS]
+    + [StructField(PROXIMITY, StringType())]
+)
+UNLABELLED_CSV = StructType([field for field in LABELLED_CSV if field.name != LABEL])
+
 # Higher labels are top-coded, not measured.
 LABEL_CAP = 500_000.0
 
@@ -43,6 +52,11 @@ BOOSTING_SETTING = {"learning_rate": 0.2, "max_depth": 5, "n_estimators": 200}
 MAP_CELL = 0.25
 PEOPLE_PER_MARKER = 100
 PRICE_BIN = 25_000.0
+SCATTER_POINTS = 1000
+CHARTED_FEATURES = 15
+
+WORST_PER_COUNTY = 10
+MIN_ROWS_PER_COUNTY_MODEL = 50
 
 
 def ratios(add_bedrooms_per_room: bool = True) -> tuple[Ratio, ...]:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.functions import sql
 from plumbline.functions.columns import column, stack
 from plumbline.operators.lookup import BROADCAST_BYTES, attach
 from plumbline.operators.numbering import running_offsets
@@ -27,7 +28,8 @@ def list_categories(rows: DataFrame, columns: Sequence[str]) -> dict[str, tuple[
     """The sorted non-null values of each column, all from one scan."""
     if not columns:
         return {}
-    found = _distinct_values(rows, columns).sort("column_no", "value").take(MAX_LISTED_CATEGORIES + 1)
+    in_order = _distinct_values(rows, columns).sort("column_no", "value")
+    found = in_order.take(MAX_LISTED_CATEGORIES + 1)
     text_bytes = sum(len(value.encode()) for _, value in found)
     if len(found) > MAX_LISTED_CATEGORIES or text_bytes > BROADCAST_BYTES:
         raise ValueError(f"too many categories to become model features in: {', '.join(columns)}")
@@ -41,12 +43,12 @@ def with_list_position(
     rows: DataFrame, name: str, known: Sequence[str], output: str, first: int = 0
 ) -> DataFrame:
     """Add the place of column ``name`` in a `list_categories` list, counted from ``first``."""
-    text = column(name).cast("string")
+    text = f"string({sql.quoted(name)})"
     if len(known) <= _SHORT_LIST:
-        place = F.array_position(F.lit(list(known)).cast("array<string>"), text)
-        return rows.withColumn(output, (F.nullif(place, F.lit(0)) + (first - 1)).cast("int"))
+        cases = " ".join(f"WHEN {sql.literal(v)} THEN {at}" for at, v in enumerate(known, first))
+        return rows.withColumn(output, F.expr(f"CASE {text} {cases} END" if known else "int(NULL)"))
     places = small_table(rows.sparkSession, enumerate(known, first), f"{output} int, _known string")
-    return rows.join(F.broadcast(places), text == F.col("_known"), "left").drop("_known")
+    return rows.join(F.broadcast(places), F.expr(f"{text} = _known"), "left").drop("_known")
 
 
 @dataclass(frozen=True)
@@ -75,4 +77,5 @@ class Vocabulary:
 
 
 def _distinct_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.select(stack(column(name).cast("string") for name in columns)).dropna().distinct()
+    texts = stack(f"string({sql.quoted(name)})" for name in columns)
+    return rows.select(texts).where("value IS NOT NULL").distinct()

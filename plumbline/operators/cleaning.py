@@ -7,14 +7,14 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType
 
-from plumbline.functions.columns import column, require_columns
-from plumbline.functions.numbers import finite
+from plumbline.functions import sql
+from plumbline.functions.columns import column, require_columns, with_expressions
 
 
 def null_missing_numbers(rows: DataFrame) -> DataFrame:
     """Turn NaN and the infinities to null in all floating-point columns."""
     floating = [f.name for f in rows.schema if isinstance(f.dataType, (DoubleType, FloatType))]
-    return rows.withColumns({name: finite(name) for name in floating})
+    return with_expressions(rows, {name: sql.finite(name) for name in floating})
 
 
 def keep_labelled(rows: DataFrame, label: str, cap: float | None = None) -> DataFrame:

@@ -1,12 +1,12 @@
 """Errors of a model: metrics, and the tables behind the diagnostic charts.
 
-All functions but `score` take *scored* rows, which have ``actual``, ``prediction`` and
-``residual``.
+*Scored* rows are those that have ``actual``, ``prediction`` and ``residual``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Hashable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,18 +21,33 @@ from plumbline.session import checkpoint
 _RANKING_DECIMALS = 4
 
 
+class Errors(NamedTuple):
+    """How well one model predicts ``n`` rows."""
+
+    n: int = 0
+    rmse: float | None = None
+    mae: float | None = None
+    r2: float | None = None
+
+
 def score(model: Model | None, rows: DataFrame, label: str) -> DataFrame:
     """Predict labelled rows. A positive residual means that the model predicts too much."""
     return with_residuals(predict(model, rows), label)
 
 
-def score_side_by_side(models: Sequence[Model], rows: DataFrame, label: str) -> DataFrame:
-    """Score the rows with every model in one scan; ``model_no`` counts the models from 0."""
+def compare_errors(
+    models: Mapping[Hashable, Model], rows: DataFrame, label: str
+) -> dict[Hashable, Errors]:
+    """The errors of several named models on the same rows, from one scan."""
+    if not models:
+        return {}
     outputs = [f"_prediction_{number}" for number in range(len(models))]
-    for model, output in zip(models, outputs):
+    for model, output in zip(models.values(), outputs):
         rows = predict(model, rows, output)
     stacked = F.posexplode(F.array(*outputs)).alias("model_no", "prediction")
-    return with_residuals(rows.select(column(label), stacked), label)
+    metrics = error_metrics(with_residuals(rows.select(column(label), stacked), label), "model_no")
+    found = {number: own for number, *own in metrics.select("model_no", *Errors._fields).collect()}
+    return {name: Errors(*found.get(number, ())) for number, name in enumerate(models)}
 
 
 def with_residuals(predicted: DataFrame, label: str) -> DataFrame:
@@ -64,6 +79,11 @@ def error_metrics(scored: DataFrame, *by: Column | str) -> DataFrame:
     return scored.groupBy(*by).agg(*error_aggregates())
 
 
+def metrics_by_side(scored: DataFrame) -> DataFrame:
+    """`error_metrics` per ``subset``, ``train`` or ``test``, of rows that have ``is_test``."""
+    return error_metrics(scored, F.expr("if(is_test, 'test', 'train') AS subset"))
+
+
 def prediction_grid(scored: DataFrame, width: float) -> DataFrame:
     """Counts per pair of actual and predicted bin, with the ends of the perfect diagonal."""
     bins = grid_cell("actual", width), grid_cell("prediction", width)

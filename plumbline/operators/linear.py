@@ -92,6 +92,12 @@ def train_elastic_net(data: TrainingSet, alpha: float, l1_ratio: float) -> Model
     return Model(ELASTIC_NET, data.preparation, *line, setting=setting)
 
 
+def terms(model: Model) -> list[tuple[str, float]]:
+    """A linear model's weight for each feature by name, and its ``intercept``."""
+    weights = zip(model.preparation.feature_names, model.weights.tolist())
+    return [*weights, ("intercept", model.intercept)]
+
+
 def compare_local_models(
     data: TrainingSet, rows: DataFrame, group: str, min_rows: int, alpha: float, l1_ratio: float
 ) -> DataFrame:

@@ -11,13 +11,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.columns import column, numeric_columns, require_columns
-from plumbline.functions.numbers import finite
+from plumbline.functions import sql
+from plumbline.functions.columns import numeric_columns, require_columns, stack, with_expressions
 from plumbline.operators.categories import list_categories, with_list_position
-from plumbline.operators.summary import exact_quantiles, summarize, value_buckets
+from plumbline.operators.group_quantiles import SKETCH_ACCURACY
+from plumbline.operators.summary import Summary, exact_quantiles, summarize, value_buckets
 from plumbline.session import in_parallel
 
 
@@ -28,13 +29,32 @@ class Ratio(NamedTuple):
     numerator: str
     denominator: str
 
+    def formula(self, inputs: Mapping[str, str]) -> str:
+        """As SQL over the given SQL for its inputs. A zero denominator gives null."""
+        return f"try_divide({inputs[self.numerator]}, {inputs[self.denominator]})"
+
 
 class Scale(NamedTuple):
-    center: float
-    spread: float
+    """What standardises a column."""
+
+    center: float = 0.0
+    spread: float = 1.0
+
+    @classmethod
+    def of(cls, values: Summary) -> Scale:
+        """Mean and population deviation. A constant column has spread 1."""
+        return cls(values.mean, math.sqrt(values.variance) or 1.0) if values.n else cls()
+
+    def formula(self, value: str) -> str:
+        return f"({value} - {sql.literal(self.center)}) / {sql.literal(self.spread)}"
+
 
-    def apply(self, value: Column) -> Column:
-        return (value - self.center) / self.spread
+class SketchedMedian(NamedTuple):
+    """A column's present train values, their median, and its gaps on both sides."""
+
+    n: int = 0
+    fill_value: float = 0.0
+    n_filled: int = 0
 
 
 def fit_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
@@ -43,28 +63,65 @@ def fit_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     return {name: 0.0 if median is None else median for name, (median,) in medians.items()}
 
 
+def sketch_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, SketchedMedian]:
+    """Approximate train medians, in one scan over rows whose sides ``is_test`` tells apart."""
+    train_value = F.when(~F.col("is_test"), F.col("value"))
+    sketches = (
+        rows.select("is_test", stack(map(sql.finite, columns)))
+        .groupBy("column_no")
+        .agg(
+            F.count(train_value),
+            F.coalesce(F.percentile_approx(train_value, 0.5, SKETCH_ACCURACY), F.lit(0.0)),
+            F.count_if(F.isnull("value")),
+        )
+    )
+    found = {column_no: SketchedMedian(*values) for column_no, *values in sketches.collect()}
+    return {name: found.get(number, SketchedMedian()) for number, name in enumerate(columns)}
+
+
 def fill_missing(rows: DataFrame, fills: Mapping[str, float]) -> DataFrame:
-    return rows.withColumns({c: F.coalesce(finite(c), F.lit(fill)) for c, fill in fills.items()})
+    """Replace each column's missing numbers by its fill value."""
+    return with_expressions(rows, {name: _filled(name, fill) for name, fill in fills.items()})
 
 
 def add_ratios(rows: DataFrame, ratios: Sequence[Ratio]) -> DataFrame:
     """Add the ratios. A missing input or a zero denominator gives null."""
-    return rows.withColumns(
-        {r.name: F.try_divide(finite(r.numerator), finite(r.denominator)) for r in ratios}
-    )
+    inputs = {name: sql.finite(name) for name in rows.columns}
+    return with_expressions(rows, {ratio.name: ratio.formula(inputs) for ratio in ratios})
 
 
 def fit_scales(rows: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
-    """Mean and population deviation of the present values. A constant column has spread 1."""
-    return {
-        name: Scale(whole.mean, math.sqrt(whole.variance) or 1.0) if whole.n else Scale(0.0, 1.0)
-        for name, whole in summarize(rows, columns).items()
-    }
+    """The `Scale` of each column's present values, from one scan."""
+    return {name: Scale.of(values) for name, values in summarize(rows, columns).items()}
 
 
 def apply_scales(rows: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
     """Standardise the columns in place. Missing values stay null."""
-    return rows.withColumns({name: scale.apply(finite(name)) for name, scale in scales.items()})
+    return with_expressions(rows, {c: scale.formula(sql.finite(c)) for c, scale in scales.items()})
+
+
+def fit_preparation(
+    rows: DataFrame, label: str, inputs: Sequence[str], ratios: Sequence[Ratio] = ()
+) -> tuple[Preparation, Summary]:
+    """Learn a `Preparation` from ``rows``, and in the same scans summarise their labels.
+
+    An input whose type is not a number is categorical.
+    """
+    require_columns(rows, [label, *inputs])
+    numeric = numeric_columns(rows, inputs)
+    scaled = [*numeric, *(ratio.name for ratio in ratios)]
+
+    def fit_numbers() -> tuple[dict[str, float], dict[str, Summary]]:
+        fills = fit_medians(rows, numeric)
+        return fills, summarize(add_ratios(fill_missing(rows, fills), ratios), [*scaled, label])
+
+    (fills, summaries), categories = in_parallel(
+        rows.sparkSession,
+        fit_numbers,
+        lambda: list_categories(rows, [name for name in inputs if name not in numeric]),
+    )
+    scales = {name: Scale.of(summaries[name]) for name in scaled}
+    return Preparation(fills, tuple(ratios), scales, categories), summaries[label]
 
 
 @dataclass(frozen=True)
@@ -80,26 +137,6 @@ class Preparation:
     scales: dict[str, Scale]
     categories: dict[str, tuple[str, ...]]
 
-    @classmethod
-    def fit(
-        cls, rows: DataFrame, inputs: Sequence[str], ratios: Sequence[Ratio] = ()
-    ) -> Preparation:
-        """Learn from ``rows``. An input whose type is not a number is categorical."""
-        require_columns(rows, inputs)
-        numeric = numeric_columns(rows, inputs)
-
-        def fit_numbers() -> tuple[dict[str, float], dict[str, Scale]]:
-            fills = fit_medians(rows, numeric)
-            filled = add_ratios(fill_missing(rows, fills), ratios)
-            return fills, fit_scales(filled, [*numeric, *(ratio.name for ratio in ratios)])
-
-        (fills, scales), categories = in_parallel(
-            rows.sparkSession,
-            fit_numbers,
-            lambda: list_categories(rows, [name for name in inputs if name not in numeric]),
-        )
-        return cls(fills, tuple(ratios), scales, categories)
-
     @property
     def inputs(self) -> list[str]:
         return [*self.fills, *self.categories]
@@ -131,28 +168,27 @@ class Preparation:
         """
         require_columns(rows, self.inputs)
         field = dict(zip(self.scales, self.value_fields))
-        rows = rows.withColumns({field[name]: column(name) for name in self.fills})
-        rows = fill_missing(rows, {field[name]: fill for name, fill in self.fills.items()})
-        rows = add_ratios(rows, [Ratio(*map(field.get, ratio)) for ratio in self.ratios])
-        rows = apply_scales(rows, {field[name]: scale for name, scale in self.scales.items()})
-        rows = rows.withColumns(
-            {field[ratio.name]: F.coalesce(field[ratio.name], F.lit(0.0)) for ratio in self.ratios}
-        )
+        filled = {name: _filled(name, fill) for name, fill in self.fills.items()}
+        values = {field[name]: self.scales[name].formula(text) for name, text in filled.items()}
+        for ratio in self.ratios:
+            scaled = self.scales[ratio.name].formula(ratio.formula(filled))
+            values[field[ratio.name]] = f"coalesce({scaled}, 0D)"
+        rows = with_expressions(rows, values)
         first = len(self.scales)
         for slot, (name, known) in zip(self.slot_fields, self.categories.items()):
             rows = with_list_position(rows, name, known, slot, first)
             first += len(known)
         return rows
 
-    def readable_features(self) -> list[Column]:
-        """For applied rows: the numeric features by name, and ``indicators`` as 0/1 digits."""
-        digits, first = [F.lit("")], len(self.scales)
+    def readable_features(self) -> list[str]:
+        """SQL for applied rows: the numeric features by name, and ``indicators`` as 0/1 digits."""
+        digits, first = ["''"], len(self.scales)
         for slot, known in zip(self.slot_fields, self.categories.values()):
-            up_to_mark = F.concat(F.repeat(F.lit("0"), F.col(slot) - first), F.lit("1"))
-            digits.append(F.rpad(F.coalesce(up_to_mark, F.lit("")), len(known), "0"))
+            up_to_mark = f"coalesce(repeat('0', {slot} - {first}) || '1', '')"
+            digits.append(f"rpad({up_to_mark}, {len(known)}, '0')")
             first += len(known)
-        values = [F.col(field).alias(name) for field, name in zip(self.value_fields, self.scales)]
-        return [*values, F.concat(*digits).alias("indicators")]
+        values = [f"{f} AS {sql.quoted(name)}" for f, name in zip(self.value_fields, self.scales)]
+        return [*values, f"{' || '.join(digits)} AS indicators"]
 
     def feature_records(self) -> list[tuple]:
         """Per feature: its index, name and kind, then fill value, centre and spread if any."""
@@ -162,7 +198,8 @@ class Preparation:
         return [(index, *record) for index, record in enumerate(numbers + marks)]
 
     def to_record(self) -> dict[str, Any]:
-        return dict(vars(self))
+        """As plain data for JSON, with the feature names in model order."""
+        return {**vars(self), "features": self.feature_names}
 
     @classmethod
     def from_record(cls, record: Mapping[str, Any]) -> Preparation:
@@ -172,3 +209,7 @@ class Preparation:
             scales={name: Scale(*scale) for name, scale in dict(record["scales"]).items()},
             categories={name: tuple(known) for name, known in dict(record["categories"]).items()},
         )
+
+
+def _filled(name: str, fill: float) -> str:
+    return f"coalesce({sql.finite(name)}, {sql.literal(fill)})"

@@ -47,7 +47,7 @@ def weighted_sum(preparation: Preparation, weights: np.ndarray) -> Column:
     literals = [f"{weight!r}D" for weight in weights.tolist()]
     terms = [f"{field} * {weight}" for field, weight in zip(preparation.value_fields, literals)]
     by_slot = f"array({', '.join(literals)})"
-    terms += [f"coalesce({by_slot}[{slot}], 0D)" for slot in preparation.slot_fields]
+    terms += [f"coalesce(get({by_slot}, {slot}), 0D)" for slot in preparation.slot_fields]
     return F.expr(" + ".join(terms) or "0D")
 
 
@@ -75,10 +75,10 @@ def _with_branch_sum(
     """Send each row to the branch it reaches in every tree, and add up what they predict."""
     width, fields = len(preparation.feature_names), preparation.fields
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<bigint>")
     def reached(fields: pa.Array) -> pa.Array:
         matrix = feature_matrix(pa.RecordBatch.from_struct_array(fields), width)
-        leaves = trees.value.leaves(matrix).T.astype(np.int32)
+        leaves = np.column_stack([trees.value.leaves(matrix, root) for root in trees.value.roots])
         offsets = np.arange(len(leaves) + 1, dtype=np.int32) * leaves.shape[1]
         return pa.ListArray.from_arrays(offsets, leaves.ravel())
 

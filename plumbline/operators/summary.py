@@ -17,8 +17,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.functions import sql
 from plumbline.functions.columns import per_column, stack
-from plumbline.functions.numbers import finite, leading_bits
+from plumbline.functions.numbers import leading_bits
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -60,14 +61,14 @@ class Summary:
 
 def summarize(rows: DataFrame, columns: Sequence[str]) -> dict[str, Summary]:
     """Count, mean, variance and range of each column, in one scan."""
-    parts = _bucket_summaries(rows, [finite(name) for name in columns], F.lit(0.0))
+    parts = _bucket_summaries(rows, list(map(sql.finite, columns)), F.lit(0.0))
     return {name: Summary.merge(whole) for name, whole in zip(columns, parts)}
 
 
 def value_buckets(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[Summary]]:
     """Each column's occupied buckets in rising order, in one scan."""
     bucket = leading_bits(F.col("value"), _BUCKET_BITS)
-    return dict(zip(columns, _bucket_summaries(rows, [finite(name) for name in columns], bucket)))
+    return dict(zip(columns, _bucket_summaries(rows, list(map(sql.finite, columns)), bucket)))
 
 
 def exact_quantiles(
@@ -122,18 +123,24 @@ def _select_ranks(
 
 def _divide(rows: DataFrame, buckets: Sequence[tuple[str, Summary]]) -> list[list[Summary]]:
     """Divide each bucket in equal-width parts, or in single values once it is small."""
-    inside = [F.when(finite(name).between(b.lo, b.hi), finite(name)) for name, b in buckets]
+    if not buckets:
+        return []
+
+    def inside(name: str, bucket: Summary) -> str:
+        number, lo, hi = f"double({sql.quoted(name)})", *map(sql.literal, (bucket.lo, bucket.hi))
+        return f"if({number} >= {lo} AND {number} <= {hi}, {number}, NULL)"
+
     value = F.col("value")
     lo, width = per_column(b.lo for _, b in buckets), per_column(b.hi - b.lo for _, b in buckets)
     is_small = per_column(b.n <= _BUCKET_PARTS for _, b in buckets)
     part = F.when(is_small, value).otherwise(F.floor((value - lo) / width * _BUCKET_PARTS))
-    return _bucket_summaries(rows, inside, part)
+    return _bucket_summaries(rows, [inside(*bucket) for bucket in buckets], part)
 
 
 def _bucket_summaries(
-    rows: DataFrame, values: Sequence[Column], bucket: Column
+    rows: DataFrame, values: Sequence[str], bucket: Column
 ) -> list[list[Summary]]:
-    """Summarise each of ``values`` per ``bucket``, an order-keeping function of ``value``."""
+    """Summarise each SQL expression per ``bucket``, an order-keeping function of ``value``."""
     if not values:
         return []
     totals = (

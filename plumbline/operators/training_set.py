@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 
 from plumbline.functions.hashing import fold_number
 from plumbline.operators.moments import Moments, collect_moments, product_sums
-from plumbline.operators.preparation import Preparation, Ratio
-from plumbline.operators.summary import Summary, summarize
-from plumbline.session import in_parallel
+from plumbline.operators.preparation import Preparation, Ratio, fit_preparation
+from plumbline.operators.summary import Summary, value_buckets
 
 DEFAULT_SEED = 42
 FOLDS = 5
+# The fold that a fit on all train rows leaves out.
+NO_FOLD = -1
 
 
 @dataclass(frozen=True, eq=False)
@@ -47,16 +48,12 @@ class TrainingSet:
         """Fit the preparation on ``rows``, all of which must have a label."""
         if label in inputs:
             raise ValueError(f"the label {label} cannot also be an input")
-        preparation, summaries = in_parallel(
-            rows.sparkSession,
-            lambda: Preparation.fit(rows, inputs, ratios),
-            lambda: summarize(rows, [label]),
-        )
-        if not summaries[label].n:
+        preparation, labels = fit_preparation(rows, label, inputs, ratios)
+        if not labels.n:
             raise ValueError("there are no labelled rows to train on")
         if key:
             rows = rows.withColumn("fold", fold_number(key, seed, folds))
-        return cls(rows, label, preparation, summaries[label], key, seed)
+        return cls(rows, label, preparation, labels, key, seed)
 
     def product_sums(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """The `product_sums` of any rows under this set's preparation."""
@@ -77,4 +74,13 @@ class TrainingSet:
 
     @cached_property
     def fold_sizes(self) -> dict[int, int]:
+        """The rows in each non-empty fold."""
+        if "fold_moments" in vars(self):
+            return {fold: moments.n for fold, moments in self.fold_moments.items()}
         return dict(sorted(self.rows.groupBy("fold").count().collect()))
+
+    @cached_property
+    def feature_buckets(self) -> list[list[Summary]]:
+        """How each numeric feature's values are spread, from which trees take their thresholds."""
+        prepared = self.preparation.apply(self.rows)
+        return list(value_buckets(prepared, self.preparation.value_fields).values())

@@ -1,7 +1,7 @@
 """Random forests and gradient boosting on rows that stay partitioned.
 
-Trees grow a level at a time from label histograms that Spark sums over all partitions, as in
-PLANET (Panda et al., VLDB 2009). Every fit of a tuning grid, across all folds, shares the same
-passes over the data. Spark ML would make separate passes for each fit and gather every node of a
-deep forest in one process, which puts the full grids out of reach even for small tables.
+Splits are chosen from label sums that Spark adds up over all partitions, as in PLANET (Panda et
+al., VLDB 2009). All fits of a tuning grid, across all folds, share the same passes over the data.
+Spark ML makes a pass per level of every boosted tree of every fit, and gathers each node of a deep
+forest in one process, which puts the full grids out of reach even for small tables.
 """

@@ -1,128 +1,206 @@
-"""The train rows in the compact form that tree growing reads hundreds of times."""
+"""The train rows as a table of packed blocks, and the Spark passes that trees make over it.
+
+A row of this table holds thousands of train rows as arrays, so a pass hands Python a few buffers
+instead of converting every value. Whatever a pass sends on has the same form: ``key, content``.
+"""
 
 from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
-from functools import cached_property
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel, TaskContext
-from pyspark.sql import SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import column
 from plumbline.functions.hashing import key_hash
-from plumbline.operators.summary import Summary, value_buckets
 from plumbline.operators.training_set import TrainingSet
-from plumbline.operators.trees.ensemble import Trees, feature_matrix
-from plumbline.session import shared_folder, ship_package
+from plumbline.operators.trees.binning import Binning
+from plumbline.operators.trees.ensemble import feature_matrix
+from plumbline.session import new_folder, ship_package
 from plumbline.sources import files
 
-MAX_BINS = 64
-# The fold that a fit on all train rows leaves out.
-NO_FOLD = -1
+Keyed = Iterable[tuple[int, Any]]
+
+# A row's place in its block fits two bytes.
+BLOCK_ROWS = 1 << 16
+# The most partial sums of one key that a task adds up; more are added in tiers.
+FAN_IN = 128
 
 # Below this many pairs of tree and row, a task spends more time starting than working.
-_MIN_WORK_PER_TASK = 32_768
-_MAX_ROWS_PER_TASK = 1_000_000
-_MERGE_FAN_IN = 32
+_MIN_WORK_PER_TASK = 65_536
+_MAX_ROWS_PER_TASK = 2_000_000
+_PACKED = "key bigint, content binary"
+# Blocks are large and dense: write each as a page of its own, and do not try to shrink it.
+_PARQUET_OPTIONS = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.page.size.row.check.min": "1",
+}
 
 
 class Block(NamedTuple):
-    """A few thousand rows: their key hashes, folds, labels in `Binning` units and cells."""
+    """Some train rows: key hashes, folds, labels in steps and ``bins[feature, row]``."""
 
-    number: tuple[int, int]
+    number: int
     keys: np.ndarray
     folds: np.ndarray
     labels: np.ndarray
-    cells: np.ndarray
+    bins: np.ndarray
+
+    def take(self, rows: np.ndarray) -> Block:
+        return Block(self.number, *(values.take(rows, axis=-1) for values in self[1:]))
+
+    @classmethod
+    def join(cls, blocks: Iterable[Block]) -> Block:
+        numbers, *fields = zip(*blocks)
+        return cls(numbers[0], *(np.concatenate(parts, axis=-1) for parts in fields))
 
 
-@dataclass(frozen=True, eq=False)
-class Binning:
-    """Turns features into histogram cells and labels into whole numbers, and trees back.
+class BlockTable:
+    """The blocks of a training set, for the length of a ``with`` block.
 
-    The bins of all features are numbered through as cells. ``thresholds`` holds each cell's upper
-    end and ``features`` its feature. Labels count steps of ``unit`` from ``origin``; their sums are
-    then exact, so the trees do not depend on partitioning or on the order in which tasks finish.
+    They are written to the shared folder and cached on top, so a lost executor costs one re-read.
     """
 
-    thresholds: np.ndarray
-    features: np.ndarray
-    origin: float
-    unit: float
+    def __init__(self, data: TrainingSet, binning: Binning, trees_per_pass: int) -> None:
+        self._spark = data.rows.sparkSession
+        ship_package(self._spark)
+        self._store(_pack_rows(data, binning, trees_per_pass))
+
+    def __enter__(self) -> BlockTable:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._discard(self._rows, self._folder)
+
+    def map(self, function: Callable[[Iterator[Block]], Keyed]) -> DataFrame:
+        """What ``function`` makes of each partition's blocks, as packed rows."""
+        return self._rows.mapInArrow(lambda batches: pack(function(unpack(batches))), _PACKED)
+
+    def rewrite(self, function: Callable[[Block], Block]) -> None:
+        """Replace every block by a function of it."""
+        earlier = self._rows, self._folder
+        self._store(self.map(lambda blocks: ((block.number, function(block)) for block in blocks)))
+        self._discard(*earlier)
+
+    def aggregate(
+        self,
+        measure: Callable[[Iterator[Block]], Keyed],
+        finish: Callable[[int, np.ndarray], Any],
+        n_keys: int,
+    ) -> list[Any]:
+        """Sum the arrays that ``measure`` gives per key, and collect ``finish`` of each sum.
+
+        Keys run from 0 to ``n_keys - 1``. The sums stay in the tasks; only the small results of
+        ``finish`` come back, in the order of their keys.
+        """
+        cores = self._spark.sparkContext.defaultParallelism
+        sums = self.map(lambda blocks: ((key, _Sparse.of(array)) for key, array in measure(blocks)))
+        shares = self.partitions
+        if shares > FAN_IN:
+            partition = F.spark_partition_id().cast("bigint")
+            sums = sums.withColumn("key", F.col("key") + partition * n_keys)
+            while shares > FAN_IN:
+                shares = math.ceil(shares / FAN_IN)
+                salted = sums.withColumn("key", F.col("key") % (shares * n_keys))
+                sums = by_key(salted, _subtotal, min(cores, shares * n_keys))
+            sums = sums.withColumn("key", F.col("key") % n_keys)
+
+        def conclude(key: int, parts: Iterator[_Sparse]) -> Keyed:
+            yield key, finish(key, _Sparse.total(parts))
+
+        results = sorted(by_key(sums, conclude, min(cores, n_keys)).collect())
+        return [pickle.loads(content) for _, content in results]
+
+    def _store(self, blocks: DataFrame) -> None:
+        folder = new_folder(self._spark, "blocks")
+        blocks.write.options(**_PARQUET_OPTIONS).parquet(folder)
+        self._folder, self._rows = folder, self._spark.read.schema(_PACKED).parquet(folder)
+        self.partitions = self._rows.rdd.getNumPartitions()
+        self._rows.persist()
+
+    def _discard(self, rows: DataFrame, folder: str) -> None:
+        rows.unpersist()
+        files.remove_own(self._spark, folder)
+
+
+def pack(contents: Keyed) -> Iterator[pa.RecordBatch]:
+    for key, content in contents:
+        yield pa.record_batch({"key": [int(key)], "content": [pickle.dumps(content, protocol=5)]})
+
+
+def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
+    return (pickle.loads(value.as_buffer()) for batch in batches for value in batch["content"])
+
+
+def by_key(
+    packed: DataFrame,
+    function: Callable[[int, Iterator[Any]], Iterable],
+    tasks: int,
+    schema: str | None = None,
+) -> DataFrame:
+    """Stream each key's contents through ``function``; keys go to ``tasks`` tasks in turn.
+
+    The function gives keyed contents again, or Arrow batches if there is a ``schema``.
+    """
+
+    def apply(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        results = function(key[1].as_py(), unpack(batches))
+        yield from results if schema else pack(results)
+
+    placed = packed.selectExpr("*", f"int(key % {tasks}) AS task").repartitionById(tasks, "task")
+    return placed.groupBy("task", "key").applyInArrow(apply, schema or _PACKED)
+
+
+class _Sparse(NamedTuple):
+    """An array without its zeros."""
+
+    shape: tuple[int, ...]
+    places: np.ndarray
+    values: np.ndarray
 
     @classmethod
-    def fit(cls, data: TrainingSet, max_bins: int = MAX_BINS) -> Binning:
-        preparation, labels = data.preparation, data.labels
-        buckets = value_buckets(preparation.apply(data.rows), preparation.value_fields)
-        ends = [_equal_weight_ends(parts, max_bins) for parts in buckets.values()]
-        ends += [[0.5, math.inf]] * (len(preparation.feature_names) - len(ends))
-        features = np.repeat(np.arange(len(ends)), [len(bins) for bins in ends])
-
-        # As many bits as leave room, in a double, for a sum over all rows and features.
-        bits = int(np.clip(51 - math.log2(labels.n * len(ends)), 20, 36))
-        unit = 2.0 ** (math.frexp(labels.hi - labels.lo)[1] - bits)
-        return cls(np.concatenate(ends), features, (labels.lo + labels.hi) / 2, unit)
-
-    @property
-    def n_cells(self) -> int:
-        return len(self.features)
-
-    @property
-    def n_features(self) -> int:
-        return int(self.features[-1]) + 1
-
-    @cached_property
-    def first_cells(self) -> np.ndarray:
-        """Where each feature's cells begin, and last, where they all end."""
-        return np.searchsorted(self.features, np.arange(self.n_features + 1))
-
-    def cells(self, matrix: np.ndarray) -> np.ndarray:
-        cells = np.empty(matrix.shape, np.min_scalar_type(self.n_cells))
-        for feature, (first, end) in enumerate(zip(self.first_cells, self.first_cells[1:])):
-            cells[:, feature] = first + self.thresholds[first:end].searchsorted(matrix[:, feature])
-        return cells
-
-    def restore(self, trees: Trees, weight: float = 1.0) -> Trees:
-        """Trees over cells and label units, as trees over features and labels."""
-        thresholds = self.thresholds[trees.threshold]
-        return replace(trees, threshold=thresholds, value=trees.value * (self.unit * weight))
-
-
-def _equal_weight_ends(buckets: Sequence[Summary], max_bins: int) -> list[float]:
-    """Upper ends of bins that hold about equally many rows. They are values of the data."""
-    chosen = np.arange(len(buckets))
-    if len(buckets) > max_bins:
-        passed = np.cumsum([bucket.n for bucket in buckets])
-        chosen = np.unique(passed.searchsorted(passed[-1] * np.arange(1, max_bins) / max_bins))
-    return [*(buckets[at].hi for at in chosen if at < len(buckets) - 1), math.inf]
-
-
-def pack_blocks(data: TrainingSet, binning: Binning, trees_per_pass: int) -> RDD[Block]:
-    """The train rows as blocks, spread evenly over as many tasks as the work per pass can use."""
-    spark = data.rows.sparkSession
-    ship_package(spark)
+    def of(cls, array: np.ndarray) -> _Sparse:
+        places = np.flatnonzero(array != 0)
+        return cls(array.shape, places.astype(np.int32), array.take(places))
+
+    @staticmethod
+    def total(parts: Iterable[_Sparse]) -> np.ndarray:
+        total = None
+        for part in parts:
+            total = np.zeros(part.shape) if total is None else total
+            total.ravel()[part.places] += part.values
+        return total
+
+
+def _subtotal(key: int, parts: Iterator[_Sparse]) -> Keyed:
+    yield key, _Sparse.of(_Sparse.total(parts))
+
+
+def _pack_rows(data: TrainingSet, binning: Binning, trees_per_pass: int) -> DataFrame:
+    """Deal the rows evenly over as many tasks as the work per pass can use, and bin them."""
+    cores, fields = data.rows.sparkSession.sparkContext.defaultParallelism, data.preparation.fields
     useful = math.ceil(data.labels.n * trees_per_pass / _MIN_WORK_PER_TASK)
-    needed = math.ceil(data.labels.n / _MAX_ROWS_PER_TASK)
-    tasks = max(2, needed, min(useful, spark.sparkContext.defaultParallelism))
-    fields = data.preparation.fields
+    tasks = max(2, math.ceil(data.labels.n / _MAX_ROWS_PER_TASK), min(useful, cores))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for position, batch in enumerate(batches):
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Keyed:
+        for position, rows in enumerate(_in_blocks(batches)):
             block = Block(
-                (TaskContext.get().partitionId(), position),
-                batch["key"].to_numpy().astype(np.uint64),
-                batch["fold"].to_numpy().astype(np.int16),
-                np.rint((batch["label"].to_numpy() - binning.origin) / binning.unit),
-                binning.cells(feature_matrix(batch.select(fields), binning.n_features)),
+                position * tasks + TaskContext.get().partitionId(),
+                rows["key"].to_numpy().astype(np.uint64),
+                rows["fold"].to_numpy().astype(np.int16),
+                binning.steps(rows["label"].to_numpy()),
+                binning.bins(feature_matrix(rows.select(fields), binning.n_features)),
             )
-            yield pa.record_batch({"block": [pickle.dumps(block)]})
+            yield block.number, block
 
     prepared = data.preparation.apply(data.rows).select(
         (key_hash(data.key, data.seed) if data.key else F.lit(0)).alias("key"),
@@ -130,27 +208,16 @@ def pack_blocks(data: TrainingSet, binning: Binning, trees_per_pass: int) -> RDD
         column(data.label).cast("double").alias("label"),
         *fields,
     )
-    packed = prepared.repartition(tasks).mapInArrow(pack, "block binary")
-    return packed.rdd.map(lambda row: pickle.loads(row.block))
-
-
-def keep(spark: SparkSession, blocks: RDD, durable: bool) -> RDD:
-    """Cache ``blocks``; if ``durable``, also write them to the shared folder and cut lineage."""
-    blocks.persist(StorageLevel.MEMORY_AND_DISK)
-    if durable:
-        shared_folder(spark)
-        blocks.checkpoint()
-    return blocks
-
-
-def release(spark: SparkSession, blocks: RDD) -> None:
-    """Drop the cache and the checkpoint that `keep` made for ``blocks``."""
-    blocks.unpersist()
-    if blocks.isCheckpointed():
-        files.remove_own(spark, blocks.getCheckpointFile())
-
-
-def sum_over_partitions(blocks: RDD, measure: Callable[[Iterable], np.ndarray]) -> np.ndarray:
-    """Add up one array per partition, in tiers so that no process gets more than a few dozen."""
-    tiers = max(1, math.ceil(math.log(blocks.getNumPartitions(), _MERGE_FAN_IN)))
-    return blocks.mapPartitions(lambda part: [measure(part)]).treeReduce(np.add, tiers)
+    return prepared.repartition(tasks).mapInArrow(lambda batches: pack(blocks(batches)), _PACKED)
+
+
+def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*waiting, batch])
+        while rows.num_rows > BLOCK_ROWS:
+            yield rows.slice(0, BLOCK_ROWS)
+            rows = rows.slice(BLOCK_ROWS)
+        waiting = rows.to_batches()
+    if waiting:
+        yield pa.Table.from_batches(waiting)

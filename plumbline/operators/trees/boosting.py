@@ -1,36 +1,33 @@
-"""Gradient boosting under squared error, for many fits at once.
+"""Gradient boosting under squared error, with several trees and many fits per pass over the rows.
 
-Each block of rows carries one residual per fit. All fits grow their next tree in the same passes,
-one per level, so a whole tuning grid costs no more Spark jobs than its deepest fit alone.
+A pass sums each fit's errors per cell of its current `Lattice`. Those sums, of bounded size, are
+all that the next few trees need: each is fitted to the errors that the ones before it left, on all
+rows. Two hundred trees take 26 passes, whether for one fit or for a whole tuning grid.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD
 
 from plumbline.operators.model import BOOSTING, Model
 from plumbline.operators.preparation import Preparation
-from plumbline.operators.training_set import TrainingSet
-from plumbline.operators.trees.blocks import (
-    NO_FOLD,
-    Binning,
-    Block,
-    keep,
-    pack_blocks,
-    release,
-    sum_over_partitions,
-)
+from plumbline.operators.training_set import NO_FOLD, TrainingSet
+from plumbline.operators.trees.binning import Binning
+from plumbline.operators.trees.blocks import Block, BlockTable, Keyed
 from plumbline.operators.trees.ensemble import Trees
-from plumbline.operators.trees.growth import Growth, Request, best_splits, passes
+from plumbline.operators.trees.growth import NODE, Sample, grow
+from plumbline.operators.trees.lattice import Lattice, Screening
 
-# Residuals are checkpointed this often; a lost executor redoes at most this many trees.
-_TREES_PER_CHECKPOINT = 10
+TREES_PER_PASS = 8
+
+_BINS = 255
+# Passes subtract the newest trees on the fly; after this many, the stored errors catch up.
+_PASSES_PER_REWRITE = 7
 
 
 class Fit(NamedTuple):
@@ -41,162 +38,209 @@ class Fit(NamedTuple):
     held_out: int = NO_FOLD
 
 
-class _Residuals(NamedTuple):
-    """A block's cells and, per fit, which rows it learns from and their errors so far."""
+class Stage(NamedTuple):
+    """One tree, its gain per feature, and the squared error it leaves on fitted and other rows."""
 
-    cells: np.ndarray
-    fitted: np.ndarray
-    errors: np.ndarray
+    tree: Trees
+    gains: np.ndarray
+    squared_errors: np.ndarray
 
 
 @dataclass(frozen=True, eq=False)
 class Boosted:
-    """The outcome of `boost`.
-
-    ``squared_errors[k - 1, fit]`` holds a fit's summed squared errors after ``k`` trees, on the
-    rows it learned from and on its held-out fold.
-    """
+    """A finished fit: its starting prediction, in label steps, and its trees."""
 
+    fit: Fit
     preparation: Preparation
     binning: Binning
-    fits: Sequence[Fit]
-    starts: np.ndarray
-    stages: Sequence[Growth]
-    squared_errors: np.ndarray
+    start: int
+    stages: list[Stage]
 
-    def model(self, fit: Fit, n_estimators: int) -> Model:
-        """One of the fits, cut after ``n_estimators`` trees."""
-        number, stages = self.fits.index(fit), self.stages[:n_estimators]
-        chain = Growth(self.binning, n_estimators).trees()
-        trees = chain.graft({k: _own_tree(stage, number, fit) for k, stage in enumerate(stages)})
+    def squared_errors(self, n_estimators: int) -> np.ndarray:
+        """The summed squared errors after that many trees, on the fitted and the held-out rows."""
+        return self.stages[n_estimators - 1].squared_errors * self.binning.unit**2
+
+    def model(self, n_estimators: int) -> Model:
+        """The fit, cut after ``n_estimators`` trees."""
+        stages, binning = self.stages[:n_estimators], self.binning
         return Model(
             BOOSTING,
             self.preparation,
-            float(self.binning.origin + self.starts[number] * self.binning.unit),
-            trees=self.binning.restore(trees),
-            gains=sum(stage.gains()[number] for stage in stages) * self.binning.unit**2,
+            binning.origin + self.start * binning.unit,
+            trees=binning.restore(Trees.join([stage.tree for stage in stages])),
+            gains=sum(stage.gains for stage in stages) * binning.unit**2,
             setting={
-                "learning_rate": fit.learning_rate,
-                "max_depth": fit.max_depth,
+                "learning_rate": self.fit.learning_rate,
+                "max_depth": self.fit.max_depth,
                 "n_estimators": n_estimators,
             },
         )
 
 
-def train_boosting(
-    data: TrainingSet, learning_rate: float, max_depth: int, n_estimators: int
-) -> Model:
-    fit = Fit(learning_rate, max_depth)
-    return boost(data, [fit], n_estimators).model(fit, n_estimators)
+class _Update(NamedTuple):
+    """What one pass's trees add to the prediction in each occupied cell."""
 
+    lattice: Lattice
+    cells: np.ndarray
+    steps: np.ndarray
 
-def boost(data: TrainingSet, fits: Sequence[Fit], n_estimators: int) -> Boosted:
-    """Start every fit from its mean label and add ``n_estimators`` trees to it."""
-    if n_estimators < 1 or any(f.max_depth < 1 or not 0 < f.learning_rate <= 1 for f in fits):
-        raise ValueError("boosting needs a tree, a level and a learning rate in (0, 1]")
-    spark, binning = data.rows.sparkSession, Binning.fit(data)
-    rates, depths, held_out = map(np.array, zip(*fits))
-
-    blocks = keep(spark, pack_blocks(data, binning, len(fits)), durable=False)
-    counts, totals = sum_over_partitions(blocks, partial(_label_sums, held_out))
-    starts = np.rint(totals / np.maximum(counts, 1))
-    state = keep(spark, blocks.map(partial(_first_residuals, held_out, starts)), durable=True)
-    older, stages, errors = [blocks], [], []
-    try:
-        for stage in range(1, n_estimators + 1):
-            growth = Growth(binning, len(fits))
-            errors.append(_grow(state, growth, depths))
-            stages.append(growth)
-            # ``state`` has been computed now. Once it is durable, nothing older is needed.
-            older[-1].unpersist()
-            while older and state.is_checkpointed:
-                release(spark, older.pop())
-            older.append(state)
-            trees = growth.trees(_steps(growth, rates[growth.nodes["tree"]]))
-            durable = stage % _TREES_PER_CHECKPOINT == 0 and stage < n_estimators
-            state = keep(spark, state.map(partial(_subtract, trees)), durable)
-        errors.append(sum_over_partitions(state, lambda part: sum(map(_squared_errors, part))))
-    finally:
-        for residuals in (*older, state):
-            release(spark, residuals)
-    squared_errors = np.array(errors[1:]) * binning.unit**2
-    return Boosted(data.preparation, binning, list(fits), starts, stages, squared_errors)
-
-
-def _grow(state: RDD[_Residuals], growth: Growth, depths: np.ndarray) -> np.ndarray:
-    """Grow one tree per fit on the residuals in ``state``, and return their squared errors."""
-    nodes = growth.roots
-    histograms, errors = _measure(state, growth, nodes)
-    growth.weigh(nodes, histograms)
-    while True:
-        splits = best_splits(histograms, growth.binning)
-        pairs = growth.split(nodes, splits)
-        first_born = growth.nodes[pairs[:, 0]]
-        growing = first_born["depth"] < depths[first_born["tree"]]
-        if not growing.any():
-            return errors
-        pairs, parents = pairs[growing], histograms[splits.gain > 0][growing]
-        # Only the lighter child is measured; its sibling has what is left of their parent.
-        pairs = np.take_along_axis(pairs, growth.nodes["weight"][pairs].argsort(axis=1), axis=1)
-        lighter, _ = _measure(state, growth, pairs[:, 0])
-        nodes = pairs.ravel()
-        histograms = np.stack([lighter, parents - lighter], axis=1).reshape(-1, *parents.shape[1:])
-
-
-def _measure(
-    state: RDD[_Residuals], growth: Growth, nodes: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The nodes' residual histograms, and from the same pass every fit's squared errors."""
-    parts = []
-    for portion in passes(nodes, growth.binning):
-        request = Request(growth, portion)
-        sums = sum_over_partitions(state, partial(_gather, request))
-        errors, histograms = np.split(sums, [2 * len(growth.roots)])
-        parts.append(histograms.reshape(request.shape))
-    return np.concatenate(parts), errors.reshape(-1, 2)
-
-
-def _steps(growth: Growth, rates: np.ndarray | float) -> np.ndarray:
-    """What each node adds to the prediction. Cutting towards 0 can never raise the error."""
-    return np.trunc(rates * growth.means())
-
-
-def _own_tree(stage: Growth, number: int, fit: Fit) -> Trees:
-    """One fit's tree out of a stage, with its nodes numbered anew."""
-    own = stage.nodes["tree"] == number
-    renumbered, nodes = own.cumsum(dtype=np.int32) - 1, stage.nodes[own]
-    structure = nodes["feature"], nodes["cell"], renumbered[nodes["children"]]
-    return Trees(np.zeros(1, int), *structure, _steps(stage, fit.learning_rate)[own])
-
-
-def _label_sums(held_out: np.ndarray, blocks: Iterable[Block]) -> np.ndarray:
-    sums = np.zeros((2, len(held_out)))
-    for block in blocks:
-        fitted = block.folds != held_out[:, None]
-        sums += fitted.sum(axis=1), (fitted * block.labels).sum(axis=1)
-    return sums
+    def predict(self, bins: np.ndarray) -> np.ndarray:
+        steps = np.zeros(self.lattice.size, np.int32)
+        steps[self.cells] = self.steps
+        return steps.take(self.lattice.cells(bins))
 
 
-def _first_residuals(held_out: np.ndarray, starts: np.ndarray, block: Block) -> _Residuals:
-    return _Residuals(block.cells, block.folds != held_out[:, None], block.labels - starts[:, None])
+class _Progress(NamedTuple):
+    """Where a fit stands after a pass."""
 
+    screening: Screening
+    squared_errors: np.ndarray
 
-def _subtract(trees: Trees, block: _Residuals) -> _Residuals:
-    steps = [trees.value.take(trees.leaves(block.cells, tree)) for tree in range(len(trees.roots))]
-    return block._replace(errors=block.errors - steps)
 
+def train_boosting(
+    data: TrainingSet, learning_rate: float, max_depth: int, n_estimators: int
+) -> Model:
+    fit = Fit(learning_rate, max_depth)
+    return boost(data, [fit], n_estimators)[fit].model(n_estimators)
 
-def _squared_errors(block: _Residuals) -> np.ndarray:
-    fitted = block.errors * block.fitted
-    sides = np.stack([fitted, block.errors - fitted], axis=1)
-    return np.einsum("fsr,fsr->fs", sides, sides)
 
+def boost(
+    data: TrainingSet, fits: Sequence[Fit], n_estimators: int, trees_per_pass: int = TREES_PER_PASS
+) -> dict[Fit, Boosted]:
+    """Start every fit from its mean label and add ``n_estimators`` trees to it.
 
-def _gather(request: Request, blocks: Iterable[_Residuals]) -> np.ndarray:
-    errors, histograms = np.zeros((len(request.trees.roots), 2)), np.zeros(request.shape)
+    Fewer ``trees_per_pass`` let the trees choose from more thresholds, for more passes. A fit's
+    trees do not depend on the other fits.
+    """
+    if n_estimators < 1 or any(f.max_depth < 1 or not 0 < f.learning_rate <= 1 for f in fits):
+        raise ValueError("boosting needs a tree, a level and a learning rate in (0, 1]")
+    binning = Binning.fit(data, _BINS)
+    with BlockTable(data, binning, len(fits)) as table:
+        begin = partial(_begin, binning, data.seed)
+        progress, updates = zip(*table.aggregate(partial(_label_sums, fits), begin, len(fits)))
+        results = [
+            Boosted(fit, data.preparation, binning, int(start.steps[0]), [])
+            for fit, start in zip(fits, updates)
+        ]
+        pending = [updates]
+        for done in range(0, n_estimators, trees_per_pass):
+            if len(pending) == _PASSES_PER_REWRITE:
+                table.rewrite(partial(_caught_up, pending))
+                pending = []
+            lattices = [fit.screening.lattice for fit in progress]
+            numbers = range(done, min(done + trees_per_pass, n_estimators))
+            outcomes = table.aggregate(
+                partial(_error_sums, fits, lattices, pending),
+                partial(_add_trees, fits, progress, numbers, data.seed),
+                len(fits),
+            )
+            progress, updates, stages = zip(*outcomes)
+            pending.append(updates)
+            for result, added in zip(results, stages):
+                result.stages.extend(added)
+    return dict(zip(fits, results))
+
+
+def _label_sums(fits: Sequence[Fit], blocks: Iterator[Block]) -> Keyed:
+    """Per fit: the labels' powers 0 to 2, summed by side, feature and bin."""
+    sums = {fit.held_out: 0.0 for fit in fits}
     for block in blocks:
-        if request.trees.depth == 0:
-            errors += _squared_errors(block)
-        for tree in request.spans:
-            request.add(histograms, tree, block.cells, block.fitted[tree], block.errors[tree])
-    return np.concatenate([errors.ravel(), histograms.ravel()])
+        powers = block.labels ** np.arange(3.0)[:, None]
+        for fold in sums:
+            cells = block.bins + (block.folds == fold) * _BINS
+            parts = [[np.bincount(own, power, 2 * _BINS) for own in cells] for power in powers]
+            sums[fold] += np.reshape(parts, (3, -1, 2, _BINS)).swapaxes(1, 2)
+    return enumerate(sums[fit.held_out] for fit in fits if np.ndim(sums[fit.held_out]))
+
+
+def _begin(binning: Binning, seed: int, _: int, sums: np.ndarray) -> tuple[_Progress, _Update]:
+    counts, totals, squares = sums[:, :, 0].sum(axis=2)
+    start = np.rint(totals[:1] / max(counts[0], 1))
+    whole, none = Lattice({}), np.zeros(binning.n_features)
+    screening = Screening(binning.bins_in_use, sums[0, 0], none, whole)
+    screening = screening.renewed(sums[1, 0], none, _generator(seed, 0))
+    progress = _Progress(screening, squares - start * (2 * totals - start * counts))
+    return progress, _Update(whole, np.zeros(1, int), start.astype(np.int32))
+
+
+def _errors(block: Block, pending: Sequence[Sequence[_Update]], fit: int) -> np.ndarray:
+    """A fit's errors. Once rewritten, a block's labels are one row of errors per fit."""
+    stored = block.labels if block.labels.ndim == 1 else block.labels[fit]
+    return stored - sum(updates[fit].predict(block.bins) for updates in pending)
+
+
+def _caught_up(pending: Sequence[Sequence[_Update]], block: Block) -> Block:
+    errors = [_errors(block, pending, fit) for fit in range(len(pending[0]))]
+    return block._replace(labels=np.array(errors))
+
+
+def _error_sums(
+    fits: Sequence[Fit],
+    lattices: Sequence[Lattice],
+    pending: Sequence[Sequence[_Update]],
+    blocks: Iterator[Block],
+) -> Keyed:
+    """Per fit: counts and errors by side and cell, then the fitted errors by feature and bin."""
+
+    def measure(block: Block, number: int) -> np.ndarray:
+        errors, lattice = _errors(block, pending, number).astype(np.float64), lattices[number]
+        held_out = block.folds == fits[number].held_out
+        cells, fitted = lattice.cells(block.bins) + held_out * lattice.size, errors * ~held_out
+        by_cell = [np.bincount(cells, amounts, 2 * lattice.size) for amounts in (None, errors)]
+        return np.concatenate(by_cell + [np.bincount(bins, fitted, _BINS) for bins in block.bins])
+
+    partition = list(blocks)
+    for number in range(len(fits) if partition else 0):
+        sums = measure(partition[0], number)
+        for block in partition[1:]:
+            sums += measure(block, number)
+        yield number, sums
+
+
+def _add_trees(
+    fits: Sequence[Fit],
+    progress: Sequence[_Progress],
+    numbers: range,
+    seed: int,
+    fit: int,
+    sums: np.ndarray,
+) -> tuple[_Progress, _Update, list[Stage]]:
+    """Grow the trees with the given ``numbers`` from one fit's `_error_sums`."""
+    (screening, squared_errors), (rate, max_depth, _) = progress[fit], fits[fit]
+    lattice = screening.lattice
+    by_cell, by_bin = np.split(sums, [4 * lattice.size])
+    by_cell = by_cell.reshape(2, 2, -1)
+    cells = np.flatnonzero(by_cell[0].any(axis=0))
+    counts, errors = by_cell.take(cells, axis=2)
+    intervals = np.array(np.unravel_index(cells, lattice.shape), np.uint8)
+
+    def all_axes(nodes: np.ndarray) -> np.ndarray:
+        return np.arange(len(intervals))[:, None].repeat(len(nodes), axis=1)
+
+    stages, added = [], np.zeros(len(cells))
+    for _ in numbers:
+        root = np.zeros(1, NODE)
+        root["weight"], root["total"] = counts[0].sum(), errors[0].sum()
+        sample = Sample(intervals, counts[0], errors[0])
+        growth = grow(root, np.array([len(cells)]), sample, all_axes, max_depth)
+        # Cutting a step towards 0 keeps errors whole and can never raise their squares.
+        tree = growth.trees(np.trunc(rate * growth.means()))
+        steps = tree.value.take(tree.leaves(intervals, 0))
+        falls = (steps * (2 * errors - steps * counts)).sum(axis=1)
+        squared_errors = np.maximum(squared_errors - np.maximum(falls, [0, -np.inf]), 0)
+        errors -= steps * counts
+        added += steps
+        feature, threshold = lattice.tests(tree.feature, tree.threshold)
+        gains = np.zeros(len(screening.merits))
+        gains[list(lattice.cuts)] = growth.gains(len(intervals))[0]
+        tree = replace(tree, feature=feature, threshold=threshold)
+        stages.append(Stage(tree, gains, squared_errors))
+
+    gains = np.mean([stage.gains for stage in stages], axis=0)
+    screening = screening.renewed(by_bin.reshape(-1, _BINS), gains, _generator(seed, numbers.stop))
+    update = _Update(lattice, cells.astype(np.uint16), added.astype(np.int32))
+    return _Progress(screening, squared_errors), update, stages
+
+
+def _generator(seed: int, n_trees: int) -> np.random.Generator:
+    return np.random.default_rng([seed % 2**64, n_trees])

@@ -10,16 +10,17 @@ import math
 
 import numpy as np
 
-_FEATURE_ORDERS = 1024
+_ORDER_BITS = 10
+_POISSON_BITS = 16
 
-# Poisson(1) counts for each value of 16 uniform bits: the bootstrap of a table of any length.
+# Poisson(1) counts for each value of some uniform bits: the bootstrap of a table of any length.
 _POISSON = np.searchsorted(
     np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)]),
-    (np.arange(1 << 16) + 0.5) / (1 << 16),
+    (np.arange(1 << _POISSON_BITS) + 0.5) / (1 << _POISSON_BITS),
 ).astype(np.uint8)
 
 
-def _mix(values: np.ndarray) -> np.ndarray:
+def mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
     values = (values ^ (values >> 27)) * 0x94D049BB133111EB
@@ -27,18 +28,22 @@ def _mix(values: np.ndarray) -> np.ndarray:
 
 
 class Draws:
-    """The draws of trees ``0`` to ``n_trees - 1``. A tree's draws do not depend on their number."""
+    """The draws of trees ``0`` to ``n_trees - 1``. More trees leave those of the first alone."""
 
     def __init__(self, seed: int, n_trees: int, n_features: int) -> None:
         generator = np.random.default_rng(seed % 2**64)
-        features = np.arange(n_features, dtype=np.min_scalar_type(n_features))
-        self._orders = generator.permuted(np.tile(features, (_FEATURE_ORDERS, 1)), axis=1)
-        self._salts = generator.bit_generator.random_raw(n_trees)
+        features = np.arange(n_features).repeat(1 << _ORDER_BITS).reshape(n_features, -1)
+        self._orders = generator.permuted(features, axis=0)
+        self.of_roots = generator.bit_generator.random_raw(n_trees)
 
     def bootstrap(self, tree: int, keys: np.ndarray) -> np.ndarray:
         """How often each row is in the tree's sample."""
-        return _POISSON[_mix(keys ^ self._salts[tree]) >> 48]
+        return _POISSON.take(_leading(mix(keys ^ self.of_roots[tree]), _POISSON_BITS))
 
-    def feature_orders(self, trees: np.ndarray | int, paths: np.ndarray) -> np.ndarray:
-        """Per node, all features in a random order. The node may split on the first few."""
-        return self._orders[_mix(paths ^ self._salts[trees]) % _FEATURE_ORDERS]
+    def features(self, node_draws: np.ndarray, count: int) -> np.ndarray:
+        """``count`` different features for each node, as ``features[candidate, node]``."""
+        return self._orders[:count].take(_leading(node_draws, _ORDER_BITS), axis=1)
+
+
+def _leading(draws: np.ndarray, bits: int) -> np.ndarray:
+    return (draws >> (64 - bits)).view(np.int64)

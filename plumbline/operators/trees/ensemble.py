@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import io
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, fields
 from functools import cached_property
 
 import numpy as np
@@ -13,26 +13,32 @@ import pyarrow as pa
 # The most nodes held in one process and broadcast; they take about 110 MB.
 MAX_NODES = 4_000_000
 
-# Pairs of tree and row that descend together. More would fall out of the processor's cache.
-_PAIRS_PER_STEP = 32_768
+# Pairs of tree and row that are evaluated together. More would leave the processor's cache.
+_PAIRS_PER_STEP = 65_536
+# Leaf masks need a bit per leaf, and a mask per pair of node and tree.
+_MAX_MASK_DEPTH = 6
+_MAX_MASKS = 16_000_000
+_LEVELS_PER_CHECK = 4
 
 
 def feature_matrix(prepared: pa.RecordBatch | pa.Table, n_features: int) -> np.ndarray:
-    """The dense features of a batch that holds a preparation's fields, in their order."""
-    matrix = np.zeros((prepared.num_rows, n_features))
+    """``matrix[feature, row]`` of a batch that holds a preparation's fields, in their order."""
+    matrix = np.zeros((n_features, prepared.num_rows))
     for position, values in enumerate(prepared.columns):
         if pa.types.is_floating(values.type):
-            matrix[:, position] = values.to_numpy()
+            matrix[position] = values.to_numpy()
         else:
             slots = values.fill_null(-1).to_numpy()
-            matrix[slots >= 0, slots[slots >= 0]] = 1.0
+            matrix[slots[slots >= 0], slots >= 0] = 1.0
     return matrix
 
 
 @dataclass(frozen=True, eq=False)
 class Trees:
-    """Nodes of several trees. A row goes to ``children[node, 0]`` if its ``feature`` is at most
-    ``threshold``, else to ``children[node, 1]``. Both children of a leaf are the leaf itself.
+    """Nodes of several trees.
+
+    A row goes to ``children[node, 0]`` if its ``feature`` is at most ``threshold``, else to
+    ``children[node, 1]``. Both children of a leaf are the leaf itself.
     """
 
     roots: np.ndarray
@@ -52,52 +58,146 @@ class Trees:
     def depth(self) -> int:
         levels, nodes = 0, self.roots
         while len(nodes := nodes[~self.is_leaf[nodes]]):
-            levels, nodes = levels + 1, np.unique(self.children[nodes])
+            reached = np.zeros(len(self), bool)
+            reached[self.children[nodes]] = True
+            levels, nodes = levels + 1, np.flatnonzero(reached)
         return levels
 
-    def descend(self, matrix: np.ndarray, nodes: np.ndarray, steps: int) -> np.ndarray:
-        """Move rows down ``steps`` levels. The last axis of ``nodes`` runs over the rows."""
-        values, children = matrix.ravel(), self.children.ravel()
-        row_starts = np.arange(len(matrix)) * matrix.shape[1]
-        for _ in range(steps):
-            tested = values.take(row_starts + self.feature.take(nodes))
-            nodes = children.take(2 * nodes + (tested > self.threshold.take(nodes))).astype(np.intp)
-        return np.broadcast_to(nodes, (*nodes.shape[:-1], len(matrix)))
-
-    def leaves(self, matrix: np.ndarray, tree: int | slice = slice(None)) -> np.ndarray:
-        """The leaf that each row reaches in one tree, or in each of several."""
-        return self.descend(matrix, self.roots[tree, None], self.depth)
+    def leaves(self, matrix: np.ndarray, starts: np.ndarray | int) -> np.ndarray:
+        """The leaf that each row reaches from one start node, or from a start node of its own."""
+        n_rows, children = matrix.shape[1], self.children.ravel()
+        leaves = np.broadcast_to(starts, n_rows).astype(np.intp)
+        rows, nodes = np.arange(n_rows), leaves
+        while len(rows):
+            for _ in range(min(self.depth, _LEVELS_PER_CHECK)):
+                tested = matrix.take(self.feature.take(nodes) * np.intp(n_rows) + rows)
+                side = tested > self.threshold.take(nodes)
+                nodes = children.take(2 * nodes + side).astype(np.intp)
+            leaves[rows] = nodes
+            moving = np.flatnonzero(~self.is_leaf.take(nodes))
+            rows, nodes = rows.take(moving), nodes.take(moving)
+        return leaves
+
+    def members(self, matrix: np.ndarray, node: int) -> np.ndarray:
+        """The rows that pass every test on the way from the root to ``node``."""
+        inside = np.ones(matrix.shape[1], bool)
+        while (parent := self._parents[node]) >= 0:
+            compare = np.less_equal if node == self.children[parent, 0] else np.greater
+            inside &= compare(matrix[self.feature[parent]], self.threshold[parent])
+            node = parent
+        return np.flatnonzero(inside)
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:
-        """The sum of each row's leaf values, added in tree order so that equal rows agree."""
-        total = np.zeros(len(matrix))
-        together = max(1, _PAIRS_PER_STEP // max(len(matrix), 1))
-        for first in range(0, len(self.roots), together):
-            for values in self.value.take(self.leaves(matrix, slice(first, first + together))):
-                total += values
-        return total
+        """The sum of each row's leaf values. Equal rows get equal sums, bit for bit."""
+        return self.predict_variants(matrix, 0, matrix[:1])[0]
+
+    def predict_variants(self, matrix: np.ndarray, feature: int, values: np.ndarray) -> np.ndarray:
+        """`predict` once for each row of ``values``, which stands in for one feature."""
+        if self._masks is not None:
+            return self._masks.predict_variants(matrix, feature, values)
+        changed, totals = matrix.copy(), np.zeros(values.shape)
+        for changed[feature], total in zip(values, totals):
+            for root in self.roots:
+                total += self.value.take(self.leaves(changed, root))
+        return totals
 
-    def graft(self, branches: Mapping[int, Trees]) -> Trees:
-        """These trees with each named leaf replaced by a whole tree."""
-        parts = [self, *branches.values()]
+    @classmethod
+    def join(cls, parts: Sequence[Trees]) -> Trees:
         starts = np.cumsum([0, *map(len, parts)], dtype=np.int32)
-        columns = [
+        return cls(
+            np.concatenate([part.roots + start for part, start in zip(parts, starts)]),
             np.concatenate([part.feature for part in parts]),
             np.concatenate([part.threshold for part in parts]),
             np.concatenate([part.children + start for part, start in zip(parts, starts)]),
             np.concatenate([part.value for part in parts]),
-        ]
-        for values in columns:
-            values[list(branches)] = values[starts[1:-1]]
-        return Trees(self.roots, *columns)
+        )
+
+    def graft(self, branches: Mapping[int, Trees]) -> Trees:
+        """These trees with each named leaf continued by a tree, whose values add to the leaf's."""
+        whole, leaves = Trees.join([self, *branches.values()]), list(branches)
+        whole.value[len(self) :] += self.value[leaves].repeat(list(map(len, branches.values())))
+        arrays = whole.feature, whole.threshold, whole.children, whole.value
+        for values in arrays:
+            values[leaves] = values[whole.roots[len(self.roots) :]]
+        return Trees(self.roots, *arrays)
 
     def to_bytes(self) -> bytes:
         """The arrays as a NumPy ``.npz`` archive."""
         buffer = io.BytesIO()
-        np.savez(buffer, **{name: getattr(self, name) for name in self.__dataclass_fields__})
+        np.savez(buffer, **{field.name: getattr(self, field.name) for field in fields(self)})
         return buffer.getvalue()
 
     @classmethod
     def from_bytes(cls, content: bytes) -> Trees:
         with np.load(io.BytesIO(content), allow_pickle=False) as arrays:
             return cls(**arrays)
+
+    @cached_property
+    def _parents(self) -> np.ndarray:
+        parents, inner = np.full(len(self), -1), np.flatnonzero(~self.is_leaf)
+        parents[self.children[inner]] = inner[:, None]
+        return parents
+
+    @cached_property
+    def _masks(self) -> _LeafMasks | None:
+        suits = self.depth <= _MAX_MASK_DEPTH and len(self) * len(self.roots) <= _MAX_MASKS
+        return _LeafMasks(self) if suits else None
+
+
+class _LeafMasks:
+    """Shallow trees without the walk, after QuickScorer (Lucchese et al., SIGIR 2015).
+
+    A value above a node's threshold rules out the leaves to the node's left. One lookup per feature
+    gives those leaves for all trees at once, as bits, and a row ends in the first leaf that is left.
+    """
+
+    def __init__(self, trees: Trees) -> None:
+        n_trees, width = len(trees.roots), max(8, 1 << trees.depth)
+        self._dtype = np.dtype(f"uint{width}")
+        self._values = np.zeros((n_trees, width))
+        tests: dict[int, list[tuple[float, int, int]]] = {}
+
+        def number_leaves(tree: int, node: int, first: int) -> int:
+            if trees.is_leaf[node]:
+                self._values[tree, first] = trees.value[node]
+                return first + 1
+            middle = number_leaves(tree, trees.children[node, 0], first)
+            test = trees.threshold[node], tree, (1 << middle) - (1 << first)
+            tests.setdefault(int(trees.feature[node]), []).append(test)
+            return number_leaves(tree, trees.children[node, 1], middle)
+
+        for tree, root in enumerate(trees.roots):
+            number_leaves(tree, root, 0)
+        self._tables = {feature: self._table(*zip(*own)) for feature, own in tests.items()}
+
+    def predict_variants(self, matrix: np.ndarray, feature: int, values: np.ndarray) -> np.ndarray:
+        totals = np.empty(values.shape)
+        before_first = np.arange(len(self._values)) * self._values.shape[1] - 1
+        for rows in self._slices(matrix.shape[1]):
+            by_others = np.zeros((len(matrix[0, rows]), len(self._values)), self._dtype)
+            for other in self._tables.keys() - {feature}:
+                by_others |= self._ruled_out(other, matrix[other, rows])
+            for variant, total in zip(values, totals):
+                ruled_out = by_others | self._ruled_out(feature, variant[rows])
+                leaves = before_first + np.bitwise_count(ruled_out ^ (ruled_out + 1))
+                total[rows] = self._values.take(leaves).sum(axis=1)
+        return totals
+
+    def _slices(self, n_rows: int) -> Iterator[slice]:
+        size = max(1, _PAIRS_PER_STEP // len(self._values))
+        return (slice(first, first + size) for first in range(0, n_rows, size))
+
+    def _ruled_out(self, feature: int, values: np.ndarray) -> np.ndarray | int:
+        if feature not in self._tables:
+            return 0
+        thresholds, masks = self._tables[feature]
+        return masks.take(thresholds.searchsorted(values), axis=0)
+
+    def _table(
+        self, thresholds: Sequence[float], trees: Sequence[int], bits: Sequence[int]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A feature's sorted thresholds, and per count of them passed, each tree's lost leaves."""
+        distinct, places = np.unique(thresholds, return_inverse=True)
+        masks = np.zeros((len(distinct) + 1, len(self._values)), self._dtype)
+        np.bitwise_or.at(masks, (places + 1, trees), np.array(bits, self._dtype))
+        return distinct, np.bitwise_or.accumulate(masks)

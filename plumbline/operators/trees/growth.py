@@ -1,43 +1,66 @@
-"""Trees under construction, and the choice of their splits from label histograms.
+"""Choosing splits from label sums, and the trees that result.
 
-A node's histogram has two rows over all cells: the weight of the rows in each cell, and the
+A histogram holds, for each node, candidate feature and bin, the weight of the rows and the
 weighted sum of their labels. Histograms of different partitions simply add up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from plumbline.operators.trees.blocks import Binning
-from plumbline.operators.trees.ensemble import MAX_NODES, Trees
+from plumbline.operators.trees.draws import mix
+from plumbline.operators.trees.ensemble import Trees
 
-# The most histogram data that one task returns from one pass.
-_HISTOGRAM_BYTES = 16 << 20
-
-# ``path`` is 1 for a root and gains one binary digit per level, 0 for left and 1 for right.
+# ``draw`` is a hash of the way to the node, from which a forest draws the node's features.
 NODE = np.dtype(
     [
+        ("number", np.int64),
         ("tree", np.int32),
         ("depth", np.int32),
-        ("path", np.uint64),
+        ("draw", np.uint64),
         ("weight", np.float64),
         ("total", np.float64),
-        ("gain", np.float64),
-        ("feature", np.int32),
-        ("cell", np.int32),
-        ("children", np.int32, 2),
     ]
 )
 
+# For some nodes, ``features[candidate, node]``.
+Candidates = Callable[[np.ndarray], np.ndarray]
+
+
+class Sample(NamedTuple):
+    """Weighted rows: ``bins[feature, row]``, each row's weight, and its weight times its label."""
+
+    bins: np.ndarray
+    weights: np.ndarray
+    totals: np.ndarray
+
+
+class Level(NamedTuple):
+    """Nodes that may still split. ``rows`` lists their rows of a sample, node after node."""
+
+    nodes: np.ndarray
+    counts: np.ndarray
+    rows: np.ndarray
+
+    def where(self, kept: np.ndarray) -> Level:
+        rows = self.rows.compress(kept.repeat(self.counts))
+        return Level(self.nodes.compress(kept), self.counts.compress(kept), rows)
+
+    def bins(self, sample: Sample, features: np.ndarray) -> np.ndarray:
+        """Each row's bin in the feature, or in each of the features, of its node."""
+        starts = features * sample.bins.shape[1]
+        return sample.bins.take(starts.repeat(self.counts, axis=-1) + self.rows)
+
 
 class Splits(NamedTuple):
-    """Per node: its best split's fall in squared error, last left cell and left side's sums."""
+    """Per node: the fall in squared error, the feature, the last left bin and the left sums."""
 
     gain: np.ndarray
-    cell: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
     left_weight: np.ndarray
     left_total: np.ndarray
 
@@ -45,134 +68,173 @@ class Splits(NamedTuple):
 class Growth:
     """Several trees that grow together. Node ``t`` is the root of tree ``t``."""
 
-    def __init__(self, binning: Binning, n_trees: int) -> None:
-        self.binning = binning
-        self.roots = np.arange(n_trees)
-        self.nodes = self._storage = np.zeros(n_trees, NODE)
-        self.nodes["tree"], self.nodes["path"] = self.roots, 1
-        self.nodes["children"] = self.roots[:, None]
-
-    def weigh(self, nodes: np.ndarray, histograms: np.ndarray) -> None:
-        """Record the nodes' sums, which the cells of any one feature add up to."""
-        sums = histograms[:, :, : self.binning.first_cells[1]].sum(axis=2)
-        self.nodes["weight"][nodes], self.nodes["total"][nodes] = sums.T
+    def __init__(self, roots: np.ndarray) -> None:
+        self.roots = roots.copy()
+        self.roots["number"] = self.roots["tree"] = np.arange(len(roots))
+        self.size = len(roots)
+        self._generations = [self.roots]
+        self._splits: list[tuple[np.ndarray, Splits]] = []
 
     def split(self, nodes: np.ndarray, splits: Splits) -> np.ndarray:
-        """Split those of ``nodes`` that gain from it. Returns their children in pairs."""
-        useful = splits.gain > 0
-        nodes, (gain, cell, weight, total) = nodes[useful], (part[useful] for part in splits)
-        first = self._extend(2 * len(nodes))
-        table, numbers = self.nodes, np.arange(first, len(self.nodes)).reshape(-1, 2)
-        table["gain"][nodes], table["children"][nodes] = gain, numbers
-        table["cell"][nodes], table["feature"][nodes] = cell, self.binning.features[cell]
-
-        parents, born = table.take(nodes)[:, None], table[first:].reshape(-1, 2)
-        born["tree"], born["depth"] = parents["tree"], parents["depth"] + 1
-        born["path"] = 2 * parents["path"] + np.arange(2, dtype=np.uint64)
-        born["children"] = numbers[:, :, None]
-        for name, left in (("weight", weight), ("total", total)):
-            born[name][:, 0], born[name][:, 1] = left, parents[name][:, 0] - left
-        return numbers
+        """Split those of ``nodes`` that gain from it. Returns all left, then all right children."""
+        useful = np.flatnonzero(splits.gain > 0)
+        splits = Splits(*(values.take(useful) for values in splits))
+        self._splits.append((nodes["number"].take(useful), splits))
+        children = nodes.take(np.concatenate([useful, useful]))
+        children["number"] = np.arange(self.size, self.size + len(children))
+        children["depth"] += 1
+        left, right = children[: len(useful)], children[len(useful) :]
+        left["weight"], left["total"] = splits.left_weight, splits.left_total
+        right["weight"] -= splits.left_weight
+        right["total"] -= splits.left_total
+        right["draw"] += 1
+        children["draw"] = mix(children["draw"])
+        self._generations.append(children)
+        self.size += len(children)
+        return children
+
+    def of_nodes(self, field: str) -> np.ndarray:
+        return np.concatenate([generation[field] for generation in self._generations])
 
     def means(self) -> np.ndarray:
-        return self.nodes["total"] / np.maximum(self.nodes["weight"], 1)
+        return self.of_nodes("total") / np.maximum(self.of_nodes("weight"), 1)
+
+    def cut_at(self, depth: int, values: np.ndarray) -> np.ndarray:
+        """The nodes' values if the trees ended at ``depth``: deeper nodes repeat their parent's."""
+        values = values.copy()
+        for (parents, _), children in zip(self._splits, self._generations[1:]):
+            beyond = np.flatnonzero(children["depth"] > depth)
+            values[children["number"].take(beyond)] = values.take(parents.take(beyond, mode="wrap"))
+        return values
 
-    def gains(self) -> np.ndarray:
+    def gains(self, n_features: int) -> np.ndarray:
         """Per tree and feature, the fall in squared error from its splits."""
-        gains = np.zeros((len(self.roots), self.binning.n_features))
-        np.add.at(gains, (self.nodes["tree"], self.nodes["feature"]), self.nodes["gain"])
+        gains, trees = np.zeros((len(self.roots), n_features)), self.of_nodes("tree")
+        for parents, splits in self._splits:
+            np.add.at(gains, (trees.take(parents), splits.feature), splits.gain)
         return gains
 
-    def trees(self, values: np.ndarray | None = None) -> Trees:
-        """The trees so far, over cells. Nodes predict ``values``, by default their mean label."""
-        structure = (self.nodes[name].copy() for name in ("feature", "cell", "children"))
-        return Trees(self.roots, *structure, self.means() if values is None else values)
-
-    def _extend(self, count: int) -> int:
-        first = len(self.nodes)
-        if first + count > MAX_NODES:
-            raise ValueError(f"more than {MAX_NODES} nodes in one process: limit depth or trees")
-        if first + count > len(self._storage):
-            self._storage = np.zeros(2 * (first + count), NODE)
-            self._storage[:first] = self.nodes
-        self.nodes = self._storage[: first + count]
-        return first
-
-
-class Request:
-    """The nodes whose histograms one pass gathers, with the trees that lead rows to them."""
-
-    def __init__(self, growth: Growth, nodes: np.ndarray) -> None:
-        """``nodes`` must come tree by tree."""
-        owners = growth.nodes["tree"][nodes]
-        trees, starts, counts = np.unique(owners, return_index=True, return_counts=True)
-        self.spans = {int(t): slice(at, at + n) for t, at, n in zip(trees, starts, counts)}
-        self.trees = growth.trees()
-        self.shape = (len(nodes), 2, growth.binning.n_cells)
-        self.places = np.full(len(growth.nodes), -1, np.int32)
-        self.places[nodes] = np.arange(len(nodes)) - np.repeat(starts, counts)
-
-    def add(
-        self,
-        histograms: np.ndarray,
-        tree: int,
-        cells: np.ndarray,
-        weights: np.ndarray,
-        labels: np.ndarray,
-    ) -> None:
-        """Count a block's rows into the requested nodes of one tree."""
-        own = histograms[self.spans[tree]]
-        places = self.places.take(self.trees.leaves(cells, tree))
-        rows = np.flatnonzero((places >= 0) & (weights > 0))
-        starts = places.take(rows).astype(np.intp) * own.shape[2]
-        index = (cells.take(rows, axis=0) + starts[:, None]).ravel()
-
-        def count(amounts: np.ndarray | None) -> np.ndarray:
-            per_cell = None if amounts is None else amounts.repeat(cells.shape[1])
-            return np.bincount(index, per_cell, own[:, 0].size).reshape(len(own), -1)
-
-        weight = weights.take(rows).astype(np.float64)
-        own[:, 0] += count(None if weights.dtype == bool else weight)
-        own[:, 1] += count(weight * labels.take(rows))
-
-
-def passes(nodes: np.ndarray, binning: Binning) -> Iterator[np.ndarray]:
-    """``nodes`` in portions whose histograms fit one pass."""
-    size = max(1, _HISTOGRAM_BYTES // (2 * 8 * binning.n_cells))
-    return (nodes[first : first + size] for first in range(0, len(nodes), size))
+    def trees(self, values: np.ndarray) -> Trees:
+        """The trees so far, over bins, with the given value for each node."""
+        feature, threshold = np.zeros(self.size, np.int32), np.zeros(self.size, np.uint8)
+        children = np.arange(self.size, dtype=np.int32).repeat(2).reshape(-1, 2)
+        for (parents, splits), born in zip(self._splits, self._generations[1:]):
+            feature[parents], threshold[parents] = splits.feature, splits.threshold
+            children[parents, 0], children[parents, 1] = born["number"].reshape(2, -1)
+        return Trees(np.arange(len(self.roots)), feature, threshold, children, values)
+
+    def each_tree(self, values: np.ndarray) -> Iterator[Trees]:
+        """`trees` one by one, each with its nodes numbered from 0."""
+        whole, owners = self.trees(values), self.of_nodes("tree")
+        renumbered = np.empty(self.size, np.int32)
+        for own in np.split(owners.argsort(stable=True), np.bincount(owners).cumsum()[:-1]):
+            renumbered[own] = np.arange(len(own))
+            structure = whole.feature[own], whole.threshold[own], renumbered[whole.children[own]]
+            yield Trees(np.zeros(1, int), *structure, values[own])
 
 
 def error_fall(
     left_weight: np.ndarray, left_total: np.ndarray, weight: np.ndarray, total: np.ndarray
 ) -> np.ndarray:
     """The fall in squared error from giving each side its own mean; 0 if a side is empty."""
-    excess = left_total - left_weight * (total / np.maximum(weight, 1))
-    sides = left_weight * (weight - left_weight)
-    np.putmask(sides, sides == 0, np.inf)
+    excess = left_total * weight
+    excess -= left_weight * total
     excess *= excess
-    excess /= sides
-    excess *= weight
+    sides = weight - left_weight
+    sides *= left_weight
+    sides *= weight
+    excess *= sides > 0
+    excess /= np.maximum(sides, 1, out=sides)
     return excess
 
 
-def best_splits(
-    histograms: np.ndarray, binning: Binning, priority: np.ndarray | None = None
-) -> Splits:
-    """Each node's best split. It falls midway through any empty cells between the two sides.
-
-    ``priority`` gives each node's features a positive number if they may be used. Among equally
-    good splits the feature with the highest number wins; without it, the first feature.
+def histograms(sample: Sample, level: Level, features: np.ndarray, n_bins: int) -> np.ndarray:
+    """Weights and totals, each by candidate, node and bin."""
+    size = len(level.nodes) * n_bins
+    first_cells = np.arange(0, size, n_bins).repeat(level.counts)
+    weights, totals = sample.weights.take(level.rows), sample.totals.take(level.rows)
+    sums = np.empty((2, len(features), size))
+    for candidate, bins in enumerate(level.bins(sample, features)):
+        cells = first_cells + bins
+        sums[0, candidate] = np.bincount(cells, weights, size)
+        sums[1, candidate] = np.bincount(cells, totals, size)
+    return sums.reshape(2, len(features), -1, n_bins)
+
+
+def best_splits(sums: np.ndarray, features: np.ndarray) -> Splits:
+    """Each node's best split in its `histograms`; among equals, the first candidate and bin."""
+    left = sums.cumsum(axis=3)
+    gains = error_fall(*left, *left[:, :1, :, -1:])
+    nodes = np.arange(features.shape[1])
+    candidate = gains.max(axis=2).argmax(axis=0)
+    best = candidate, nodes, gains[candidate, nodes].argmax(axis=1)
+    threshold = best[2].astype(np.uint8)
+    return Splits(gains[best], features[candidate, nodes], threshold, left[0][best], left[1][best])
+
+
+def grow(
+    roots: np.ndarray,
+    counts: np.ndarray,
+    sample: Sample,
+    candidates: Candidates,
+    max_depth: int,
+    light: int = 0,
+) -> Growth:
+    """Finish ``roots`` inside one task. The sample holds ``counts`` rows of each, in their order.
+
+    Nodes of weight ``light`` or less have too few rows to be worth a histogram. They try one
+    threshold per candidate feature, midway between two of their rows.
     """
-    running = histograms.cumsum(axis=2)
-    whole = running[:, :, binning.first_cells[1] - 1, None]
-    left = running - whole * binning.features
-    gains = error_fall(left[:, 0], left[:, 1], whole[:, 0], whole[:, 1])
-    if priority is None:
-        best = gains.argmax(axis=1)
-    else:
-        priority = priority[:, binning.features]
-        gains *= priority > 0
-        best = (priority * (gains == gains.max(axis=1, keepdims=True))).argmax(axis=1)
-    nodes = np.arange(len(best))
-    first_right = (running[:, 0] > running[nodes, 0, best, None]).argmax(axis=1)
-    return Splits(gains[nodes, best], (best + first_right - 1) // 2, *left[nodes, :, best].T)
+    growth, n_bins = Growth(roots), int(sample.bins.max(initial=0)) + 1
+
+    def still_open(level: Level) -> Level:
+        return level.where((level.counts > 1) & (level.nodes["depth"] < max_depth))
+
+    level = still_open(Level(growth.roots, counts, np.arange(len(sample.weights))))
+    put_off = []
+    while True:
+        is_light = level.nodes["weight"] <= light
+        put_off.append(level.where(is_light))
+        if is_light.all():
+            break
+        level = level.where(~is_light)
+        features = candidates(level.nodes)
+        splits = best_splits(histograms(sample, level, features, n_bins), features)
+        level = still_open(_divide(growth, sample, level, splits))
+
+    level = Level(*map(np.concatenate, zip(*put_off)))
+    while len(level.nodes):
+        splits = _midway_splits(sample, level, candidates(level.nodes))
+        level = still_open(_divide(growth, sample, level, splits))
+    return growth
+
+
+def _midway_splits(sample: Sample, level: Level, features: np.ndarray) -> Splits:
+    bins, ends = level.bins(sample, features), level.counts.cumsum()
+    one, other = bins.take(ends - level.counts, axis=1), bins.take(ends - 1, axis=1)
+    thresholds = ((one.astype(np.uint16) + other) // 2).astype(np.uint8)
+    goes_left = bins <= thresholds.repeat(level.counts, axis=1)
+
+    def left_sums(amounts: np.ndarray) -> np.ndarray:
+        running = goes_left * amounts.take(level.rows).astype(np.int64)
+        sums = running.cumsum(axis=1, out=running).take(ends - 1, axis=1).astype(np.float64)
+        sums[:, 1:] -= sums[:, :-1].copy()
+        return sums
+
+    left = left_sums(sample.weights), left_sums(sample.totals)
+    gains = error_fall(*left, level.nodes["weight"].copy(), level.nodes["total"].copy())
+    best = gains.argmax(axis=0) * len(ends) + np.arange(len(ends))
+    return Splits(*(values.take(best) for values in (gains, features, thresholds, *left)))
+
+
+def _divide(growth: Growth, sample: Sample, level: Level, splits: Splits) -> Level:
+    """Make the splits, and hand each child its rows."""
+    goes_left = level.bins(sample, splits.feature) <= splits.threshold.repeat(level.counts)
+    left = np.add.reduceat(goes_left, level.counts.cumsum() - level.counts, dtype=np.intp)
+    useful = splits.gain > 0
+    moves = useful.repeat(level.counts)
+    return Level(
+        growth.split(level.nodes, splits),
+        np.concatenate([left.compress(useful), (level.counts - left).compress(useful)]),
+        np.concatenate([level.rows.compress(moves & side) for side in (goes_left, ~goes_left)]),
+    )

@@ -1,0 +1,102 @@
+"""The thresholds that the next few boosted trees may choose from.
+
+A few cuts per feature divide the rows into the cells of a lattice. Trees that split only at those
+cuts treat a cell's rows alike, so a count and an error sum per cell stand for all rows, exactly.
+The cuts are drawn anew for every pass; all features compete for them by the error they explain.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass, replace
+
+import numpy as np
+
+from plumbline.operators.trees.growth import error_fall
+
+MAX_CELLS = 1 << 16
+
+
+@dataclass(frozen=True, eq=False)
+class Lattice:
+    """``cuts[feature]`` lists the bins after which the feature is cut."""
+
+    cuts: dict[int, np.ndarray]
+
+    @property
+    def shape(self) -> tuple[int, ...]:
+        return tuple(len(cuts) + 1 for cuts in self.cuts.values())
+
+    @property
+    def size(self) -> int:
+        return math.prod(self.shape)
+
+    def cells(self, bins: np.ndarray) -> np.ndarray:
+        """The cell of each row of ``bins[feature, row]``."""
+        cells = np.zeros(bins.shape[1], np.min_scalar_type(MAX_CELLS - 1))
+        for feature, cuts in self.cuts.items():
+            cells *= len(cuts) + 1
+            for cut in cuts:
+                cells += bins[feature] > cut
+        return cells
+
+    def tests(self, axes: np.ndarray, intervals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The feature and last left bin of splits after the given intervals of the given axes."""
+        ends = np.zeros((len(self.cuts), max(self.shape)), np.uint8)
+        for axis, cuts in enumerate(self.cuts.values()):
+            ends[axis, : len(cuts)] = cuts
+        return np.array(list(self.cuts), np.int32)[axes], ends[axes, intervals]
+
+
+@dataclass(frozen=True, eq=False)
+class Screening:
+    """What one fit knows about where cuts pay off.
+
+    ``counts[feature, bin]`` counts its rows, and ``merits`` holds each feature's gain per tree
+    when it last had cuts.
+    """
+
+    bins_in_use: np.ndarray
+    counts: np.ndarray
+    merits: np.ndarray
+    lattice: Lattice
+
+    def renewed(
+        self, totals: np.ndarray, gains: np.ndarray, generator: np.random.Generator
+    ) -> Screening:
+        """With the next lattice, given the error sums per feature and bin and the latest gains."""
+        merits, used = self.merits.copy(), list(self.lattice.cuts)
+        merits[used] = gains[used]
+        left = np.array([self.counts, totals]).cumsum(axis=2)
+        promise = merits + error_fall(*left, *left[:, :, -1:]).max(axis=1)
+        # Chance lets a feature in that matters only together with others.
+        shares = _share_cells(promise * generator.exponential(size=len(merits)), self.bins_in_use)
+
+        cuts = {}
+        for feature in np.flatnonzero(shares > 1).tolist():
+            count, choices = shares[feature] - 1, self.bins_in_use[feature] - 1
+            drawn = ((np.arange(count) + generator.random(count)) * choices / count).astype(int)
+            if count < choices:
+                best = _best_new_cut(left[:, feature], self.lattice.cuts.get(feature, []))
+                drawn[np.abs(drawn - best).argmin()] = best
+            cuts[feature] = np.unique(drawn).astype(np.uint8)
+        return replace(self, merits=merits, lattice=Lattice(cuts or {0: np.zeros(0, np.uint8)}))
+
+
+def _share_cells(promise: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Intervals per feature. ``k`` intervals are taken to capture ``1 - 1/k`` of its promise."""
+    shares = np.ones(len(promise), int)
+    while True:
+        fits = (shares < limits) & (shares.prod() // shares * (shares + 1) <= MAX_CELLS)
+        if not fits.any():
+            return shares
+        worth = promise / (shares * (shares + 1)) / np.log1p(1 / shares)
+        shares[np.where(fits, worth, -1).argmax()] += 1
+
+
+def _best_new_cut(left: np.ndarray, earlier: np.ndarray) -> int:
+    """The bin to cut after for the most gain beyond what the ``earlier`` cuts already offer."""
+    before = np.pad(left, ((0, 0), (1, 0)))
+    edges = np.array([0, *(int(cut) + 1 for cut in earlier), left.shape[1]])
+    start, end = (before[:, side.repeat(np.diff(edges))] for side in (edges[:-1], edges[1:]))
+    return int(error_fall(*(left - start), *(end - start)).argmax())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import logging
 import tempfile
 import threading
 import uuid
@@ -19,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.sources import files
 
+logger = logging.getLogger(__name__)
+
 _lock = threading.RLock()
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
 
@@ -58,6 +61,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/plumbline/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, chosen: str | None) -> str:
+    """Where a job writes: the folder that the caller chose, or else a new one."""
+    folder = chosen or new_folder(spark, "output")
+    logger.info("writing to %s", folder)
+    return folder
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import json
+import logging
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors.exceptions.captured import CapturedException
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
+_CHUNK_BYTES = 4 << 20
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -42,11 +47,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes, replace: bool = True) -> None:
     system, location = _locate(spark, path)
-    stream = system.create(location, True)
+    stream = system.create(location, replace)
     try:
-        stream.write(content)
+        for start in range(0, len(content), _CHUNK_BYTES):
+            stream.write(content[start : start + _CHUNK_BYTES])
     finally:
         stream.close()
 
@@ -57,7 +63,7 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
     try:
         stream = system.open(location)
         try:
-            return bytes(stream.readAllBytes())
+            return b"".join(iter(lambda: stream.readNBytes(_CHUNK_BYTES), b""))
         finally:
             stream.close()
     except (Py4JJavaError, CapturedException) as error:
@@ -69,7 +75,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def write_json(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
-    write_text(spark, path, json.dumps(record, ensure_ascii=False))
+    write_text(spark, path, json.dumps(record, ensure_ascii=False, indent=2))
 
 
 def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
@@ -77,6 +83,15 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
     return json.loads(read_bytes(spark, path))
 
 
+def read_finished_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    """A stored record, or None if it is absent or its writing was cut short."""
+    try:
+        return read_json(spark, path) if exists(spark, path) else None
+    except (OSError, ValueError):
+        logger.warning("ignoring the half-written %s", path)
+        return None
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller itself made earlier in this run."""
     system, location = _locate(spark, path)

@@ -32,7 +32,9 @@ def attach(
     if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes:
         return rows.join(F.broadcast(table), key, how)
 
-    keys = rows.select(column(key).alias("key")).dropna()
-    is_hot = column(key).isNull() | column(key).isin(keys.freqItems(["key"], _HOT_SHARE).first()[0])
-    hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key, how)
-    return hot.unionByName(rows.where(~is_hot).join(table.hint("merge"), key, how))
+    frequent = rows.select(column(key).alias("key")).freqItems(["key"], _HOT_SHARE)
+    hot_keys = F.broadcast(checkpoint(frequent.select(F.explode("key_freqItems").alias("_hot"))))
+    is_hot = column(key).eqNullSafe(F.col("_hot"))
+    hot_rows, hot_table = (side.join(hot_keys, is_hot, "left_semi") for side in (rows, table))
+    even = rows.join(hot_keys, is_hot, "left_anti").join(table.hint("merge"), key, how)
+    return hot_rows.join(F.broadcast(hot_table), key, how).unionByName(even)

@@ -33,7 +33,7 @@ BLOCK_ROWS = 1 << 16
 FAN_IN = 128
 
 # Below this many pairs of tree and row, a task spends more time starting than working.
-_MIN_WORK_PER_TASK = 65_536
+MIN_WORK_PER_TASK = 65_536
 _MAX_ROWS_PER_TASK = 2_000_000
 _PACKED = "key bigint, content binary"
 # Blocks are large and dense: write each as a page of its own, and do not try to shrink it.
@@ -188,7 +188,7 @@ def _subtotal(key: int, parts: Iterator[_Sparse]) -> Keyed:
 def _pack_rows(data: TrainingSet, binning: Binning, trees_per_pass: int) -> DataFrame:
     """Deal the rows evenly over as many tasks as the work per pass can use, and bin them."""
     cores, fields = data.rows.sparkSession.sparkContext.defaultParallelism, data.preparation.fields
-    useful = math.ceil(data.labels.n * trees_per_pass / _MIN_WORK_PER_TASK)
+    useful = math.ceil(data.labels.n * trees_per_pass / MIN_WORK_PER_TASK)
     tasks = max(2, math.ceil(data.labels.n / _MAX_ROWS_PER_TASK), min(useful, cores))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Keyed:

@@ -25,3 +25,11 @@ def fold_number(key: str, seed: int, folds: int) -> Column:
     """The row's cross-validation fold: the digest's first eight digits modulo ``folds``."""
     leading = F.conv(F.substring(key_digest(key, seed), 1, 8), 16, 10).cast("bigint")
     return (leading % folds).cast("int")
+
+
+def scattered(number: Column | str) -> Column:
+    """A one-to-one stand-in for a number, to group by.
+
+    Evenly spaced keys collide in Spark's fast aggregation table and fall through to the slow one.
+    """
+    return F.xxhash64(number).alias("_scattered")

@@ -22,15 +22,14 @@ def varies(value: Column) -> Column:
     return F.min(value) < F.max(value)
 
 
-def right_closed_bin(value: Column, edges: Sequence[float]) -> Column:
+def right_closed_bin(name: str, edges: Sequence[float]) -> Column:
     """1 in ``(edges[0], edges[1]]``, 2 in the next interval, and so on; the last bin is open.
 
     Missing values and those at or below the first edge give null.
     """
-    number = F.lit(None).cast("int")
-    for position, edge in enumerate(edges, start=1):
-        number = F.when(value > edge, position).otherwise(number)
-    return number
+    value, numbered = sql.quoted(name), reversed(list(enumerate(edges, start=1)))
+    cases = " ".join(f"WHEN {value} > {sql.literal(edge)} THEN {at}" for at, edge in numbered)
+    return F.expr(f"CASE WHEN {value} >= double('inf') THEN NULL {cases} END")
 
 
 def grid_cell(name: str, width: float) -> Column:
@@ -38,11 +37,12 @@ def grid_cell(name: str, width: float) -> Column:
     return F.floor(finite(name) / width)
 
 
-def leading_bits(value: Column, bits: int) -> Column:
+def leading_bits(name: str, bits: int) -> Column:
     """The nearest number with ``bits`` significant bits, by Veltkamp's splitting.
 
     It keeps order and needs no knowledge of the value range, so it can bucket any column.
     """
-    clamped = F.greatest(F.least(value, F.lit(_LARGEST_SPLITTABLE)), F.lit(-_LARGEST_SPLITTABLE))
-    lifted = clamped * float(2 ** (53 - bits) + 1)
-    return lifted - (lifted - clamped)
+    limit = sql.literal(_LARGEST_SPLITTABLE)
+    clamped = f"greatest(least({sql.quoted(name)}, {limit}), -{limit})"
+    lifted = f"{clamped} * {sql.literal(2.0 ** (53 - bits) + 1)}"
+    return F.expr(f"{lifted} - ({lifted} - {clamped})")

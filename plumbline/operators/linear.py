@@ -9,15 +9,17 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plumbline.functions.columns import column
 from plumbline.operators.model import ELASTIC_NET, LINEAR, Model
 from plumbline.operators.moments import Moments, matrix_entries
 from plumbline.operators.training_set import TrainingSet
-from plumbline.session import ship_package
+from plumbline.session import ship_package, shuffle_width
 
 # A direction with less variance than this, relative to its features' size, is summation noise.
 _RANK_TOLERANCE = 1e-12
@@ -109,26 +111,30 @@ def compare_local_models(
     """
     overall = solve_elastic_net(data.moments, alpha, l1_ratio)
     width, origin = len(overall.weights), data.moments.origin
+    schema = StructType.fromDDL(
+        f"_group {dict(rows.dtypes)[group]}, n_train bigint, n_test bigint, "
+        "local_rmse double, global_rmse double"
+    )
 
-    def fit_group(key: tuple, entries: pd.DataFrame) -> pd.DataFrame:
-        train = Moments.from_entries(entries[~entries["is_test"]], width, origin)
-        test = Moments.from_entries(entries[entries["is_test"]], width, origin)
+    def fit_group(entries: pa.Table) -> pa.Table:
+        train, test = (
+            Moments.from_entries(entries.filter(side), width, origin)
+            for side in (pc.invert(entries["is_test"]), entries["is_test"])
+        )
         errors = [None, None]
         if test.n and train.n >= max(min_rows, 1):
             errors = [test.rmse(*solve_elastic_net(train, alpha, l1_ratio)), test.rmse(*overall)]
-        return pd.DataFrame([[*key, train.n, test.n, *errors]])
+        errors = [pa.array([error], pa.float64()) for error in errors]
+        return pa.table([entries["_group"][:1], [train.n], [test.n], *errors], schema.names)
 
     ship_package(rows.sparkSession)
     sides = ["_group", "is_test"]
     grouped = rows.withColumn("_group", column(group)).where("_group IS NOT NULL")
-    schema = (
-        f"_group {dict(rows.dtypes)[group]}, n_train bigint, n_test bigint, "
-        "local_rmse double, global_rmse double"
-    )
     return (
         matrix_entries(data.product_sums(grouped, sides), data.preparation, sides)
+        .repartition(shuffle_width(rows.sparkSession), "_group")
         .groupBy("_group")
-        .applyInPandas(fit_group, schema)
+        .applyInArrow(fit_group, schema)
         .where(F.col("n_train") >= min_rows)
         .withColumnRenamed("_group", group)
     )

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,10 +36,11 @@ class Moments:
     origin: float
 
     @classmethod
-    def from_entries(cls, entries: pd.DataFrame, n_features: int, origin: float) -> Moments:
+    def from_entries(cls, entries: pa.Table, n_features: int, origin: float) -> Moments:
         """From one group's `matrix_entries`."""
         matrix = np.zeros((n_features + _FIRST_FEATURE,) * 2)
-        matrix[entries["i"], entries["j"]] = matrix[entries["j"], entries["i"]] = entries["total"]
+        i, j, total = (entries[name].to_numpy() for name in ("i", "j", "total"))
+        matrix[i, j] = matrix[j, i] = total
         return cls(matrix, origin)
 
     def __add__(self, other: Moments) -> Moments:
@@ -114,11 +116,19 @@ def matrix_entries(sums: DataFrame, preparation: Preparation, by: Sequence[str]
     )
 
 
-def collect_moments(
-    sums: DataFrame, preparation: Preparation, origin: float, by: Sequence[str] = ()
-) -> dict[tuple, Moments]:
-    """The moments of a few groups, such as folds, by their key. Empty groups are absent."""
-    entries = matrix_entries(sums, preparation, by).toArrow().to_pandas()
-    groups = entries.groupby(list(by)) if by else [((), entries)]
-    width = len(preparation.feature_names)
-    return {key: Moments.from_entries(part, width, origin) for key, part in groups if len(part)}
+def collect_moments(sums: DataFrame, preparation: Preparation, origin: float) -> Moments:
+    """The moments of all rows behind the `product_sums`."""
+    entries = matrix_entries(sums, preparation).toArrow()
+    return Moments.from_entries(entries, len(preparation.feature_names), origin)
+
+
+def collect_fold_moments(
+    sums: DataFrame, preparation: Preparation, origin: float
+) -> dict[int, Moments]:
+    """The moments of each non-empty ``fold``."""
+    entries = matrix_entries(sums, preparation, ["fold"]).toArrow()
+    folds, width = entries["fold"], len(preparation.feature_names)
+    return {
+        fold: Moments.from_entries(entries.filter(pc.equal(folds, fold)), width, origin)
+        for fold in sorted(folds.unique().to_pylist())
+    }

@@ -12,13 +12,11 @@ from dataclasses import dataclass
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from plumbline.functions import sql
-from plumbline.functions.columns import numeric_columns, require_columns, stack, with_expressions
+from plumbline.functions.columns import numeric_columns, require_columns, with_expressions
 from plumbline.operators.categories import list_categories, with_list_position
-from plumbline.operators.group_quantiles import SKETCH_ACCURACY
-from plumbline.operators.summary import Summary, exact_quantiles, summarize, value_buckets
+from plumbline.operators.summary import Summary, quantiles, summarize, value_buckets
 from plumbline.session import in_parallel
 
 
@@ -49,36 +47,14 @@ class Scale(NamedTuple):
         return f"({value} - {sql.literal(self.center)}) / {sql.literal(self.spread)}"
 
 
-class SketchedMedian(NamedTuple):
-    """A column's present train values, their median, and its gaps on both sides."""
-
-    n: int = 0
-    fill_value: float = 0.0
-    n_filled: int = 0
-
-
-def fit_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    """Each column's exact median, or 0 if it has no values."""
-    medians = exact_quantiles(rows, value_buckets(rows, columns), [0.5])
+def fit_medians(
+    rows: DataFrame, columns: Sequence[str], rank_error: float = 0.0
+) -> dict[str, float]:
+    """Each column's median, or 0 if it has no values."""
+    medians = quantiles(rows, value_buckets(rows, columns), [0.5], rank_error)
     return {name: 0.0 if median is None else median for name, (median,) in medians.items()}
 
 
-def sketch_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, SketchedMedian]:
-    """Approximate train medians, in one scan over rows whose sides ``is_test`` tells apart."""
-    train_value = F.when(~F.col("is_test"), F.col("value"))
-    sketches = (
-        rows.select("is_test", stack(map(sql.finite, columns)))
-        .groupBy("column_no")
-        .agg(
-            F.count(train_value),
-            F.coalesce(F.percentile_approx(train_value, 0.5, SKETCH_ACCURACY), F.lit(0.0)),
-            F.count_if(F.isnull("value")),
-        )
-    )
-    found = {column_no: SketchedMedian(*values) for column_no, *values in sketches.collect()}
-    return {name: found.get(number, SketchedMedian()) for number, name in enumerate(columns)}
-
-
 def fill_missing(rows: DataFrame, fills: Mapping[str, float]) -> DataFrame:
     """Replace each column's missing numbers by its fill value."""
     return with_expressions(rows, {name: _filled(name, fill) for name, fill in fills.items()})

@@ -12,6 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumbline.functions import sql
 from plumbline.operators.lookup import attach
 from plumbline.operators.model import Model, ModelError, require_trained
 from plumbline.operators.preparation import Preparation
@@ -42,12 +43,20 @@ def predict(model: Model | None, rows: DataFrame, output: str = "prediction") ->
     return prepared.withColumn(output, prediction).drop(*preparation.fields, "_branch_sum")
 
 
-def weighted_sum(preparation: Preparation, weights: np.ndarray) -> Column:
-    """For prepared rows: the sum of each feature times its weight."""
-    literals = [f"{weight!r}D" for weight in weights.tolist()]
-    terms = [f"{field} * {weight}" for field, weight in zip(preparation.value_fields, literals)]
-    by_slot = f"array({', '.join(literals)})"
-    terms += [f"coalesce(get({by_slot}, {slot}), 0D)" for slot in preparation.slot_fields]
+def weighted_sum(preparation: Preparation, weights: np.ndarray, choice: str = "0") -> Column:
+    """For prepared rows: the sum of each feature times its weight.
+
+    With several rows of ``weights``, the SQL expression ``choice`` says which one applies.
+    """
+    weights = np.atleast_2d(weights)
+    terms = [
+        f"{field} * {sql.array(options)}[{choice}]"
+        for field, options in zip(preparation.value_fields, weights.T)
+    ]
+    terms += [
+        f"coalesce(get({sql.array(weights.flat)}, {choice} * {weights.shape[1]} + {slot}), 0D)"
+        for slot in preparation.slot_fields
+    ]
     return F.expr(" + ".join(terms) or "0D")
 
 

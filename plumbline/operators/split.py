@@ -10,6 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.functions import sql
 from plumbline.functions.columns import column
 from plumbline.functions.hashing import key_digest, key_hash
 
@@ -49,6 +50,8 @@ def split_by_strata(
     digest, number = key_digest(key, seed), column(stratum)
     counts = _prefix_counts(rows, number, F.substring(digest, 1, _FIRST_DIGITS))
     places = stratum_quotas({s: sum(prefixes.values()) for s, prefixes in counts.items()}, share)
+    if not counts:
+        return rows.withColumn("is_test", F.lit(False))
 
     limits = dict.fromkeys(counts, "")
     while counts:
@@ -118,7 +121,6 @@ def _prefix_counts(rows: DataFrame, stratum: Column, prefix: Column) -> dict[int
 
 
 def _per_stratum(stratum: Column, constants: Mapping[int, str | int]) -> Column:
-    chosen = F.when(F.lit(False), None)
-    for number, constant in sorted(constants.items()):
-        chosen = chosen.when(stratum == number, constant)
-    return chosen
+    """A lookup, not a chain of cases: Spark would repeat the stratum's formula in every case."""
+    entries = ", ".join(f"{s}L, {sql.literal(value)}" for s, value in sorted(constants.items()))
+    return F.try_element_at(F.expr(f"map({entries})"), stratum)

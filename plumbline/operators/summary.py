@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 
 from plumbline.functions import sql
 from plumbline.functions.columns import per_column, stack
+from plumbline.functions.hashing import scattered
 from plumbline.functions.numbers import leading_bits
 
 QUARTILES = (0.25, 0.5, 0.75)
+# What approximate quantiles may miss their rank by, as a share of the values.
+RANK_ERROR = 0.0005
 
 # The first scan makes 128 buckets per power of two; later scans divide a bucket in this many.
 _BUCKET_BITS = 8
@@ -67,21 +70,29 @@ def summarize(rows: DataFrame, columns: Sequence[str]) -> dict[str, Summary]:
 
 def value_buckets(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[Summary]]:
     """Each column's occupied buckets in rising order, in one scan."""
-    bucket = leading_bits(F.col("value"), _BUCKET_BITS)
+    bucket = leading_bits("value", _BUCKET_BITS)
     return dict(zip(columns, _bucket_summaries(rows, list(map(sql.finite, columns)), bucket)))
 
 
-def exact_quantiles(
-    rows: DataFrame, buckets: Mapping[str, list[Summary]], probabilities: Sequence[float]
+def quantiles(
+    rows: DataFrame,
+    buckets: Mapping[str, list[Summary]],
+    probabilities: Sequence[float],
+    rank_error: float = 0.0,
 ) -> dict[str, list[float | None]]:
-    """Quantiles interpolated at place ``p * (n - 1)``, given the columns' `value_buckets`."""
+    """Exact quantiles, interpolated at place ``p * (n - 1)``, given the columns' `value_buckets`.
+
+    With a ``rank_error``, the search ends as soon as it is within that share of the values from
+    the wanted rank. The number of scans then no longer grows with the table.
+    """
     counts = {name: sum(bucket.n for bucket in parts) for name, parts in buckets.items()}
     places = {name: [p * (n - 1) for p in probabilities] for name, n in counts.items() if n}
     ranks = {
         name: {rank for place in wanted for rank in (math.floor(place), math.ceil(place))}
         for name, wanted in places.items()
     }
-    found = _select_ranks(rows, buckets, ranks)
+    slack = {name: int(rank_error * n) for name, n in counts.items()}
+    found = _select_ranks(rows, buckets, ranks, slack)
 
     def interpolate(name: str, place: float) -> float:
         below, above = found[name, math.floor(place)], found[name, math.ceil(place)]
@@ -95,9 +106,12 @@ def exact_quantiles(
 
 
 def _select_ranks(
-    rows: DataFrame, buckets: Mapping[str, list[Summary]], ranks: Mapping[str, set[int]]
+    rows: DataFrame,
+    buckets: Mapping[str, list[Summary]],
+    ranks: Mapping[str, set[int]],
+    slack: Mapping[str, int],
 ) -> dict[tuple[str, int], float]:
-    """The value at each wanted rank, counted from 0, of each sorted column."""
+    """The value at, or within ``slack`` of, each wanted rank of each sorted column."""
     found = {}
     searches = [(name, 0, buckets[name], sorted(wanted)) for name, wanted in ranks.items()]
     while searches:
@@ -107,9 +121,9 @@ def _select_ranks(
             for rank in wanted:
                 position = bisect_right(starts, rank) - 1
                 bucket, start = parts[position], starts[position]
-                if rank == start or not bucket.varies:
+                if rank - start <= slack[name] or not bucket.varies:
                     found[name, rank] = bucket.lo
-                elif rank == start + bucket.n - 1:
+                elif start + bucket.n - 1 - rank <= slack[name]:
                     found[name, rank] = bucket.hi
                 else:
                     unsettled.setdefault((name, start, bucket), []).append(rank)
@@ -146,10 +160,10 @@ def _bucket_summaries(
     totals = (
         rows.select(stack(values))
         .where("value IS NOT NULL")
-        .groupBy("column_no", bucket.alias("bucket"))
+        .groupBy("column_no", scattered(bucket))
         .agg(F.count("value"), F.avg("value"), F.var_pop("value"), F.min("value"), F.max("value"))
     )
     summaries: list[list[Summary]] = [[] for _ in values]
-    for column_no, _, *statistics in sorted(totals.collect()):
+    for column_no, _, *statistics in zip(*totals.toArrow().to_pydict().values()):
         summaries[column_no].append(Summary(*statistics))
-    return summaries
+    return [sorted(parts, key=lambda part: part.lo) for parts in summaries]

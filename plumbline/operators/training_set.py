@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from plumbline.functions.hashing import fold_number
-from plumbline.operators.moments import Moments, collect_moments, product_sums
+from plumbline.operators.moments import Moments, collect_fold_moments, collect_moments, product_sums
 from plumbline.operators.preparation import Preparation, Ratio, fit_preparation
 from plumbline.operators.summary import Summary, value_buckets
 
@@ -63,14 +63,13 @@ class TrainingSet:
     def moments(self) -> Moments:
         """All that a linear model needs to know of the rows."""
         sums = self.product_sums(self.rows)
-        return collect_moments(sums, self.preparation, self.labels.mean)[()]
+        return collect_moments(sums, self.preparation, self.labels.mean)
 
     @cached_property
     def fold_moments(self) -> dict[int, Moments]:
         """`moments` of each non-empty fold, from one scan."""
         sums = self.product_sums(self.rows, ["fold"])
-        found = collect_moments(sums, self.preparation, self.labels.mean, ["fold"])
-        return {fold: found[(fold,)] for (fold,) in sorted(found)}
+        return collect_fold_moments(sums, self.preparation, self.labels.mean)
 
     @cached_property
     def fold_sizes(self) -> dict[int, int]:

@@ -13,7 +13,7 @@ from plumbline.functions.numbers import finite
 from plumbline.operators import boxes, density, histograms, profile, relations
 from plumbline.operators.cleaning import null_missing_numbers
 from plumbline.operators.split import sample_by_key
-from plumbline.operators.summary import summarize
+from plumbline.operators.summary import RANK_ERROR, summarize
 from plumbline.operators.training_set import DEFAULT_SEED
 from plumbline.plans.inputs import labelled_blocks, new_blocks
 from plumbline.session import in_parallel, output_folder
@@ -109,8 +109,8 @@ def describe_numeric(spark: SparkSession, data_dir: str, table: str = "lineitem"
 
 
 def approx_describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summary statistics in one scan, with quartiles that miss their rank by under 0.1%."""
-    return profile.describe_sketched(labelled_blocks(spark, data_dir), housing.NUMERIC_COLUMNS)
+    """Summary statistics in fewer scans, with quartiles that miss their rank by under 0.1%."""
+    return profile.describe(labelled_blocks(spark, data_dir), housing.NUMERIC_COLUMNS, RANK_ERROR)
 
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:

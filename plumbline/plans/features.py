@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline import housing
@@ -10,6 +10,7 @@ from plumbline.functions import sql
 from plumbline.operators import preparation
 from plumbline.operators.categories import Vocabulary
 from plumbline.operators.histograms import compare_histograms
+from plumbline.operators.summary import RANK_ERROR
 from plumbline.plans.inputs import Split, labelled_blocks, new_blocks
 from plumbline.session import output_folder
 from plumbline.sources import files
@@ -57,14 +58,20 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_impute_median(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store both sides filled by sketched train medians, and tell per column what was filled."""
-    rows = Split.read(spark, data_dir).rows.drop("stratum")
-    medians = preparation.sketch_medians(rows, housing.NUMERIC_INPUTS)
-    filled = preparation.fill_missing(rows, {name: m.fill_value for name, m in medians.items()})
-    write_table(filled, output_folder(spark, output_dir), "filled_blocks")
+    """Store both sides filled by approximate train medians; tell per column what was filled."""
+    split, inputs = Split.read(spark, data_dir), housing.NUMERIC_INPUTS
+    fills = preparation.fit_medians(split.train, inputs, RANK_ERROR)
+    gaps = {name: f"{sql.finite(name)} IS NULL" for name in inputs}
+    counts = [
+        F.expr(f"array(count_if(NOT is_test AND NOT {gap}), count_if({gap}))").alias(name)
+        for name, gap in gaps.items()
+    ]
+    written = Observation()
+    rows = split.rows.drop("stratum").observe(written, *counts)
+    write_table(preparation.fill_missing(rows, fills), output_folder(spark, output_dir), "filled")
     return small_table(
         spark,
-        [(name, *median) for name, median in medians.items()],
+        [(name, n, fills[name], n_filled) for name, (n, n_filled) in written.get.items()],
         "column_name string, n bigint, fill_value double, n_filled bigint",
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline import housing
-from plumbline.functions.numbers import finite, right_closed_bin
+from plumbline.functions.numbers import right_closed_bin
 from plumbline.operators.cleaning import keep_labelled
 from plumbline.operators.preparation import Ratio
 from plumbline.operators.split import split_by_strata
@@ -39,7 +39,7 @@ def saved_models(spark: SparkSession, data_dir: str) -> SavedModels:
 
 def income_category() -> Column:
     """1 to 5 by rising income; null if the income is missing or not positive."""
-    return right_closed_bin(finite(housing.INCOME), housing.INCOME_EDGES)
+    return right_closed_bin(housing.INCOME, housing.INCOME_EDGES)
 
 
 def with_stratum(blocks: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def weights_writer(updates: DataFrame, preparation: Preparation, path: str) -> D
 
     def solve(current: DataFrame) -> DataFrame:
         records = []
-        if moments := collect_moments(current, preparation, origin).get(()):
+        if (moments := collect_moments(current, preparation, origin)).n:
             model = Model(LINEAR, preparation, *solve_least_squares(moments))
             records = [(*term, moments.n) for term in terms(model)]
         return small_table(current.sparkSession, records, WEIGHTS)

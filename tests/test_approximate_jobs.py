@@ -20,7 +20,7 @@ def rows(data_dir):
     return brute_force.split_blocks(data_dir)
 
 
-def test_sketched_description(spark, data_dir, rows):
+def test_approximate_description(spark, data_dir, rows):
     found = exploration.approx_describe(spark, data_dir).collect()
     assert sorted(row.column_name for row in found) == sorted(housing.NUMERIC_COLUMNS)
     for row in found:
@@ -56,14 +56,14 @@ def test_short_series_densities(spark, data_dir, rows):
         assert (curve.density >= 0).all()
 
 
-def test_filling_with_sketched_medians(spark, data_dir, rows, tmp_path):
+def test_filling_with_approximate_medians(spark, data_dir, rows, tmp_path):
     found = features.approx_impute_median(spark, data_dir, str(tmp_path)).collect()
     for row in found:
         known = rows[row.column_name][~rows.is_test].dropna()
         assert (row.n, row.n_filled) == (len(known), rows[row.column_name].isna().sum())
         assert_near_rank(known, row.fill_value, 0.5)
     expected = rows.fillna({row.column_name: row.fill_value for row in found})
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/filled_blocks"), expected, rtol=0)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/filled"), expected, rtol=0)
 
 
 def test_the_stable_split_takes_a_fifth_of_every_group(spark, data_dir, rows):

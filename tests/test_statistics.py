@@ -1,6 +1,7 @@
 """Quantiles, histograms, densities and correlations on awkward columns."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,7 @@ import pytest
 
 from plumbline.operators import boxes, density, histograms, profile, relations
 from plumbline.operators.group_quantiles import exact_group_quantiles
-from plumbline.operators.summary import exact_quantiles, summarize, value_buckets
+from plumbline.operators.summary import RANK_ERROR, quantiles, summarize, value_buckets
 from plumbline.sources.tables import small_table
 from tests import brute_force
 from tests.comparing import assert_same_rows
@@ -31,13 +32,17 @@ def test_quantiles_are_exact_whatever_the_distribution(spark):
     }
     rows = spark.createDataFrame(pa.table(columns)).repartition(5)
     probabilities = [0.0, 0.1, 0.25, 0.5, 0.999, 1.0]
-    found = exact_quantiles(rows, value_buckets(rows, list(columns)), probabilities)
+    buckets = value_buckets(rows, list(columns))
+    found, near = (quantiles(rows, buckets, probabilities, error) for error in (0.0, RANK_ERROR))
     for name, values in columns.items():
         np.testing.assert_allclose(found[name], np.quantile(values, probabilities), rtol=1e-12)
+        for estimate, p in zip(near[name], probabilities):
+            brute_force.assert_near_rank(values, estimate, p)
 
 
-@pytest.mark.parametrize("describe", [profile.describe, profile.describe_sketched])
-def test_columns_with_one_value_or_none(spark, describe):
+@pytest.mark.parametrize("rank_error", [0.0, RANK_ERROR])
+def test_columns_with_one_value_or_none(spark, rank_error):
+    describe = partial(profile.describe, rank_error=rank_error)
     rows = small_table(
         spark,
         [(math.nan, 3, "a"), (math.inf, None, "b"), (None, None, None)],

@@ -94,7 +94,8 @@ def predict_spark_ml(rows: DataFrame, path: str, output: str = "prediction") ->
         raise ModelError(f"no model at {path}")
     model = PipelineModel.load(path)
     prediction = column(model.stages[-1].getPredictionCol()).alias(output)
-    return model.transform(null_missing_numbers(rows)).select(*map(column, rows.columns), prediction)
+    transformed = model.transform(null_missing_numbers(rows))
+    return transformed.select(*map(column, rows.columns), prediction)
 
 
 def _inputs(rows: DataFrame, names: Sequence[str]) -> Column:

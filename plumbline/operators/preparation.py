@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,9 @@ from plumbline.operators.categories import list_categories, with_list_position
 from plumbline.operators.summary import Summary, quantiles, summarize, value_buckets
 from plumbline.session import in_parallel
 
+# Equal ratios can differ in their last bits, as filling reorders the arithmetic.
+_RATIO_NOISE = 1e-15
+
 
 class Ratio(NamedTuple):
     """A feature derived from two numeric inputs."""
@@ -31,6 +35,35 @@ class Ratio(NamedTuple):
         """As SQL over the given SQL for its inputs. A zero denominator gives null."""
         return f"try_divide({inputs[self.numerator]}, {inputs[self.denominator]})"
 
+    def parts(self) -> list[_RatioPart]:
+        return [_RatioPart(self, *gaps) for gaps in product([False, True], repeat=2)]
+
+
+class _RatioPart(NamedTuple):
+    """A ratio on the rows that lack just certain of its inputs, with 1 in their place."""
+
+    ratio: Ratio
+    no_numerator: bool
+    no_denominator: bool
+
+    @property
+    def name(self) -> str:
+        return f"_{self.ratio.name}_{self.no_numerator:d}{self.no_denominator:d}"
+
+    @property
+    def formula(self) -> str:
+        top, bottom = (
+            f"if({sql.finite(name)} IS NULL, 1D, NULL)" if lacking else sql.finite(name)
+            for name, lacking in zip(self.ratio[1:], self[1:])
+        )
+        return f"try_divide({top}, {bottom})"
+
+    def filled(self, buckets: Sequence[Summary], fills: Mapping[str, float]) -> list[Summary]:
+        """The part's buckets, with the fill values in place of the 1s."""
+        top = fills[self.ratio.numerator] if self.no_numerator else 1.0
+        bottom = fills[self.ratio.denominator] if self.no_denominator else 1.0
+        return [bucket.transformed(top / bottom) for bucket in buckets] if bottom else []
+
 
 class Scale(NamedTuple):
     """What standardises a column."""
@@ -39,9 +72,12 @@ class Scale(NamedTuple):
     spread: float = 1.0
 
     @classmethod
-    def of(cls, values: Summary) -> Scale:
-        """Mean and population deviation. A constant column has spread 1."""
-        return cls(values.mean, math.sqrt(values.variance) or 1.0) if values.n else cls()
+    def of(cls, values: Summary, noise: float = 0.0) -> Scale:
+        """Mean and population deviation. The spread is 1 if values differ only by ``noise``."""
+        if not values.n:
+            return cls()
+        deviation = math.sqrt(values.variance)
+        return cls(values.mean, deviation if deviation > noise * abs(values.mean) else 1.0)
 
     def formula(self, value: str) -> str:
         return f"({value} - {sql.literal(self.center)}) / {sql.literal(self.spread)}"
@@ -51,8 +87,7 @@ def fit_medians(
     rows: DataFrame, columns: Sequence[str], rank_error: float = 0.0
 ) -> dict[str, float]:
     """Each column's median, or 0 if it has no values."""
-    medians = quantiles(rows, value_buckets(rows, columns), [0.5], rank_error)
-    return {name: 0.0 if median is None else median for name, (median,) in medians.items()}
+    return _medians(rows, value_buckets(rows, columns), rank_error)
 
 
 def fill_missing(rows: DataFrame, fills: Mapping[str, float]) -> DataFrame:
@@ -76,28 +111,53 @@ def apply_scales(rows: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
     return with_expressions(rows, {c: scale.formula(sql.finite(c)) for c, scale in scales.items()})
 
 
+class Fitted(NamedTuple):
+    """A preparation, and what else its scans showed: the labels, and each numeric feature's spread.
+
+    ``feature_buckets`` are in scaled units and leave out filled values.
+    """
+
+    preparation: Preparation
+    labels: Summary
+    feature_buckets: list[list[Summary]]
+
+
 def fit_preparation(
     rows: DataFrame, label: str, inputs: Sequence[str], ratios: Sequence[Ratio] = ()
-) -> tuple[Preparation, Summary]:
-    """Learn a `Preparation` from ``rows``, and in the same scans summarise their labels.
+) -> Fitted:
+    """Learn from labelled ``rows``. An input whose type is not a number is categorical.
 
-    An input whose type is not a number is categorical.
+    Scales describe the filled values, yet need no scan after the medians are known: a fill is the
+    same in every row, so its effect follows from summaries that were taken without it.
     """
     require_columns(rows, [label, *inputs])
     numeric = numeric_columns(rows, inputs)
-    scaled = [*numeric, *(ratio.name for ratio in ratios)]
+    parts = {ratio: ratio.parts() for ratio in ratios}
+    formulas = {part.name: part.formula for own in parts.values() for part in own}
 
-    def fit_numbers() -> tuple[dict[str, float], dict[str, Summary]]:
-        fills = fit_medians(rows, numeric)
-        return fills, summarize(add_ratios(fill_missing(rows, fills), ratios), [*scaled, label])
+    def scan_numbers() -> tuple[dict[str, list[Summary]], dict[str, float]]:
+        buckets = value_buckets(with_expressions(rows, formulas), [*numeric, *formulas, label])
+        return buckets, _medians(rows, {name: buckets[name] for name in numeric})
 
-    (fills, summaries), categories = in_parallel(
+    (buckets, fills), categories = in_parallel(
         rows.sparkSession,
-        fit_numbers,
+        scan_numbers,
         lambda: list_categories(rows, [name for name in inputs if name not in numeric]),
     )
-    scales = {name: Scale.of(summaries[name]) for name in scaled}
-    return Preparation(fills, tuple(ratios), scales, categories), summaries[label]
+    labels, scales, measured = Summary.merge(buckets[label]), {}, {}
+    for name, fill in fills.items():
+        gaps = labels.n - sum(bucket.n for bucket in buckets[name])
+        scales[name] = Scale.of(Summary.merge([*buckets[name], Summary.constant(fill, gaps)]))
+        measured[name] = buckets[name]
+    for ratio, own in parts.items():
+        filled = [part.filled(buckets[part.name], fills) for part in own]
+        scales[ratio.name] = Scale.of(Summary.merge(sum(filled, [])), _RATIO_NOISE)
+        measured[ratio.name] = max(filled, key=len)
+    scaled = [
+        [bucket.transformed(1 / spread, -center / spread) for bucket in measured[name]]
+        for name, (center, spread) in scales.items()
+    ]
+    return Fitted(Preparation(fills, tuple(ratios), scales, categories), labels, scaled)
 
 
 @dataclass(frozen=True)
@@ -187,5 +247,12 @@ class Preparation:
         )
 
 
+def _medians(
+    rows: DataFrame, buckets: Mapping[str, list[Summary]], rank_error: float = 0.0
+) -> dict[str, float]:
+    medians = quantiles(rows, buckets, [0.5], rank_error)
+    return {name: 0.0 if median is None else median for name, (median,) in medians.items()}
+
+
 def _filled(name: str, fill: float) -> str:
     return f"coalesce({sql.finite(name)}, {sql.literal(fill)})"

@@ -49,9 +49,18 @@ class Summary:
     def sample_std(self) -> float | None:
         return math.sqrt(self.variance * self.n / (self.n - 1)) if self.n > 1 else None
 
+    def transformed(self, factor: float, offset: float = 0.0) -> Summary:
+        """The summary of ``factor * value + offset``."""
+        lo, hi = sorted([factor * self.lo + offset, factor * self.hi + offset])
+        return Summary(self.n, factor * self.mean + offset, factor * factor * self.variance, lo, hi)
+
+    @classmethod
+    def constant(cls, value: float, n: int) -> Summary:
+        return cls(n, value, 0.0, value, value)
+
     @classmethod
     def merge(cls, parts: Sequence[Summary]) -> Summary:
-        if not parts:
+        if not (parts := [part for part in parts if part.n]):
             return cls()
         n = sum(part.n for part in parts)
         lo, hi = min(part.lo for part in parts), max(part.hi for part in parts)

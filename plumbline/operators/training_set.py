@@ -9,9 +9,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from plumbline.functions.hashing import fold_number
+from plumbline.operators.cleaning import keep_labelled
 from plumbline.operators.moments import Moments, collect_fold_moments, collect_moments, product_sums
 from plumbline.operators.preparation import Preparation, Ratio, fit_preparation
-from plumbline.operators.summary import Summary, value_buckets
+from plumbline.operators.summary import Summary
 
 DEFAULT_SEED = 42
 FOLDS = 5
@@ -24,7 +25,8 @@ class TrainingSet:
     """Labelled ``rows``, the ``preparation`` fitted on them and a summary of their ``labels``.
 
     With a unique ``key`` the rows also carry a ``fold``. Folds, bootstrap samples and shuffles are
-    all drawn from the key and the ``seed``; a plain linear fit needs neither.
+    all drawn from the key and the ``seed``; a plain linear fit needs neither. Trees take their
+    thresholds from ``feature_buckets``.
     """
 
     rows: DataFrame
@@ -33,6 +35,7 @@ class TrainingSet:
     labels: Summary
     key: str | None = None
     seed: int = DEFAULT_SEED
+    feature_buckets: Sequence[Sequence[Summary]] | None = None
 
     @classmethod
     def prepare(
@@ -45,15 +48,16 @@ class TrainingSet:
         seed: int = DEFAULT_SEED,
         folds: int = FOLDS,
     ) -> TrainingSet:
-        """Fit the preparation on ``rows``, all of which must have a label."""
+        """Fit the preparation on those ``rows`` that have a label."""
         if label in inputs:
             raise ValueError(f"the label {label} cannot also be an input")
-        preparation, labels = fit_preparation(rows, label, inputs, ratios)
+        rows = keep_labelled(rows, label)
+        preparation, labels, buckets = fit_preparation(rows, label, inputs, ratios)
         if not labels.n:
             raise ValueError("there are no labelled rows to train on")
         if key:
             rows = rows.withColumn("fold", fold_number(key, seed, folds))
-        return cls(rows, label, preparation, labels, key, seed)
+        return cls(rows, label, preparation, labels, key, seed, buckets)
 
     def product_sums(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """The `product_sums` of any rows under this set's preparation."""
@@ -77,9 +81,3 @@ class TrainingSet:
         if "fold_moments" in vars(self):
             return {fold: moments.n for fold, moments in self.fold_moments.items()}
         return dict(sorted(self.rows.groupBy("fold").count().collect()))
-
-    @cached_property
-    def feature_buckets(self) -> list[list[Summary]]:
-        """How each numeric feature's values are spread, from which trees take their thresholds."""
-        prepared = self.preparation.apply(self.rows)
-        return list(value_buckets(prepared, self.preparation.value_fields).values())

@@ -1,0 +1,20 @@
+"""The array moves that tree growing repeats."""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def pick(values: np.ndarray, places: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """`numpy.take` for places known to be valid. Leaving out the bounds error halves its time."""
+    return values.take(places, axis, mode="wrap")
+
+
+def keep(values: np.ndarray, kept: np.ndarray) -> np.ndarray:
+    """``values[kept]``, but several times faster when the mask has no pattern."""
+    return pick(values, kept.nonzero()[0])
+
+
+def runs(items: np.ndarray, *labels: np.ndarray) -> list[np.ndarray]:
+    """``items`` cut wherever one of the ``labels`` changes."""
+    return np.split(items, np.flatnonzero(np.diff(labels).any(axis=0)) + 1) if len(items) else []

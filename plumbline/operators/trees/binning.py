@@ -15,6 +15,8 @@ from plumbline.operators.trees.ensemble import Trees
 # Significant bits of a label. The upper limit leaves a residual room to grow in an int32.
 _LABEL_BITS = (20, 27)
 _EXACT_BITS = 52
+# Just off the middle of a gap: an unseen value may well lie there, and last bits would then decide.
+_CUT_PLACE = 0.500001
 
 
 @dataclass(frozen=True, eq=False)
@@ -68,10 +70,10 @@ class Binning:
 
 
 def _equal_weight_cuts(buckets: Sequence[Summary], max_bins: int) -> list[float]:
-    """Cuts midway between neighbouring buckets."""
+    """Cuts in the gaps between neighbouring buckets."""
     chosen = np.arange(len(buckets))
     if len(buckets) > max_bins:
         passed = np.cumsum([bucket.n for bucket in buckets])
         chosen = np.unique(passed.searchsorted(passed[-1] * np.arange(1, max_bins) / max_bins))
     gaps = [(buckets[at].hi, buckets[at + 1].lo) for at in chosen if at < len(buckets) - 1]
-    return [min((below + above) / 2, math.nextafter(above, below)) for below, above in gaps]
+    return [min(lo + (hi - lo) * _CUT_PLACE, math.nextafter(hi, lo)) for lo, hi in gaps]

@@ -16,10 +16,12 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructType
 
 from plumbline.functions.columns import column
 from plumbline.functions.hashing import key_hash
 from plumbline.operators.training_set import TrainingSet
+from plumbline.operators.trees.arrays import pick
 from plumbline.operators.trees.binning import Binning
 from plumbline.operators.trees.ensemble import feature_matrix
 from plumbline.session import new_folder, ship_package
@@ -35,7 +37,9 @@ FAN_IN = 128
 # Below this many pairs of tree and row, a task spends more time starting than working.
 MIN_WORK_PER_TASK = 65_536
 _MAX_ROWS_PER_TASK = 2_000_000
-_PACKED = "key bigint, content binary"
+# A prime, so that block numbers spread evenly over any number of tasks.
+_NUMBERS_PER_PARTITION = 2**31 - 1
+_PACKED = StructType().add("key", LongType()).add("content", BinaryType())
 # Blocks are large and dense: write each as a page of its own, and do not try to shrink it.
 _PARQUET_OPTIONS = {
     "compression": "none",
@@ -54,7 +58,7 @@ class Block(NamedTuple):
     bins: np.ndarray
 
     def take(self, rows: np.ndarray) -> Block:
-        return Block(self.number, *(values.take(rows, axis=-1) for values in self[1:]))
+        return Block(self.number, *(pick(values, rows, axis=-1) for values in self[1:]))
 
     @classmethod
     def join(cls, blocks: Iterable[Block]) -> Block:
@@ -69,8 +73,9 @@ class BlockTable:
     """
 
     def __init__(self, data: TrainingSet, binning: Binning, trees_per_pass: int) -> None:
-        self._spark = data.rows.sparkSession
-        ship_package(self._spark)
+        self.spark = data.rows.sparkSession
+        self.cores = self.spark.sparkContext.defaultParallelism
+        ship_package(self.spark)
         self._store(_pack_rows(data, binning, trees_per_pass))
 
     def __enter__(self) -> BlockTable:
@@ -100,7 +105,6 @@ class BlockTable:
         Keys run from 0 to ``n_keys - 1``. The sums stay in the tasks; only the small results of
         ``finish`` come back, in the order of their keys.
         """
-        cores = self._spark.sparkContext.defaultParallelism
         sums = self.map(lambda blocks: ((key, _Sparse.of(array)) for key, array in measure(blocks)))
         shares = self.partitions
         if shares > FAN_IN:
@@ -109,25 +113,25 @@ class BlockTable:
             while shares > FAN_IN:
                 shares = math.ceil(shares / FAN_IN)
                 salted = sums.withColumn("key", F.col("key") % (shares * n_keys))
-                sums = by_key(salted, _subtotal, min(cores, shares * n_keys))
+                sums = by_key(salted, _subtotal, min(self.cores, shares * n_keys))
             sums = sums.withColumn("key", F.col("key") % n_keys)
 
         def conclude(key: int, parts: Iterator[_Sparse]) -> Keyed:
             yield key, finish(key, _Sparse.total(parts))
 
-        results = sorted(by_key(sums, conclude, min(cores, n_keys)).collect())
+        results = sorted(by_key(sums, conclude, min(self.cores, n_keys)).collect())
         return [pickle.loads(content) for _, content in results]
 
     def _store(self, blocks: DataFrame) -> None:
-        folder = new_folder(self._spark, "blocks")
+        folder = new_folder(self.spark, "blocks")
         blocks.write.options(**_PARQUET_OPTIONS).parquet(folder)
-        self._folder, self._rows = folder, self._spark.read.schema(_PACKED).parquet(folder)
+        self._folder, self._rows = folder, self.spark.read.schema(_PACKED).parquet(folder)
         self.partitions = self._rows.rdd.getNumPartitions()
         self._rows.persist()
 
     def _discard(self, rows: DataFrame, folder: str) -> None:
         rows.unpersist()
-        files.remove_own(self._spark, folder)
+        files.remove_own(self.spark, folder)
 
 
 def pack(contents: Keyed) -> Iterator[pa.RecordBatch]:
@@ -186,15 +190,17 @@ def _subtotal(key: int, parts: Iterator[_Sparse]) -> Keyed:
 
 
 def _pack_rows(data: TrainingSet, binning: Binning, trees_per_pass: int) -> DataFrame:
-    """Deal the rows evenly over as many tasks as the work per pass can use, and bin them."""
+    """Bin the rows where they are read, and deal the blocks over as many tasks as are of use."""
     cores, fields = data.rows.sparkSession.sparkContext.defaultParallelism, data.preparation.fields
     useful = math.ceil(data.labels.n * trees_per_pass / MIN_WORK_PER_TASK)
     tasks = max(2, math.ceil(data.labels.n / _MAX_ROWS_PER_TASK), min(useful, cores))
+    blocks_per_task = math.ceil(data.labels.n / (tasks * BLOCK_ROWS))
+    size = math.ceil(data.labels.n / (tasks * blocks_per_task))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Keyed:
-        for position, rows in enumerate(_in_blocks(batches)):
+        for position, rows in enumerate(_in_blocks(batches, size)):
             block = Block(
-                position * tasks + TaskContext.get().partitionId(),
+                TaskContext.get().partitionId() * _NUMBERS_PER_PARTITION + position,
                 rows["key"].to_numpy().astype(np.uint64),
                 rows["fold"].to_numpy().astype(np.int16),
                 binning.steps(rows["label"].to_numpy()),
@@ -208,16 +214,16 @@ def _pack_rows(data: TrainingSet, binning: Binning, trees_per_pass: int) -> Data
         column(data.label).cast("double").alias("label"),
         *fields,
     )
-    return prepared.repartition(tasks).mapInArrow(lambda batches: pack(blocks(batches)), _PACKED)
+    return prepared.mapInArrow(lambda batches: pack(blocks(batches)), _PACKED).repartition(tasks)
 
 
-def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _in_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
         rows = pa.Table.from_batches([*waiting, batch])
-        while rows.num_rows > BLOCK_ROWS:
-            yield rows.slice(0, BLOCK_ROWS)
-            rows = rows.slice(BLOCK_ROWS)
+        while rows.num_rows > size:
+            yield rows.slice(0, size)
+            rows = rows.slice(size)
         waiting = rows.to_batches()
     if waiting:
         yield pa.Table.from_batches(waiting)

@@ -2,23 +2,33 @@
 
 from __future__ import annotations
 
-import io
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
+from plumbline.operators.trees.arrays import pick
+
 # The most nodes held in one process and broadcast; they take about 110 MB.
 MAX_NODES = 4_000_000
 
+STORED_NODE = np.dtype(
+    [
+        ("is_root", "?"),
+        ("feature", "<i4"),
+        ("threshold", "<f8"),
+        ("children", "<i4", 2),
+        ("value", "<f8"),
+    ]
+)
+
 # Pairs of tree and row that are evaluated together. More would leave the processor's cache.
-_PAIRS_PER_STEP = 65_536
+_PAIRS_PER_STEP = 32_768
 # Leaf masks need a bit per leaf, and a mask per pair of node and tree.
 _MAX_MASK_DEPTH = 6
 _MAX_MASKS = 16_000_000
-_LEVELS_PER_CHECK = 4
 
 
 def feature_matrix(prepared: pa.RecordBatch | pa.Table, n_features: int) -> np.ndarray:
@@ -67,15 +77,16 @@ class Trees:
         """The leaf that each row reaches from one start node, or from a start node of its own."""
         n_rows, children = matrix.shape[1], self.children.ravel()
         leaves = np.broadcast_to(starts, n_rows).astype(np.intp)
-        rows, nodes = np.arange(n_rows), leaves
+        rows, nodes = np.arange(n_rows), np.atleast_1d(starts)
         while len(rows):
-            for _ in range(min(self.depth, _LEVELS_PER_CHECK)):
-                tested = matrix.take(self.feature.take(nodes) * np.intp(n_rows) + rows)
-                side = tested > self.threshold.take(nodes)
-                nodes = children.take(2 * nodes + side).astype(np.intp)
-            leaves[rows] = nodes
-            moving = np.flatnonzero(~self.is_leaf.take(nodes))
-            rows, nodes = rows.take(moving), nodes.take(moving)
+            tested = pick(matrix, pick(self.feature, nodes) * np.intp(n_rows) + rows)
+            side = tested > pick(self.threshold, nodes)
+            nodes = pick(children, 2 * nodes + side).astype(np.intp)
+            arrived = pick(self.is_leaf, nodes)
+            if 2 * np.count_nonzero(arrived) > len(rows):
+                leaves[rows] = nodes
+                moving = np.flatnonzero(~arrived)
+                rows, nodes = pick(rows, moving), pick(nodes, moving)
         return leaves
 
     def members(self, matrix: np.ndarray, node: int) -> np.ndarray:
@@ -98,7 +109,7 @@ class Trees:
         changed, totals = matrix.copy(), np.zeros(values.shape)
         for changed[feature], total in zip(values, totals):
             for root in self.roots:
-                total += self.value.take(self.leaves(changed, root))
+                total += pick(self.value, self.leaves(changed, root))
         return totals
 
     @classmethod
@@ -122,15 +133,18 @@ class Trees:
         return Trees(self.roots, *arrays)
 
     def to_bytes(self) -> bytes:
-        """The arrays as a NumPy ``.npz`` archive."""
-        buffer = io.BytesIO()
-        np.savez(buffer, **{field.name: getattr(self, field.name) for field in fields(self)})
-        return buffer.getvalue()
+        """One `STORED_NODE` record per node."""
+        records = np.zeros(len(self), STORED_NODE)
+        records["is_root"][self.roots] = True
+        for name in STORED_NODE.names[1:]:
+            records[name] = getattr(self, name)
+        return records.tobytes()
 
     @classmethod
     def from_bytes(cls, content: bytes) -> Trees:
-        with np.load(io.BytesIO(content), allow_pickle=False) as arrays:
-            return cls(**arrays)
+        records = np.frombuffer(content, STORED_NODE)
+        is_root, *arrays = (records[name].copy() for name in STORED_NODE.names)
+        return cls(np.flatnonzero(is_root), *arrays)
 
     @cached_property
     def _parents(self) -> np.ndarray:
@@ -148,7 +162,7 @@ class _LeafMasks:
     """Shallow trees without the walk, after QuickScorer (Lucchese et al., SIGIR 2015).
 
     A value above a node's threshold rules out the leaves to the node's left. One lookup per feature
-    gives those leaves for all trees at once, as bits, and a row ends in the first leaf that is left.
+    gives those leaves for all trees at once, as bits, and a row ends in the first that remains.
     """
 
     def __init__(self, trees: Trees) -> None:
@@ -180,7 +194,7 @@ class _LeafMasks:
             for variant, total in zip(values, totals):
                 ruled_out = by_others | self._ruled_out(feature, variant[rows])
                 leaves = before_first + np.bitwise_count(ruled_out ^ (ruled_out + 1))
-                total[rows] = self._values.take(leaves).sum(axis=1)
+                total[rows] = pick(self._values, leaves).sum(axis=1)
         return totals
 
     def _slices(self, n_rows: int) -> Iterator[slice]:

@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from plumbline.operators.trees.arrays import keep, pick
 from plumbline.operators.trees.draws import mix
 from plumbline.operators.trees.ensemble import Trees
 
@@ -26,6 +27,8 @@ NODE = np.dtype(
     ]
 )
 
+_WEIGHT_BITS = 16
+
 # For some nodes, ``features[candidate, node]``.
 Candidates = Callable[[np.ndarray], np.ndarray]
 
@@ -46,13 +49,16 @@ class Level(NamedTuple):
     rows: np.ndarray
 
     def where(self, kept: np.ndarray) -> Level:
-        rows = self.rows.compress(kept.repeat(self.counts))
-        return Level(self.nodes.compress(kept), self.counts.compress(kept), rows)
+        if kept.all():
+            return self
+        rows = keep(self.rows, kept.repeat(self.counts))
+        return Level(keep(self.nodes, kept), keep(self.counts, kept), rows)
 
     def bins(self, sample: Sample, features: np.ndarray) -> np.ndarray:
         """Each row's bin in the feature, or in each of the features, of its node."""
-        starts = features * sample.bins.shape[1]
-        return sample.bins.take(starts.repeat(self.counts, axis=-1) + self.rows)
+        places = (features * sample.bins.shape[1]).repeat(self.counts, axis=-1)
+        places += self.rows
+        return pick(sample.bins, places)
 
 
 class Splits(NamedTuple):
@@ -76,7 +82,7 @@ class Growth:
         self._splits: list[tuple[np.ndarray, Splits]] = []
 
     def split(self, nodes: np.ndarray, splits: Splits) -> np.ndarray:
-        """Split those of ``nodes`` that gain from it. Returns all left, then all right children."""
+        """Split those ``nodes`` that gain from it. Returns all left, then all right children."""
         useful = np.flatnonzero(splits.gain > 0)
         splits = Splits(*(values.take(useful) for values in splits))
         self._splits.append((nodes["number"].take(useful), splits))
@@ -100,7 +106,7 @@ class Growth:
         return self.of_nodes("total") / np.maximum(self.of_nodes("weight"), 1)
 
     def cut_at(self, depth: int, values: np.ndarray) -> np.ndarray:
-        """The nodes' values if the trees ended at ``depth``: deeper nodes repeat their parent's."""
+        """The values if the trees ended at ``depth``: deeper nodes repeat their parent's."""
         values = values.copy()
         for (parents, _), children in zip(self._splits, self._generations[1:]):
             beyond = np.flatnonzero(children["depth"] > depth)
@@ -152,10 +158,10 @@ def histograms(sample: Sample, level: Level, features: np.ndarray, n_bins: int)
     """Weights and totals, each by candidate, node and bin."""
     size = len(level.nodes) * n_bins
     first_cells = np.arange(0, size, n_bins).repeat(level.counts)
-    weights, totals = sample.weights.take(level.rows), sample.totals.take(level.rows)
+    weights, totals = pick(sample.weights, level.rows), pick(sample.totals, level.rows)
     sums = np.empty((2, len(features), size))
-    for candidate, bins in enumerate(level.bins(sample, features)):
-        cells = first_cells + bins
+    for candidate, tried in enumerate(features):
+        cells = first_cells + level.bins(sample, tried)
         sums[0, candidate] = np.bincount(cells, weights, size)
         sums[1, candidate] = np.bincount(cells, totals, size)
     return sums.reshape(2, len(features), -1, n_bins)
@@ -211,20 +217,18 @@ def grow(
 
 def _midway_splits(sample: Sample, level: Level, features: np.ndarray) -> Splits:
     bins, ends = level.bins(sample, features), level.counts.cumsum()
-    one, other = bins.take(ends - level.counts, axis=1), bins.take(ends - 1, axis=1)
+    one, other = pick(bins, ends - level.counts, axis=1), pick(bins, ends - 1, axis=1)
     thresholds = ((one.astype(np.uint16) + other) // 2).astype(np.uint8)
     goes_left = bins <= thresholds.repeat(level.counts, axis=1)
 
-    def left_sums(amounts: np.ndarray) -> np.ndarray:
-        running = goes_left * amounts.take(level.rows).astype(np.int64)
-        sums = running.cumsum(axis=1, out=running).take(ends - 1, axis=1).astype(np.float64)
-        sums[:, 1:] -= sums[:, :-1].copy()
-        return sums
-
-    left = left_sums(sample.weights), left_sums(sample.totals)
+    # A light node's weight fits the low bits beneath its total, so one running sum gives both.
+    both = pick(sample.totals, level.rows) * 2**_WEIGHT_BITS + pick(sample.weights, level.rows)
+    running = goes_left * both.astype(np.int64)
+    sums = np.diff(pick(running.cumsum(axis=1, out=running), ends - 1, axis=1), prepend=0)
+    left = np.array([sums & (2**_WEIGHT_BITS - 1), sums >> _WEIGHT_BITS], np.float64)
     gains = error_fall(*left, level.nodes["weight"].copy(), level.nodes["total"].copy())
     best = gains.argmax(axis=0) * len(ends) + np.arange(len(ends))
-    return Splits(*(values.take(best) for values in (gains, features, thresholds, *left)))
+    return Splits(*(pick(values, best) for values in (gains, features, thresholds, *left)))
 
 
 def _divide(growth: Growth, sample: Sample, level: Level, splits: Splits) -> Level:
@@ -235,6 +239,6 @@ def _divide(growth: Growth, sample: Sample, level: Level, splits: Splits) -> Lev
     moves = useful.repeat(level.counts)
     return Level(
         growth.split(level.nodes, splits),
-        np.concatenate([left.compress(useful), (level.counts - left).compress(useful)]),
-        np.concatenate([level.rows.compress(moves & side) for side in (goes_left, ~goes_left)]),
+        np.concatenate([keep(counts, useful) for counts in (left, level.counts - left)]),
+        np.concatenate([keep(level.rows, moves & side) for side in (goes_left, ~goes_left)]),
     )

@@ -22,8 +22,9 @@ shape AS (
 
 _DENSITY = "(SELECT avg(exp(-pow((x - v) / h, 2) / 2)) FROM house_values) / (h * sqrt(2 * pi()))"
 
-_LINE = """if(count(DISTINCT median_income) > 1, regr_slope(median_house_value, median_income), NULL)
-        AS slope,
+_LINE = """if(
+        count(DISTINCT median_income) > 1, regr_slope(median_house_value, median_income), NULL
+    ) AS slope,
     if(slope IS NOT NULL, regr_intercept(median_house_value, median_income), NULL) AS intercept"""
 
 _BOX = """count(*) AS n, q1, median, q3,

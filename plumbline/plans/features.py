@@ -22,7 +22,7 @@ def prepare_features(
 ) -> DataFrame:
     """The features of train and test rows. The fitted preparation is stored for later rows."""
     split = Split.read(spark, data_dir)
-    fitted = split.prepare().preparation
+    fitted = split.preparation()
     path = f"{output_folder(spark, output_dir)}/preparation.json"
     files.write_json(spark, path, fitted.to_record())
     return fitted.apply(split.rows).selectExpr(
@@ -34,7 +34,7 @@ def fitted_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features in model order, with what was learned for each."""
     return small_table(
         spark,
-        Split.read(spark, data_dir).prepare().preparation.feature_records(),
+        Split.read(spark, data_dir).preparation().feature_records(),
         "feature_index int, feature string, kind string, "
         "fill_value double, center double, spread double",
     )
@@ -42,7 +42,7 @@ def fitted_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_new_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of unlabelled rows, under the preparation fitted in training."""
-    fitted = Split.read(spark, data_dir).prepare().preparation
+    fitted = Split.read(spark, data_dir).preparation()
     requests = fitted.apply(new_blocks(spark, data_dir))
     return requests.selectExpr("request_id", *fitted.readable_features())
 

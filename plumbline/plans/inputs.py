@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from plumbline import housing
 from plumbline.functions.numbers import right_closed_bin
 from plumbline.operators.cleaning import keep_labelled
-from plumbline.operators.preparation import Ratio
+from plumbline.operators.preparation import Preparation, Ratio, fit_preparation
 from plumbline.operators.split import split_by_strata
 from plumbline.operators.training_set import DEFAULT_SEED, TrainingSet
 from plumbline.sources.saved_models import SavedModels
@@ -73,9 +73,13 @@ class Split:
     def test(self) -> DataFrame:
         return self.rows.where("is_test").drop("stratum", "is_test")
 
+    def preparation(self) -> Preparation:
+        """Fit the feature preparation on the train side, which may be empty."""
+        return fit_preparation(self.train, housing.LABEL, housing.INPUTS, housing.RATIOS)[0]
+
     def prepare(
         self, inputs: Sequence[str] = housing.INPUTS, ratios: Sequence[Ratio] = housing.RATIOS
     ) -> TrainingSet:
-        """Fit the feature preparation on the train side."""
+        """The train side with its fitted preparation and folds, ready for any model."""
         label, key = housing.LABEL, housing.KEY
         return TrainingSet.prepare(self.train, label, inputs, ratios, key, self.seed)

@@ -97,7 +97,7 @@ inputs AS MATERIALIZED (
 nodes AS MATERIALIZED (
     SELECT model_id, tree_no, tree.weight, generate_subscripts(tree.nodes, 1) - 1 AS node,
         unnest(tree.nodes, recursive := true)
-    FROM (SELECT model_id, generate_subscripts(trees, 1) AS tree_no, unnest(trees) AS tree FROM models)
+    FROM (SELECT *, generate_subscripts(trees, 1) AS tree_no, unnest(trees) AS tree FROM models)
 ),
 walk AS (
     SELECT row_no, model_id, tree_no, node FROM numbered, nodes WHERE node = 0

@@ -22,15 +22,18 @@ fields AS (
         regexp_extract_all(body || ',', '({_FIELD}),', 1) AS raw,
         regexp_full_match(body, '{_FIELD}(,{_FIELD})*') AND len(raw) <= {len(names)} AS well_formed,
         [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f) FOR f IN raw] AS unquoted,
-        [if(f IN ('', 'NA', 'N/A', 'NaN', 'nan', 'NULL', 'null'), NULL, f) FOR f IN unquoted] AS texts,
-        [if(regexp_full_match(f, '{_DECIMAL}'), try_cast(f AS DOUBLE), NULL) FOR f IN texts] AS parsed,
+        [if(f IN ('', 'NA', 'N/A', 'NaN', 'nan', 'NULL', 'null'), NULL, f) FOR f IN unquoted]
+            AS texts,
+        [if(regexp_full_match(f, '{_DECIMAL}'), try_cast(f AS DOUBLE), NULL) FOR f IN texts]
+            AS parsed,
         [if(isfinite(x), x, NULL) FOR x IN parsed] AS numbers
     FROM trimmed
 ),
 records AS (
     SELECT *, {numbers}, texts[{len(names)}] AS {names[-1]},
         NOT skipped AND well_formed
-            AND list_count(texts[:{len(names) - 1}]) = list_count(numbers[:{len(names) - 1}]) AS sound
+            AND list_count(texts[:{len(names) - 1}]) = list_count(numbers[:{len(names) - 1}])
+            AS sound
     FROM fields
 )"""
 

@@ -120,10 +120,10 @@ def train_resume_after_stop(
     state_dir = output_folder(spark, output_dir)
     ResumableSearch(spark, data_dir, state_dir).run(max_fits=stop_after)
     restarted = ResumableSearch(spark, data_dir, state_dir)
-    records = [
-        (s.setting, s.fold, *restarted.settings[s.setting - 1].values(), s.n_valid, s.valid_rmse, old)
-        for s, old in restarted.run()
-    ]
+    records = []
+    for score, reused in restarted.run():
+        setting = restarted.settings[score.setting - 1].values()
+        records.append((*score[:2], *setting, score.n_valid, score.valid_rmse, reused))
     return small_table(
         spark,
         records,

@@ -16,7 +16,9 @@ from plumbline.sources import csv_files
 from plumbline.sources.tables import spread, write_table
 
 
-def score_csv(spark: SparkSession, model: Model | None, input_dir: str, output_dir: str) -> DataFrame:
+def score_csv(
+    spark: SparkSession, model: Model | None, input_dir: str, output_dir: str
+) -> DataFrame:
     """Score the unlabelled CSV lines in ``input_dir`` and quarantine the broken ones."""
     lines = spread(csv_files.find_lines(spark, input_dir, "new_csv_lines"))
     predicted = predict(model, csv_files.parse_lines(lines, housing.UNLABELLED_CSV))

@@ -26,13 +26,16 @@ _lock = threading.RLock()
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start a session. The jobs also run on any session that the caller already has."""
     builder = SparkSession.builder.appName("plumbline").config(
         map={
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             **(settings or {}),
         }
     )

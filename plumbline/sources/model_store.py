@@ -1,6 +1,6 @@
 """Saving trained models and loading them back.
 
-Each run gets a new folder, ``<family>_<stamp>``, with plain JSON, NumPy and Parquet files; nothing
+Each run gets a new folder, ``<family>_<stamp>``, with JSON files and plain node records; nothing
 is pickled. ``info.json`` is written last and holds the other files' checksums, so a run that
 stopped while saving, or was damaged since, never passes for a model.
 """
@@ -27,7 +27,7 @@ logger = logging.getLogger(__name__)
 
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
 
-_INFO, _MODEL, _PREPARATION, _TREES = "info.json", "model.json", "preparation.json", "trees.npz"
+_INFO, _MODEL, _PREPARATION, _TREES = "info.json", "model.json", "preparation.json", "trees.bin"
 _BRANCHES = "branches"
 
 

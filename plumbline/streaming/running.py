@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -38,6 +40,20 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, schema: str) -> D
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).parquet(pattern)
 
 
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Each numeric ``key``'s first row, however much later its copies come.
+
+    Spark shuffles every copy to the task that remembers the key. Thinning them out where they are
+    read keeps a flood of one row's copies from burying that task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])
+
+
 def durable_writer(rows: DataFrame, path: str) -> DataStreamWriter:
     """A writer that keeps its progress beside the table at ``path``, and so can resume."""
     return rows.writeStream.option("checkpointLocation", f"{path}.progress")

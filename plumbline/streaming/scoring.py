@@ -13,7 +13,7 @@ from plumbline.operators.scoring import predict
 from plumbline.session import output_folder
 from plumbline.sources.versions import KeyedTable
 from plumbline.streaming import inputs
-from plumbline.streaming.running import appending_writer, catch_up, durable_writer
+from plumbline.streaming.running import appending_writer, catch_up, drop_copies, durable_writer
 
 ANSWERS = (
     "request_id bigint, block_id bigint, requested_at timestamp_ntz, model_id bigint, "
@@ -35,7 +35,7 @@ def answers_writer(requests: DataFrame, model_id: int, model: Model, path: str)
         "prediction",
     )
     # Copies are rare, so scoring them too is cheaper than shuffling the inputs to drop them first.
-    return appending_writer(answers.dropDuplicates(["request_id"]), path)
+    return appending_writer(drop_copies(answers, "request_id"), path)
 
 
 def current_values(spark: SparkSession, path: str) -> KeyedTable:

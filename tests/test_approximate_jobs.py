@@ -76,7 +76,8 @@ def test_the_stable_split_takes_a_fifth_of_every_group(spark, data_dir, rows):
 
 
 def test_no_block_changes_sides_when_its_table_changes(spark, small_dir, rough_dir):
-    one, other = (splitting.approx_stable_split(spark, d).toPandas() for d in (small_dir, rough_dir))
+    one = splitting.approx_stable_split(spark, small_dir).toPandas()
+    other = splitting.approx_stable_split(spark, rough_dir).toPandas()
     both = one.merge(other, on="block_id")
     assert len(one) != len(other) and (both.stratum_x != both.stratum_y).any()
     assert (both.is_test_x == both.is_test_y).all()

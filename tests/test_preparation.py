@@ -101,8 +101,10 @@ def redundant_problem(seed, n):
 def test_least_squares_takes_the_smallest_of_equally_good_weights(seed, n):
     x, y, moments = redundant_problem(seed, n)
     expected, (intercept, weights) = brute_force.least_squares(x, y), solve_least_squares(moments)
-    np.testing.assert_allclose([intercept, *weights], [expected.intercept, *expected.weights], 0, 1e-6)
-    assert moments.rmse(intercept, weights) == pytest.approx(brute_force.rmse(expected(x) - y), abs=1e-5)
+    assert intercept == pytest.approx(expected.intercept, abs=1e-6)
+    assert weights == pytest.approx(expected.weights, abs=1e-6)
+    error = brute_force.rmse(expected(x) - y)
+    assert moments.rmse(intercept, weights) == pytest.approx(error, abs=1e-5)
 
 
 @settings(database=None, deadline=None, derandomize=True)

@@ -113,5 +113,6 @@ def test_correlation_uses_complete_pairs_and_needs_variation(spark):
 
 
 def test_no_trend_line_through_a_single_position(spark):
-    rows = small_table(spark, [(0.1, 1.0), (0.1, 2.0), (0.1, 4.0), (None, 3.0)], "x double, y double")
-    assert tuple(relations.trend_lines(rows, "x", "y").first()) == (3, None, None, 0.1, 0.1, None, None)
+    points = [(0.1, 1.0), (0.1, 2.0), (0.1, 4.0), (None, 3.0)]
+    line = relations.trend_lines(small_table(spark, points, "x double, y double"), "x", "y")
+    assert line.first() == (3, None, None, 0.1, 0.1, None, None)

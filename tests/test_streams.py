@@ -7,7 +7,14 @@ import pytest
 from plumbline.plans.inputs_sql import cleaned, predicted
 from plumbline.plans.loading_sql import CSV_FILE_AUDIT
 from plumbline.sources.csv_files import read_quarantine
-from plumbline.streaming import loading, loading_sql, monitoring, monitoring_sql, scoring, scoring_sql
+from plumbline.streaming import (
+    loading,
+    loading_sql,
+    monitoring,
+    monitoring_sql,
+    scoring,
+    scoring_sql,
+)
 from tests.brute_force import least_squares
 from tests.comparing import assert_same_rows, run_sql
 from tests.rough_tables import add_file
@@ -54,7 +61,8 @@ def test_each_line_is_stored_or_quarantined_once(spark, medium_dir, tmp_path):
     found = run_with_a_stop(spark, loading.stream_load_csv, "block_csv_lines", medium_dir, tmp_path)
     assert_same_rows(found, run_sql(loading_sql.STREAM_LOAD_CSV, medium_dir))
     rejected = read_quarantine(spark, f"{tmp_path}/output/arrived_blocks").dropna()
-    assert rejected.count() == sum(run_sql(CSV_FILE_AUDIT, medium_dir)["n_rejected"].to_pylist()) > 0
+    audit = run_sql(CSV_FILE_AUDIT, medium_dir).to_pandas()
+    assert rejected.count() == audit.n_rejected.sum() > 0
 
 
 def test_the_running_fit_equals_one_fit_on_all_rows(spark, rough_dir, tmp_path):

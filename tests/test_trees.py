@@ -10,7 +10,7 @@ import pytest
 from plumbline.operators import importance, scoring
 from plumbline.operators.scoring import predict
 from plumbline.operators.training_set import TrainingSet
-from plumbline.operators.trees import blocks, boosting, forest
+from plumbline.operators.trees import blocks, boosting, forest, forest_plan
 from plumbline.operators.trees.draws import Draws
 from plumbline.operators.trees.ensemble import Trees
 from plumbline.operators.trees.lattice import MAX_CELLS, Lattice, Screening
@@ -64,7 +64,11 @@ def test_boosting_equals_the_greedy_algorithm(coarse):
     np.testing.assert_allclose(predictions(model, data).prediction, expected, atol=1e-4)
 
 
-def test_a_forest_averages_greedy_trees_on_bootstrap_samples(coarse):
+@pytest.mark.parametrize("rows_per_crown_leaf", [1, 10_000], ids=["crowns only", "with branches"])
+def test_a_forest_averages_greedy_trees_on_bootstrap_samples(
+    coarse, monkeypatch, rows_per_crown_leaf
+):
+    monkeypatch.setattr(forest_plan, "ROWS_PER_CROWN_LEAF", rows_per_crown_leaf)
     frame, data = coarse
     keys = data.rows.orderBy("id").selectExpr("xxhash64(42L, id) AS key").toPandas().key
     samples = [Draws(42, 4, 3).bootstrap(t, keys.to_numpy().astype(np.uint64)) for t in range(4)]
@@ -72,6 +76,14 @@ def test_a_forest_averages_greedy_trees_on_bootstrap_samples(coarse):
     expected = np.mean([greedy_tree(x, y, sample.astype(float), 3) for sample in samples], axis=0)
     model = forest.train_forest(data, 3, 1.0, 4)
     np.testing.assert_allclose(predictions(model, data).prediction, expected, atol=1e-4)
+    (errors,) = forest.forest_errors(data, [forest.Fit(1.0)], [3], [4]).values()
+    np.testing.assert_allclose(errors, [((expected - y) ** 2).sum(), 0], rtol=1e-6)
+
+
+def test_a_forest_beyond_all_bounds_is_refused_before_any_pass(coarse):
+    _, data = coarse
+    with pytest.raises(ValueError, match="too large"):
+        forest.train_forest(replace(data, labels=replace(data.labels, n=10**12)), None, 0.5, 200)
 
 
 def test_bootstrap_samples_and_feature_draws_look_random():
@@ -112,7 +124,6 @@ def test_shared_forest_errors_equal_those_of_separate_fits(curved, depth, count)
     fits = [forest.Fit(0.3, 1), forest.Fit(0.7, 2)]
     errors = forest.forest_errors(curved, fits, [1, 4, None], [2, 6], branch_rows=2500)
     others = replace(curved, rows=curved.rows.where("fold != 2"))
-    vars(others)["feature_buckets"] = curved.feature_buckets
     scored = predictions(forest.train_forest(others, depth, 0.7, count), curved)
     expected = ((scored.prediction - scored.y) ** 2).groupby(scored.fold == 2).sum()
     np.testing.assert_allclose(errors[fits[1], depth, count], expected, rtol=1e-5)
@@ -195,4 +206,4 @@ def test_a_lattice_stays_bounded_and_cuts_where_the_errors_change():
     assert lattice.size <= MAX_CELLS and 199 in lattice.cuts[123]
     bins = np.random.default_rng(0).integers(255, size=(300, 1000), dtype=np.uint8)
     intervals = [cuts.searchsorted(bins[feature]) for feature, cuts in lattice.cuts.items()]
-    np.testing.assert_array_equal(lattice.cells(bins), np.ravel_multi_index(intervals, lattice.shape))
+    assert (lattice.cells(bins) == np.ravel_multi_index(intervals, lattice.shape)).all()

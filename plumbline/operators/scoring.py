@@ -35,6 +35,8 @@ def predict(model: Model | None, rows: DataFrame, output: str = "prediction") ->
         trees = broadcast_trees(rows.sparkSession, model.trees)
         prediction += _leaf_sum(preparation, trees)
     if model.branches is not None:
+        if rows.isStreaming:
+            raise ModelError("a forest too large to broadcast scores a stream only in foreachBatch")
         prepared = _with_branch_sum(prepared, preparation, trees, model.branches)
         prediction += F.coalesce("_branch_sum", F.lit(0.0))
     if model.bounds is not None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,15 @@ def prepare_features(
     )
 
 
+def assemble(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store both sides with their features as Spark ML vectors, and return those as arrays."""
+    split = Split.read(spark, data_dir)
+    rows = split.preparation().assemble(split.rows)
+    rows = rows.selectExpr(housing.KEY, "is_test", f"{housing.LABEL} AS label", "features")
+    stored = write_table(rows, output_folder(spark, output_dir), "assembled")
+    return stored.withColumn("features", vector_to_array("features"))
+
+
 def fitted_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features in model order, with what was learned for each."""
     return small_table(

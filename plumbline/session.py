@@ -51,7 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _lock:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if not folder:
-            if context.master.partition("[")[0] != "local":
+            if not _is_local(spark):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="plumbline-")
         if not context.getCheckpointDir():
@@ -95,9 +95,13 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """How many tasks a stage should have on this cluster."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    """How many tasks a stage should have where adaptive execution cannot choose.
+
+    On a single machine, Spark's default of 200 counts only if the session asks for it.
+    """
+    key = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(key, "1") if _is_local(spark) else spark.conf.get(key)
+    return max(int(configured), spark.sparkContext.defaultParallelism)
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -116,3 +120,7 @@ def ship_package(spark: SparkSession) -> None:
         files.write_bytes(spark, path, buffer.getvalue())
         context.addPyFile(files.qualified(spark, path))
         _contexts_with_package.add(context)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

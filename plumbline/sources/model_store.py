@@ -10,6 +10,8 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
+import re
+from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -27,6 +29,7 @@ logger = logging.getLogger(__name__)
 
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
 
+_STAMP = re.compile(r"\d{8}_\d{6}$")
 _INFO, _MODEL, _PREPARATION, _TREES = "info.json", "model.json", "preparation.json", "trees.bin"
 _BRANCHES = "branches"
 
@@ -55,7 +58,7 @@ def save_model(
 ) -> RunInfo:
     """Save a model with its preparation under a new run stamp. Earlier runs stay as they are."""
     require_trained(model, "save")
-    stamp = _new_stamp(spark, models_dir)
+    stamp = next_stamp(stamp for stamp, _ in _runs(spark, models_dir))
     folder = f"{models_dir}/{model.family}_{stamp}"
     numbers = {
         "family": model.family,
@@ -138,20 +141,17 @@ def load_newest(spark: SparkSession, models_dir: str) -> tuple[Model, RunInfo]:
     raise ModelError(f"no complete saved model in {models_dir}: train one first")
 
 
-def _runs(spark: SparkSession, models_dir: str) -> list[tuple[datetime, str]]:
-    runs = []
-    for name in files.list_names(spark, models_dir):
-        try:
-            runs.append((datetime.strptime("_".join(name.split("_")[-2:]), STAMP_FORMAT), name))
-        except ValueError:
-            logger.debug("%s is not a run", name)
-    return runs
+def next_stamp(earlier: Iterable[str]) -> str:
+    """The time in UTC, but later than every ``earlier`` stamp, even one of the same second."""
+    times = [datetime.strptime(stamp, STAMP_FORMAT) for stamp in earlier if _STAMP.fullmatch(stamp)]
+    after = (time + timedelta(seconds=1) for time in times)
+    return max([datetime.now(UTC).replace(tzinfo=None), *after]).strftime(STAMP_FORMAT)
 
 
-def _new_stamp(spark: SparkSession, models_dir: str) -> str:
-    """The time in UTC, but later than every earlier run, even one of the same second."""
-    after = [saved + timedelta(seconds=1) for saved, _ in _runs(spark, models_dir)]
-    return max([datetime.now(UTC).replace(tzinfo=None), *after]).strftime(STAMP_FORMAT)
+def _runs(spark: SparkSession, models_dir: str) -> list[tuple[str, str]]:
+    """The stamp and folder name of each run, complete or not."""
+    names = files.list_names(spark, models_dir)
+    return [(found[0], name) for name in names if (found := _STAMP.search(name))]
 
 
 def _table_checksum(rows: DataFrame) -> str:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from plumbline.session import cached
+from plumbline.session import cached, shuffle_width
 from plumbline.sources import files
 from plumbline.sources.tables import table_path
 from plumbline.sources.versions import VersionedTable
@@ -82,12 +82,16 @@ def replacing_writer(
 
 
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a writer with its state in RocksDB, unless the session has chosen otherwise."""
+    """Start a writer with its state in RocksDB and spread over all cores.
+
+    Settings that the session has made itself are kept, and the session is left as it was.
+    """
     with _starting:
-        unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+        defaults = _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": str(shuffle_width(spark))}
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         try:
             for key in unset:
-                spark.conf.set(key, _STATE_DEFAULTS[key])
+                spark.conf.set(key, defaults[key])
             return writer.start()
         finally:
             for key in unset:

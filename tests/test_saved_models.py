@@ -10,16 +10,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from plumbline import housing
+from plumbline.operators.evaluation import score
 from plumbline.operators.model import LINEAR, Model, ModelError
 from plumbline.operators.preparation import Preparation, Scale
 from plumbline.operators.scoring import predict
 from plumbline.operators.trees.ensemble import feature_matrix
 from plumbline.plans.evaluation import evaluate
 from plumbline.plans.explaining import report_importance, saved_model_permutation
-from plumbline.plans.inputs import labelled_blocks, new_blocks, saved_models
+from plumbline.plans.fitting import fit_gbt
+from plumbline.plans.inputs import Split, labelled_blocks, new_blocks, saved_models
 from plumbline.plans.scoring import predict_csv, predict_saved_model
+from plumbline.plans.workflow import publish_model
 from plumbline.sources.model_store import load_model, load_newest, save_model, try_load_model
 from plumbline.streaming.scoring import stream_predict
+from tests.comparing import assert_same_rows
 from tests.rough_tables import add_file
 
 PREPARATION = Preparation({"x": 0.1}, (), {"x": Scale(1 / 3, 2.0)}, {"kind": ("", "ü|")})
@@ -114,3 +118,17 @@ def test_shuffling_approaches_the_mean_over_all_shuffles(spark, small_dir):
     assert found[0].baseline_r2 == pytest.approx(r2(model.trees.predict(matrix)))
     again = saved_model_permutation(spark, small_dir).collect()
     assert [row.importance for row in again] == pytest.approx([row.importance for row in found])
+
+
+def test_a_published_model_is_the_one_that_scoring_takes(spark, rough_dir, tmp_path):
+    ranking = publish_model(spark, rough_dir, str(tmp_path)).collect()
+    model_id, model = saved_models(spark, str(tmp_path)).newest()
+    assert [row.model_id for row in ranking if row.rank == 1] == [model_id] == [108]
+    found = score(model, Split.read(spark, rough_dir).test, housing.LABEL)
+    expected = fit_gbt(spark, rough_dir)
+    assert_same_rows(found.select(expected.columns), expected.toArrow())
+
+
+def test_a_model_with_other_inputs_cannot_be_published(spark, small_dir):
+    with pytest.raises(ModelError, match="features"):
+        saved_models(spark, small_dir).new_row(MODEL)

@@ -12,13 +12,11 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions.columns import column, numeric_columns, require_columns
 from plumbline.functions.numbers import finite
-from plumbline.operators.cleaning import null_missing_numbers
 from plumbline.operators.model import ModelError
 from plumbline.session import ship_package
 from plumbline.sources import files
@@ -88,16 +86,6 @@ def predict_pickled(
     return rows.withColumn(output, run_objects(_inputs(rows, inputs)))
 
 
-def predict_spark_ml(rows: DataFrame, path: str, output: str = "prediction") -> DataFrame:
-    """Add the prediction of a saved Spark ML `PipelineModel`. Missing numbers become null."""
-    if not files.exists(rows.sparkSession, path):
-        raise ModelError(f"no model at {path}")
-    model = PipelineModel.load(path)
-    prediction = column(model.stages[-1].getPredictionCol()).alias(output)
-    transformed = model.transform(null_missing_numbers(rows))
-    return transformed.select(*map(column, rows.columns), prediction)
-
-
 def _inputs(rows: DataFrame, names: Sequence[str]) -> Column:
     require_columns(rows, names)
     numeric = numeric_columns(rows, names)

@@ -12,9 +12,7 @@ from dataclasses import dataclass
 from itertools import product
 from typing import Any, NamedTuple
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from plumbline.functions import sql
 from plumbline.functions.columns import numeric_columns, require_columns, with_expressions
@@ -54,11 +52,11 @@ class _RatioPart(NamedTuple):
 
     @property
     def formula(self) -> str:
-        top, bottom = (
-            f"if({sql.finite(name)} IS NULL, 1D, NULL)" if lacking else sql.finite(name)
-            for name, lacking in zip(self.ratio[1:], self[1:])
-        )
-        return f"try_divide({top}, {bottom})"
+        def operand(name: str, lacking: bool) -> str:
+            return f"if({sql.finite(name)} IS NULL, 1D, NULL)" if lacking else sql.finite(name)
+
+        top = operand(self.ratio.numerator, self.no_numerator)
+        return f"try_divide({top}, {operand(self.ratio.denominator, self.no_denominator)})"
 
     def filled(self, buckets: Sequence[Summary], fills: Mapping[str, float]) -> list[Summary]:
         """The part's buckets, with the fill values in place of the 1s."""
@@ -218,17 +216,6 @@ class Preparation:
             first += len(known)
         return rows
 
-    def assemble(self, rows: DataFrame, output: str = "features") -> DataFrame:
-        """Add all features as one Spark ML vector with their names, for any estimator there."""
-        names, slots = self.feature_names, ", ".join(["-1", *self.slot_fields])
-        places = range(len(self.scales), len(names))
-        marks = f"transform({sql.array(places)}, at -> if(int(at) IN ({slots}), 1D, 0D))"
-        values = F.expr(f"concat(array({', '.join(self.value_fields)}), {marks})")
-        attributes = [{"idx": index, "name": name} for index, name in enumerate(names)]
-        metadata = {"ml_attr": {"attrs": {"numeric": attributes}, "num_attrs": len(names)}}
-        vector = array_to_vector(values).alias(output, metadata=metadata)
-        return self.apply(rows).select("*", vector).drop(*self.fields)
-
     def readable_features(self) -> list[str]:
         """SQL for applied rows: the numeric features by name, and ``indicators`` as 0/1 digits."""
         digits, first = ["''"], len(self.scales)

@@ -15,8 +15,8 @@ from plumbline.operators.trees.ensemble import Trees
 # Significant bits of a label. The upper limit leaves a residual room to grow in an int32.
 _LABEL_BITS = (20, 27)
 _EXACT_BITS = 52
-# Just off the middle of a gap: an unseen value may well lie there, and last bits would then decide.
-_CUT_PLACE = 0.500001
+# Keeps a cut off the simple fractions where values tend to lie, and last bits would pick the side.
+_NUDGE = 1 - math.pi * 1e-6
 
 
 @dataclass(frozen=True, eq=False)
@@ -70,10 +70,17 @@ class Binning:
 
 
 def _equal_weight_cuts(buckets: Sequence[Summary], max_bins: int) -> list[float]:
-    """Cuts in the gaps between neighbouring buckets."""
-    chosen = np.arange(len(buckets))
-    if len(buckets) > max_bins:
-        passed = np.cumsum([bucket.n for bucket in buckets])
-        chosen = np.unique(passed.searchsorted(passed[-1] * np.arange(1, max_bins) / max_bins))
-    gaps = [(buckets[at].hi, buckets[at + 1].lo) for at in chosen if at < len(buckets) - 1]
-    return [min(lo + (hi - lo) * _CUT_PLACE, math.nextafter(hi, lo)) for lo, hi in gaps]
+    """A cut after every value if there are few; else at even ranks, estimated within buckets."""
+    passed = np.cumsum([bucket.n for bucket in buckets])
+    ranks = passed
+    if len(buckets) > max_bins or any(bucket.varies for bucket in buckets):
+        ranks = passed[-1] * np.arange(1, max_bins) / max_bins
+    cuts = set()
+    for rank, at in zip(ranks, passed.searchsorted(ranks)):
+        bucket = buckets[at]
+        if bucket.varies:
+            share = 1 - (passed[at] - rank) / bucket.n
+            cuts.add(bucket.lo + (bucket.hi - bucket.lo) * share * _NUDGE)
+        elif at + 1 < len(buckets):
+            cuts.add(bucket.hi + (buckets[at + 1].lo - bucket.hi) / 2 * _NUDGE)
+    return sorted(cuts)

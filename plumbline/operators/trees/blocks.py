@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -84,9 +84,14 @@ class BlockTable:
     def __exit__(self, *_: object) -> None:
         self._discard(self._rows, self._folder)
 
-    def map(self, function: Callable[[Iterator[Block]], Keyed]) -> DataFrame:
-        """What ``function`` makes of each partition's blocks, as packed rows."""
-        return self._rows.mapInArrow(lambda batches: pack(function(unpack(batches))), _PACKED)
+    def map(self, function: Callable[[Sequence[Block]], Keyed]) -> DataFrame:
+        """What ``function`` makes of the blocks of each non-empty partition, as packed rows."""
+
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if blocks := list(unpack(batches)):
+                yield from pack(function(blocks))
+
+        return self._rows.mapInArrow(apply, _PACKED)
 
     def rewrite(self, function: Callable[[Block], Block]) -> None:
         """Replace every block by a function of it."""
@@ -96,7 +101,7 @@ class BlockTable:
 
     def aggregate(
         self,
-        measure: Callable[[Iterator[Block]], Keyed],
+        measure: Callable[[Sequence[Block]], Keyed],
         finish: Callable[[int, np.ndarray], Any],
         n_keys: int,
     ) -> list[Any]:

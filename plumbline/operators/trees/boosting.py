@@ -2,14 +2,15 @@
 
 A pass sums each fit's errors per cell of its current `Lattice`. Those sums, of bounded size, are
 all that the next few trees need: each is fitted to the errors that the ones before it left, on all
-rows. Two hundred trees take 26 passes, whether for one fit or for a whole tuning grid.
+rows. Two hundred trees take 21 passes, whether for one fit or for a whole tuning grid.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+from operator import iadd
 from typing import NamedTuple
 
 import numpy as np
@@ -17,15 +18,18 @@ import numpy as np
 from plumbline.operators.model import BOOSTING, Model
 from plumbline.operators.preparation import Preparation
 from plumbline.operators.training_set import NO_FOLD, TrainingSet
+from plumbline.operators.trees.arrays import pick
 from plumbline.operators.trees.binning import Binning
 from plumbline.operators.trees.blocks import Block, BlockTable, Keyed
 from plumbline.operators.trees.ensemble import Trees
-from plumbline.operators.trees.growth import NODE, Sample, grow
+from plumbline.operators.trees.growth import NODE, Growth, Sample, grow
 from plumbline.operators.trees.lattice import Lattice, Screening
 
-TREES_PER_PASS = 8
+TREES_PER_PASS = 10
 
 _BINS = 255
+# Sums have two sides: first the rows that a fit learns from, then those it holds out.
+_FITTED = 0
 # Passes subtract the newest trees on the fly; after this many, the stored errors catch up.
 _PASSES_PER_REWRITE = 7
 
@@ -141,26 +145,30 @@ def boost(
     return dict(zip(fits, results))
 
 
-def _label_sums(fits: Sequence[Fit], blocks: Iterator[Block]) -> Keyed:
-    """Per fit: the labels' powers 0 to 2, summed by side, feature and bin."""
-    sums = {fit.held_out: 0.0 for fit in fits}
-    for block in blocks:
+def _label_sums(fits: Sequence[Fit], blocks: Sequence[Block]) -> Keyed:
+    """Per fit: counts, labels and squared labels, each summed by side, feature and bin."""
+
+    def measure(block: Block, held_out: int) -> np.ndarray:
+        cells = block.bins + (block.folds == held_out) * _BINS
         powers = block.labels ** np.arange(3.0)[:, None]
-        for fold in sums:
-            cells = block.bins + (block.folds == fold) * _BINS
-            parts = [[np.bincount(own, power, 2 * _BINS) for own in cells] for power in powers]
-            sums[fold] += np.reshape(parts, (3, -1, 2, _BINS)).swapaxes(1, 2)
-    return enumerate(sums[fit.held_out] for fit in fits if np.ndim(sums[fit.held_out]))
+        sums = [[np.bincount(own, power, 2 * _BINS) for own in cells] for power in powers]
+        return np.reshape(sums, (3, -1, 2, _BINS)).swapaxes(1, 2)
+
+    folds = {fit.held_out for fit in fits}
+    by_fold = {fold: sum(measure(block, fold) for block in blocks) for fold in folds}
+    return enumerate(by_fold[fit.held_out] for fit in fits)
 
 
 def _begin(binning: Binning, seed: int, _: int, sums: np.ndarray) -> tuple[_Progress, _Update]:
+    """From one fit's `_label_sums`: its first lattice, and its mean label as the first update."""
     counts, totals, squares = sums[:, :, 0].sum(axis=2)
-    start = np.rint(totals[:1] / max(counts[0], 1))
-    whole, none = Lattice({}), np.zeros(binning.n_features)
-    screening = Screening(binning.bins_in_use, sums[0, 0], none, whole)
-    screening = screening.renewed(sums[1, 0], none, _generator(seed, 0))
+    start = np.rint(totals[_FITTED] / max(counts[_FITTED], 1))
+    counts_by_bin, totals_by_bin, _ = sums[:, _FITTED]
+    one_cell, no_gains = Lattice({}), np.zeros(binning.n_features)
+    screening = Screening(binning.bins_in_use, counts_by_bin, no_gains, one_cell)
+    screening = screening.renewed(totals_by_bin, no_gains, _generator(seed, 0))
     progress = _Progress(screening, squares - start * (2 * totals - start * counts))
-    return progress, _Update(whole, np.zeros(1, int), start.astype(np.int32))
+    return progress, _Update(one_cell, np.zeros(1, int), np.array([start], np.int32))
 
 
 def _errors(block: Block, pending: Sequence[Sequence[_Update]], fit: int) -> np.ndarray:
@@ -178,7 +186,7 @@ def _error_sums(
     fits: Sequence[Fit],
     lattices: Sequence[Lattice],
     pending: Sequence[Sequence[_Update]],
-    blocks: Iterator[Block],
+    blocks: Sequence[Block],
 ) -> Keyed:
     """Per fit: counts and errors by side and cell, then the fitted errors by feature and bin."""
 
@@ -189,12 +197,8 @@ def _error_sums(
         by_cell = [np.bincount(cells, amounts, 2 * lattice.size) for amounts in (None, errors)]
         return np.concatenate(by_cell + [np.bincount(bins, fitted, _BINS) for bins in block.bins])
 
-    partition = list(blocks)
-    for number in range(len(fits) if partition else 0):
-        sums = measure(partition[0], number)
-        for block in partition[1:]:
-            sums += measure(block, number)
-        yield number, sums
+    for number in range(len(fits)):
+        yield number, reduce(iadd, (measure(block, number) for block in blocks))
 
 
 def _add_trees(
@@ -206,35 +210,32 @@ def _add_trees(
     sums: np.ndarray,
 ) -> tuple[_Progress, _Update, list[Stage]]:
     """Grow the trees with the given ``numbers`` from one fit's `_error_sums`."""
-    (screening, squared_errors), (rate, max_depth, _) = progress[fit], fits[fit]
-    lattice = screening.lattice
+    screening, squared_errors = progress[fit]
+    lattice, n_features = screening.lattice, len(screening.merits)
     by_cell, by_bin = np.split(sums, [4 * lattice.size])
-    by_cell = by_cell.reshape(2, 2, -1)
-    cells = np.flatnonzero(by_cell[0].any(axis=0))
-    counts, errors = by_cell.take(cells, axis=2)
+    counts, errors = by_cell.reshape(2, 2, -1)
+    cells = np.flatnonzero(counts.any(axis=0))
+    counts, errors = pick(counts, cells, axis=1), pick(errors, cells, axis=1)
     intervals = np.array(np.unravel_index(cells, lattice.shape), np.uint8)
 
-    def all_axes(nodes: np.ndarray) -> np.ndarray:
-        return np.arange(len(intervals))[:, None].repeat(len(nodes), axis=1)
-
     stages, added = [], np.zeros(len(cells))
     for _ in numbers:
-        root = np.zeros(1, NODE)
-        root["weight"], root["total"] = counts[0].sum(), errors[0].sum()
-        sample = Sample(intervals, counts[0], errors[0])
-        growth = grow(root, np.array([len(cells)]), sample, all_axes, max_depth)
+        sample = Sample(intervals, counts[_FITTED], errors[_FITTED])
+        growth = _grow_tree(sample, fits[fit].max_depth)
         # Cutting a step towards 0 keeps errors whole and can never raise their squares.
-        tree = growth.trees(np.trunc(rate * growth.means()))
-        steps = tree.value.take(tree.leaves(intervals, 0))
-        falls = (steps * (2 * errors - steps * counts)).sum(axis=1)
-        squared_errors = np.maximum(squared_errors - np.maximum(falls, [0, -np.inf]), 0)
+        tree = growth.trees(np.trunc(fits[fit].learning_rate * growth.means()))
+        leaves = tree.leaves(intervals, 0)
+        weights, totals = (
+            np.array([np.bincount(leaves, side, len(tree)) for side in amounts])
+            for amounts in (counts, errors)
+        )
+        falls = (tree.value * (2 * totals - tree.value * weights)).sum(axis=1)
+        squared_errors = np.maximum(squared_errors - falls, 0)
+        steps = pick(tree.value, leaves)
         errors -= steps * counts
         added += steps
-        feature, threshold = lattice.tests(tree.feature, tree.threshold)
-        gains = np.zeros(len(screening.merits))
-        gains[list(lattice.cuts)] = growth.gains(len(intervals))[0]
-        tree = replace(tree, feature=feature, threshold=threshold)
-        stages.append(Stage(tree, gains, squared_errors))
+        gains = np.bincount(list(lattice.cuts), growth.gains(len(intervals))[0], n_features)
+        stages.append(Stage(lattice.over_bins(tree), gains, squared_errors))
 
     gains = np.mean([stage.gains for stage in stages], axis=0)
     screening = screening.renewed(by_bin.reshape(-1, _BINS), gains, _generator(seed, numbers.stop))
@@ -242,5 +243,16 @@ def _add_trees(
     return _Progress(screening, squared_errors), update, stages
 
 
+def _grow_tree(cells: Sample, max_depth: int) -> Growth:
+    """One tree on the occupied cells of a lattice. Every node may split on every axis."""
+    root = np.zeros(1, NODE)
+    root["weight"], root["total"] = cells.weights.sum(), cells.totals.sum()
+
+    def all_axes(nodes: np.ndarray) -> np.ndarray:
+        return np.arange(len(cells.bins))[:, None].repeat(len(nodes), axis=1)
+
+    return grow(root, np.array([len(cells.weights)]), cells, all_axes, max_depth)
+
+
 def _generator(seed: int, n_trees: int) -> np.random.Generator:
     return np.random.default_rng([seed % 2**64, n_trees])

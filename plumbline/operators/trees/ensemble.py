@@ -107,7 +107,8 @@ class Trees:
         if self._masks is not None:
             return self._masks.predict_variants(matrix, feature, values)
         changed, totals = matrix.copy(), np.zeros(values.shape)
-        for changed[feature], total in zip(values, totals):
+        for variant, total in zip(values, totals):
+            changed[feature] = variant
             for root in self.roots:
                 total += pick(self.value, self.leaves(changed, root))
         return totals

@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
+from plumbline.operators.trees.ensemble import Trees
 from plumbline.operators.trees.growth import error_fall
 
 MAX_CELLS = 1 << 16
@@ -40,12 +41,13 @@ class Lattice:
                 cells += bins[feature] > cut
         return cells
 
-    def tests(self, axes: np.ndarray, intervals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The feature and last left bin of splits after the given intervals of the given axes."""
+    def over_bins(self, tree: Trees) -> Trees:
+        """A tree over this lattice's axes and intervals, as a tree over features and bins."""
         ends = np.zeros((len(self.cuts), max(self.shape)), np.uint8)
         for axis, cuts in enumerate(self.cuts.values()):
             ends[axis, : len(cuts)] = cuts
-        return np.array(list(self.cuts), np.int32)[axes], ends[axes, intervals]
+        features = np.array(list(self.cuts), np.int32)[tree.feature]
+        return replace(tree, feature=features, threshold=ends[tree.feature, tree.threshold])
 
 
 @dataclass(frozen=True, eq=False)
@@ -68,9 +70,11 @@ class Screening:
         merits, used = self.merits.copy(), list(self.lattice.cuts)
         merits[used] = gains[used]
         left = np.array([self.counts, totals]).cumsum(axis=2)
-        promise = merits + error_fall(*left, *left[:, :, -1:]).max(axis=1)
-        # Chance lets a feature in that matters only together with others.
-        shares = _share_cells(promise * generator.exponential(size=len(merits)), self.bins_in_use)
+        best_single_cut = error_fall(*left, *left[:, :, -1:]).max(axis=1)
+        # The square keeps a pass on a few features, cut finely. Chance lets in those that matter
+        # only together with others.
+        promise = (merits + best_single_cut) ** 2 * generator.exponential(size=len(merits))
+        shares = _share_cells(promise, self.bins_in_use)
 
         cuts = {}
         for feature in np.flatnonzero(shares > 1).tolist():

@@ -11,6 +11,7 @@ from plumbline.functions import sql
 from plumbline.operators import preparation
 from plumbline.operators.categories import Vocabulary
 from plumbline.operators.histograms import compare_histograms
+from plumbline.operators.spark_ml import with_vector
 from plumbline.operators.summary import RANK_ERROR
 from plumbline.plans.inputs import Split, labelled_blocks, new_blocks
 from plumbline.session import output_folder
@@ -34,7 +35,7 @@ def prepare_features(
 def assemble(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store both sides with their features as Spark ML vectors, and return those as arrays."""
     split = Split.read(spark, data_dir)
-    rows = split.preparation().assemble(split.rows)
+    rows = with_vector(split.rows, split.preparation())
     rows = rows.selectExpr(housing.KEY, "is_test", f"{housing.LABEL} AS label", "features")
     stored = write_table(rows, output_folder(spark, output_dir), "assembled")
     return stored.withColumn("features", vector_to_array("features"))

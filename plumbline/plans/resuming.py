@@ -121,9 +121,9 @@ def train_resume_after_stop(
     ResumableSearch(spark, data_dir, state_dir).run(max_fits=stop_after)
     restarted = ResumableSearch(spark, data_dir, state_dir)
     records = []
-    for score, reused in restarted.run():
-        setting = restarted.settings[score.setting - 1].values()
-        records.append((*score[:2], *setting, score.n_valid, score.valid_rmse, reused))
+    for fit, reused in restarted.run():
+        penalty = restarted.settings[fit.setting - 1].values()
+        records.append((fit.setting, fit.fold, *penalty, fit.n_valid, fit.valid_rmse, reused))
     return small_table(
         spark,
         records,

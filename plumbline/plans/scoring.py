@@ -9,6 +9,7 @@ from plumbline import housing
 from plumbline.operators import foreign
 from plumbline.operators.model import Model
 from plumbline.operators.scoring import predict
+from plumbline.operators.spark_ml import predict_spark_ml
 from plumbline.operators.trees.boosting import train_boosting
 from plumbline.plans.inputs import Split, new_blocks, saved_models
 from plumbline.session import output_folder
@@ -75,7 +76,7 @@ def predict_foreign_model(
     elif model_path.endswith((".pkl", ".joblib")):
         predicted = foreign.predict_pickled(requests, housing.INPUTS, model_path, preparation_path)
     else:
-        predicted = foreign.predict_spark_ml(requests, model_path)
+        predicted = predict_spark_ml(requests, model_path)
     return _store_answers(predicted, output_dir)
 
 

@@ -11,9 +11,11 @@ from plumbline.operators import importance, scoring
 from plumbline.operators.scoring import predict
 from plumbline.operators.training_set import TrainingSet
 from plumbline.operators.trees import blocks, boosting, forest, forest_plan
+from plumbline.operators.trees.binning import Binning
 from plumbline.operators.trees.draws import Draws
-from plumbline.operators.trees.ensemble import Trees
+from plumbline.operators.trees.ensemble import Trees, feature_matrix
 from plumbline.operators.trees.lattice import MAX_CELLS, Lattice, Screening
+from plumbline.sources import files
 from plumbline.sources.model_store import load_model, save_model
 from tests.brute_force import greedy_tree, rmse
 
@@ -86,6 +88,17 @@ def test_a_forest_beyond_all_bounds_is_refused_before_any_pass(coarse):
         forest.train_forest(replace(data, labels=replace(data.labels, n=10**12)), None, 0.5, 200)
 
 
+def test_thresholds_resolve_a_narrow_range_far_from_zero(spark):
+    generator = np.random.default_rng(6)
+    frame = pd.DataFrame({"stamp": 1.7e9 + generator.random(5000), "y": 1.0})
+    frame["rare"] = (frame.index == 7).astype(float)
+    data = training_set(spark, frame)
+    prepared = data.preparation.apply(data.rows).select(data.preparation.fields).toArrow()
+    stamps, rare = Binning.fit(data, 10).bins(feature_matrix(prepared, 2))
+    np.testing.assert_allclose(np.bincount(stamps), [500] * 10, atol=75)
+    assert np.bincount(rare).tolist() == [4999, 1]
+
+
 def test_bootstrap_samples_and_feature_draws_look_random():
     draws, keys = Draws(1, 2, 18), np.arange(100_000, dtype=np.uint64)
     first, second = draws.bootstrap(0, keys), draws.bootstrap(1, keys)
@@ -148,6 +161,25 @@ def test_boosted_fits_report_their_true_errors_and_do_not_affect_each_other(curv
     assert {entry.feature for entry in ranked[:4]} == {"a", "b", "c", "kind_x"}
 
 
+def test_losing_the_cache_changes_nothing_and_no_files_stay_behind(spark, coarse, monkeypatch):
+    _, data = coarse
+    expected = boosting.train_boosting(data, 0.2, 2, 80)
+    folders, aggregate, new_folder = [], blocks.BlockTable.aggregate, blocks.new_folder
+
+    def after_a_loss(*given):
+        spark.catalog.clearCache()
+        return aggregate(*given)
+
+    def noted(*given):
+        folders.append(new_folder(*given))
+        return folders[-1]
+
+    monkeypatch.setattr(blocks.BlockTable, "aggregate", after_a_loss)
+    monkeypatch.setattr(blocks, "new_folder", noted)
+    assert boosting.train_boosting(data, 0.2, 2, 80).trees.to_bytes() == expected.trees.to_bytes()
+    assert len(folders) == 2 and not any(files.exists(spark, folder) for folder in folders)
+
+
 def test_held_out_labels_never_influence_a_boosted_fit(curved):
     fit = boosting.Fit(0.2, 4, held_out=3)
     spoiled = curved.rows.selectExpr("* EXCEPT (y)", "if(fold = 3, 0, y) AS y")

@@ -16,6 +16,7 @@ from plumbline.functions import sql
 from plumbline.functions.columns import column, stack
 from plumbline.operators.lookup import BROADCAST_BYTES, attach
 from plumbline.operators.numbering import running_offsets
+from plumbline.session import checkpoint
 from plumbline.sources.tables import small_table
 
 MAX_LISTED_CATEGORIES = 100_000
@@ -28,11 +29,11 @@ def list_categories(rows: DataFrame, columns: Sequence[str]) -> dict[str, tuple[
     """The sorted non-null values of each column, all from one scan."""
     if not columns:
         return {}
-    in_order = _distinct_values(rows, columns).sort("column_no", "value")
-    found = in_order.take(MAX_LISTED_CATEGORIES + 1)
-    text_bytes = sum(len(value.encode()) for _, value in found)
-    if len(found) > MAX_LISTED_CATEGORIES or text_bytes > BROADCAST_BYTES:
+    values = checkpoint(_distinct_values(rows, columns))
+    count, text_bytes = values.selectExpr("count(*)", "sum(octet_length(value))").first()
+    if count > MAX_LISTED_CATEGORIES or (text_bytes or 0) > BROADCAST_BYTES:
         raise ValueError(f"too many categories to become model features in: {', '.join(columns)}")
+    found = sorted(values.collect())
     return {
         name: tuple(value for column_no, value in found if column_no == number)
         for number, name in enumerate(columns)

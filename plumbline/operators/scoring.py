@@ -73,11 +73,10 @@ def _leaf_sum(preparation: Preparation, trees: Broadcast[Trees]) -> Column:
     width = len(preparation.feature_names)
 
     @F.arrow_udf("double")
-    def leaf_sum(fields: pa.Array) -> pa.Array:
-        matrix = feature_matrix(pa.RecordBatch.from_struct_array(fields), width)
-        return pa.array(trees.value.predict(matrix))
+    def leaf_sum(*fields: pa.Array) -> pa.Array:
+        return pa.array(trees.value.predict(feature_matrix(fields, width)))
 
-    return leaf_sum(F.struct(*preparation.fields))
+    return leaf_sum(*preparation.fields)
 
 
 def _with_branch_sum(
@@ -87,19 +86,19 @@ def _with_branch_sum(
     width, fields = len(preparation.feature_names), preparation.fields
 
     @F.arrow_udf("array<bigint>")
-    def reached(fields: pa.Array) -> pa.Array:
-        matrix = feature_matrix(pa.RecordBatch.from_struct_array(fields), width)
+    def reached(*values: pa.Array) -> pa.Array:
+        matrix = feature_matrix(values, width)
         leaves = np.column_stack([trees.value.leaves(matrix, root) for root in trees.value.roots])
         offsets = np.arange(len(leaves) + 1, dtype=np.int32) * leaves.shape[1]
         return pa.ListArray.from_arrays(offsets, leaves.ravel())
 
     def evaluate(visits: pa.Table, branch: pa.Table) -> pa.Table:
         tree = Trees.from_bytes(branch["tree"][0].as_py())
-        values = tree.predict(feature_matrix(visits.select(fields), width))
+        values = tree.predict(feature_matrix(visits.select(fields).columns, width))
         return pa.table({"_row": visits["_row"], "value": values})
 
     numbered = checkpoint(prepared.withColumn("_row", F.monotonically_increasing_id()))
-    visits = numbered.select("_row", *fields, F.explode(reached(F.struct(*fields))).alias("node"))
+    visits = numbered.select("_row", *fields, F.explode(reached(*fields)).alias("node"))
     copies = checkpoint(
         visits.groupBy("node")
         .agg(F.ceil(F.count("*") / VISITS_PER_TASK).alias("copies"))

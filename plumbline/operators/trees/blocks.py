@@ -209,7 +209,7 @@ def _pack_rows(data: TrainingSet, binning: Binning, trees_per_pass: int) -> Data
                 rows["key"].to_numpy().astype(np.uint64),
                 rows["fold"].to_numpy().astype(np.int16),
                 binning.steps(rows["label"].to_numpy()),
-                binning.bins(feature_matrix(rows.select(fields), binning.n_features)),
+                binning.bins(feature_matrix(rows.select(fields).columns, binning.n_features)),
             )
             yield block.number, block
 

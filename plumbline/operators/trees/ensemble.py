@@ -31,10 +31,10 @@ _MAX_MASK_DEPTH = 6
 _MAX_MASKS = 16_000_000
 
 
-def feature_matrix(prepared: pa.RecordBatch | pa.Table, n_features: int) -> np.ndarray:
-    """``matrix[feature, row]`` of a batch that holds a preparation's fields, in their order."""
-    matrix = np.zeros((n_features, prepared.num_rows))
-    for position, values in enumerate(prepared.columns):
+def feature_matrix(fields: Sequence[pa.Array | pa.ChunkedArray], n_features: int) -> np.ndarray:
+    """``matrix[feature, row]`` from a preparation's fields, in their order."""
+    matrix = np.zeros((n_features, len(fields[0])))
+    for position, values in enumerate(fields):
         if pa.types.is_floating(values.type):
             matrix[position] = values.to_numpy()
         else:

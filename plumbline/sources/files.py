@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -26,6 +27,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def without_wildcards(path: str) -> str:
+    """``path`` escaped, so that Spark's readers do not take it for a pattern."""
+    return re.sub(r"[][*?{}\\]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)

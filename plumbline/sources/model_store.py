@@ -55,10 +55,14 @@ def save_model(
     models_dir: str,
     cv_rmse: float,
     test_rmse: float | None = None,
+    stamp: str | None = None,
 ) -> RunInfo:
-    """Save a model with its preparation under a new run stamp. Earlier runs stay as they are."""
+    """Save a model with its preparation. Earlier runs stay as they are.
+
+    It gets a new run stamp, unless it is to share the ``stamp`` of another family's model.
+    """
     require_trained(model, "save")
-    stamp = next_stamp(stamp for stamp, _ in _runs(spark, models_dir))
+    stamp = stamp or next_stamp(earlier for earlier, _ in _runs(spark, models_dir))
     folder = f"{models_dir}/{model.family}_{stamp}"
     numbers = {
         "family": model.family,

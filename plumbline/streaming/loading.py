@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from plumbline import housing
 from plumbline.plans.loading import parse_labelled
 from plumbline.session import output_folder
-from plumbline.sources.csv_files import kept_and_rejected
+from plumbline.sources import csv_files, files
+from plumbline.sources.tables import table_path
 from plumbline.streaming import inputs
-from plumbline.streaming.running import appending_writer, catch_up
+from plumbline.streaming.running import appending_writer, catch_up, durable_writer, read_arrivals
+
+_ORIGIN = [StructField("line_id", LongType()), StructField("file_name", StringType())]
+_STORED = StructType([*_ORIGIN, *housing.LABELLED_CSV])
+_IDS_PER_BATCH = 10**12
 
 
 def blocks_writer(lines: DataFrame, path: str) -> DataStreamWriter:
@@ -18,12 +25,38 @@ def blocks_writer(lines: DataFrame, path: str) -> DataStreamWriter:
 
     One commit covers both, so each line lands in its table exactly once.
     """
-    return appending_writer(kept_and_rejected(parse_labelled(lines)), path).partitionBy("outcome")
+    rows = csv_files.kept_and_rejected(parse_labelled(lines))
+    return appending_writer(rows, path).partitionBy("outcome")
+
+
+def csv_files_writer(arrivals: DataFrame, path: str) -> DataStreamWriter:
+    """Load a stream of CSV file paths, each batch into its own folder ``batch=<number>``.
+
+    The files go through the batch reader, which can number lines and split large files. A replayed
+    batch replaces its folder.
+    """
+
+    def load(arrived: DataFrame, batch: int) -> None:
+        if paths := [row.path for row in arrived.collect()]:
+            lines = csv_files.read_lines(arrived.sparkSession, *paths)
+            lines = lines.withColumn("line_id", F.col("line_id") + batch * _IDS_PER_BATCH)
+            folder = f"{path}/batch={batch}"
+            csv_files.store_by_outcome(parse_labelled(lines), folder, _STORED.names)
+
+    return durable_writer(arrivals, path).foreachBatch(load)
 
 
 def stream_load_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add the lines that have arrived to the typed table or the quarantine; return the former."""
+    """Add the lines that have arrived to the typed table or the quarantine; return the former.
+
+    They come from the table of raw lines or, if there is none, from the folder's CSV files.
+    """
     path = f"{output_folder(spark, output_dir)}/arrived_blocks"
-    catch_up(spark, blocks_writer(inputs.labelled_lines(spark, data_dir), path))
-    schema = f"line_id bigint, file_name string, {housing.LABELLED_CSV.toDDL()}, outcome string"
-    return spark.read.schema(schema).parquet(path).where("outcome = 'kept'").drop("outcome")
+    if files.exists(spark, table_path(data_dir, "block_csv_lines")):
+        catch_up(spark, blocks_writer(inputs.labelled_lines(spark, data_dir), path))
+    else:
+        arrivals = read_arrivals(spark, data_dir, csv_files.FILE_PATTERN)
+        catch_up(spark, csv_files_writer(arrivals, path))
+    reader = spark.read.schema(f"{_STORED.toDDL()}, outcome string")
+    stored = reader.parquet(path) if files.exists(spark, path) else reader.parquet()
+    return stored.where("outcome = 'kept'").select(_STORED.names)

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import re
 import threading
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from plumbline.session import cached, shuffle_width
 from plumbline.sources import files
@@ -25,6 +24,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _starting = threading.Lock()
 
@@ -34,10 +34,18 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, schema: str) -> D
     path = table_path(data_dir, name)
     if not files.exists(spark, path):
         raise FileNotFoundError(f"input table not found: {path}")
-    limit = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     # A stream cannot be a single file, but it can be a pattern that only this path matches.
-    pattern = re.sub(r"[][*?{}\\]", r"\\\g<0>", path[:-1]) + f"[{path[-1]}]"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).parquet(pattern)
+    pattern = f"{files.without_wildcards(path[:-1])}[{path[-1]}]"
+    return _file_reader(spark).schema(schema).parquet(pattern)
+
+
+def read_arrivals(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """A stream of the ``path`` of each matching file that arrives. No content is read."""
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(f"input folder not found: {folder}")
+    reader = _file_reader(spark).format("binaryFile").option("pathGlobFilter", pattern)
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return reader.schema(schema).load(files.without_wildcards(folder)).select("path")
 
 
 def drop_copies(rows: DataFrame, key: str) -> DataFrame:
@@ -101,3 +109,8 @@ def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
 def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Process everything that has arrived since the last run, then stop."""
     start(spark, writer.trigger(availableNow=True)).awaitTermination()
+
+
+def _file_reader(spark: SparkSession) -> DataStreamReader:
+    limit = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxBytesPerTrigger", limit)

@@ -102,7 +102,7 @@ def test_shuffling_approaches_the_mean_over_all_shuffles(spark, small_dir):
     model_id, model = saved_models(spark, small_dir).newest()
     names = model.preparation.feature_names
     rows = model.preparation.apply(labelled_blocks(spark, small_dir)).toArrow()
-    matrix = feature_matrix(rows.select(model.preparation.fields), len(names))
+    matrix = feature_matrix(rows.select(model.preparation.fields).columns, len(names))
     labels = rows[housing.LABEL].to_numpy() - model.intercept
 
     def r2(predictions):

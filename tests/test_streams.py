@@ -65,6 +65,25 @@ def test_each_line_is_stored_or_quarantined_once(spark, medium_dir, tmp_path):
     assert rejected.count() == audit.n_rejected.sum() > 0
 
 
+def test_real_csv_files_are_loaded_as_they_arrive(spark, tmp_path):
+    inbox, output = tmp_path / "in [box]", tmp_path / "output"
+    inbox.mkdir()
+    assert loading.stream_load_csv(spark, str(inbox), str(output)).isEmpty()
+    # Made up for the test: a header, a sound line and a broken one.
+    text = 'longitude\n-34.1,24.8,40,4255,700,1097,701,4.28,322900,INLAND\n1,"2\n'
+    (inbox / "first one.csv").write_text(text)
+    assert loading.stream_load_csv(spark, str(inbox), str(output)).count() == 1
+
+    for marker in output.glob("*.progress/commits/*"):
+        marker.unlink()
+    (inbox / "second.csv").write_text(text + text)
+    found = loading.stream_load_csv(spark, str(inbox), str(output)).orderBy("line_id").collect()
+    assert [row.file_name for row in found] == ["first one.csv", "second.csv", "second.csv"]
+    assert len({row.line_id for row in found}) == 3
+    rejected = read_quarantine(spark, f"{output}/arrived_blocks").collect()
+    assert sorted(row.line_no for row in rejected) == [3, 3, 6]
+
+
 def test_the_running_fit_equals_one_fit_on_all_rows(spark, rough_dir, tmp_path):
     kept = f"SELECT DISTINCT ON (update_id) * FROM ({cleaned('block_updates')})"
     statement = f"""WITH RECURSIVE {predicted(f"({kept} WHERE median_house_value <= 500000)")}

@@ -111,7 +111,7 @@ def test_reloaded_models_predict_as_before(spark, rough_dir):
     names = "|".join(prepare(rows[~rows.is_test], rows))
     found = workflow.save_and_reload_model(spark, rough_dir).toPandas().set_index("model_type")
     assert sorted(found.index) == ["LinearRegression", "RandomForest"]
-    assert set(found.feature_names) == {names}
+    assert set(found.feature_names) == {names} and found.training_date.nunique() == 1
     assert set(found.n_scored) == {rows.is_test.sum()} and set(found.n_changed) == {0}
     expected = tuning.cross_validate(spark, rough_dir).first().cv_rmse
     assert found.cv_rmse["LinearRegression"] == pytest.approx(expected)

@@ -94,7 +94,7 @@ def test_thresholds_resolve_a_narrow_range_far_from_zero(spark):
     frame["rare"] = (frame.index == 7).astype(float)
     data = training_set(spark, frame)
     prepared = data.preparation.apply(data.rows).select(data.preparation.fields).toArrow()
-    stamps, rare = Binning.fit(data, 10).bins(feature_matrix(prepared, 2))
+    stamps, rare = Binning.fit(data, 10).bins(feature_matrix(prepared.columns, 2))
     np.testing.assert_allclose(np.bincount(stamps), [500] * 10, atol=75)
     assert np.bincount(rare).tolist() == [4999, 1]
 

@@ -2,8 +2,21 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 
+_LARGEST_RETAINED_BYTES = 31 << 20
+
+
+@cache
+def reuse_freed_memory() -> None:
+    """Keep this process from returning each large temporary to the system and faulting it back in.
+
+    The GNU C library retains freed blocks up to the size of the largest it has yet seen freed.
+    """
+    np.empty(_LARGEST_RETAINED_BYTES, np.uint8)
+
 
 def pick(values: np.ndarray, places: np.ndarray, axis: int | None = None) -> np.ndarray:
     """`numpy.take` for places known to be valid. Leaving out the bounds error halves its time."""

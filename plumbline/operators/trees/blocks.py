@@ -21,7 +21,7 @@ from pyspark.sql.types import BinaryType, LongType, StructType
 from plumbline.functions.columns import column
 from plumbline.functions.hashing import key_hash
 from plumbline.operators.training_set import TrainingSet
-from plumbline.operators.trees.arrays import pick
+from plumbline.operators.trees.arrays import pick, reuse_freed_memory
 from plumbline.operators.trees.binning import Binning
 from plumbline.operators.trees.ensemble import feature_matrix
 from plumbline.session import new_folder, ship_package
@@ -40,6 +40,8 @@ _MAX_ROWS_PER_TASK = 2_000_000
 # A prime, so that block numbers spread evenly over any number of tasks.
 _NUMBERS_PER_PARTITION = 2**31 - 1
 _PACKED = StructType().add("key", LongType()).add("content", BinaryType())
+_PACKED_BATCH = pa.schema({"key": pa.int64(), "content": pa.binary()})
+_BATCH_BYTES = 1 << 20
 # Blocks are large and dense: write each as a page of its own, and do not try to shrink it.
 _PARQUET_OPTIONS = {
     "compression": "none",
@@ -140,11 +142,20 @@ class BlockTable:
 
 
 def pack(contents: Keyed) -> Iterator[pa.RecordBatch]:
+    keys, values, size = [], [], 0
     for key, content in contents:
-        yield pa.record_batch({"key": [int(key)], "content": [pickle.dumps(content, protocol=5)]})
+        keys.append(key)
+        values.append(pickle.dumps(content, protocol=5))
+        size += len(values[-1])
+        if size >= _BATCH_BYTES:
+            yield pa.record_batch([keys, values], schema=_PACKED_BATCH)
+            keys, values, size = [], [], 0
+    if keys:
+        yield pa.record_batch([keys, values], schema=_PACKED_BATCH)
 
 
 def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
+    reuse_freed_memory()
     return (pickle.loads(value.as_buffer()) for batch in batches for value in batch["content"])
 
 

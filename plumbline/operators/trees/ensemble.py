@@ -9,7 +9,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from plumbline.operators.trees.arrays import pick
+from plumbline.operators.trees.arrays import pick, reuse_freed_memory
 
 # The most nodes held in one process and broadcast; they take about 110 MB.
 MAX_NODES = 4_000_000
@@ -104,6 +104,7 @@ class Trees:
 
     def predict_variants(self, matrix: np.ndarray, feature: int, values: np.ndarray) -> np.ndarray:
         """`predict` once for each row of ``values``, which stands in for one feature."""
+        reuse_freed_memory()
         if self._masks is not None:
             return self._masks.predict_variants(matrix, feature, values)
         changed, totals = matrix.copy(), np.zeros(values.shape)

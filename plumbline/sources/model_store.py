@@ -16,6 +16,7 @@ from dataclasses import asdict, dataclass
 from datetime import UTC, datetime, timedelta
 
 import numpy as np
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ logger = logging.getLogger(__name__)
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
 
 _STAMP = re.compile(r"\d{8}_\d{6}$")
-_INFO, _MODEL, _PREPARATION, _TREES = "info.json", "model.json", "preparation.json", "trees.bin"
+_INFO, _MODEL, _PREPARATION, _TREES = "info.json", "model.json", "preparation.json", "trees.zst"
 _BRANCHES = "branches"
 
 
@@ -77,7 +78,7 @@ def save_model(
         _PREPARATION: json.dumps(model.preparation.to_record()).encode(),
     }
     if model.trees is not None:
-        contents[_TREES] = model.trees.to_bytes()
+        contents[_TREES] = pa.compress(model.trees.to_bytes(), "zstd", asbytes=True)
     checksums = {}
     for name, content in contents.items():
         files.write_bytes(spark, f"{folder}/{name}", content, replace=False)
@@ -119,7 +120,8 @@ def load_model(spark: SparkSession, folder: str) -> tuple[Model, RunInfo]:
         parts |= {name: np.array(parts[name]) for name in ("weights", "gains") if parts[name]}
         parts["preparation"] = Preparation.from_record(json.loads(read(_PREPARATION)))
         if _TREES in info.checksums:
-            parts["trees"] = Trees.from_bytes(read(_TREES))
+            unpacked = pa.input_stream(pa.py_buffer(read(_TREES)), compression="zstd")
+            parts["trees"] = Trees.from_bytes(unpacked.read())
         if _BRANCHES in info.checksums:
             parts["branches"] = spark.read.parquet(f"{folder}/{_BRANCHES}")
             verify(_BRANCHES, _table_checksum(parts["branches"]))

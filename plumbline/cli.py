@@ -45,6 +45,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":

@@ -23,6 +23,7 @@ def numeric_columns(rows: DataFrame, among: Sequence[str] | None = None) -> list
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
+    """Raise a `ValueError` that names every absent column."""
     absent = [name for name in names if name not in rows.columns]
     if absent:
         raise ValueError(f"input lacks the column(s): {', '.join(absent)}")

@@ -60,4 +60,5 @@ MIN_ROWS_PER_COUNTY_MODEL = 50
 
 
 def ratios(add_bedrooms_per_room: bool = True) -> tuple[Ratio, ...]:
+    """The derived features, with or without the optional one."""
     return RATIOS if add_bedrooms_per_room else RATIOS[:-1]

@@ -62,6 +62,7 @@ class Vocabulary:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Vocabulary:
+        """Number the columns' distinct non-null values, without gathering them in one place."""
         values = _distinct_values(rows, columns)
         slots, size = running_offsets(values, ["column_no", "value"], F.lit(1), "slot")
         return cls(tuple(columns), slots, size)

@@ -51,6 +51,7 @@ def compare_errors(
 
 
 def with_residuals(predicted: DataFrame, label: str) -> DataFrame:
+    """Add ``actual`` and ``residual`` to rows that have a ``prediction``."""
     actual = column(label).cast("double")
     return predicted.withColumns({"actual": actual, "residual": F.col("prediction") - actual})
 

@@ -27,6 +27,8 @@ _MAX_STEPS_PER_FEATURE = 50
 
 
 class Line(NamedTuple):
+    """A linear fit: the intercept and one weight per feature."""
+
     intercept: float
     weights: np.ndarray
 
@@ -85,10 +87,12 @@ def solve_elastic_net(moments: Moments, alpha: float, l1_ratio: float) -> Line:
 
 
 def train_linear(data: TrainingSet) -> Model:
+    """Least squares on all train rows, from one scan."""
     return Model(LINEAR, data.preparation, *solve_least_squares(data.moments))
 
 
 def train_elastic_net(data: TrainingSet, alpha: float, l1_ratio: float) -> Model:
+    """The elastic net on all train rows, from one scan."""
     setting = {"alpha": alpha, "l1_ratio": l1_ratio}
     line = solve_elastic_net(data.moments, **setting)
     return Model(ELASTIC_NET, data.preparation, *line, setting=setting)

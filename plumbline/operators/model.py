@@ -42,5 +42,6 @@ class Model:
 
 
 def require_trained(model: Model | None, purpose: str) -> None:
+    """Raise a `ModelError` that names the ``purpose`` if there is no model."""
     if model is None:
         raise ModelError(f"cannot {purpose}: no model has been trained or loaded")

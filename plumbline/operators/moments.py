@@ -70,6 +70,7 @@ class Moments:
         return math.sqrt(max(residual @ self.matrix @ residual, 0.0) / self.n)
 
     def without_feature(self, index: int) -> Moments:
+        """The moments of the same rows with one feature left out."""
         kept = np.delete(np.arange(len(self.matrix)), index + _FIRST_FEATURE)
         return Moments(self.matrix[np.ix_(kept, kept)], self.origin)
 

@@ -36,6 +36,7 @@ class Ratio(NamedTuple):
         return f"try_divide({inputs[self.numerator]}, {inputs[self.denominator]})"
 
     def parts(self) -> list[_RatioPart]:
+        """The ratio in four parts, by which of its two inputs a row lacks."""
         return [_RatioPart(self, *gaps) for gaps in product([False, True], repeat=2)]
 
 
@@ -239,6 +240,7 @@ class Preparation:
 
     @classmethod
     def from_record(cls, record: Mapping[str, Any]) -> Preparation:
+        """The inverse of `to_record`."""
         return cls(
             fills=dict(record["fills"]),
             ratios=tuple(Ratio(*ratio) for ratio in record["ratios"]),

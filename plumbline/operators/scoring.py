@@ -63,6 +63,7 @@ def weighted_sum(preparation: Preparation, weights: np.ndarray, choice: str = "0
 
 
 def broadcast_trees(spark: SparkSession, trees: Trees) -> Broadcast[Trees]:
+    """Send trees of checked size to the executors, with the code that evaluates them."""
     if len(trees) > MAX_NODES:
         raise ModelError(f"{len(trees)} tree nodes are too many to broadcast")
     ship_package(spark)

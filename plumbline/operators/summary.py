@@ -60,6 +60,7 @@ class Summary:
 
     @classmethod
     def merge(cls, parts: Sequence[Summary]) -> Summary:
+        """The summary of all the parts' values together."""
         if not (parts := [part for part in parts if part.n]):
             return cls()
         n = sum(part.n for part in parts)

@@ -77,7 +77,7 @@ class TrainingSet:
 
     @cached_property
     def fold_sizes(self) -> dict[int, int]:
-        """The rows in each non-empty fold."""
+        """The rows in each non-empty fold; read off `fold_moments` if those are known."""
         if "fold_moments" in vars(self):
             return {fold: moments.n for fold, moments in self.fold_moments.items()}
         return dict(sorted(self.rows.groupBy("fold").count().collect()))

@@ -58,9 +58,11 @@ class Binning:
         return np.isfinite(self.ends).sum(axis=1) + 1
 
     def bins(self, matrix: np.ndarray) -> np.ndarray:
+        """The bin of each value of ``matrix[feature, row]``."""
         return np.array([ends.searchsorted(row) for ends, row in zip(self.ends, matrix)], np.uint8)
 
     def steps(self, labels: np.ndarray) -> np.ndarray:
+        """The labels as whole numbers of units from the origin."""
         return np.rint((labels - self.origin) / self.unit).astype(np.int32)
 
     def restore(self, trees: Trees, weight: float = 1.0) -> Trees:

@@ -142,6 +142,7 @@ class BlockTable:
 
 
 def pack(contents: Keyed) -> Iterator[pa.RecordBatch]:
+    """Keyed contents as Arrow batches of ``key, content``."""
     keys, values, size = [], [], 0
     for key, content in contents:
         keys.append(key)
@@ -155,6 +156,7 @@ def pack(contents: Keyed) -> Iterator[pa.RecordBatch]:
 
 
 def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
+    """The contents of packed batches."""
     reuse_freed_memory()
     return (pickle.loads(value.as_buffer()) for batch in batches for value in batch["content"])
 

@@ -104,6 +104,7 @@ class _Progress(NamedTuple):
 def train_boosting(
     data: TrainingSet, learning_rate: float, max_depth: int, n_estimators: int
 ) -> Model:
+    """Boost one model on all train rows."""
     fit = Fit(learning_rate, max_depth)
     return boost(data, [fit], n_estimators)[fit].model(n_estimators)
 

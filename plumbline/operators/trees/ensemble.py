@@ -116,6 +116,7 @@ class Trees:
 
     @classmethod
     def join(cls, parts: Sequence[Trees]) -> Trees:
+        """The trees of all parts, with their nodes numbered through."""
         starts = np.cumsum([0, *map(len, parts)], dtype=np.int32)
         return cls(
             np.concatenate([part.roots + start for part, start in zip(parts, starts)]),

@@ -49,6 +49,7 @@ class Level(NamedTuple):
     rows: np.ndarray
 
     def where(self, kept: np.ndarray) -> Level:
+        """Only the ``kept`` nodes and their rows."""
         if kept.all():
             return self
         rows = keep(self.rows, kept.repeat(self.counts))
@@ -100,9 +101,11 @@ class Growth:
         return children
 
     def of_nodes(self, field: str) -> np.ndarray:
+        """One `NODE` field of every node, by node number."""
         return np.concatenate([generation[field] for generation in self._generations])
 
     def means(self) -> np.ndarray:
+        """Every node's mean label."""
         return self.of_nodes("total") / np.maximum(self.of_nodes("weight"), 1)
 
     def cut_at(self, depth: int, values: np.ndarray) -> np.ndarray:

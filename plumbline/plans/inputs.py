@@ -24,6 +24,7 @@ def labelled_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def below_cap(blocks: DataFrame) -> DataFrame:
+    """The rows of a table or stream that have a label which is not top-coded."""
     return keep_labelled(blocks, housing.LABEL, housing.LABEL_CAP)
 
 
@@ -33,6 +34,7 @@ def new_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_models(spark: SparkSession, data_dir: str) -> SavedModels:
+    """The table of models that earlier runs left for scoring."""
     table = read_table(spark, data_dir, "saved_models")
     return SavedModels(table, housing.RATIOS, [housing.PROXIMITY])
 
@@ -59,10 +61,12 @@ class Split:
 
     @classmethod
     def of(cls, blocks: DataFrame, seed: int = DEFAULT_SEED) -> Split:
+        """Find the cut-offs for ``blocks``, which takes two or three narrow scans."""
         return cls(split_by_strata(with_stratum(blocks), housing.KEY, "stratum", seed), seed)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Split:
+        """The split of the labelled blocks in a data folder."""
         return cls.of(labelled_blocks(spark, data_dir))
 
     @property

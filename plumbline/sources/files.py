@@ -54,6 +54,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes, replace: bool = True) -> None:
+    """Write a file and any folders above it. Unless ``replace``, an existing file is an error."""
     system, location = _locate(spark, path)
     stream = system.create(location, replace)
     try:

@@ -18,6 +18,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The named table. Raises `FileNotFoundError` if it is absent."""
     path = table_path(data_dir, name)
     if not files.exists(spark, path):
         raise FileNotFoundError(f"input table not found: {path}")

@@ -83,6 +83,7 @@ class KeyedTable:
             self._batches.retire_before(batch - self._period + 1)
 
     def read(self) -> DataFrame:
+        """Each key's latest row, as of the last complete batch."""
         snapshots = self._snapshots.versions()
         covered = max(snapshots, default=-1)
         later = [folder for batch, folder in self._batches.versions().items() if batch > covered]

@@ -24,14 +24,17 @@ UPDATES = (
 
 
 def labelled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines of the labelled files."""
     return read_stream(spark, data_dir, "block_csv_lines", LINES)
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unlabelled rows sent for scoring. Some arrive late or more than once."""
     return read_stream(spark, data_dir, "new_blocks", REQUESTS)
 
 
 def updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newly labelled rows. Some arrive late or more than once."""
     return read_stream(spark, data_dir, "block_updates", UPDATES)
 
 

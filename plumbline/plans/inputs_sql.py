@@ -94,25 +94,33 @@ inputs AS MATERIALIZED (
     ), 0) AS x
     FROM numbered, terms JOIN gaps USING (model_id)
 ),
-nodes AS MATERIALIZED (
-    SELECT model_id, tree_no, tree.weight, generate_subscripts(tree.nodes, 1) - 1 AS node,
-        unnest(tree.nodes, recursive := true)
-    FROM (SELECT *, generate_subscripts(trees, 1) AS tree_no, unnest(trees) AS tree FROM models)
+vectors AS (
+    SELECT row_no, model_id, list(x ORDER BY feature_index) AS xs FROM inputs GROUP BY ALL
 ),
-walk AS (
-    SELECT row_no, model_id, tree_no, node FROM numbered, nodes WHERE node = 0
+forest AS (
+    SELECT model_id, tree.weight,
+        [n.feature_index + 1 FOR n IN tree.nodes] AS tested,
+        [n.threshold FOR n IN tree.nodes] AS thresholds,
+        [n.left_node + 1 FOR n IN tree.nodes] AS lefts,
+        [n.right_node + 1 FOR n IN tree.nodes] AS rights,
+        [n.leaf_value FOR n IN tree.nodes] AS leaf_values
+    FROM (SELECT model_id, unnest(trees) AS tree FROM models)
+),
+depths AS (
+    SELECT lefts, rights, 1 AS node, 0 AS depth FROM forest
     UNION ALL
-    SELECT row_no, model_id, tree_no, if(x <= threshold, left_node, right_node)
-    FROM walk JOIN nodes USING (model_id, tree_no, node)
-        JOIN inputs USING (row_no, model_id, feature_index)
+    SELECT lefts, rights, unnest([lefts[node], rights[node]]), depth + 1
+    FROM depths WHERE lefts[node] IS NOT NULL
 ),
 sums AS (
     SELECT row_no, model_id, fsum(part) AS total FROM (
         SELECT row_no, model_id, x * weight AS part FROM inputs
         UNION ALL
-        SELECT row_no, model_id, weight * leaf_value
-        FROM walk JOIN nodes USING (model_id, tree_no, node)
-    ) GROUP BY ALL
+        SELECT row_no, model_id, weight * leaf_values[list_reduce(levels, lambda node, _: coalesce(
+            if(xs[tested[node]] <= thresholds[node], lefts[node], rights[node]), node
+        ), 1)]
+        FROM vectors JOIN forest USING (model_id), (SELECT range(max(depth)) AS levels FROM depths)
+    ) GROUP BY row_no, model_id
 ),
 predicted AS (
     SELECT numbered.*, model_id, model_type, intercept + total AS prediction

@@ -15,6 +15,7 @@ from plumbline.operators.trees.binning import Binning
 from plumbline.operators.trees.draws import Draws
 from plumbline.operators.trees.ensemble import Trees, feature_matrix
 from plumbline.operators.trees.lattice import MAX_CELLS, Lattice, Screening
+from plumbline.operators.tuning import search_families
 from plumbline.sources import files
 from plumbline.sources.model_store import load_model, save_model
 from tests.brute_force import greedy_tree, rmse
@@ -84,8 +85,12 @@ def test_a_forest_averages_greedy_trees_on_bootstrap_samples(
 
 def test_a_forest_beyond_all_bounds_is_refused_before_any_pass(coarse):
     _, data = coarse
+    vast = replace(data, rows=None, labels=replace(data.labels, n=10**12))
+    forest.check_size(vast, [13], [200])
     with pytest.raises(ValueError, match="too large"):
-        forest.train_forest(replace(data, labels=replace(data.labels, n=10**12)), None, 0.5, 200)
+        forest.train_forest(vast, None, 0.5, 200)
+    with pytest.raises(ValueError, match="too large"):
+        search_families(vast)
 
 
 def test_thresholds_resolve_a_narrow_range_far_from_zero(spark):

@@ -10,9 +10,9 @@ AWKWARD_TEXTS = [
     None,
     "",
     " INLAND",
-    "café",
-    "café",
-    "Ａ",
+    "caf\N{LATIN SMALL LETTER E WITH ACUTE}",
+    "cafe\N{COMBINING ACUTE ACCENT}",
+    "\N{FULLWIDTH LATIN CAPITAL LETTER A}",
     "\U0001f30a",
     "it's `a.b` \\ ${env:HOME}",
     'x,"y"|z',

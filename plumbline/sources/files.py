@@ -99,6 +99,12 @@ def read_finished_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
         return None
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    system, location = _locate(spark, path)
+    if not system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller itself made earlier in this run."""
     system, location = _locate(spark, path)

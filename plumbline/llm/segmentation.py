@@ -38,16 +38,12 @@ def segment(names: DataFrame, word_counts: DataFrame) -> DataFrame:
     """
     (total,) = word_counts.agg(F.sum("n")).first()
     word_cost = math.log((total or 0) + 2)
-    longest = F.least(F.length("name") - F.col("start"), F.lit(LONGEST_WORD))
+    windows = F.regexp_extract_all("name", F.lit(f"(?s)(?=(.{{1,{LONGEST_WORD}}}))."), 1)
     substrings = (
-        names.select("name", F.explode(F.sequence(F.lit(0), F.length("name") - 1)).alias("start"))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), longest)))
-        .select(
-            F.xxhash64("name").alias("key"),
-            "start",
-            "length",
-            F.substring("name", F.col("start") + 1, F.col("length")).alias("word"),
-        )
+        names.select(F.xxhash64("name").alias("key"), windows.alias("windows"))
+        .select("key", F.posexplode("windows").alias("start", "window"))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("window"))))
+        .select("key", "start", "length", F.left("window", "length").alias("word"))
     )
     wanted = substrings.groupBy("word").count().join(word_counts.where("n > 0"), "word")
     edge = F.struct("start", "length", (word_cost - F.log("n")).alias("cost"))

@@ -30,8 +30,11 @@ BLOCKED_WORDS = (
     *("malware", "phishing", "spam", "warez"),
 )
 
-# A listed word counts as seen so often, in the vocabulary and in the examples to block.
+# For segmentation, a listed word counts as seen so often.
 _LISTED_COUNT = 100
+# Each class is smoothed with this many words in the mix of both. Adding one to every count instead
+# would swamp the few examples to block and make common words speak against them.
+_SMOOTHING = 10.0
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
@@ -94,26 +97,24 @@ def judge_urls(
 def naive_bayes(examples: DataFrame, listed: DataFrame) -> DataFrame:
     """Fit on stored ``examples`` (``address``, ``words``, ``blocked``); store them with odds.
 
-    ``listed`` adds counts to the blocked class. Each class is smoothed by one word per word of
-    the vocabulary, and the prior by one example.
+    Each ``listed`` word counts once more in the blocked class, and the prior is smoothed by one
+    example on either side.
     """
     tokens = examples.select("address", "blocked", F.explode("words").alias("word"))
     by_class = tokens.selectExpr("word", "bigint(blocked) AS bad", "bigint(NOT blocked) AS good")
     counts = store(
-        by_class.union(listed.selectExpr("word", "n", "0L"))
+        by_class.union(listed.selectExpr("word", "1L", "0L"))
         .groupBy("word")
         .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     )
-    vocabulary, bad, good = (
-        total or 0 for total in counts.agg(F.count("*"), F.sum("bad"), F.sum("good")).first()
-    )
+    totals = counts.selectExpr("sum(bad) AS bad", "sum(good) AS good").fillna(1).first()
     blocked, allowed = examples.agg(F.count_if("blocked"), F.count_if(~F.col("blocked"))).first()
-    unseen = math.log((good + vocabulary) / (bad + vocabulary)) if vocabulary else 0.0
-    weights = counts.select(
-        "word",
-        (F.log1p("bad") - F.log1p("good") + unseen).alias("evidence"),
-        (F.col("bad") + F.col("good")).alias("n"),
+    n = F.col("bad") + F.col("good")
+    if_bad, if_good = (
+        (F.col(name) + _SMOOTHING * n / sum(totals)) / (totals[name] + _SMOOTHING)
+        for name in ("bad", "good")
     )
+    weights = counts.select("word", F.log(if_bad / if_good).alias("evidence"), n.alias("n"))
     odds = (
         salted_join(tokens, weights, ["word"], weight="n", spread_by="address")
         .groupBy("address")

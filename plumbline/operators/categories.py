@@ -16,7 +16,7 @@ from plumbline.functions import sql
 from plumbline.functions.columns import column, stack
 from plumbline.operators.lookup import BROADCAST_BYTES, attach
 from plumbline.operators.numbering import running_offsets
-from plumbline.session import checkpoint
+from plumbline.session import size_limit
 from plumbline.sources.tables import small_table
 
 MAX_LISTED_CATEGORIES = 100_000
@@ -29,11 +29,12 @@ def list_categories(rows: DataFrame, columns: Sequence[str]) -> dict[str, tuple[
     """The sorted non-null values of each column, all from one scan."""
     if not columns:
         return {}
-    values = checkpoint(_distinct_values(rows, columns))
-    count, text_bytes = values.selectExpr("count(*)", "sum(octet_length(value))").first()
-    if count > MAX_LISTED_CATEGORIES or (text_bytes or 0) > BROADCAST_BYTES:
+    most = size_limit(rows.sparkSession, "maxCategories", MAX_LISTED_CATEGORIES)
+    is_too_much = f"count(*) > {most} OR sum(octet_length(value)) > {BROADCAST_BYTES}"
+    listed = f"if({is_too_much}, NULL, array_sort(collect_list(struct(column_no, value))))"
+    ((found,),) = _distinct_values(rows, columns).limit(most + 1).selectExpr(listed).collect()
+    if found is None:
         raise ValueError(f"too many categories to become model features in: {', '.join(columns)}")
-    found = sorted(values.collect())
     return {
         name: tuple(value for column_no, value in found if column_no == number)
         for number, name in enumerate(columns)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from plumbline.functions.columns import column, numeric_columns, require_columns
 from plumbline.functions.numbers import finite
 from plumbline.operators.model import ModelError
-from plumbline.session import ship_package
+from plumbline.session import ship_package, size_limit
 from plumbline.sources import files
 
 try:
@@ -95,8 +95,8 @@ def _inputs(rows: DataFrame, names: Sequence[str]) -> Column:
 def _broadcast_file(spark: SparkSession, path: str) -> Broadcast[bytes]:
     if not files.exists(spark, path):
         raise ModelError(f"no model at {path}")
-    if files.size(spark, path) > MAX_MODEL_BYTES:
-        raise ModelError(f"{path} is over {MAX_MODEL_BYTES} bytes, too large to broadcast")
+    if files.size(spark, path) > (most := size_limit(spark, "maxModelBytes", MAX_MODEL_BYTES)):
+        raise ModelError(f"{path} is over {most} bytes, too large to broadcast")
     ship_package(spark)
     return spark.sparkContext.broadcast(files.read_bytes(spark, path))
 

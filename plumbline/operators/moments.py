@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.columns import column
 from plumbline.operators.preparation import Preparation
+from plumbline.session import size_limit
 
 # Spark ML's own normal-equation solver stops at the same width.
 MAX_FEATURES = 4096
@@ -82,8 +83,9 @@ def product_sums(
 
     It is a plain aggregate, so a stream can keep it as its state.
     """
-    if len(preparation.feature_names) > MAX_FEATURES:
-        raise ValueError(f"a linear model can have at most {MAX_FEATURES} features")
+    most = size_limit(rows.sparkSession, "maxLinearFeatures", MAX_FEATURES)
+    if len(preparation.feature_names) > most:
+        raise ValueError(f"a linear model can have at most {most} features")
     terms = ["1D", "_label", *preparation.value_fields]
     sums = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(terms, 2))
     return (

@@ -104,6 +104,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(configured), spark.sparkContext.defaultParallelism)
 
 
+def size_limit(spark: SparkSession, name: str, default: int) -> int:
+    """A bound on what one process may hold. The setting ``spark.plumbline.<name>`` changes it."""
+    return int(spark.conf.get(f"spark.plumbline.{name}", str(default)))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, so executors need not have it installed."""
     package = Path(__file__).parent

@@ -25,8 +25,8 @@ class ModelError(ValueError):
 class Model:
     """Predicts the intercept, plus the weighted features, plus one leaf value of each tree.
 
-    A forest too large to broadcast keeps only its upper levels in ``trees``; the rest stays in the
-    table ``branches``. ``gains`` holds each feature's fall in squared error over all splits.
+    A forest too large to broadcast has no ``trees`` but a table of ``pieces``, as described in
+    `tree_table`. ``gains`` holds each feature's fall in squared error over all splits.
     ``bounds`` is a range that the prediction cannot leave, enforced against floating-point drift.
     """
 
@@ -35,7 +35,7 @@ class Model:
     intercept: float
     weights: np.ndarray | None = None
     trees: Trees | None = None
-    branches: DataFrame | None = None
+    pieces: DataFrame | None = None
     gains: np.ndarray | None = None
     bounds: tuple[float, float] | None = None
     setting: dict[str, Any] = field(default_factory=dict)

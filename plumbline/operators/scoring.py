@@ -1,7 +1,7 @@
 """Predicting with a model, on tables and streams.
 
 A linear model is a column expression. Trees are broadcast and evaluated on Arrow batches. Neither
-shuffles; only a forest too large to broadcast sends rows to where its branches are.
+shuffles; only a forest too large to broadcast sends rows to where its pieces are.
 """
 
 from __future__ import annotations
@@ -13,14 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.functions import sql
-from plumbline.operators.lookup import attach
 from plumbline.operators.model import Model, ModelError, require_trained
 from plumbline.operators.preparation import Preparation
+from plumbline.operators.trees import tree_table
 from plumbline.operators.trees.ensemble import MAX_NODES, Trees, feature_matrix
-from plumbline.session import checkpoint, ship_package
-
-# A branch that draws more rows than this is copied to several tasks.
-VISITS_PER_TASK = 500_000
+from plumbline.session import ship_package, size_limit
 
 
 def predict(model: Model | None, rows: DataFrame, output: str = "prediction") -> DataFrame:
@@ -32,17 +29,17 @@ def predict(model: Model | None, rows: DataFrame, output: str = "prediction") ->
     if model.weights is not None:
         prediction += weighted_sum(preparation, model.weights)
     if model.trees is not None:
-        trees = broadcast_trees(rows.sparkSession, model.trees)
-        prediction += _leaf_sum(preparation, trees)
-    if model.branches is not None:
+        prediction += _leaf_sum(preparation, broadcast_trees(rows.sparkSession, model.trees))
+    if model.pieces is not None:
         if rows.isStreaming:
             raise ModelError("a forest too large to broadcast scores a stream only in foreachBatch")
-        prepared = _with_branch_sum(prepared, preparation, trees, model.branches)
-        prediction += F.coalesce("_branch_sum", F.lit(0.0))
+        fields, width = preparation.fields, len(preparation.feature_names)
+        prepared = tree_table.with_leaf_sum(prepared, fields, width, model.pieces, "_leaf_sum")
+        prediction += F.col("_leaf_sum")
     if model.bounds is not None:
         lowest, highest = map(F.lit, model.bounds)
         prediction = F.least(F.greatest(prediction, lowest), highest)
-    return prepared.withColumn(output, prediction).drop(*preparation.fields, "_branch_sum")
+    return prepared.withColumn(output, prediction).drop(*preparation.fields, "_leaf_sum")
 
 
 def weighted_sum(preparation: Preparation, weights: np.ndarray, choice: str = "0") -> Column:
@@ -64,7 +61,7 @@ def weighted_sum(preparation: Preparation, weights: np.ndarray, choice: str = "0
 
 def broadcast_trees(spark: SparkSession, trees: Trees) -> Broadcast[Trees]:
     """Send trees of checked size to the executors, with the code that evaluates them."""
-    if len(trees) > MAX_NODES:
+    if len(trees) > size_limit(spark, "maxTreeNodes", MAX_NODES):
         raise ModelError(f"{len(trees)} tree nodes are too many to broadcast")
     ship_package(spark)
     return spark.sparkContext.broadcast(trees)
@@ -78,42 +75,3 @@ def _leaf_sum(preparation: Preparation, trees: Broadcast[Trees]) -> Column:
         return pa.array(trees.value.predict(feature_matrix(fields, width)))
 
     return leaf_sum(*preparation.fields)
-
-
-def _with_branch_sum(
-    prepared: DataFrame, preparation: Preparation, trees: Broadcast[Trees], branches: DataFrame
-) -> DataFrame:
-    """Send each row to the branch it reaches in every tree, and add up what they predict."""
-    width, fields = len(preparation.feature_names), preparation.fields
-
-    @F.arrow_udf("array<bigint>")
-    def reached(*values: pa.Array) -> pa.Array:
-        matrix = feature_matrix(values, width)
-        leaves = np.column_stack([trees.value.leaves(matrix, root) for root in trees.value.roots])
-        offsets = np.arange(len(leaves) + 1, dtype=np.int32) * leaves.shape[1]
-        return pa.ListArray.from_arrays(offsets, leaves.ravel())
-
-    def evaluate(visits: pa.Table, branch: pa.Table) -> pa.Table:
-        tree = Trees.from_bytes(branch["tree"][0].as_py())
-        values = tree.predict(feature_matrix(visits.select(fields).columns, width))
-        return pa.table({"_row": visits["_row"], "value": values})
-
-    numbered = checkpoint(prepared.withColumn("_row", F.monotonically_increasing_id()))
-    visits = numbered.select("_row", *fields, F.explode(reached(*fields)).alias("node"))
-    copies = checkpoint(
-        visits.groupBy("node")
-        .agg(F.ceil(F.count("*") / VISITS_PER_TASK).alias("copies"))
-        .join(branches, "node", "left_semi")
-    )
-    salted = attach(visits, copies, "node").withColumn("copy", F.pmod(F.xxhash64("_row"), "copies"))
-    every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
-    copied = attach(branches, copies, "node").withColumn("copy", every_copy)
-    sums = (
-        salted.groupBy("node", "copy")
-        .cogroup(copied.groupBy("node", "copy"))
-        .applyInArrow(evaluate, "_row bigint, value double")
-        .groupBy("_row")
-        # A decimal sum does not depend on the order in which the branches answer.
-        .agg(F.sum(F.col("value").cast("decimal(38, 18)")).cast("double").alias("_branch_sum"))
-    )
-    return numbered.join(sums, "_row", "left").drop("_row")

@@ -2,6 +2,6 @@
 
 Splits are chosen from label sums that Spark adds up over all partitions, as in PLANET (Panda et
 al., VLDB 2009). All fits of a tuning grid, across all folds, share the same passes over the data.
-Spark ML makes a pass per level of every boosted tree of every fit, and gathers each node of a deep
-forest in one process, which puts the full grids out of reach even for small tables.
+Spark ML makes those passes for every fit anew, and gathers each node of a deep forest in one
+process, which puts the full grids out of reach even for small tables.
 """

@@ -1,4 +1,4 @@
-"""Features as one-byte bins and labels as whole numbers: the form in which trees are grown."""
+"""Features as one-byte bins, whose ends are the candidate thresholds of all trees."""
 
 from __future__ import annotations
 
@@ -12,38 +12,29 @@ from plumbline.operators.summary import Summary
 from plumbline.operators.training_set import TrainingSet
 from plumbline.operators.trees.ensemble import Trees
 
-# Significant bits of a label. The upper limit leaves a residual room to grow in an int32.
-_LABEL_BITS = (20, 27)
-_EXACT_BITS = 52
+MAX_BINS = 64
+
 # Keeps a cut off the simple fractions where values tend to lie, and last bits would pick the side.
 _NUDGE = 1 - math.pi * 1e-6
 
 
 @dataclass(frozen=True, eq=False)
 class Binning:
-    """``ends[feature, bin]`` is a bin's upper end. Labels count steps of ``unit`` from ``origin``.
-
-    Sums of whole numbers are exact, so the trees depend neither on partitioning nor on the order
-    in which tasks finish.
-    """
+    """``ends[feature, bin]`` is a bin's upper end."""
 
     ends: np.ndarray
-    origin: float
-    unit: float
 
     @classmethod
-    def fit(cls, data: TrainingSet, max_bins: int) -> Binning:
+    def fit(cls, data: TrainingSet, max_bins: int = MAX_BINS) -> Binning:
         """Cut each numeric feature in at most ``max_bins`` bins of about equal weight."""
+        if not 2 <= max_bins <= 256:
+            raise ValueError("a feature can have 2 to 256 bins")
         ends = np.full((len(data.preparation.feature_names), max_bins), math.inf)
         ends[len(data.feature_buckets) :, 0] = 0.5
         for feature, buckets in enumerate(data.feature_buckets):
             cuts = _equal_weight_cuts(buckets, max_bins)
             ends[feature, : len(cuts)] = cuts
-
-        labels = data.labels
-        bits = int(np.clip(_EXACT_BITS - math.log2(labels.n), *_LABEL_BITS))
-        unit = 2.0 ** (math.frexp(labels.hi - labels.lo)[1] - bits)
-        return cls(ends, (labels.lo + labels.hi) / 2, unit)
+        return cls(ends)
 
     @property
     def n_features(self) -> int:
@@ -53,22 +44,13 @@ class Binning:
     def n_bins(self) -> int:
         return self.ends.shape[1]
 
-    @property
-    def bins_in_use(self) -> np.ndarray:
-        return np.isfinite(self.ends).sum(axis=1) + 1
-
     def bins(self, matrix: np.ndarray) -> np.ndarray:
         """The bin of each value of ``matrix[feature, row]``."""
         return np.array([ends.searchsorted(row) for ends, row in zip(self.ends, matrix)], np.uint8)
 
-    def steps(self, labels: np.ndarray) -> np.ndarray:
-        """The labels as whole numbers of units from the origin."""
-        return np.rint((labels - self.origin) / self.unit).astype(np.int32)
-
-    def restore(self, trees: Trees, weight: float = 1.0) -> Trees:
-        """Trees over bins and label steps, as trees over features and labels."""
-        thresholds = self.ends[trees.feature, trees.threshold]
-        return replace(trees, threshold=thresholds, value=trees.value * (self.unit * weight))
+    def restore(self, trees: Trees) -> Trees:
+        """Trees over bins, as trees over features."""
+        return replace(trees, threshold=self.ends[trees.feature, trees.threshold])
 
 
 def _equal_weight_cuts(buckets: Sequence[Summary], max_bins: int) -> list[float]:

@@ -1,37 +1,36 @@
-"""Gradient boosting under squared error, with several trees and many fits per pass over the rows.
+"""Gradient boosting under squared error. Every node tries every feature on all of its rows.
 
-A pass sums each fit's errors per cell of its current `Lattice`. Those sums, of bounded size, are
-all that the next few trees need: each is fitted to the errors that the ones before it left, on all
-rows. Two hundred trees take 21 passes, whether for one fit or for a whole tuning grid.
+One pass sums the histograms of one level for all fits at once, so a whole tuning grid takes no
+more passes than its deepest fit. Rows never move. Of two siblings only the lighter is summed; the
+other is their parent less that one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
-from operator import iadd
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plumbline.operators.model import BOOSTING, Model
 from plumbline.operators.preparation import Preparation
 from plumbline.operators.training_set import NO_FOLD, TrainingSet
-from plumbline.operators.trees.arrays import pick
-from plumbline.operators.trees.binning import Binning
-from plumbline.operators.trees.blocks import Block, BlockTable, Keyed
+from plumbline.operators.trees.binned_rows import PassTable, bin_matrix, binned
+from plumbline.operators.trees.binning import MAX_BINS, Binning
 from plumbline.operators.trees.ensemble import Trees
-from plumbline.operators.trees.growth import NODE, Growth, Sample, grow
-from plumbline.operators.trees.lattice import Lattice, Screening
+from plumbline.operators.trees.growth import NODE, Growth
+from plumbline.operators.trees.splits import add_to_histograms, from_histograms
 
-TREES_PER_PASS = 10
-
-_BINS = 255
-# Sums have two sides: first the rows that a fit learns from, then those it holds out.
-_FITTED = 0
 # Passes subtract the newest trees on the fly; after this many, the stored errors catch up.
-_PASSES_PER_REWRITE = 7
+_TREES_PER_REWRITE = 10
+
+# For each fit, its trees that the stored errors do not reflect yet.
+_Pending = Sequence[Sequence[Trees]]
 
 
 class Fit(NamedTuple):
@@ -42,37 +41,29 @@ class Fit(NamedTuple):
     held_out: int = NO_FOLD
 
 
-class Stage(NamedTuple):
-    """One tree, its gain per feature, and the squared error it leaves on fitted and other rows."""
-
-    tree: Trees
-    gains: np.ndarray
-    squared_errors: np.ndarray
-
-
 @dataclass(frozen=True, eq=False)
 class Boosted:
-    """A finished fit: its starting prediction, in label steps, and its trees."""
+    """A fit's starting prediction and, tree by tree, its gains and the squared errors left."""
 
     fit: Fit
     preparation: Preparation
-    binning: Binning
-    start: int
-    stages: list[Stage]
+    start: float
+    trees: list[Trees] = field(default_factory=list)
+    gains: list[np.ndarray] = field(default_factory=list)
+    errors: list[np.ndarray] = field(default_factory=list)
 
     def squared_errors(self, n_estimators: int) -> np.ndarray:
         """The summed squared errors after that many trees, on the fitted and the held-out rows."""
-        return self.stages[n_estimators - 1].squared_errors * self.binning.unit**2
+        return self.errors[n_estimators - 1]
 
     def model(self, n_estimators: int) -> Model:
         """The fit, cut after ``n_estimators`` trees."""
-        stages, binning = self.stages[:n_estimators], self.binning
         return Model(
             BOOSTING,
             self.preparation,
-            binning.origin + self.start * binning.unit,
-            trees=binning.restore(Trees.join([stage.tree for stage in stages])),
-            gains=sum(stage.gains for stage in stages) * binning.unit**2,
+            self.start,
+            trees=Trees.join(self.trees[:n_estimators]),
+            gains=sum(self.gains[:n_estimators]),
             setting={
                 "learning_rate": self.fit.learning_rate,
                 "max_depth": self.fit.max_depth,
@@ -81,26 +72,6 @@ class Boosted:
         )
 
 
-class _Update(NamedTuple):
-    """What one pass's trees add to the prediction in each occupied cell."""
-
-    lattice: Lattice
-    cells: np.ndarray
-    steps: np.ndarray
-
-    def predict(self, bins: np.ndarray) -> np.ndarray:
-        steps = np.zeros(self.lattice.size, np.int32)
-        steps[self.cells] = self.steps
-        return steps.take(self.lattice.cells(bins))
-
-
-class _Progress(NamedTuple):
-    """Where a fit stands after a pass."""
-
-    screening: Screening
-    squared_errors: np.ndarray
-
-
 def train_boosting(
     data: TrainingSet, learning_rate: float, max_depth: int, n_estimators: int
 ) -> Model:
@@ -110,150 +81,122 @@ def train_boosting(
 
 
 def boost(
-    data: TrainingSet, fits: Sequence[Fit], n_estimators: int, trees_per_pass: int = TREES_PER_PASS
+    data: TrainingSet, fits: Sequence[Fit], n_estimators: int, max_bins: int = MAX_BINS
 ) -> dict[Fit, Boosted]:
     """Start every fit from its mean label and add ``n_estimators`` trees to it.
 
-    Fewer ``trees_per_pass`` let the trees choose from more thresholds, for more passes. A fit's
-    trees do not depend on the other fits.
+    A fit's trees do not depend on the other fits.
     """
     if n_estimators < 1 or any(f.max_depth < 1 or not 0 < f.learning_rate <= 1 for f in fits):
         raise ValueError("boosting needs a tree, a level and a learning rate in (0, 1]")
-    binning = Binning.fit(data, _BINS)
-    with BlockTable(data, binning, len(fits)) as table:
-        begin = partial(_begin, binning, data.seed)
-        progress, updates = zip(*table.aggregate(partial(_label_sums, fits), begin, len(fits)))
-        results = [
-            Boosted(fit, data.preparation, binning, int(start.steps[0]), [])
-            for fit, start in zip(fits, updates)
-        ]
-        pending = [updates]
-        for done in range(0, n_estimators, trees_per_pass):
-            if len(pending) == _PASSES_PER_REWRITE:
-                table.rewrite(partial(_caught_up, pending))
-                pending = []
-            lattices = [fit.screening.lattice for fit in progress]
-            numbers = range(done, min(done + trees_per_pass, n_estimators))
-            outcomes = table.aggregate(
-                partial(_error_sums, fits, lattices, pending),
-                partial(_add_trees, fits, progress, numbers, data.seed),
-                len(fits),
-            )
-            progress, updates, stages = zip(*outcomes)
-            pending.append(updates)
-            for result, added in zip(results, stages):
-                result.stages.extend(added)
+    binning = Binning.fit(data, max_bins)
+    with PassTable(binned(data, binning), data.labels.n * len(fits)) as table:
+        means = (F.expr(f"avg(label) FILTER (WHERE fold != {fit.held_out})") for fit in fits)
+        starts = [mean or 0.0 for mean in table.rows.agg(*means).first()]
+        errors = F.array(*(F.col("label") - start for start in starts))
+        table.replace(table.rows.select("fold", "bins", errors.alias("errors")))
+        results = [Boosted(f, data.preparation, data.labels.mean + s) for f, s in zip(fits, starts)]
+
+        for numbers in batched(range(1, n_estimators + 1), _TREES_PER_REWRITE):
+            pending = [[] for _ in fits]
+            for _ in numbers:
+                growth = _grow_next_trees(table, binning, fits, pending)
+                rates = np.take([fit.learning_rate for fit in fits], growth.of_nodes("tree"))
+                trees = growth.each_tree(rates * growth.means())
+                gains = growth.gains(binning.n_features)
+                for result, own, tree, gain in zip(results, pending, trees, gains):
+                    own.append(tree)
+                    result.trees.append(binning.restore(tree))
+                    result.gains.append(gain)
+            for result, by_tree in zip(results, _squared_errors(table, fits, pending)):
+                result.errors.extend(by_tree)
+            if numbers[-1] < n_estimators:
+                table.replace(_caught_up(table.rows, pending))
     return dict(zip(fits, results))
 
 
-def _label_sums(fits: Sequence[Fit], blocks: Sequence[Block]) -> Keyed:
-    """Per fit: counts, labels and squared labels, each summed by side, feature and bin."""
-
-    def measure(block: Block, held_out: int) -> np.ndarray:
-        cells = block.bins + (block.folds == held_out) * _BINS
-        powers = block.labels ** np.arange(3.0)[:, None]
-        sums = [[np.bincount(own, power, 2 * _BINS) for own in cells] for power in powers]
-        return np.reshape(sums, (3, -1, 2, _BINS)).swapaxes(1, 2)
-
-    folds = {fit.held_out for fit in fits}
-    by_fold = {fold: sum(measure(block, fold) for block in blocks) for fold in folds}
-    return enumerate(by_fold[fit.held_out] for fit in fits)
-
-
-def _begin(binning: Binning, seed: int, _: int, sums: np.ndarray) -> tuple[_Progress, _Update]:
-    """From one fit's `_label_sums`: its first lattice, and its mean label as the first update."""
-    counts, totals, squares = sums[:, :, 0].sum(axis=2)
-    start = np.rint(totals[_FITTED] / max(counts[_FITTED], 1))
-    counts_by_bin, totals_by_bin, _ = sums[:, _FITTED]
-    one_cell, no_gains = Lattice({}), np.zeros(binning.n_features)
-    screening = Screening(binning.bins_in_use, counts_by_bin, no_gains, one_cell)
-    screening = screening.renewed(totals_by_bin, no_gains, _generator(seed, 0))
-    progress = _Progress(screening, squares - start * (2 * totals - start * counts))
-    return progress, _Update(one_cell, np.zeros(1, int), np.array([start], np.int32))
-
-
-def _errors(block: Block, pending: Sequence[Sequence[_Update]], fit: int) -> np.ndarray:
-    """A fit's errors. Once rewritten, a block's labels are one row of errors per fit."""
-    stored = block.labels if block.labels.ndim == 1 else block.labels[fit]
-    return stored - sum(updates[fit].predict(block.bins) for updates in pending)
-
-
-def _caught_up(pending: Sequence[Sequence[_Update]], block: Block) -> Block:
-    errors = [_errors(block, pending, fit) for fit in range(len(pending[0]))]
-    return block._replace(labels=np.array(errors))
-
-
-def _error_sums(
-    fits: Sequence[Fit],
-    lattices: Sequence[Lattice],
-    pending: Sequence[Sequence[_Update]],
-    blocks: Sequence[Block],
-) -> Keyed:
-    """Per fit: counts and errors by side and cell, then the fitted errors by feature and bin."""
-
-    def measure(block: Block, number: int) -> np.ndarray:
-        errors, lattice = _errors(block, pending, number).astype(np.float64), lattices[number]
-        held_out = block.folds == fits[number].held_out
-        cells, fitted = lattice.cells(block.bins) + held_out * lattice.size, errors * ~held_out
-        by_cell = [np.bincount(cells, amounts, 2 * lattice.size) for amounts in (None, errors)]
-        return np.concatenate(by_cell + [np.bincount(bins, fitted, _BINS) for bins in block.bins])
-
-    for number in range(len(fits)):
-        yield number, reduce(iadd, (measure(block, number) for block in blocks))
-
-
-def _add_trees(
+def _grow_next_trees(
+    table: PassTable, binning: Binning, fits: Sequence[Fit], pending: _Pending
+) -> Growth:
+    """One more tree for each fit, with a pass per level."""
+    growth, depths = Growth(np.zeros(len(fits), NODE)), np.array([fit.max_depth for fit in fits])
+    nodes = growth.roots
+    sums = _histograms(table, binning, fits, pending, growth, nodes)
+    nodes["weight"], nodes["total"] = sums[:, :, 0].sum(axis=2)
+    while True:
+        all_features = np.indices((binning.n_features, len(nodes)))[0]
+        splits = from_histograms(sums, all_features)
+        left, right = growth.split(nodes, splits).reshape(2, -1)
+        is_open = left["depth"] < depths[left["tree"]]
+        if not is_open.any():
+            return growth
+        is_lighter = left["weight"] <= right["weight"]
+        lighter, heavier = np.where(is_lighter, [left, right], [right, left])[:, is_open]
+        of_parents = sums[:, splits.gain > 0][:, is_open]
+        of_lighter = _histograms(table, binning, fits, pending, growth, lighter)
+        nodes = np.concatenate([lighter, heavier])
+        sums = np.concatenate([of_lighter, of_parents - of_lighter], axis=1)
+
+
+def _histograms(
+    table: PassTable,
+    binning: Binning,
     fits: Sequence[Fit],
-    progress: Sequence[_Progress],
-    numbers: range,
-    seed: int,
-    fit: int,
-    sums: np.ndarray,
-) -> tuple[_Progress, _Update, list[Stage]]:
-    """Grow the trees with the given ``numbers`` from one fit's `_error_sums`."""
-    screening, squared_errors = progress[fit]
-    lattice, n_features = screening.lattice, len(screening.merits)
-    by_cell, by_bin = np.split(sums, [4 * lattice.size])
-    counts, errors = by_cell.reshape(2, 2, -1)
-    cells = np.flatnonzero(counts.any(axis=0))
-    counts, errors = pick(counts, cells, axis=1), pick(errors, cells, axis=1)
-    intervals = np.array(np.unravel_index(cells, lattice.shape), np.uint8)
-
-    stages, added = [], np.zeros(len(cells))
-    for _ in numbers:
-        sample = Sample(intervals, counts[_FITTED], errors[_FITTED])
-        growth = _grow_tree(sample, fits[fit].max_depth)
-        # Cutting a step towards 0 keeps errors whole and can never raise their squares.
-        tree = growth.trees(np.trunc(fits[fit].learning_rate * growth.means()))
-        leaves = tree.leaves(intervals, 0)
-        weights, totals = (
-            np.array([np.bincount(leaves, side, len(tree)) for side in amounts])
-            for amounts in (counts, errors)
-        )
-        falls = (tree.value * (2 * totals - tree.value * weights)).sum(axis=1)
-        squared_errors = np.maximum(squared_errors - falls, 0)
-        steps = pick(tree.value, leaves)
-        errors -= steps * counts
-        added += steps
-        gains = np.bincount(list(lattice.cuts), growth.gains(len(intervals))[0], n_features)
-        stages.append(Stage(lattice.over_bins(tree), gains, squared_errors))
-
-    gains = np.mean([stage.gains for stage in stages], axis=0)
-    screening = screening.renewed(by_bin.reshape(-1, _BINS), gains, _generator(seed, numbers.stop))
-    update = _Update(lattice, cells.astype(np.uint16), added.astype(np.int32))
-    return _Progress(screening, squared_errors), update, stages
-
-
-def _grow_tree(cells: Sample, max_depth: int) -> Growth:
-    """One tree on the occupied cells of a lattice. Every node may split on every axis."""
-    root = np.zeros(1, NODE)
-    root["weight"], root["total"] = cells.weights.sum(), cells.totals.sum()
-
-    def all_axes(nodes: np.ndarray) -> np.ndarray:
-        return np.arange(len(cells.bins))[:, None].repeat(len(nodes), axis=1)
-
-    return grow(root, np.array([len(cells.weights)]), cells, all_axes, max_depth)
-
-
-def _generator(seed: int, n_trees: int) -> np.random.Generator:
-    return np.random.default_rng([seed % 2**64, n_trees])
+    pending: _Pending,
+    growth: Growth,
+    nodes: np.ndarray,
+) -> np.ndarray:
+    """The histograms of the current errors in some leaves of the growing trees."""
+    trees, slot_of = growth.trees(np.zeros(growth.size)), np.full(growth.size, -1)
+    slot_of[nodes["number"]] = np.arange(len(nodes))
+
+    def add(batch: pa.RecordBatch, sums: np.ndarray) -> None:
+        bins, folds, stored = bin_matrix(batch), batch["fold"].to_numpy(), _stored_errors(batch)
+        for fit in np.unique(nodes["tree"]):
+            slots = slot_of.take(trees.leaves(bins, fit))
+            rows = np.flatnonzero((slots >= 0) & (folds != fits[fit].held_out))
+            own = bins.take(rows, axis=1)
+            *_, errors = _errors_by_tree(stored[fit].take(rows), own, pending[fit])
+            add_to_histograms(sums, slots.take(rows), own, np.ones(len(rows)), errors)
+
+    return table.summed((len(nodes), *binning.ends.shape), add)
+
+
+def _squared_errors(table: PassTable, fits: Sequence[Fit], pending: _Pending) -> np.ndarray:
+    """By fit, pending tree and side: the rows that the fit learns from, then the others."""
+
+    def add(batch: pa.RecordBatch, sums: np.ndarray) -> None:
+        bins, folds = bin_matrix(batch), batch["fold"].to_numpy()
+        for fit, stored in enumerate(_stored_errors(batch)):
+            _, *after = _errors_by_tree(stored, bins, pending[fit])
+            held_out = folds == fits[fit].held_out
+            sums[:, fit] += [np.square(after)[:, side].sum(1) for side in (~held_out, held_out)]
+
+    return table.summed((len(fits), len(pending[0])), add).transpose(1, 2, 0)
+
+
+def _caught_up(rows: DataFrame, pending: _Pending) -> DataFrame:
+    def subtract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bins, errors = bin_matrix(batch), np.empty((len(batch), len(pending)))
+            for fit, stored in enumerate(_stored_errors(batch)):
+                *_, errors[:, fit] = _errors_by_tree(stored, bins, pending[fit])
+            offsets = np.arange(0, errors.size + 1, len(pending))
+            lists = pa.ListArray.from_arrays(offsets, errors.ravel())
+            yield batch.drop_columns("errors").append_column("errors", lists)
+
+    return rows.mapInArrow(subtract, rows.schema)
+
+
+def _stored_errors(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["errors"].flatten().to_numpy().reshape(len(batch), -1).T
+
+
+def _errors_by_tree(
+    errors: np.ndarray, bins: np.ndarray, trees: Sequence[Trees]
+) -> Iterator[np.ndarray]:
+    """The errors of some rows as given, and then after each tree."""
+    yield errors
+    for tree in trees:
+        errors = errors - tree.value.take(tree.leaves(bins, 0))
+        yield errors

@@ -10,7 +10,6 @@ import math
 
 import numpy as np
 
-_ORDER_BITS = 10
 _POISSON_BITS = 16
 
 # Poisson(1) counts for each value of some uniform bits: the bootstrap of a table of any length.
@@ -32,18 +31,15 @@ class Draws:
 
     def __init__(self, seed: int, n_trees: int, n_features: int) -> None:
         generator = np.random.default_rng(seed % 2**64)
-        features = np.arange(n_features).repeat(1 << _ORDER_BITS).reshape(n_features, -1)
-        self._orders = generator.permuted(features, axis=0)
+        self._of_features = generator.bit_generator.random_raw(n_features)
         self.of_roots = generator.bit_generator.random_raw(n_trees)
 
     def bootstrap(self, tree: int, keys: np.ndarray) -> np.ndarray:
         """How often each row is in the tree's sample."""
-        return _POISSON.take(_leading(mix(keys ^ self.of_roots[tree]), _POISSON_BITS))
+        lots = mix(keys ^ self.of_roots[tree]) >> (64 - _POISSON_BITS)
+        return _POISSON.take(lots.view(np.int64))
 
     def features(self, node_draws: np.ndarray, count: int) -> np.ndarray:
         """``count`` different features for each node, as ``features[candidate, node]``."""
-        return self._orders[:count].take(_leading(node_draws, _ORDER_BITS), axis=1)
-
-
-def _leading(draws: np.ndarray, bits: int) -> np.ndarray:
-    return (draws >> (64 - bits)).view(np.int64)
+        lots = mix(node_draws[:, None] ^ self._of_features)
+        return np.ascontiguousarray(lots.argsort(axis=1)[:, :count].T)

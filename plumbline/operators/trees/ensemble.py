@@ -9,8 +9,6 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from plumbline.operators.trees.arrays import pick, reuse_freed_memory
-
 # The most nodes held in one process and broadcast; they take about 110 MB.
 MAX_NODES = 4_000_000
 
@@ -79,14 +77,14 @@ class Trees:
         leaves = np.broadcast_to(starts, n_rows).astype(np.intp)
         rows, nodes = np.arange(n_rows), np.atleast_1d(starts)
         while len(rows):
-            tested = pick(matrix, pick(self.feature, nodes) * np.intp(n_rows) + rows)
-            side = tested > pick(self.threshold, nodes)
-            nodes = pick(children, 2 * nodes + side).astype(np.intp)
-            arrived = pick(self.is_leaf, nodes)
+            tested = matrix.take(self.feature.take(nodes) * np.intp(n_rows) + rows)
+            side = tested > self.threshold.take(nodes)
+            nodes = children.take(2 * nodes + side).astype(np.intp)
+            arrived = self.is_leaf.take(nodes)
             if 2 * np.count_nonzero(arrived) > len(rows):
                 leaves[rows] = nodes
                 moving = np.flatnonzero(~arrived)
-                rows, nodes = pick(rows, moving), pick(nodes, moving)
+                rows, nodes = rows.take(moving), nodes.take(moving)
         return leaves
 
     def members(self, matrix: np.ndarray, node: int) -> np.ndarray:
@@ -104,14 +102,13 @@ class Trees:
 
     def predict_variants(self, matrix: np.ndarray, feature: int, values: np.ndarray) -> np.ndarray:
         """`predict` once for each row of ``values``, which stands in for one feature."""
-        reuse_freed_memory()
         if self._masks is not None:
             return self._masks.predict_variants(matrix, feature, values)
         changed, totals = matrix.copy(), np.zeros(values.shape)
         for variant, total in zip(values, totals):
             changed[feature] = variant
             for root in self.roots:
-                total += pick(self.value, self.leaves(changed, root))
+                total += self.value.take(self.leaves(changed, root))
         return totals
 
     @classmethod
@@ -197,7 +194,7 @@ class _LeafMasks:
             for variant, total in zip(values, totals):
                 ruled_out = by_others | self._ruled_out(feature, variant[rows])
                 leaves = before_first + np.bitwise_count(ruled_out ^ (ruled_out + 1))
-                total[rows] = pick(self._values, leaves).sum(axis=1)
+                total[rows] = self._values.take(leaves).sum(axis=1)
         return totals
 
     def _slices(self, n_rows: int) -> Iterator[slice]:

@@ -1,8 +1,4 @@
-"""Choosing splits from label sums, and the trees that result.
-
-A histogram holds, for each node, candidate feature and bin, the weight of the rows and the
-weighted sum of their labels. Histograms of different partitions simply add up.
-"""
+"""Trees while they grow, level by level."""
 
 from __future__ import annotations
 
@@ -11,9 +7,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-from plumbline.operators.trees.arrays import keep, pick
 from plumbline.operators.trees.draws import mix
 from plumbline.operators.trees.ensemble import Trees
+from plumbline.operators.trees.splits import Splits, add_to_histograms, from_histograms, from_rows
 
 # ``draw`` is a hash of the way to the node, from which a forest draws the node's features.
 NODE = np.dtype(
@@ -27,11 +23,6 @@ NODE = np.dtype(
     ]
 )
 
-_WEIGHT_BITS = 16
-
-# For some nodes, ``features[candidate, node]``.
-Candidates = Callable[[np.ndarray], np.ndarray]
-
 
 class Sample(NamedTuple):
     """Weighted rows: ``bins[feature, row]``, each row's weight, and its weight times its label."""
@@ -41,37 +32,6 @@ class Sample(NamedTuple):
     totals: np.ndarray
 
 
-class Level(NamedTuple):
-    """Nodes that may still split. ``rows`` lists their rows of a sample, node after node."""
-
-    nodes: np.ndarray
-    counts: np.ndarray
-    rows: np.ndarray
-
-    def where(self, kept: np.ndarray) -> Level:
-        """Only the ``kept`` nodes and their rows."""
-        if kept.all():
-            return self
-        rows = keep(self.rows, kept.repeat(self.counts))
-        return Level(keep(self.nodes, kept), keep(self.counts, kept), rows)
-
-    def bins(self, sample: Sample, features: np.ndarray) -> np.ndarray:
-        """Each row's bin in the feature, or in each of the features, of its node."""
-        places = (features * sample.bins.shape[1]).repeat(self.counts, axis=-1)
-        places += self.rows
-        return pick(sample.bins, places)
-
-
-class Splits(NamedTuple):
-    """Per node: the fall in squared error, the feature, the last left bin and the left sums."""
-
-    gain: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    left_weight: np.ndarray
-    left_total: np.ndarray
-
-
 class Growth:
     """Several trees that grow together. Node ``t`` is the root of tree ``t``."""
 
@@ -142,106 +102,39 @@ class Growth:
             yield Trees(np.zeros(1, int), *structure, values[own])
 
 
-def error_fall(
-    left_weight: np.ndarray, left_total: np.ndarray, weight: np.ndarray, total: np.ndarray
-) -> np.ndarray:
-    """The fall in squared error from giving each side its own mean; 0 if a side is empty."""
-    excess = left_total * weight
-    excess -= left_weight * total
-    excess *= excess
-    sides = weight - left_weight
-    sides *= left_weight
-    sides *= weight
-    excess *= sides > 0
-    excess /= np.maximum(sides, 1, out=sides)
-    return excess
-
-
-def histograms(sample: Sample, level: Level, features: np.ndarray, n_bins: int) -> np.ndarray:
-    """Weights and totals, each by candidate, node and bin."""
-    size = len(level.nodes) * n_bins
-    first_cells = np.arange(0, size, n_bins).repeat(level.counts)
-    weights, totals = pick(sample.weights, level.rows), pick(sample.totals, level.rows)
-    sums = np.empty((2, len(features), size))
-    for candidate, tried in enumerate(features):
-        cells = first_cells + level.bins(sample, tried)
-        sums[0, candidate] = np.bincount(cells, weights, size)
-        sums[1, candidate] = np.bincount(cells, totals, size)
-    return sums.reshape(2, len(features), -1, n_bins)
-
-
-def best_splits(sums: np.ndarray, features: np.ndarray) -> Splits:
-    """Each node's best split in its `histograms`; among equals, the first candidate and bin."""
-    left = sums.cumsum(axis=3)
-    gains = error_fall(*left, *left[:, :1, :, -1:])
-    nodes = np.arange(features.shape[1])
-    candidate = gains.max(axis=2).argmax(axis=0)
-    best = candidate, nodes, gains[candidate, nodes].argmax(axis=1)
-    threshold = best[2].astype(np.uint8)
-    return Splits(gains[best], features[candidate, nodes], threshold, left[0][best], left[1][best])
-
-
-def grow(
+def finish(
     roots: np.ndarray,
-    counts: np.ndarray,
-    sample: Sample,
-    candidates: Candidates,
+    samples: list[Sample],
+    candidates: Callable[[np.ndarray], np.ndarray],
     max_depth: int,
-    light: int = 0,
 ) -> Growth:
-    """Finish ``roots`` inside one task. The sample holds ``counts`` rows of each, in their order.
+    """Grow ``roots`` to the end within one task, each from its own sample.
 
-    Nodes of weight ``light`` or less have too few rows to be worth a histogram. They try one
-    threshold per candidate feature, midway between two of their rows.
+    ``candidates`` gives ``features[candidate, node]`` for some nodes.
     """
-    growth, n_bins = Growth(roots), int(sample.bins.max(initial=0)) + 1
-
-    def still_open(level: Level) -> Level:
-        return level.where((level.counts > 1) & (level.nodes["depth"] < max_depth))
-
-    level = still_open(Level(growth.roots, counts, np.arange(len(sample.weights))))
-    put_off = []
-    while True:
-        is_light = level.nodes["weight"] <= light
-        put_off.append(level.where(is_light))
-        if is_light.all():
-            break
-        level = level.where(~is_light)
-        features = candidates(level.nodes)
-        splits = best_splits(histograms(sample, level, features, n_bins), features)
-        level = still_open(_divide(growth, sample, level, splits))
-
-    level = Level(*map(np.concatenate, zip(*put_off)))
-    while len(level.nodes):
-        splits = _midway_splits(sample, level, candidates(level.nodes))
-        level = still_open(_divide(growth, sample, level, splits))
+    bins, weights, totals = (np.concatenate(parts, axis=-1) for parts in zip(*samples))
+    growth, n_bins = Growth(roots), int(bins.max(initial=0)) + 1
+    # The rows of the open nodes, node after node.
+    nodes, rows = growth.roots, np.arange(len(weights))
+    counts = np.array([len(sample.weights) for sample in samples])
+    while (is_open := (counts > 1) & (nodes["depth"] < max_depth)).any():
+        rows = rows.compress(is_open.repeat(counts))
+        nodes, counts = nodes.compress(is_open), counts.compress(is_open)
+        features = candidates(nodes)
+        tried = bins.take((features * len(weights)).repeat(counts, axis=1) + rows)
+        level = tried, weights.take(rows), totals.take(rows)
+        if len(rows) < len(nodes) * n_bins:
+            splits = from_rows(counts, *level, features)
+        else:
+            sums = np.zeros((2, len(nodes), len(features), n_bins))
+            add_to_histograms(sums, np.arange(len(nodes)).repeat(counts), *level)
+            splits = from_histograms(sums, features)
+
+        tested = bins.take((splits.feature * len(weights)).repeat(counts) + rows)
+        goes_left, useful = tested <= splits.threshold.repeat(counts), splits.gain > 0
+        left = np.add.reduceat(goes_left, counts.cumsum() - counts, dtype=np.intp)
+        moves = useful.repeat(counts)
+        rows = np.concatenate([rows.compress(moves & side) for side in (goes_left, ~goes_left)])
+        counts = np.concatenate([side.compress(useful) for side in (left, counts - left)])
+        nodes = growth.split(nodes, splits)
     return growth
-
-
-def _midway_splits(sample: Sample, level: Level, features: np.ndarray) -> Splits:
-    bins, ends = level.bins(sample, features), level.counts.cumsum()
-    one, other = pick(bins, ends - level.counts, axis=1), pick(bins, ends - 1, axis=1)
-    thresholds = ((one.astype(np.uint16) + other) // 2).astype(np.uint8)
-    goes_left = bins <= thresholds.repeat(level.counts, axis=1)
-
-    # A light node's weight fits the low bits beneath its total, so one running sum gives both.
-    both = pick(sample.totals, level.rows) * 2**_WEIGHT_BITS + pick(sample.weights, level.rows)
-    running = goes_left * both.astype(np.int64)
-    sums = np.diff(pick(running.cumsum(axis=1, out=running), ends - 1, axis=1), prepend=0)
-    left = np.array([sums & (2**_WEIGHT_BITS - 1), sums >> _WEIGHT_BITS], np.float64)
-    gains = error_fall(*left, level.nodes["weight"].copy(), level.nodes["total"].copy())
-    best = gains.argmax(axis=0) * len(ends) + np.arange(len(ends))
-    return Splits(*(pick(values, best) for values in (gains, features, thresholds, *left)))
-
-
-def _divide(growth: Growth, sample: Sample, level: Level, splits: Splits) -> Level:
-    """Make the splits, and hand each child its rows."""
-    goes_left = level.bins(sample, splits.feature) <= splits.threshold.repeat(level.counts)
-    left = np.add.reduceat(goes_left, level.counts.cumsum() - level.counts, dtype=np.intp)
-    useful = splits.gain > 0
-    moves = useful.repeat(level.counts)
-    return Level(
-        growth.split(level.nodes, splits),
-        np.concatenate([keep(counts, useful) for counts in (left, level.counts - left)]),
-        np.concatenate([keep(level.rows, moves & side) for side in (goes_left, ~goes_left)]),
-    )

@@ -32,7 +32,7 @@ STAMP_FORMAT = "%Y%m%d_%H%M%S"
 
 _STAMP = re.compile(r"\d{8}_\d{6}$")
 _INFO, _MODEL, _PREPARATION, _TREES = "info.json", "model.json", "preparation.json", "trees.zst"
-_BRANCHES = "branches"
+_PIECES = "pieces"
 
 
 @dataclass(frozen=True)
@@ -50,6 +50,11 @@ class RunInfo:
     checksums: dict[str, str]
 
 
+def run_folder(models_dir: str, family: str, stamp: str) -> str:
+    """Where `save_model` puts a run."""
+    return f"{models_dir}/{family}_{stamp}"
+
+
 def save_model(
     spark: SparkSession,
     model: Model | None,
@@ -64,7 +69,7 @@ def save_model(
     """
     require_trained(model, "save")
     stamp = stamp or next_stamp(earlier for earlier, _ in _runs(spark, models_dir))
-    folder = f"{models_dir}/{model.family}_{stamp}"
+    folder = run_folder(models_dir, model.family, stamp)
     numbers = {
         "family": model.family,
         "setting": model.setting,
@@ -83,9 +88,9 @@ def save_model(
     for name, content in contents.items():
         files.write_bytes(spark, f"{folder}/{name}", content, replace=False)
         checksums[name] = hashlib.sha256(content).hexdigest()
-    if model.branches is not None:
-        model.branches.write.parquet(f"{folder}/{_BRANCHES}")
-        checksums[_BRANCHES] = _table_checksum(model.branches)
+    if model.pieces is not None:
+        model.pieces.write.parquet(f"{folder}/{_PIECES}")
+        checksums[_PIECES] = _table_checksum(model.pieces)
 
     info = RunInfo(
         model_type=model.family,
@@ -122,9 +127,9 @@ def load_model(spark: SparkSession, folder: str) -> tuple[Model, RunInfo]:
         if _TREES in info.checksums:
             unpacked = pa.input_stream(pa.py_buffer(read(_TREES)), compression="zstd")
             parts["trees"] = Trees.from_bytes(unpacked.read())
-        if _BRANCHES in info.checksums:
-            parts["branches"] = spark.read.parquet(f"{folder}/{_BRANCHES}")
-            verify(_BRANCHES, _table_checksum(parts["branches"]))
+        if _PIECES in info.checksums:
+            parts["pieces"] = spark.read.parquet(f"{folder}/{_PIECES}")
+            verify(_PIECES, _table_checksum(parts["pieces"]))
         return Model(**parts), info
     except (OSError, ValueError, KeyError, TypeError, PySparkException, Py4JJavaError) as error:
         raise ModelError(f"cannot load the model in {folder}: {error}") from error

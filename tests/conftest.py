@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from plumbline import housing
 from plumbline.session import build_session
 from tests.rough_tables import write_rough_tables
 
@@ -31,3 +32,17 @@ def rough_dir(small_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("rough")
     write_rough_tables(small_dir, folder)
     return str(folder)
+
+
+@pytest.fixture
+def limit_tree_nodes(spark):
+    """A function that lowers, until the test ends, how many nodes one process may hold."""
+    setting = "spark.plumbline.maxTreeNodes"
+    yield lambda nodes: spark.conf.set(setting, nodes)
+    spark.conf.unset(setting)
+
+
+@pytest.fixture
+def short_boosting(monkeypatch):
+    """Fewer trees, for tests of what a job does with its boosted model."""
+    monkeypatch.setitem(housing.BOOSTING_SETTING, "n_estimators", 25)

@@ -7,15 +7,15 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from plumbline.operators import importance, scoring
+from plumbline.operators import importance
+from plumbline.operators.model import FOREST
 from plumbline.operators.scoring import predict
 from plumbline.operators.training_set import TrainingSet
-from plumbline.operators.trees import blocks, boosting, forest, forest_plan
+from plumbline.operators.trees import binned_rows, boosting, crowns, forest, splits, tree_table
 from plumbline.operators.trees.binning import Binning
 from plumbline.operators.trees.draws import Draws
 from plumbline.operators.trees.ensemble import Trees, feature_matrix
-from plumbline.operators.trees.lattice import MAX_CELLS, Lattice, Screening
-from plumbline.operators.tuning import search_families
+from plumbline.operators.tuning import search
 from plumbline.sources import files
 from plumbline.sources.model_store import load_model, save_model
 from tests.brute_force import greedy_tree, rmse
@@ -56,41 +56,79 @@ def deep_forest(curved):
     return forest.train_forest(curved, None, 0.5, 6)
 
 
-def test_boosting_equals_the_greedy_algorithm(coarse):
-    frame, data = coarse
-    x, y = frame[list("abc")].to_numpy(), frame.y.to_numpy()
+@pytest.fixture(scope="module")
+def wide(spark):
+    """Twenty features that all matter, in pairs, with every threshold a candidate."""
+    generator = np.random.default_rng(7)
+    x = generator.integers(0, 12, (3000, 20)).astype(float)
+    frame = pd.DataFrame(x, columns=[f"x{feature}" for feature in range(20)])
+    frame["y"] = (x[:, :10] * x[:, 10:]).sum(axis=1) + generator.normal(size=len(x))
+    return frame, training_set(spark, frame)
+
+
+def test_boosting_equals_the_greedy_algorithm(wide):
+    frame, data = wide
+    x, y = frame.drop(columns="y").to_numpy(), frame.y.to_numpy()
     expected = np.full(len(y), y.mean())
-    for _ in range(20):
-        expected += 0.3 * greedy_tree(x, y - expected, np.ones(len(y)), 3)
-    fit = boosting.Fit(0.3, 3)
-    model = boosting.boost(data, [fit], 20, trees_per_pass=2)[fit].model(20)
-    np.testing.assert_allclose(predictions(model, data).prediction, expected, atol=1e-4)
+    for _ in range(12):
+        expected += 0.2 * greedy_tree(x, y - expected, np.ones(len(y)), 5)
+    model = boosting.train_boosting(data, 0.2, 5, 12)
+    np.testing.assert_allclose(predictions(model, data).prediction, expected, rtol=1e-12)
+    assert model.gains.all()
 
 
-@pytest.mark.parametrize("rows_per_crown_leaf", [1, 10_000], ids=["crowns only", "with branches"])
-def test_a_forest_averages_greedy_trees_on_bootstrap_samples(
-    coarse, monkeypatch, rows_per_crown_leaf
-):
-    monkeypatch.setattr(forest_plan, "ROWS_PER_CROWN_LEAF", rows_per_crown_leaf)
+@pytest.mark.parametrize("branch_rows", [1, 1500, 10_000], ids=["crowns", "both", "branches"])
+def test_a_forest_averages_greedy_trees_on_bootstrap_samples(coarse, branch_rows):
     frame, data = coarse
     keys = data.rows.orderBy("id").selectExpr("xxhash64(42L, id) AS key").toPandas().key
     samples = [Draws(42, 4, 3).bootstrap(t, keys.to_numpy().astype(np.uint64)) for t in range(4)]
     x, y = frame[list("abc")].to_numpy(), frame.y.to_numpy()
-    expected = np.mean([greedy_tree(x, y, sample.astype(float), 3) for sample in samples], axis=0)
-    model = forest.train_forest(data, 3, 1.0, 4)
-    np.testing.assert_allclose(predictions(model, data).prediction, expected, atol=1e-4)
-    (errors,) = forest.forest_errors(data, [forest.Fit(1.0)], [3], [4]).values()
-    np.testing.assert_allclose(errors, [((expected - y) ** 2).sum(), 0], rtol=1e-6)
+    expected = np.mean([greedy_tree(x, y, sample.astype(float), 8) for sample in samples], axis=0)
+    model = forest.train_forest(data, 8, 1.0, 4, branch_rows)
+    np.testing.assert_allclose(predictions(model, data).prediction, expected, atol=1e-10)
+    (errors,) = forest.forest_errors(data, [forest.Fit(1.0)], [8], [4], branch_rows).values()
+    np.testing.assert_allclose(errors, [((expected - y) ** 2).sum(), 0], rtol=1e-10)
+
+
+def test_sorting_rows_finds_the_splits_that_histograms_find():
+    generator = np.random.default_rng(8)
+    counts = generator.integers(2, 30, 500)
+    bins = generator.integers(0, [[1], [2], [64], [64]], (4, counts.sum()), np.uint8)
+    weights = generator.integers(1, 4, counts.sum()).astype(float)
+    totals = weights * generator.integers(1, 4, counts.sum())
+    features, sums = np.indices((4, 500))[0], np.zeros((2, 500, 4, 64))
+    splits.add_to_histograms(sums, np.arange(500).repeat(counts), bins, weights, totals)
+    expected = np.array(splits.from_histograms(sums, features))
+    found = np.array(splits.from_rows(counts, bins, weights, totals, features))
+    np.testing.assert_allclose(found * (found[0] > 0), expected * (expected[0] > 0), atol=1e-9)
+
+
+@pytest.mark.parametrize("scale", [1000, 1e11], ids=["plain", "long-tailed label"])
+def test_a_forest_learns_a_small_noise_free_table_exactly(spark, scale):
+    frame = pd.DataFrame({"a": [0.0, 1.0] * 100, "b": [0.0, 0.0, 1.0, 1.0] * 50})
+    data = training_set(spark, frame.assign(y=scale * frame.a + 100 * frame.b))
+    found = predictions(forest.train_forest(data, 10, 1.0, 20), data)
+    np.testing.assert_allclose(found.prediction, found.y, 0, scale * 1e-14)
+
+
+def test_waves_keep_the_crowns_of_a_trillion_rows_within_bounds(coarse):
+    _, data = coarse
+    vast = replace(data, labels=replace(data.labels, n=10**12))
+    plan = forest.ForestPlan.of(vast, [forest.Fit(0.5)], [None], [200], forest.BRANCH_ROWS)
+    assert plan.branch_rows < 2_000_000
+    assert [tree for wave in plan.waves([0]) for tree in wave] == list(range(200))
 
 
-def test_a_forest_beyond_all_bounds_is_refused_before_any_pass(coarse):
-    _, data = coarse
-    vast = replace(data, rows=None, labels=replace(data.labels, n=10**12))
-    forest.check_size(vast, [13], [200])
-    with pytest.raises(ValueError, match="too large"):
-        forest.train_forest(vast, None, 0.5, 200)
-    with pytest.raises(ValueError, match="too large"):
-        search_families(vast)
+def test_a_forest_grid_does_not_depend_on_the_node_bound(curved, limit_tree_nodes):
+    grid = {"max_depth": [3, None], "max_features": [0.5], "n_estimators": [1, 3]}
+    two_folds = replace(curved, rows=curved.rows.withColumn("fold", curved.rows.fold % 2))
+    expected = search(two_folds, FOREST, grid)
+    by_broadcast = predictions(expected.model, curved).prediction
+    limit_tree_nodes(12)
+    found = search(two_folds, FOREST, grid)
+    np.testing.assert_allclose(found.scores, expected.scores, rtol=1e-10)
+    assert found.model.trees is None and found.model.pieces.select("crown").distinct().count() == 2
+    np.testing.assert_allclose(predictions(found.model, curved).prediction, by_broadcast, 0, 1e-9)
 
 
 def test_thresholds_resolve_a_narrow_range_far_from_zero(spark):
@@ -111,12 +149,13 @@ def test_bootstrap_samples_and_feature_draws_look_random():
     assert abs(np.corrcoef(first, second)[0, 1]) < 0.02
     features = draws.features(np.random.default_rng(0).bit_generator.random_raw(5000), 9)
     assert all(len(set(own)) == 9 for own in features.T)
+    assert len(set(map(frozenset, features.T))) > 4500
     np.testing.assert_allclose(np.bincount(features.ravel()) / 5000, 0.5, atol=0.06)
 
 
 def test_a_forest_is_the_same_wherever_its_nodes_are_grown(curved, deep_forest, monkeypatch):
-    monkeypatch.setattr(blocks, "FAN_IN", 2)
-    monkeypatch.setattr(blocks, "MIN_WORK_PER_TASK", 1)
+    monkeypatch.setattr(crowns, "MAX_CELLS", 1500)
+    monkeypatch.setattr(binned_rows, "_LEAST_WORK_PER_TASK", 1)
     elsewhere = replace(curved, rows=curved.rows.repartition(7))
     other = forest.train_forest(elsewhere, None, 0.5, 6, branch_rows=1000)
     np.testing.assert_allclose(
@@ -126,15 +165,15 @@ def test_a_forest_is_the_same_wherever_its_nodes_are_grown(curved, deep_forest,
 
 
 def test_a_forest_too_large_to_broadcast_predicts_and_reloads(
-    spark, curved, deep_forest, monkeypatch, tmp_path
+    spark, curved, deep_forest, monkeypatch, limit_tree_nodes, tmp_path
 ):
-    monkeypatch.setattr(scoring, "VISITS_PER_TASK", 1000)
-    large = forest.train_forest(curved, None, 0.5, 6, max_nodes=10)
+    expected = predictions(deep_forest, curved).prediction
+    monkeypatch.setattr(tree_table, "VISITS_PER_TASK", 1000)
+    limit_tree_nodes(200)
+    large = forest.train_forest(curved, None, 0.5, 6, branch_rows=2500)
     loaded, _ = load_model(spark, save_model(spark, large, str(tmp_path), 1.0).folder)
-    assert loaded.branches is not None
-    np.testing.assert_allclose(
-        predictions(loaded, curved).prediction, predictions(deep_forest, curved).prediction, 0, 1e-9
-    )
+    assert loaded.trees is None
+    np.testing.assert_allclose(predictions(loaded, curved).prediction, expected, 0, 1e-9)
 
 
 @pytest.mark.parametrize(("depth", "count"), [(1, 6), (4, 2), (None, 6)])
@@ -151,7 +190,7 @@ def test_boosted_fits_report_their_true_errors_and_do_not_affect_each_other(curv
     fit = boosting.Fit(0.2, 5, held_out=0)
     together = boosting.boost(curved, [boosting.Fit(0.1, 3), fit], 60)[fit]
     alone = boosting.boost(replace(curved, rows=curved.rows.repartition(7)), [fit], 20)[fit]
-    np.testing.assert_array_equal(together.model(20).trees.value, alone.model(20).trees.value)
+    np.testing.assert_allclose(together.model(20).trees.value, alone.model(20).trees.value, 0, 1e-9)
 
     model = together.model(60)
     scored = predictions(model, curved)
@@ -168,8 +207,8 @@ def test_boosted_fits_report_their_true_errors_and_do_not_affect_each_other(curv
 
 def test_losing_the_cache_changes_nothing_and_no_files_stay_behind(spark, coarse, monkeypatch):
     _, data = coarse
-    expected = boosting.train_boosting(data, 0.2, 2, 80)
-    folders, aggregate, new_folder = [], blocks.BlockTable.aggregate, blocks.new_folder
+    expected = boosting.train_boosting(data, 0.2, 2, 12)
+    folders, aggregate, new_folder = [], binned_rows.PassTable.summed, binned_rows.new_folder
 
     def after_a_loss(*given):
         spark.catalog.clearCache()
@@ -179,10 +218,10 @@ def test_losing_the_cache_changes_nothing_and_no_files_stay_behind(spark, coarse
         folders.append(new_folder(*given))
         return folders[-1]
 
-    monkeypatch.setattr(blocks.BlockTable, "aggregate", after_a_loss)
-    monkeypatch.setattr(blocks, "new_folder", noted)
-    assert boosting.train_boosting(data, 0.2, 2, 80).trees.to_bytes() == expected.trees.to_bytes()
-    assert len(folders) == 2 and not any(files.exists(spark, folder) for folder in folders)
+    monkeypatch.setattr(binned_rows.PassTable, "summed", after_a_loss)
+    monkeypatch.setattr(binned_rows, "new_folder", noted)
+    assert boosting.train_boosting(data, 0.2, 2, 12).trees.to_bytes() == expected.trees.to_bytes()
+    assert len(folders) == 3 and not any(files.exists(spark, folder) for folder in folders)
 
 
 def test_held_out_labels_never_influence_a_boosted_fit(curved):
@@ -233,14 +272,3 @@ def test_batch_evaluation_equals_walking_each_tree(depth):
     expected = [sum(walk(row, root) for root in trees.roots) for row in matrix.T]
     np.testing.assert_allclose(changed, expected, atol=1e-12)
     np.testing.assert_array_equal(trees.predict(matrix), changed)
-
-
-def test_a_lattice_stays_bounded_and_cuts_where_the_errors_change():
-    counts, totals = np.ones((300, 255)), np.zeros((300, 255))
-    totals[123, 200:] = 1.0
-    screening = Screening(np.full(300, 255), counts, np.zeros(300), Lattice({}))
-    lattice = screening.renewed(totals, np.zeros(300), np.random.default_rng(0)).lattice
-    assert lattice.size <= MAX_CELLS and 199 in lattice.cuts[123]
-    bins = np.random.default_rng(0).integers(255, size=(300, 1000), dtype=np.uint8)
-    intervals = [cuts.searchsorted(bins[feature]) for feature, cuts in lattice.cuts.items()]
-    assert (lattice.cells(bins) == np.ravel_multi_index(intervals, lattice.shape)).all()

@@ -1,10 +1,15 @@
 """The tree jobs, judged by their accuracy on rows that they never saw."""
 
+import json
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from plumbline import housing
+from plumbline.operators.model import BOOSTING, ELASTIC_NET, FOREST, LINEAR
+from plumbline.operators.trees import boosting
+from plumbline.operators.tuning import GRIDS
 from plumbline.plans import evaluation, explaining, fitting, scoring, tuning, workflow
 from plumbline.plans.inputs_sql import REQUESTS
 from tests import brute_force
@@ -31,6 +36,35 @@ def bar(sides, linear):
     return 0.85 * rmse(linear(sides[1]) - sides[1][housing.LABEL])
 
 
+@pytest.fixture(scope="module")
+def compared(spark, medium_dir, tmp_path_factory):
+    """The comparison on the full grids, its output folder, and every fit that it boosted."""
+    output, boosted, boost = tmp_path_factory.mktemp("compared"), {}, boosting.boost
+
+    def remembered(*given):
+        boosted.update(boost(*given))
+        return boosted
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(boosting, "boost", remembered)
+        found = tuning.compare_models(spark, medium_dir, str(output)).toPandas()
+    return found.set_index("model"), output, boosted
+
+
+@pytest.fixture
+def boost_once(compared, monkeypatch):
+    """Fits do not affect each other, so a job may take its own from those of the comparison."""
+
+    def already_boosted(data, fits, n_estimators):
+        found = {fit: compared[2][fit] for fit in fits}
+        for boosted in found.values():
+            assert len(boosted.trees) == n_estimators
+            assert boosted.preparation.fills == data.preparation.fills
+        return found
+
+    monkeypatch.setattr(boosting, "boost", already_boosted)
+
+
 def test_the_forest_beats_the_line(spark, medium_dir, sides, bar):
     found = fitting.fit_random_forest(spark, medium_dir).toPandas()
     assert sorted(found.block_id) == sorted(sides[1].block_id)
@@ -38,7 +72,7 @@ def test_the_forest_beats_the_line(spark, medium_dir, sides, bar):
     assert rmse(found.prediction - found.actual) < bar
 
 
-def test_the_evaluation_reports_the_boosted_model(spark, medium_dir, bar, tmp_path):
+def test_the_evaluation_reports_the_boosted_model(spark, medium_dir, bar, tmp_path, boost_once):
     scored = fitting.fit_gbt(spark, medium_dir).toPandas()
     errors, variance = scored.prediction - scored.actual, scored.actual.var(ddof=0)
     found = evaluation.final_evaluation(spark, medium_dir, str(tmp_path)).first()
@@ -52,7 +86,7 @@ def test_the_evaluation_reports_the_boosted_model(spark, medium_dir, bar, tmp_pa
         assert pd.read_parquet(tmp_path / "figures" / chart).n.sum() == found.n_test
 
 
-def test_the_stage_curve(spark, medium_dir, sides, bar):
+def test_the_stage_curve(spark, medium_dir, sides, bar, boost_once):
     found = tuning.boosting_stage_curve(spark, medium_dir).toPandas()
     assert found.n_trees.tolist() == list(range(1, 201))
     assert set(found.n_valid) == {(sides[0].fold == 0).sum()}
@@ -62,7 +96,7 @@ def test_the_stage_curve(spark, medium_dir, sides, bar):
     assert found.valid_rmse.min() < bar
 
 
-def test_new_rows_get_plausible_predictions(spark, medium_dir, linear):
+def test_new_rows_get_plausible_predictions(spark, medium_dir, linear, boost_once):
     requests = run_sql(f"WITH {REQUESTS} FROM requests ORDER BY request_id", medium_dir).to_pandas()
     found = scoring.train_and_predict(spark, medium_dir).orderBy("request_id").toPandas()
     assert found.request_id.equals(requests.request_id) and np.isfinite(found.prediction).all()
@@ -78,8 +112,8 @@ def test_income_matters_most_to_the_forest(spark, medium_dir):
     assert found.feature.iloc[0] == housing.INCOME and found.importance.iloc[0] > 0.25
 
 
-def test_each_model_is_explained_in_its_own_way(spark, small_dir, tmp_path):
-    found = explaining.importance_report(spark, small_dir, str(tmp_path)).toPandas()
+def test_each_model_is_explained_in_its_own_way(spark, medium_dir, tmp_path, boost_once):
+    found = explaining.importance_report(spark, medium_dir, str(tmp_path)).toPandas()
     for family, method in ("LinearRegression", "permutation"), ("GradientBoosting", "impurity"):
         own = found[found.model == family].sort_values("rank")
         written = pd.read_csv(tmp_path / f"reports/feature_importance_{family}.csv")
@@ -88,8 +122,27 @@ def test_each_model_is_explained_in_its_own_way(spark, small_dir, tmp_path):
         assert written.Feature[0] == housing.INCOME and written.Importance.is_monotonic_decreasing
 
 
-def test_the_whole_forest_grid(spark, small_dir):
-    found = tuning.grid_search_random_forest(spark, small_dir).toPandas()
+def test_the_comparison_of_all_families(spark, medium_dir, compared):
+    found, output = compared[0], compared[1]
+    assert found.index.tolist() == [LINEAR, ELASTIC_NET, FOREST, BOOSTING]
+    assert found.n_settings.tolist() == [1, 9, 27, 12]
+    assert found["rank"].tolist() == found.cv_rmse.rank(method="first").tolist()
+    assert found.is_best.equals(found["rank"] == 1)
+    assert [json.loads(best).keys() for best in found.best_params] == [
+        grid.keys() for grid in GRIDS.values()
+    ]
+    by_line = tuning.cross_validate(spark, medium_dir).first().cv_rmse
+    by_net = tuning.grid_search_elastic_net(spark, medium_dir).toPandas().cv_rmse.min()
+    assert found.cv_rmse.iloc[:2].tolist() == pytest.approx([by_line, by_net], rel=1e-9)
+    assert (found.cv_rmse.iloc[2:] < 0.92 * by_line).all()
+    report = (output / "reports/model_comparison.txt").read_text()
+    assert f"Winner: {found.cv_rmse.idxmin()}" in report
+
+
+def test_the_whole_forest_grid(spark, medium_dir, compared):
+    found = tuning.grid_search_random_forest(spark, medium_dir).toPandas()
+    assert found.cv_rmse.min() == pytest.approx(compared[0].cv_rmse[FOREST], rel=1e-9)
+    assert found.cv_rmse.min() < 0.92 * compared[0].cv_rmse[LINEAR]
     assert found.setting.tolist() == list(range(1, 28))
     assert found.iloc[14, 1:4].tolist() == [20, 0.5, 200] and found.max_depth[18:].isna().all()
     assert (found.train_rmse < found.cv_rmse).all()
@@ -97,8 +150,9 @@ def test_the_whole_forest_grid(spark, small_dir):
     assert found.index[found.is_best].tolist() == [found.cv_rmse.idxmin()]
 
 
-def test_the_whole_boosting_grid(spark, small_dir):
-    found = tuning.grid_search_gbt(spark, small_dir).toPandas()
+def test_the_whole_boosting_grid(spark, medium_dir, compared, boost_once):
+    found = tuning.grid_search_gbt(spark, medium_dir).toPandas()
+    assert found.cv_rmse.min() == compared[0].cv_rmse[BOOSTING] < 0.92 * compared[0].cv_rmse[LINEAR]
     assert found.setting.tolist() == list(range(1, 13))
     assert found.iloc[6, 1:4].tolist() == [0.1, 5, 100]
     assert (found.train_rmse < found.cv_rmse).all()

@@ -116,3 +116,12 @@ def test_no_trend_line_through_a_single_position(spark):
     points = [(0.1, 1.0), (0.1, 2.0), (0.1, 4.0), (None, 3.0)]
     line = relations.trend_lines(small_table(spark, points, "x double, y double"), "x", "y")
     assert line.first() == (3, None, None, 0.1, 0.1, None, None)
+
+
+def test_correlations_far_from_zero_when_no_row_is_complete(spark):
+    noise = np.random.default_rng(9).normal(size=(2, 2000))
+    frame = pd.DataFrame({"stamp": 1.7e9 + noise[0], "y": 2 * noise[0] + noise[1], "none": np.nan})
+    frame.loc[:500, "stamp"] = np.nan
+    found = relations.correlations(spark.createDataFrame(pa.table(frame)), list(frame)).toPandas()
+    found = found.pivot(index="column_a", columns="column_b", values="corr")
+    np.testing.assert_allclose(found, frame.corr().loc[found.index, found.columns], atol=1e-6)

@@ -2,25 +2,23 @@
 
 from collections.abc import Sequence
 
-from plumbline.housing import LABELLED_CSV
-from plumbline.plans.inputs_sql import BLOCKS, cleaned
+from plumbline.housing import LABELLED_CSV, NUMERIC_COLUMNS
+from plumbline.plans.inputs_sql import BLOCKS, cleaned, each
 
 _FIELD = '(?:"(?:[^"]|"")*"|[^",]*)'
 _DECIMAL = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
 
 
-def records(table: str, names: Sequence[str]) -> str:
-    """Defines ``records``: the lines with their fields, of which only the last is text."""
-    numbers = ", ".join(f"numbers[{at}] AS {name}" for at, name in enumerate(names[:-1], start=1))
+def _fields(table: str) -> str:
+    """Defines ``fields``: the lines with their fields as ``texts`` and as ``numbers``."""
     return f"""trimmed AS (
     SELECT *, regexp_replace(regexp_replace(line_text, '^\\x{{FEFF}}', ''), '\\r$', '') AS body
     FROM {table}
 ),
 fields AS (
     SELECT *,
-        regexp_full_match(body, '(?s) *|(longitude|"longitude")(,.*)?') AS skipped,
         regexp_extract_all(body || ',', '({_FIELD}),', 1) AS raw,
-        regexp_full_match(body, '{_FIELD}(,{_FIELD})*') AND len(raw) <= {len(names)} AS well_formed,
+        regexp_full_match(body, '{_FIELD}(,{_FIELD})*') AS well_quoted,
         [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f) FOR f IN raw] AS unquoted,
         [if(f IN ('', 'NA', 'N/A', 'NaN', 'nan', 'NULL', 'null'), NULL, f) FOR f IN unquoted]
             AS texts,
@@ -28,9 +26,17 @@ fields AS (
             AS parsed,
         [if(isfinite(x), x, NULL) FOR x IN parsed] AS numbers
     FROM trimmed
-),
+)"""
+
+
+def records(table: str, names: Sequence[str]) -> str:
+    """Defines ``records``: the lines with their fields, of which only the last is text."""
+    numbers = ", ".join(f"numbers[{at}] AS {name}" for at, name in enumerate(names[:-1], start=1))
+    return f"""{_fields(table)},
 records AS (
     SELECT *, {numbers}, texts[{len(names)}] AS {names[-1]},
+        regexp_full_match(body, '(?s) *|(longitude|"longitude")(,.*)?') AS skipped,
+        well_quoted AND len(raw) <= {len(names)} AS well_formed,
         NOT skipped AND well_formed
             AND list_count(texts[:{len(names) - 1}]) = list_count(numbers[:{len(names) - 1}])
             AS sound
@@ -44,6 +50,24 @@ LOAD_CSV = f"""WITH {LABELLED_RECORDS}
 SELECT line_id, {", ".join(LABELLED_CSV.names)}
 FROM records WHERE sound AND median_house_value <= 500000"""
 
+_BOTH_SOURCES = """(SELECT 'labelled' AS source, * FROM block_csv_lines
+    UNION ALL SELECT 'new', * FROM new_csv_lines)"""
+_BY_NAME = "[list_position(header, '{0}')]"
+
+LOAD_CSV_BY_HEADER = f"""WITH {_fields(_BOTH_SOURCES)},
+named AS (
+    SELECT *, first(if(well_quoted, unquoted, NULL))
+        OVER (PARTITION BY source, file_name ORDER BY line_no, line_id) AS header
+    FROM fields WHERE NOT regexp_full_match(body, ' *')
+)
+SELECT source, line_id, file_name, {each(f"numbers{_BY_NAME} AS {{0}}", NUMERIC_COLUMNS)},
+    texts{_BY_NAME.format("ocean_proximity")} AS ocean_proximity
+FROM named
+WHERE well_quoted AND unquoted != header AND len(raw) <= len(header)
+    AND list_has_any(header, {LABELLED_CSV.names})
+    AND list_count([{each(f"texts{_BY_NAME}", NUMERIC_COLUMNS)}])
+        = list_count([{each(f"numbers{_BY_NAME}", NUMERIC_COLUMNS)}])"""
+
 CSV_FILE_AUDIT = f"""WITH {LABELLED_RECORDS}
 SELECT file_name, count(*) AS n_lines,
     count(*) FILTER (skipped) AS n_skipped,

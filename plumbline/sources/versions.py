@@ -17,10 +17,22 @@ _MARKER = "_COMMITTED"
 
 
 class VersionedTable:
-    """A folder of numbered versions. A version counts only once its marker is written."""
+    """A folder of numbered versions. A version counts only once its marker is written.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
-        self.spark, self.path, self.schema = spark, path, schema
+    With ``keep_versions``, each commit removes all but that many of the versions that this object
+    wrote. Those of earlier runs are never removed, as other readers may depend on them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keep_versions: int | None = None,
+    ) -> None:
+        if keep_versions is not None and keep_versions < 1:
+            raise ValueError("at least the newest version must be kept")
+        self.spark, self.path, self.schema, self.keep_versions = spark, path, schema, keep_versions
         self._written: dict[int, str] = {}
 
     def versions(self) -> dict[int, str]:
@@ -46,6 +58,8 @@ class VersionedTable:
             rows.write.parquet(folder)
             files.write_text(self.spark, f"{folder}/{_MARKER}", "")
             self._written[version] = folder
+        if self.keep_versions:
+            self.retire_before(version + 1 - self.keep_versions)
 
     def retire_before(self, version: int) -> None:
         """Remove older versions, but only those that this very object wrote."""

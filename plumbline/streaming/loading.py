@@ -29,8 +29,8 @@ def blocks_writer(lines: DataFrame, path: str) -> DataStreamWriter:
     return appending_writer(rows, path).partitionBy("outcome")
 
 
-def csv_files_writer(arrivals: DataFrame, path: str) -> DataStreamWriter:
-    """Load a stream of CSV file paths, each batch into its own folder ``batch=<number>``.
+def csv_files_writer(arrivals: DataFrame, inbox: str, path: str) -> DataStreamWriter:
+    """Load a stream of paths in ``inbox``, each batch into its own folder ``batch=<number>``.
 
     The files go through the batch reader, which can number lines and split large files. A replayed
     batch replaces its folder.
@@ -38,7 +38,7 @@ def csv_files_writer(arrivals: DataFrame, path: str) -> DataStreamWriter:
 
     def load(arrived: DataFrame, batch: int) -> None:
         if paths := [row.path for row in arrived.collect()]:
-            lines = csv_files.read_lines(arrived.sparkSession, *paths)
+            lines = csv_files.read_lines(arrived.sparkSession, inbox, paths)
             lines = lines.withColumn("line_id", F.col("line_id") + batch * _IDS_PER_BATCH)
             folder = f"{path}/batch={batch}"
             csv_files.store_by_outcome(parse_labelled(lines), folder, _STORED.names)
@@ -56,7 +56,7 @@ def stream_load_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
         catch_up(spark, blocks_writer(inputs.labelled_lines(spark, data_dir), path))
     else:
         arrivals = read_arrivals(spark, data_dir, csv_files.FILE_PATTERN)
-        catch_up(spark, csv_files_writer(arrivals, path))
+        catch_up(spark, csv_files_writer(arrivals, data_dir, path))
     reader = spark.read.schema(f"{_STORED.toDDL()}, outcome string")
     stored = reader.parquet(path) if files.exists(spark, path) else reader.parquet()
     return stored.where("outcome = 'kept'").select(_STORED.names)

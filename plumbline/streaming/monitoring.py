@@ -21,7 +21,7 @@ from plumbline.session import output_folder
 from plumbline.sources.tables import small_table
 from plumbline.sources.versions import VersionedTable
 from plumbline.streaming import inputs
-from plumbline.streaming.running import catch_up, drop_copies, replacing_writer
+from plumbline.streaming.running import catch_up, replacing_writer
 
 DAILY_PROFILE = (
     "day date, column_name string, n_rows bigint, n_missing bigint, "
@@ -34,7 +34,7 @@ WEIGHTS = "term string, weight double, n bigint"
 def daily_profile_writer(requests: DataFrame, path: str) -> DataStreamWriter:
     """Keep missing values and summary statistics of each input, per day of the request."""
     rows = requests.select("request_id", _day("requested_at"), *housing.NUMERIC_INPUTS)
-    profile = profile_groups(drop_copies(rows, "request_id"), "day", housing.NUMERIC_INPUTS)
+    profile = profile_groups(rows.dropDuplicates(["request_id"]), "day", housing.NUMERIC_INPUTS)
     return replacing_writer(profile, VersionedTable(requests.sparkSession, path, DAILY_PROFILE))
 
 
@@ -42,7 +42,7 @@ def daily_metrics_writer(updates: DataFrame, model: Model, path: str) -> DataStr
     """Keep a model's errors on newly labelled rows, per day on which they were measured."""
     scored = score(model, below_cap(updates), housing.LABEL)
     rows = scored.select("update_id", _day("surveyed_at"), "actual", "residual")
-    metrics = error_metrics(drop_copies(rows, "update_id"), "day").drop("mse", "label_variance")
+    metrics = error_metrics(rows.dropDuplicates(["update_id"]), "day").drop("mse", "label_variance")
     return replacing_writer(metrics, VersionedTable(updates.sparkSession, path, DAILY_METRICS))
 
 
@@ -50,7 +50,7 @@ def weights_writer(updates: DataFrame, preparation: Preparation, path: str) -> D
     """Keep the least-squares fit over all rows so far. Its state is sums of products, not rows."""
     origin = housing.LABEL_CAP / 2
     rows = below_cap(updates).select("update_id", housing.LABEL, *preparation.inputs)
-    sums = product_sums(drop_copies(rows, "update_id"), preparation, housing.LABEL, origin)
+    sums = product_sums(rows.dropDuplicates(["update_id"]), preparation, housing.LABEL, origin)
 
     def solve(current: DataFrame) -> DataFrame:
         records = []

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
@@ -18,6 +16,8 @@ from plumbline.sources.versions import VersionedTable
 # A backlog is worked off in batches of this much input per core, so a failure repeats little.
 BATCH_BYTES_PER_CORE = 512 << 20
 
+# Spark ignores files a week older than the newest, but moved or restored files keep their dates.
+_ANY_FILE_AGE = "36500d"
 # The ids seen so far must never expire, so they belong on disk and not in the executors' heaps.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,25 +43,12 @@ def read_arrivals(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """A stream of the ``path`` of each matching file that arrives. No content is read."""
     if not files.exists(spark, folder):
         raise FileNotFoundError(f"input folder not found: {folder}")
-    reader = _file_reader(spark).format("binaryFile").option("pathGlobFilter", pattern)
+    reader = _file_reader(spark).format("binaryFile")
+    reader = reader.options(pathGlobFilter=pattern, recursiveFileLookup=True)
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     return reader.schema(schema).load(files.without_wildcards(folder)).select("path")
 
 
-def drop_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Each numeric ``key``'s first row, however much later its copies come.
-
-    Spark shuffles every copy to the task that remembers the key. Thinning them out where they are
-    read keeps a flood of one row's copies from burying that task.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
-
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])
-
-
 def durable_writer(rows: DataFrame, path: str) -> DataStreamWriter:
     """A writer that keeps its progress beside the table at ``path``, and so can resume."""
     return rows.writeStream.option("checkpointLocation", f"{path}.progress")
@@ -113,4 +100,4 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
 
 def _file_reader(spark: SparkSession) -> DataStreamReader:
     limit = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.option("maxBytesPerTrigger", limit)
+    return spark.readStream.options(maxBytesPerTrigger=limit, maxFileAge=_ANY_FILE_AGE)

@@ -37,11 +37,13 @@ def write_rough_tables(source: str, target: Path) -> None:
             add_file(target, name, table.take(np.arange(part, len(table), 3)))
 
 
-def add_file(data_dir: Path, name: str, rows: pa.Table) -> None:
+def add_file(data_dir: Path, name: str, rows: pa.Table) -> Path:
     """Let one more file arrive in a table's folder."""
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    path = folder / f"part-{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(rows, path)
+    return path
 
 
 def _roughen(table: pa.Table, identity: str | None, fixed: tuple[str, ...]) -> pa.Table:

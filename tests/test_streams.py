@@ -1,5 +1,8 @@
 """Streams end with the same tables however they are cut into batches, stopped and replayed."""
 
+import os
+import time
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -20,8 +23,14 @@ from tests.comparing import assert_same_rows, run_sql
 from tests.rough_tables import add_file
 
 
+def backdate(path):
+    """As if the file had been moved here a month after it was written."""
+    written = time.time() - 30 * 24 * 3600
+    os.utime(path, (written, written))
+
+
 def run_with_a_stop(spark, job, name, source, folder):
-    """Half of the rows; a stop before their batch is marked done; then the rest, older ones too.
+    """Half of the rows; a stop before their batch is marked done; then the rest, in an old file.
 
     In between, the newest model is overtaken by another, which a running stream must not adopt.
     """
@@ -38,7 +47,7 @@ def run_with_a_stop(spark, job, name, source, folder):
     newer = other | {"model_id": 999, "training_date": "20990101_000000"}
     add_file(data_dir, "saved_models", models.from_pylist([newer], models.schema))
     copies = 0 if name == "block_csv_lines" else 40
-    add_file(data_dir, name, rows[: middle + copies])
+    backdate(add_file(data_dir, name, rows[: middle + copies]))
     return job(spark, str(data_dir), str(output))
 
 
@@ -76,9 +85,11 @@ def test_real_csv_files_are_loaded_as_they_arrive(spark, tmp_path):
 
     for marker in output.glob("*.progress/commits/*"):
         marker.unlink()
-    (inbox / "second.csv").write_text(text + text)
+    (inbox / "late").mkdir()
+    (inbox / "late/2.CSV").write_text(text + text)
+    backdate(inbox / "late/2.CSV")
     found = loading.stream_load_csv(spark, str(inbox), str(output)).orderBy("line_id").collect()
-    assert [row.file_name for row in found] == ["first one.csv", "second.csv", "second.csv"]
+    assert [row.file_name for row in found] == ["first one.csv", "late/2.CSV", "late/2.CSV"]
     assert len({row.line_id for row in found}) == 3
     rejected = read_quarantine(spark, f"{output}/arrived_blocks").collect()
     assert sorted(row.line_no for row in rejected) == [3, 3, 6]

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from plumbline import housing
 from plumbline.operators import foreign
+from plumbline.operators.as_of import with_next_event
 from plumbline.operators.model import Model
 from plumbline.operators.scoring import predict
 from plumbline.operators.spark_ml import predict_spark_ml
 from plumbline.operators.trees.boosting import train_boosting
-from plumbline.plans.inputs import Split, new_blocks, saved_models
+from plumbline.plans.inputs import Split, below_cap, new_blocks, saved_models
 from plumbline.session import output_folder
 from plumbline.sources import csv_files
-from plumbline.sources.tables import spread, write_table
+from plumbline.sources.tables import read_table, spread, write_table
 
 
 def score_csv(
@@ -58,6 +59,30 @@ def train_and_predict(
     return _store_answers(predict(model, requests), output_dir)
 
 
+def backtest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the answer to each request against the value found in its block's next survey.
+
+    A request or survey without a time of its own counts from when it was received.
+    """
+    model_id, model = saved_models(spark, data_dir).newest()
+    answers = predict(model, new_blocks(spark, data_dir)).selectExpr(
+        "request_id", housing.KEY, "coalesce(requested_at, received_at) AS time", "prediction"
+    )
+    surveys = below_cap(read_table(spark, data_dir, "block_updates")).selectExpr(
+        "update_id", housing.KEY, "coalesce(surveyed_at, received_at) AS time", housing.LABEL
+    )
+    matched = with_next_event(answers.distinct(), surveys, housing.KEY, "time", "update_id", "next")
+    return matched.selectExpr(
+        "request_id",
+        housing.KEY,
+        f"{model_id}L AS model_id",
+        "prediction",
+        "next.update_id",
+        f"next.{housing.LABEL} AS actual",
+        "prediction - actual AS residual",
+    )
+
+
 def predict_foreign_model(
     spark: SparkSession,
     data_dir: str,

@@ -1,7 +1,7 @@
 """What the jobs that score with a saved model return, in DuckDB SQL."""
 
 from plumbline.housing import UNLABELLED_CSV
-from plumbline.plans.inputs_sql import REQUESTS, predicted
+from plumbline.plans.inputs_sql import REQUESTS, cleaned, predicted
 from plumbline.plans.loading_sql import records
 
 PREDICT_SAVED_MODEL = f"""WITH RECURSIVE {REQUESTS}, {predicted("requests")}
@@ -10,3 +10,11 @@ SELECT request_id, block_id, model_id, model_type, prediction FROM predicted"""
 PREDICT_CSV = f"""WITH RECURSIVE {records("new_csv_lines", UNLABELLED_CSV.names)},
 {predicted("(FROM records WHERE sound)")}
 SELECT line_id, file_name, line_no, prediction FROM predicted"""
+
+BACKTEST_PREDICTIONS = f"""WITH RECURSIVE {REQUESTS}, {predicted("requests")},
+surveys AS (FROM ({cleaned("block_updates")}) WHERE median_house_value <= 500000)
+SELECT DISTINCT ON (request_id) request_id, r.block_id, model_id, prediction, update_id,
+    median_house_value AS actual, prediction - actual AS residual
+FROM predicted r LEFT JOIN surveys s ON s.block_id = r.block_id
+    AND coalesce(surveyed_at, s.received_at) > coalesce(requested_at, r.received_at)
+ORDER BY request_id, coalesce(surveyed_at, s.received_at), update_id DESC"""

@@ -13,12 +13,12 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline import plans, streaming
-from plumbline.operators.model import ModelError
+from plumbline.operators.model import Model, ModelError
 from plumbline.operators.training_set import DEFAULT_SEED
 from plumbline.plans.scoring import score_csv
-from plumbline.plans.workflow import train_end_to_end
+from plumbline.plans.workflow import publish_and_predict, train_end_to_end
 from plumbline.session import build_session
-from plumbline.sources.model_store import load_model, load_newest
+from plumbline.sources.model_store import RunInfo, load_model, load_newest, run_folder
 from plumbline.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
@@ -50,7 +50,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
         for name, job in jobs().items():
-            print(f"{name:27}{inspect.getdoc(job).splitlines()[0]}")
+            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
         return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -70,12 +70,23 @@ def _train(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _predict(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    model, _ = _chosen_run(spark, arguments)
+    return score_csv(spark, model, arguments.input_dir, arguments.output_dir)
+
+
+def _publish(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    _, info = _chosen_run(spark, arguments)
+    run = run_folder(arguments.models_dir, info.model_type, info.training_date)
+    return publish_and_predict(spark, run, arguments.input_dir, arguments.output_dir)
+
+
+def _chosen_run(spark: SparkSession, arguments: argparse.Namespace) -> tuple[Model, RunInfo]:
     if arguments.run:
         model, info = load_model(spark, f"{arguments.models_dir}/{arguments.run}")
     else:
         model, info = load_newest(spark, arguments.models_dir)
-    logger.info("predicting with %s of %s", info.model_type, info.training_date)
-    return score_csv(spark, model, arguments.input_dir, arguments.output_dir)
+    logger.info("using %s of %s", info.model_type, info.training_date)
+    return model, info
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -111,12 +122,16 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--seed", type=int, default=DEFAULT_SEED)
     train.set_defaults(action=_train)
 
-    predict = commands.add_parser("predict", help="score unlabelled CSV files with a saved model")
-    predict.add_argument("models_dir", help="the folder 'models' that training wrote")
-    predict.add_argument("input_dir")
-    predict.add_argument("output_dir")
-    predict.add_argument("--run", help="the saved run to use; by default the newest that loads")
-    predict.set_defaults(action=_predict)
+    for name, action, purpose in (
+        ("predict", _predict, "score unlabelled CSV files with a saved run"),
+        ("publish", _publish, "add a saved run to the table saved_models and score new_blocks"),
+    ):
+        scoring = commands.add_parser(name, help=purpose)
+        scoring.add_argument("models_dir", help="the folder 'models' that training wrote")
+        scoring.add_argument("input_dir")
+        scoring.add_argument("output_dir")
+        scoring.add_argument("--run", help="the saved run to use; by default the newest that loads")
+        scoring.set_defaults(action=action)
 
     run = commands.add_parser("run", help="run one job and store its result")
     run.add_argument("job", choices=jobs(), metavar="job")

@@ -11,16 +11,19 @@ import pytest
 
 from plumbline import housing
 from plumbline.operators.evaluation import score
+from plumbline.operators.linear import train_linear
 from plumbline.operators.model import LINEAR, Model, ModelError
 from plumbline.operators.preparation import Preparation, Scale
 from plumbline.operators.scoring import predict
 from plumbline.operators.trees.ensemble import feature_matrix
-from plumbline.plans.evaluation import evaluate
+from plumbline.operators.trees.forest import train_forest
+from plumbline.plans.evaluation import compare_saved_models, evaluate
 from plumbline.plans.explaining import report_importance, saved_model_permutation
 from plumbline.plans.fitting import fit_gbt
 from plumbline.plans.inputs import Split, labelled_blocks, new_blocks, saved_models
 from plumbline.plans.scoring import predict_csv, predict_saved_model
-from plumbline.plans.workflow import publish_model
+from plumbline.plans.workflow import publish_and_predict, publish_model
+from plumbline.sources import saved_models as model_table
 from plumbline.sources.model_store import load_model, load_newest, save_model, try_load_model
 from plumbline.streaming.scoring import stream_predict
 from tests.comparing import assert_same_rows
@@ -86,7 +89,11 @@ def test_scoring_names_an_absent_input(spark, small_dir):
         predict(model, new_blocks(spark, small_dir).drop("households"))
 
 
-def test_equal_dates_go_to_the_greater_id_and_a_looping_tree_is_refused(spark, small_dir, tmp_path):
+@pytest.mark.parametrize("nodes", [0, 10**6], ids=["as tables", "in memory"])
+def test_equal_dates_go_to_the_greater_id_and_a_looping_tree_is_refused(
+    spark, small_dir, tmp_path, limit_tree_nodes, nodes
+):
+    limit_tree_nodes(nodes)
     table = pq.read_table(f"{small_dir}/saved_models.parquet")
     sound = next(row for row in table.to_pylist() if row["features"])
     loop = {"feature_index": 0, "threshold": 0.0, "left_node": 0, "right_node": 0}
@@ -120,7 +127,7 @@ def test_shuffling_approaches_the_mean_over_all_shuffles(spark, small_dir):
     assert [row.importance for row in again] == pytest.approx([row.importance for row in found])
 
 
-def test_a_published_model_is_the_one_that_scoring_takes(spark, rough_dir, tmp_path):
+def test_a_published_model_is_the_one_that_scoring_takes(spark, rough_dir, tmp_path, short_boosting):
     ranking = publish_model(spark, rough_dir, str(tmp_path)).collect()
     model_id, model = saved_models(spark, str(tmp_path)).newest()
     assert [row.model_id for row in ranking if row.rank == 1] == [model_id] == [108]
@@ -129,6 +136,39 @@ def test_a_published_model_is_the_one_that_scoring_takes(spark, rough_dir, tmp_p
     assert_same_rows(found.select(expected.columns), expected.toArrow())
 
 
+@pytest.mark.parametrize("job", [compare_saved_models, saved_model_permutation, predict_saved_model])
+def test_models_too_large_to_broadcast_give_the_same_results(
+    spark, small_dir, limit_tree_nodes, monkeypatch, job
+):
+    expected = job(spark, small_dir).toArrow()
+    limit_tree_nodes(100)
+    monkeypatch.setattr(model_table, "_NODES_PER_PIECE", 5000)
+    assert saved_models(spark, small_dir).newest()[1].pieces.count() > 1
+    assert_same_rows(job(spark, small_dir), expected)
+
+
+@pytest.mark.parametrize(
+    "train", [train_linear, lambda data: train_forest(data, None, 0.5, 5, branch_rows=300)]
+)
+def test_a_saved_run_is_published_once_and_predicts_as_before(spark, rough_dir, tmp_path, train):
+    model, output = train(Split.read(spark, rough_dir).prepare()), str(tmp_path)
+    run = save_model(spark, model, f"{output}/models", 1.0, stamp="20010101_000000").folder
+    expected = predict(model, new_blocks(spark, rough_dir)).select("request_id", "prediction")
+    for _ in range(2):
+        found = publish_and_predict(spark, run, rough_dir, output)
+        assert_same_rows(found.select(expected.columns), expected.toArrow(), rtol=0, atol=1e-6)
+    entry = 108, model.family, len(model.preparation.feature_names)
+    assert found.select("model_id", "model_type", "n_features").distinct().collect() == [entry]
+    before, after = (saved_models(spark, folder).catalogue() for folder in (rough_dir, output))
+    assert after == [*before, (108, model.family, "20010101_000000")]
+
+
+def test_an_absent_run_publishes_nothing(spark, small_dir, tmp_path):
+    with pytest.raises(ModelError, match="cannot load"):
+        publish_and_predict(spark, f"{tmp_path}/absent", small_dir, str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_model_with_other_inputs_cannot_be_published(spark, small_dir):
     with pytest.raises(ModelError, match="features"):
         saved_models(spark, small_dir).new_row(MODEL)

@@ -7,12 +7,12 @@ import pandas as pd
 import pytest
 
 from plumbline import cli
-from plumbline.operators.model import BOOSTING, FOREST
+from plumbline.operators.model import BOOSTING, FOREST, LINEAR
 from plumbline.plans.evaluation import DIAGNOSTICS
 from plumbline.plans.exploration import CHARTS
 from plumbline.plans.loading_sql import LOAD_CSV
-from plumbline.plans.scoring_sql import PREDICT_CSV
-from plumbline.plans.workflow import train_end_to_end
+from plumbline.plans.scoring_sql import PREDICT_CSV, PREDICT_SAVED_MODEL
+from plumbline.plans.workflow import publish_winner_and_predict, train_end_to_end
 from plumbline.sources.model_store import load_newest
 from tests.comparing import run_sql
 
@@ -68,6 +68,23 @@ def test_the_saved_model_scores_new_files(run, medium_dir, tmp_path):
     assert both.prediction_x.corr(both.prediction_y) > 0.9
 
 
+def test_the_published_run_scores_the_typed_rows(run, medium_dir, tmp_path):
+    assert cli.main(["publish", f"{run[1]}/models", medium_dir, str(tmp_path)]) == 0
+    found = pd.read_parquet(tmp_path / "predictions").sort_values("request_id", ignore_index=True)
+    by_older_model = run_sql(f"{PREDICT_SAVED_MODEL} ORDER BY request_id", medium_dir).to_pandas()
+    assert found.request_id.equals(by_older_model.request_id)
+    assert set(found.model_type) == {run[0].best_model}
+    assert found.prediction.corr(by_older_model.prediction) > 0.85
+    assert 1.1 < found.prediction.mean() / by_older_model.prediction.mean() < 1.25
+
+
+def test_tuning_publishing_and_scoring_in_one_job(spark, small_dir):
+    grids = {LINEAR: {}, BOOSTING: {"learning_rate": [0.01], "max_depth": [1], "n_estimators": [2]}}
+    found = publish_winner_and_predict(spark, small_dir, grids=grids).toPandas()
+    assert len(found) == len(pd.read_parquet(f"{small_dir}/new_blocks.parquet"))
+    assert set(found.model_type) == {LINEAR} and found.prediction.notna().all()
+
+
 def test_predicting_before_training_fails(spark, tmp_path, caplog):
     assert cli.main(["predict", *[str(tmp_path)] * 3]) == 1
     assert "train one first" in caplog.text

@@ -7,15 +7,16 @@ global order the shingles are put in (Rong et al., 2013). The join uses that in
    so a document with too many of them has no partner. Equal sets are joined only once.
 2. Group the sets that share a prefix shingle under the first order, rarest first.
 3. Within tiles of bounded size, keep the pairs whose prefixes meet under every order, and verify
-   them unless they are connected already. Pairs never become rows; only connecting links do.
-4. A group too large for one tile is first joined block by block, which connects most copies in
-   linear time. Then whatever is outside its largest component meets all the rest.
+   them. Candidate pairs never become rows.
+4. For components, a group too large for one tile is first joined block by block, which connects
+   most copies in linear time. Then whatever is outside its largest component meets all the rest.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections import defaultdict
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -26,92 +27,143 @@ from pyspark.sql import functions as F
 
 from plumbline.llm import ngram_counts, text
 from plumbline.llm.components import connected_components
+from plumbline.llm.prefix_filter import Tile, least_overlap
 from plumbline.llm.tables import discard, salted_join, store, without_ids
 
-BLOCK_SHINGLES = 200_000
-
 # Added to a set's shingles when blocks are filled, so that small sets do not crowd one.
 _SET_OVERHEAD = 256
 # One in so many members of a large group also visits a second block, which ties blocks together.
 _VISITOR_SHARE = 8
 _SETS = "doc_id long, size long, digest binary, shared array<long>"
+_LINKS = "doc_id long, other_id long"
 
 
-def similarity_components(
-    docs: DataFrame,
-    words: int = 5,
-    threshold: float = 0.8,
-    orders: int = 3,
-    block_shingles: int = BLOCK_SHINGLES,
-    chunk_bytes: int = ngram_counts.CHUNK_BYTES,
-) -> DataFrame:
-    """Link documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
+@dataclass(frozen=True)
+class JoinRule:
+    """Documents link if their shingle sets have a Jaccard similarity of ``threshold`` or more.
 
     A document's set holds its distinct runs of ``words`` words, with A to Z in lower case, as
-    64-bit hashes. A shorter text is one shingle. A null or blank text has none and no link.
+    64-bit hashes. A shorter text is one shingle. A null or blank text has none and no link, and
+    neither does a row without an id. The other fields change the work, not the result.
+    """
+
+    words: int = 5
+    threshold: float = 0.8
+    orders: int = 3
+    block_shingles: int = 200_000
+    chunk_bytes: int = ngram_counts.CHUNK_BYTES
+
+    def __post_init__(self) -> None:
+        if not 0 < self.threshold <= 1 or min(self.words, self.orders) < 1:
+            raise ValueError("the threshold must be in (0, 1], words and orders at least 1")
 
-    One row per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that
-    links reach. Rows with the same id are in one component. A row without an id is linked with
-    nothing and has a null component.
+    @property
+    def similarity(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
+
+def similarity_components(docs: DataFrame, rule: JoinRule = JoinRule()) -> DataFrame:
+    """One row per input row: ``doc_id``, ``n_shingles`` and ``component_id``.
+
+    That is the smallest id that links reach, or null for a row without an id. Rows with the same
+    id are in one component.
     """
-    if not 0 < threshold <= 1 or min(words, orders) < 1:
-        raise ValueError("the threshold must be in (0, 1], words and orders at least 1")
-    similarity = Fraction(threshold).limit_denominator(1_000_000)
-    sets = _shingle_sets(docs, words, similarity, chunk_bytes)
-    candidates = sets.where("digest IS NOT NULL AND doc_id IS NOT NULL")
-    distinct = store(
-        candidates.groupBy("digest", "size").agg(
-            F.min("doc_id").alias("doc_id"),
-            F.count("*").alias("copies"),
-            F.first("shared").alias("shared"),
-        )
-    )
-    originals = distinct.where("copies > 1").selectExpr("digest", "copies", "doc_id AS original")
-    copies = salted_join(
-        candidates.select("doc_id", "digest"),
-        originals,
-        ["digest"],
-        weight="copies",
-        spread_by="doc_id",
-    ).select("doc_id", "original")
-
-    members = _prefix_groups(distinct, similarity)
-    blocks = _blocks(F.sum("load"), F.count("*"), block_shingles).alias("blocks")
-    groups = store(
-        members.groupBy("leader").agg(F.count("*").alias("n"), blocks).where("n > 1")
-    )
-    links = _links(_block_tiles(members, groups), distinct, similarity, orders)
-    components = connected_components(links.union(copies))
+    join = _Join(docs, rule)
+    links = join.in_tiles(_block_tiles(join.members, join.groups), Tile.connections, _LINKS)
+    components = connected_components(links.union(join.copies()))
 
-    large = groups.where("blocks > 1")
+    large = join.groups.where("blocks > 1")
     if not large.isEmpty():
-        labelled = store(_with_components(members, large, components))
-        tiles = _remaining_tiles(labelled, block_shingles)
-        links = store(_links(tiles, distinct, similarity, orders))
+        labelled = store(_with_components(join.members, large, components))
+        tiles = _remaining_tiles(labelled, rule.block_shingles)
+        links = store(join.in_tiles(tiles, Tile.connections, _LINKS))
         if not links.isEmpty():
             before, components = components, connected_components(components.union(links))
             discard(before)
         discard(labelled, links)
 
     result = store(
-        sets.join(components.hint("merge"), "doc_id", "left").select(
+        join.sets.join(components.hint("merge"), "doc_id", "left").select(
             "doc_id",
             F.col("size").alias("n_shingles"),
             F.coalesce("component_id", "doc_id").alias("component_id"),
         )
     )
-    discard(sets, distinct, members, groups, components)
+    discard(components, *join.tables)
+    return result
+
+
+def similar_pairs(docs: DataFrame, rule: JoinRule = JoinRule()) -> DataFrame:
+    """The links themselves: ``doc_id``, a larger ``other_id`` and their ``jaccard``.
+
+    Documents with equal sets are linked only with the smallest id among them, which stands for
+    them in all other links. Many different texts that are all alike still have quadratically many
+    links; `similarity_components` does not pay for those.
+    """
+    join = _Join(docs, rule)
+    members = salted_join(join.members, join.groups, ["leader"], weight="n", spread_by="doc_id")
+    block = F.pmod(F.xxhash64("doc_id"), "blocks")
+    tiles = _meetings(members.withColumn("node", F.col("doc_id")), block, F.col("blocks"))
+    links = join.in_tiles(tiles, Tile.similar_pairs, f"{_LINKS}, jaccard double")
+    copies = join.copies().withColumn("jaccard", F.lit(1.0))
+    result = store(links.union(copies).where("doc_id < other_id").distinct())
+    discard(*join.tables)
     return result
 
 
-def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, rule: JoinRule = JoinRule()) -> DataFrame:
     """The rows of ``docs`` with the smallest id of their component, and those without an id."""
-    components = similarity_components(docs, **settings)
+    components = similarity_components(docs, rule)
     later = store(components.where("doc_id != component_id").select("doc_id"))
     discard(components)
     return without_ids(docs, later)
 
 
+class _Join:
+    """Stored: all ``sets``, the ``distinct`` ones that can have a partner, and their groups."""
+
+    def __init__(self, docs: DataFrame, rule: JoinRule) -> None:
+        self.rule, self.sets = rule, _shingle_sets(docs, rule)
+        self._candidates = self.sets.where("digest IS NOT NULL AND doc_id IS NOT NULL")
+        self.distinct = store(
+            self._candidates.groupBy("digest", "size").agg(
+                F.min("doc_id").alias("doc_id"),
+                F.count("*").alias("copies"),
+                F.first("shared").alias("shared"),
+            )
+        )
+        self.members = _prefix_groups(self.distinct, rule.similarity)
+        blocks = _blocks(F.sum("load"), F.count("*"), rule.block_shingles).alias("blocks")
+        groups = self.members.groupBy("leader").agg(F.count("*").alias("n"), blocks)
+        self.groups = store(groups.where("n > 1"))
+        self.tables = self.sets, self.distinct, self.members, self.groups
+
+    def copies(self) -> DataFrame:
+        """Links from the smallest id of each repeated set to all documents that have that set."""
+        firsts = self.distinct.where("copies > 1").select("digest", "copies", "doc_id")
+        others = self._candidates.selectExpr("digest", "doc_id AS other_id")
+        joined = salted_join(others, firsts, ["digest"], weight="copies", spread_by="other_id")
+        return joined.select("doc_id", "other_id")
+
+    def in_tiles(
+        self, tiles: DataFrame, find: Callable[[Tile], Iterator[tuple]], schema: str
+    ) -> DataFrame:
+        """Bring their sets to the members of ``tiles``, and list what ``find`` finds in each."""
+        similarity, orders = self.rule.similarity, self.rule.orders
+        fields = text.arrow_schema(schema)
+
+        def join(rows: pa.Table) -> pa.Table:
+            columns = list(zip(*find(Tile(rows, similarity, orders)), strict=True))
+            return pa.table(columns or [[]] * len(fields), fields)
+
+        return (
+            tiles.select("leader", "low", "high", "block", "node", "doc_id")
+            .join(self.distinct.select("doc_id", "size", "shared").hint("merge"), "doc_id")
+            .groupBy("leader", "low", "high")
+            .applyInArrow(join, schema)
+        )
+
+
 def _distinct_shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted shingle hashes of each text, end to end, and the offsets between texts."""
     tokens, lengths = text.word_hashes(texts)
@@ -123,12 +175,13 @@ def _distinct_shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndar
     return np.concatenate(sets), text.offsets_of([len(shingles) for shingles in sets])
 
 
-def _shingle_sets(docs: DataFrame, words: int, similarity: Fraction, chunk_bytes: int) -> DataFrame:
+def _shingle_sets(docs: DataFrame, rule: JoinRule) -> DataFrame:
     """Store each document's set size and, if it can have a partner, its set.
 
     Of the set, only a ``digest`` and the shingles ``shared`` with any other document are kept,
     rarest first.
     """
+    words, similarity = rule.words, rule.similarity
 
     def describe(chunk: ngram_counts.Chunk) -> dict:
         shingles, offsets = _distinct_shingles(chunk.texts, words)
@@ -136,25 +189,20 @@ def _shingle_sets(docs: DataFrame, words: int, similarity: Fraction, chunk_bytes
         sizes = np.diff(offsets)
         n_shared = np.diff(text.offsets_of(frequencies > 1)[offsets])
         digests, shared = [None] * len(sizes), [None] * len(sizes)
-        for doc in np.flatnonzero((sizes > 0) & (n_shared >= _least_overlap(sizes, similarity))):
+        for doc in np.flatnonzero((sizes > 0) & (n_shared >= least_overlap(sizes, similarity))):
             own = slice(offsets[doc], offsets[doc + 1])
             rarest_first = np.argsort(frequencies[own], kind="stable")
             digests[doc] = xxhash.xxh3_128_digest(shingles[own].tobytes())
             shared[doc] = shingles[own][rarest_first[-n_shared[doc] :]].view(np.int64)
         return {"doc_id": chunk.doc_ids, "size": sizes, "digest": digests, "shared": shared}
 
-    chunks = ngram_counts.chunk_table([docs], chunk_bytes)
+    chunks = ngram_counts.chunk_table([docs], rule.chunk_bytes)
     counts = ngram_counts.corpus_counts(chunks, lambda texts: _distinct_shingles(texts, words)[0])
     sets = store(ngram_counts.map_with_counts(chunks, [counts], describe, _SETS))
     discard(chunks, counts)
     return sets
 
 
-def _least_overlap(size, similarity: Fraction):
-    """How many of its shingles a set of this size shares with any partner."""
-    return -(-size * similarity.numerator // similarity.denominator)
-
-
 def _prefix_groups(sets: DataFrame, similarity: Fraction) -> DataFrame:
     """Store ``(leader, doc_id, load)``, so that any two similar sets have a leader in common.
 
@@ -244,70 +292,14 @@ def _remaining_tiles(labelled: DataFrame, block_shingles: int) -> DataFrame:
     inner, outer, in_core = F.col("inner"), F.col("outer"), F.col("node") == F.col("core")
     lot = F.xxhash64("doc_id")
     block = F.when(in_core, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
-    return (
-        salted_join(labelled, groups, ["leader"], weight="n_members", spread_by="doc_id")
-        .withColumn("block", block)
-        .withColumn("other", _up_to(F.when(in_core, outer).otherwise(outer + inner)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    )
-
+    members = salted_join(labelled, groups, ["leader"], weight="n_members", spread_by="doc_id")
+    return _meetings(members, block, F.when(in_core, outer).otherwise(outer + inner))
 
-def _links(tiles: DataFrame, sets: DataFrame, similarity: Fraction, orders: int) -> DataFrame:
-    """Each node with the smallest one that verified pairs connect it to, tile by tile."""
-
-    def join(tile: pa.Table) -> pa.Table:
-        found = np.array(_join_tile(tile, similarity, orders), np.int64).reshape(-1, 2)
-        return pa.table({"one": found[:, 0], "other": found[:, 1]})
 
+def _meetings(members: DataFrame, block: Column, others: Column) -> DataFrame:
+    """Send each member to the tiles where its ``block`` meets each of the first ``others``."""
     return (
-        tiles.select("leader", "low", "high", "block", "node", "doc_id")
-        .join(sets.select("doc_id", "size", "shared").hint("merge"), "doc_id")
-        .groupBy("leader", "low", "high")
-        .applyInArrow(join, "one long, other long")
+        members.withColumn("block", block)
+        .withColumn("other", _up_to(others))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     )
-
-
-def _join_tile(tile: pa.Table, similarity: Fraction, orders: int) -> list[tuple[int, int]]:
-    """Probe each set against the earlier ones. Sets of rows are the bits of integers."""
-    nodes, blocks, sizes = (tile[name].to_pylist() for name in ("node", "block", "size"))
-    shared = [shingles.values.to_numpy().view(np.uint64) for shingles in tile["shared"]]
-    across_blocks = tile["low"][0] != tile["high"][0]
-    top, bottom = similarity.as_integer_ratio()
-    indexes = [defaultdict(int) for _ in range(orders)]
-    in_block, connected, merged_into = defaultdict(int), defaultdict(int), {}
-
-    def root(node: int) -> int:
-        while node in merged_into:
-            node = merged_into[node]
-        return node
-
-    for row, shingles in enumerate(shared):
-        own = root(nodes[row])
-        connected[own] |= 1 << row
-        in_block[blocks[row]] |= 1 << row
-        candidates = ~in_block[blocks[row]] if across_blocks else ~0
-        length = len(shingles) - _least_overlap(sizes[row], similarity) + 1
-        for order, index in enumerate(indexes):
-            sharing = 0
-            for shingle in _in_order(shingles, order)[:length].tolist():
-                sharing |= index[shingle]
-                index[shingle] |= 1 << row
-            candidates &= sharing
-
-        while candidates := candidates & ~connected[own]:
-            other = candidates.bit_length() - 1
-            candidates ^= 1 << other
-            overlap = len(np.intersect1d(shingles, shared[other], assume_unique=True))
-            if overlap * bottom >= top * (sizes[row] + sizes[other] - overlap):
-                own, larger = sorted((own, root(nodes[other])))
-                merged_into[larger] = own
-                connected[own] |= connected.pop(larger)
-    return [(node, root(node)) for node in merged_into]
-
-
-def _in_order(shingles: np.ndarray, order: int) -> np.ndarray:
-    """Order 0 is by frequency, as stored. Each other one sorts by a hash of its own."""
-    if order == 0:
-        return shingles
-    seed = np.uint64(xxhash.xxh3_64_intdigest(b"", seed=order))
-    return np.sort(ngram_counts.scrambled(shingles ^ seed))

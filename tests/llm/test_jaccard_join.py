@@ -4,26 +4,37 @@ import itertools
 import random
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from plumbline.llm import jobs, jobs_sql
-from plumbline.llm.jaccard_join import drop_near_duplicates, similarity_components
+from plumbline.llm.jaccard_join import (
+    JoinRule,
+    drop_near_duplicates,
+    similar_pairs,
+    similarity_components,
+)
+from plumbline.llm.prefix_filter import Tile
 from tests.comparing import assert_same_rows, run_sql
 from tests.llm.corpora import CLASHING, ascii_words, documents, edited, in_order, vocabulary
 
 WORDS = vocabulary(3000)
 
 
-def all_pairs(texts, words, threshold):
-    def shingles(found):
-        return {tuple(found[i : i + words]) for i in range(max(len(found) - words + 1, 1)) if found}
+def shingle_sets(texts, words):
+    return [
+        {tuple(found[i : i + words]) for i in range(max(len(found) - words + 1, 1)) if found}
+        for found in map(ascii_words, texts)
+    ]
+
 
-    sets, component = [shingles(ascii_words(text)) for text in texts], list(range(len(texts)))
-    for (a, one), (b, other) in itertools.combinations(enumerate(sets), 2):
-        if one and len(one & other) >= Fraction(str(threshold)) * len(one | other):
-            low, high = sorted((component[a], component[b]))
-            component = [low if label == high else label for label in component]
-    return [(i, len(sets[i]), component[i]) for i in range(len(texts))]
+def all_links(sets, threshold):
+    return [
+        (a, b, len(one & other) / len(one | other))
+        for (a, one), (b, other) in itertools.combinations(enumerate(sets), 2)
+        if one and len(one & other) >= Fraction(str(threshold)) * len(one | other)
+    ]
 
 
 def families(seed):
@@ -42,14 +53,38 @@ def families(seed):
 
 
 @pytest.mark.parametrize(
-    ("words", "threshold", "orders", "block_shingles"),
-    [(5, 0.8, 3, 200_000), (5, 0.8, 3, 2500), (2, 0.9, 6, 1500)],
+    "rule",
+    [JoinRule(), JoinRule(block_shingles=2500, chunk_bytes=9000), JoinRule(2, 0.9, 6, 1500)],
 )
-def test_no_link_is_lost_however_groups_are_split(spark, words, threshold, orders, block_shingles):
-    texts = families(block_shingles)
-    docs = documents(spark, enumerate(texts))
-    found = similarity_components(docs, words, threshold, orders, block_shingles, chunk_bytes=9000)
-    assert in_order(found.collect()) == all_pairs(texts, words, threshold)
+def test_no_link_is_lost_however_groups_are_split(spark, rule):
+    texts = families(rule.block_shingles)
+    sets, component = shingle_sets(texts, rule.words), list(range(len(texts)))
+    for a, b, _ in all_links(sets, rule.threshold):
+        low, high = sorted((component[a], component[b]))
+        component = [low if label == high else label for label in component]
+    found = similarity_components(documents(spark, enumerate(texts)), rule)
+    assert in_order(found.collect()) == [(i, len(own), component[i]) for i, own in enumerate(sets)]
+
+
+def test_pairs_link_all_different_sets_and_each_copy_once(spark):
+    texts = families(1)
+    sets = shingle_sets(texts, 5)
+    firsts = set(map(sets.index, sets))
+    links = all_links(sets, 0.8)
+    expected = [(a, b, j) for a, b, j in links if a in firsts and (b in firsts or j == 1)]
+    found = similar_pairs(documents(spark, enumerate(texts)), JoinRule(block_shingles=4000))
+    assert in_order(found.collect()) == expected and 300 < len(expected) < len(links)
+
+
+def test_further_orders_spare_verifications(monkeypatch):
+    chance = np.random.default_rng(0)
+    # Forty sets that start with the same shingle and have no other in common.
+    shared = [[7, *chance.integers(2**62, size=99)] for _ in range(40)]
+    one_block = dict.fromkeys(("block", "low", "high"), [0] * 40)
+    rows = pa.table({**one_block, "node": range(40), "size": [100] * 40, "shared": shared})
+    monkeypatch.setattr(Tile, "_verified", lambda *_: 1.0)
+    by_one, by_three = (list(Tile(rows, Fraction(4, 5), n).similar_pairs()) for n in (1, 3))
+    assert len(by_one) == 40 * 39 / 2 and len(by_three) < 40
 
 
 def test_the_job_agrees_with_sql(spark, medium_dir):

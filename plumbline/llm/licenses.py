@@ -7,6 +7,7 @@ piece of text meets, by an equality join, only the templates listed under its ow
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 
 from plumbline.llm.license_templates import standard_templates
 from plumbline.llm.tables import per_document
-from plumbline.sources.tables import small_table
 
 # The templates are broadcast. This admits all licence texts of the SPDX list.
 MAX_TEMPLATE_CHARS = 8 << 20
@@ -42,9 +42,11 @@ def find_licenses(
     if sum(len(wording) for _, wording in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"the templates exceed {MAX_TEMPLATE_CHARS} characters")
     ratio = threshold / (2 - threshold)
+    listed = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
     known = (
-        small_table(docs.sparkSession, templates, "license string, wording string")
-        .withColumn("words", _words(F.col("wording")))
+        docs.sparkSession.range(1, numPartitions=1)
+        .select(F.explode(listed).alias("pair"))
+        .select(F.col("pair")[0].alias("license"), _words(F.col("pair")[1]).alias("words"))
         .withColumn("wanted", _bigrams(F.col("words")))
         .where(F.size("wanted") > 0)
         .select(

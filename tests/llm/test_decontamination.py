@@ -46,7 +46,8 @@ def test_the_filter_loses_no_match(spark, letters, rule, block_chars):
     passages = [noise(chance.randint(rule.min_chars, rule.passage_chars)) for _ in range(12)]
     texts = []
     for passage in passages * 8:
-        changed = "".join(edited(passage, chance.randrange(3 * rule.budget(len(passage))), chance, letters))
+        edits = chance.randrange(3 * rule.budget(len(passage)))
+        changed = "".join(edited(passage, edits, chance, letters))
         texts.append(noise(chance.choice([0, 90])) + changed + noise(chance.choice([0, 40])))
     expected = [
         (doc_id, item_id, edits)
@@ -64,10 +65,12 @@ def test_the_filter_loses_no_match(spark, letters, rule, block_chars):
 
 
 def test_the_job_flags_the_documents_that_quote_an_item(spark, medium_dir):
-    docs, benchmark = (pd.read_parquet(f"{medium_dir}/{n}.parquet") for n in ("documents", "benchmark"))
+    docs = pd.read_parquet(f"{medium_dir}/documents.parquet")
+    benchmark = pd.read_parquet(f"{medium_dir}/benchmark.parquet")
     quoting = docs.doc_id[docs.text.str.contains("|".join(map(re.escape, benchmark.text)))]
     found = jobs.benchmark_leaks(spark, medium_dir).toPandas()
-    assert len(found) == len(docs) and set(found.doc_id[found.contaminated]) == set(quoting) != set()
+    assert len(found) == len(docs)
+    assert set(found.doc_id[found.contaminated]) == set(quoting) != set()
 
 
 def test_a_match_is_located_in_the_original_text(spark):
@@ -80,8 +83,8 @@ def test_a_match_is_located_in_the_original_text(spark):
 
 def test_odd_rows(spark):
     essay = " ".join(vocabulary(300))
-    wanted = [(1, QUESTION), (1, QUESTION), (2, QUESTION), (3, None), (4, ""), (5, "Yes"), (6, essay)]
-    benchmark = items(spark, [*wanted, (None, "z" * 60)])
+    wanted = [(1, QUESTION), (1, QUESTION), (2, QUESTION), (3, None), (4, ""), (5, "Yes")]
+    benchmark = items(spark, [*wanted, (6, essay), (None, "z" * 60)])
     rows = [(1, None), (2, ""), (3, "Yes"), (4, QUESTION[:45]), (5, QUESTION[45:])]
     leaking = [(6, "filler " * 300_000 + QUESTION), (7, essay[700:900]), (7, essay[700:900])]
     leaking += [(None, QUESTION), (8, "z" * 30_000)]

@@ -5,6 +5,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from plumbline.llm import jobs, jobs_sql
+from plumbline.llm.__main__ import main
 from plumbline.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tests.comparing import assert_same_rows, run_sql
 from tests.llm.corpora import CLASHING, documents, in_order
@@ -18,7 +19,14 @@ ODD = [
 
 
 def test_the_job_agrees_with_sql(spark, medium_dir):
-    assert_same_rows(jobs.exact_copies(spark, medium_dir), run_sql(jobs_sql.EXACT_COPIES, medium_dir))
+    expected = run_sql(jobs_sql.EXACT_COPIES, medium_dir)
+    assert_same_rows(jobs.exact_copies(spark, medium_dir), expected)
+
+
+def test_the_job_runs_from_the_command_line(spark, small_dir, tmp_path):
+    main(["exact_copies", small_dir, str(tmp_path)])
+    stored = spark.read.parquet(f"{tmp_path}/results/exact_copies")
+    assert_same_rows(stored, run_sql(jobs_sql.EXACT_COPIES, small_dir))
 
 
 def test_odd_rows(spark):

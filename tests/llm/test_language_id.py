@@ -28,7 +28,8 @@ def profiles(spark):
 
 def identified(spark, profiles, texts, **settings):
     found = identify(spark, profiles, F.col("text"), **settings)
-    return [row[1] for row in sorted(documents(spark, enumerate(texts)).select("doc_id", found).collect())]
+    docs = documents(spark, enumerate(texts))
+    return [result for _, result in sorted(docs.select("doc_id", found).collect())]
 
 
 def test_held_out_accuracy(spark, medium_dir):

@@ -26,7 +26,7 @@ def without_repeats(texts, rule):
             for end in range(first + 1, len(own) + 1):
                 run = tuple(words[first:end])
                 size = sum(map(len, run))
-                if size >= rule.enough_words or size >= rule.min_words and len(run) >= rule.sentences:
+                if size >= (rule.min_words if len(run) >= rule.sentences else rule.enough_words):
                     covered.update(range(first, end) if run in seen else ())
                     seen.add(run)
         yield "".join(sentence for place, sentence in enumerate(own) if place not in covered)

@@ -38,14 +38,16 @@ def test_viterbi_finds_the_cheapest_of_all_cuts(name, costs):
     inner = range(1, len(name))
     cuts = (found for n in range(len(name)) for found in itertools.combinations(inner, n))
     splits = ([name[a:b] for a, b in itertools.pairwise([0, *cut, len(name)])] for cut in cuts)
-    known = [(i, len(w), c) for w, c in costs.items() for i in range(len(name)) if name[i:].startswith(w)]
+    places = itertools.product(range(len(name)), costs)
+    known = [(at, len(word), costs[word]) for at, word in places if name.startswith(word, at)]
     found = viterbi(name, known, 3)
     assert "".join(found) == name and cost(found) == pytest.approx(min(map(cost, splits)))
 
 
 def test_the_model_learns_words_that_go_with_listed_ones(spark):
-    hosts = ["bestonlinecasino", "casinobonus", "casinospins", "bonusspinscasino", "spinsbonus-casino"]
-    hosts += ["spinsbonus", "gardentools", "dailynews", "bestgardenguide", "dailyroads", "xq7"]
+    hosts = ["bestonlinecasino", "casinobonus", "casinospins", "bonusspinscasino"]
+    hosts += ["spinsbonus-casino", "spinsbonus", "gardentools", "dailynews", "bestgardenguide"]
+    hosts += ["dailyroads", "xq7"]
     urls = [f"http://{host}.example.com/" for host in hosts]
     urls += [f"http://dailynews.example.com/{page}" for page in range(200)]
     urls.append("http://example.com/online%20casino/bonus")
@@ -58,7 +60,8 @@ def test_the_model_learns_words_that_go_with_listed_ones(spark):
     good = Counter(itertools.chain(*examples[5:]))
 
     def chance(counts, word):
-        return (counts[word] + 10 * (bad + good)[word] / (bad + good).total()) / (counts.total() + 10)
+        overall = (bad + good)[word] / (bad + good).total()
+        return (counts[word] + 10 * overall) / (counts.total() + 10)
 
     for row in found:
         evidence = sum(math.log(chance(bad, word) / chance(good, word)) for word in row.words)

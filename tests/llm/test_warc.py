@@ -64,7 +64,8 @@ def test_damage_is_reported_and_costs_no_other_record(damaged, error):
 def test_a_record_as_other_tools_write_it():
     block, digest = b"HTTP/1.0 200 OK\nServer: x\n\nbody", hashlib.sha256(b"body").hexdigest()
     head = (
-        "WARC/1.0\r\nwarc-type: response\r\nContent-Type: application/http;\r\n msgtype=response\r\n"
+        "WARC/1.0\r\nwarc-type: response\r\n"
+        "Content-Type: application/http;\r\n msgtype=response\r\n"
         f"WARC-Payload-Digest: SHA-256:{digest}\r\ncontent-length:{len(block)}\r\n\r\n"
     )
     (record,) = read_records(io.BytesIO(gzip.compress(head.encode() + block + b"\r\n\r\n")))

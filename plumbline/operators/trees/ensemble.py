@@ -125,6 +125,7 @@ class Trees:
 
     def graft(self, branches: Mapping[int, Trees]) -> Trees:
         """These trees with each named leaf continued by a tree, whose values add to the leaf's."""
+        branches = {leaf: branch for leaf, branch in branches.items() if len(branch) > 1}
         whole, leaves = Trees.join([self, *branches.values()]), list(branches)
         whole.value[len(self) :] += self.value[leaves].repeat(list(map(len, branches.values())))
         arrays = whole.feature, whole.threshold, whole.children, whole.value

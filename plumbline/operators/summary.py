@@ -72,6 +72,10 @@ class Summary:
         return cls(n, mean, squares / n, lo, hi)
 
 
+# Each column's occupied buckets in rising order.
+Buckets = Mapping[str, list[Summary]]
+
+
 def summarize(rows: DataFrame, columns: Sequence[str]) -> dict[str, Summary]:
     """Count, mean, variance and range of each column, in one scan."""
     parts = _bucket_summaries(rows, list(map(sql.finite, columns)), F.lit(0.0))
@@ -86,7 +90,7 @@ def value_buckets(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[Sum
 
 def quantiles(
     rows: DataFrame,
-    buckets: Mapping[str, list[Summary]],
+    buckets: Buckets,
     probabilities: Sequence[float],
     rank_error: float = 0.0,
 ) -> dict[str, list[float | None]]:
@@ -117,7 +121,7 @@ def quantiles(
 
 def _select_ranks(
     rows: DataFrame,
-    buckets: Mapping[str, list[Summary]],
+    buckets: Buckets,
     ranks: Mapping[str, set[int]],
     slack: Mapping[str, int],
 ) -> dict[tuple[str, int], float]:

@@ -13,7 +13,7 @@ from plumbline.functions.numbers import finite
 from plumbline.operators import boxes, density, histograms, profile, relations
 from plumbline.operators.cleaning import null_missing_numbers
 from plumbline.operators.split import sample_by_key
-from plumbline.operators.summary import RANK_ERROR, summarize
+from plumbline.operators.summary import RANK_ERROR, Buckets, summarize, value_buckets
 from plumbline.operators.training_set import DEFAULT_SEED
 from plumbline.plans.inputs import labelled_blocks, new_blocks
 from plumbline.session import in_parallel, output_folder
@@ -39,8 +39,8 @@ def write_charts(rows: DataFrame, charts: Mapping[str, Chart], output_dir: str)
     return in_parallel(rows.sparkSession, *(partial(write, name) for name in charts))
 
 
-def _distributions(blocks: DataFrame) -> DataFrame:
-    return histograms.histograms(blocks, housing.NUMERIC_COLUMNS)
+def _distributions(blocks: DataFrame, buckets: Buckets | None = None) -> DataFrame:
+    return histograms.histograms(blocks, housing.NUMERIC_COLUMNS, buckets=buckets)
 
 
 def _map(blocks: DataFrame) -> DataFrame:
@@ -61,22 +61,28 @@ def _income_line(blocks: DataFrame) -> DataFrame:
     return relations.trend_lines(blocks, housing.INCOME, housing.LABEL)
 
 
-def _label_distribution(blocks: DataFrame) -> DataFrame:
-    return histograms.histogram_with_curve(blocks, housing.LABEL)
+def _label_distribution(blocks: DataFrame, buckets: Buckets | None = None) -> DataFrame:
+    return histograms.histogram_with_curve(blocks, housing.LABEL, buckets)
 
 
-def _proximity_boxes(blocks: DataFrame, exact: bool = True) -> DataFrame:
-    return boxes.box_statistics(blocks, housing.PROXIMITY, housing.LABEL, exact)
+def _proximity_boxes(
+    blocks: DataFrame, exact: bool = True, buckets: Buckets | None = None
+) -> DataFrame:
+    return boxes.box_statistics(blocks, housing.PROXIMITY, housing.LABEL, exact, buckets)
 
 
-CHARTS: dict[str, Chart] = {
-    "numeric_distributions": _distributions,
-    "geographic_prices": _map,
-    "correlation_matrix": _correlations,
-    "income_vs_price": _income_line,
-    "target_distribution": _label_distribution,
-    "ocean_proximity_boxplot": _proximity_boxes,
-}
+def write_exploration_charts(blocks: DataFrame, output_dir: str) -> dict[str, DataFrame]:
+    """Write the tables of the six charts. One scan gives three of them their value ranges."""
+    buckets = value_buckets(blocks, housing.NUMERIC_COLUMNS)
+    charts = {
+        "numeric_distributions": partial(_distributions, buckets=buckets),
+        "geographic_prices": _map,
+        "correlation_matrix": _correlations,
+        "income_vs_price": _income_line,
+        "target_distribution": partial(_label_distribution, buckets=buckets),
+        "ocean_proximity_boxplot": partial(_proximity_boxes, buckets=buckets),
+    }
+    return dict(zip(charts, write_charts(blocks, charts, output_dir)))
 
 
 def explore_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -87,10 +93,10 @@ def explore_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 def chart_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the tables behind all six charts, and count what was written."""
     blocks = labelled_blocks(spark, data_dir)
-    tables = write_charts(blocks, CHARTS, output_folder(spark, output_dir))
-    counts = [table.selectExpr("count(*)", "coalesce(sum(n), 0)") for table in tables]
+    tables = write_exploration_charts(blocks, output_folder(spark, output_dir))
+    counts = [table.selectExpr("count(*)", "coalesce(sum(n), 0)") for table in tables.values()]
     totals = in_parallel(spark, *(count.first for count in counts))
-    records = [(name, *total) for name, total in zip(CHARTS, totals)]
+    records = [(name, *total) for name, total in zip(tables, totals)]
     return small_table(spark, records, "chart string, n_rows bigint, total_n bigint")
 
 

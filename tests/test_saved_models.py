@@ -127,7 +127,7 @@ def test_shuffling_approaches_the_mean_over_all_shuffles(spark, small_dir):
     assert [row.importance for row in again] == pytest.approx([row.importance for row in found])
 
 
-def test_a_published_model_is_the_one_that_scoring_takes(spark, rough_dir, tmp_path, short_boosting):
+def test_scoring_takes_the_published_model(spark, rough_dir, tmp_path, short_boosting):
     ranking = publish_model(spark, rough_dir, str(tmp_path)).collect()
     model_id, model = saved_models(spark, str(tmp_path)).newest()
     assert [row.model_id for row in ranking if row.rank == 1] == [model_id] == [108]
@@ -136,7 +136,9 @@ def test_a_published_model_is_the_one_that_scoring_takes(spark, rough_dir, tmp_p
     assert_same_rows(found.select(expected.columns), expected.toArrow())
 
 
-@pytest.mark.parametrize("job", [compare_saved_models, saved_model_permutation, predict_saved_model])
+@pytest.mark.parametrize(
+    "job", [compare_saved_models, saved_model_permutation, predict_saved_model]
+)
 def test_models_too_large_to_broadcast_give_the_same_results(
     spark, small_dir, limit_tree_nodes, monkeypatch, job
 ):

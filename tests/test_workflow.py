@@ -9,13 +9,17 @@ import pytest
 from plumbline import cli
 from plumbline.operators.model import BOOSTING, FOREST, LINEAR
 from plumbline.plans.evaluation import DIAGNOSTICS
-from plumbline.plans.exploration import CHARTS
 from plumbline.plans.loading_sql import LOAD_CSV
 from plumbline.plans.scoring_sql import PREDICT_CSV, PREDICT_SAVED_MODEL
 from plumbline.plans.workflow import publish_winner_and_predict, train_end_to_end
 from plumbline.sources.model_store import load_newest
 from tests.comparing import run_sql
 
+CHARTS = (
+    *("numeric_distributions", "geographic_prices", "correlation_matrix"),
+    *("income_vs_price", "target_distribution", "ocean_proximity_boxplot"),
+)
+
 
 def write_files(table: str, folder: Path) -> str:
     folder.mkdir()

@@ -29,9 +29,6 @@ from plumbline.operators.trees.splits import add_to_histograms, from_histograms
 # Passes subtract the newest trees on the fly; after this many, the stored errors catch up.
 _TREES_PER_REWRITE = 10
 
-# For each fit, its trees that the stored errors do not reflect yet.
-_Pending = Sequence[Sequence[Trees]]
-
 
 class Fit(NamedTuple):
     """One model to boost, on all train rows but those of the fold ``held_out``."""
@@ -72,6 +69,21 @@ class Boosted:
         )
 
 
+class _Pending(NamedTuple):
+    """The trees that the stored errors do not reflect yet: one per fit, stage after stage."""
+
+    trees: Trees | None = None
+
+    def extended(self, stage: Trees) -> _Pending:
+        return _Pending(stage if self.trees is None else Trees.join([self.trees, stage]))
+
+    def steps(self, bins: np.ndarray, fit: int, n_fits: int) -> np.ndarray:
+        """What each of a fit's trees adds to the prediction of each row."""
+        if self.trees is None:
+            return np.zeros((0, bins.shape[1]))
+        return self.trees.value.take(self.trees.all_leaves(bins, self.trees.roots[fit::n_fits]))
+
+
 def train_boosting(
     data: TrainingSet, learning_rate: float, max_depth: int, n_estimators: int
 ) -> Model:
@@ -98,18 +110,17 @@ def boost(
         results = [Boosted(f, data.preparation, data.labels.mean + s) for f, s in zip(fits, starts)]
 
         for numbers in batched(range(1, n_estimators + 1), _TREES_PER_REWRITE):
-            pending = [[] for _ in fits]
+            pending = _Pending()
             for _ in numbers:
                 growth = _grow_next_trees(table, binning, fits, pending)
                 rates = np.take([fit.learning_rate for fit in fits], growth.of_nodes("tree"))
-                trees = growth.each_tree(rates * growth.means())
-                gains = growth.gains(binning.n_features)
-                for result, own, tree, gain in zip(results, pending, trees, gains):
-                    own.append(tree)
+                steps, gains = rates * growth.means(), growth.gains(binning.n_features)
+                pending = pending.extended(growth.trees(steps))
+                for result, tree, gain in zip(results, growth.each_tree(steps), gains):
                     result.trees.append(binning.restore(tree))
                     result.gains.append(gain)
-            for result, by_tree in zip(results, _squared_errors(table, fits, pending)):
-                result.errors.extend(by_tree)
+            for result, sums in zip(results, _squared_errors(table, fits, pending, len(numbers))):
+                result.errors.extend(sums)
             if numbers[-1] < n_estimators:
                 table.replace(_caught_up(table.rows, pending))
     return dict(zip(fits, results))
@@ -153,50 +164,42 @@ def _histograms(
     def add(batch: pa.RecordBatch, sums: np.ndarray) -> None:
         bins, folds, stored = bin_matrix(batch), batch["fold"].to_numpy(), _stored_errors(batch)
         for fit in np.unique(nodes["tree"]):
-            slots = slot_of.take(trees.leaves(bins, fit))
+            (slots,) = slot_of.take(trees.all_leaves(bins, trees.roots[[fit]]))
             rows = np.flatnonzero((slots >= 0) & (folds != fits[fit].held_out))
             own = bins.take(rows, axis=1)
-            *_, errors = _errors_by_tree(stored[fit].take(rows), own, pending[fit])
+            errors = stored[fit][rows] - pending.steps(own, fit, len(fits)).sum(axis=0)
             add_to_histograms(sums, slots.take(rows), own, np.ones(len(rows)), errors)
 
     return table.summed((len(nodes), *binning.ends.shape), add)
 
 
-def _squared_errors(table: PassTable, fits: Sequence[Fit], pending: _Pending) -> np.ndarray:
+def _squared_errors(
+    table: PassTable, fits: Sequence[Fit], pending: _Pending, n_stages: int
+) -> np.ndarray:
     """By fit, pending tree and side: the rows that the fit learns from, then the others."""
 
     def add(batch: pa.RecordBatch, sums: np.ndarray) -> None:
         bins, folds = bin_matrix(batch), batch["fold"].to_numpy()
         for fit, stored in enumerate(_stored_errors(batch)):
-            _, *after = _errors_by_tree(stored, bins, pending[fit])
+            squares = np.square(stored - pending.steps(bins, fit, len(fits)).cumsum(axis=0))
             held_out = folds == fits[fit].held_out
-            sums[:, fit] += [np.square(after)[:, side].sum(1) for side in (~held_out, held_out)]
+            sums[:, fit] += [squares.sum(axis=1, where=side) for side in (~held_out, held_out)]
 
-    return table.summed((len(fits), len(pending[0])), add).transpose(1, 2, 0)
+    return table.summed((len(fits), n_stages), add).transpose(1, 2, 0)
 
 
 def _caught_up(rows: DataFrame, pending: _Pending) -> DataFrame:
     def subtract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bins, errors = bin_matrix(batch), np.empty((len(batch), len(pending)))
-            for fit, stored in enumerate(_stored_errors(batch)):
-                *_, errors[:, fit] = _errors_by_tree(stored, bins, pending[fit])
-            offsets = np.arange(0, errors.size + 1, len(pending))
-            lists = pa.ListArray.from_arrays(offsets, errors.ravel())
+            bins, stored = bin_matrix(batch), _stored_errors(batch)
+            n_fits = len(stored)
+            errors = stored - [pending.steps(bins, fit, n_fits).sum(0) for fit in range(n_fits)]
+            lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * n_fits, errors.T.ravel())
             yield batch.drop_columns("errors").append_column("errors", lists)
 
     return rows.mapInArrow(subtract, rows.schema)
 
 
 def _stored_errors(batch: pa.RecordBatch) -> np.ndarray:
+    """``errors[fit, row]``."""
     return batch["errors"].flatten().to_numpy().reshape(len(batch), -1).T
-
-
-def _errors_by_tree(
-    errors: np.ndarray, bins: np.ndarray, trees: Sequence[Trees]
-) -> Iterator[np.ndarray]:
-    """The errors of some rows as given, and then after each tree."""
-    yield errors
-    for tree in trees:
-        errors = errors - tree.value.take(tree.leaves(bins, 0))
-        yield errors

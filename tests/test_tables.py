@@ -86,3 +86,11 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_only_the_newest_versions_of_a_run_are_kept(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path), "id bigint").commit(spark.range(1))
+    table = VersionedTable(spark, str(tmp_path), "id bigint", keep_versions=2)
+    for rows in range(2, 6):
+        table.commit(spark.range(rows))
+    assert list(table.versions()) == [0, 3, 4] and table.read().count() == 5

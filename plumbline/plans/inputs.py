@@ -14,6 +14,7 @@ from plumbline.operators.cleaning import keep_labelled
 from plumbline.operators.preparation import Preparation, Ratio, fit_preparation
 from plumbline.operators.split import split_by_strata
 from plumbline.operators.training_set import DEFAULT_SEED, TrainingSet
+from plumbline.session import checkpoint
 from plumbline.sources.saved_models import SavedModels
 from plumbline.sources.tables import read_table
 
@@ -84,6 +85,10 @@ class Split:
     def prepare(
         self, inputs: Sequence[str] = housing.INPUTS, ratios: Sequence[Ratio] = housing.RATIOS
     ) -> TrainingSet:
-        """The train side with its fitted preparation and folds, ready for any model."""
+        """The train side with its fitted preparation and folds, ready for any model.
+
+        Its few needed columns are stored, so that later scans do not compute the split again.
+        """
         label, key = housing.LABEL, housing.KEY
-        return TrainingSet.prepare(self.train, label, inputs, ratios, key, self.seed)
+        train = checkpoint(self.train.select(key, label, *inputs))
+        return TrainingSet.prepare(train, label, inputs, ratios, key, self.seed)

@@ -23,8 +23,11 @@ from plumbline.sources import files
 # A hash of the key, the label less its mean, and one byte per feature.
 BINNED = "key long, fold int, label double, bins binary"
 
+# Partial sums of up to 48 MB are fetched as they are: a shuffle would only slow so small a pass.
+MAX_UNMERGED_CELLS = 2_000_000
+
 # With fewer pairs of row and tree than this, a task takes longer to start than to run.
-_LEAST_WORK_PER_TASK = 65_536
+_LEAST_WORK_PER_TASK = 32_768
 _CELLS = StructType(
     [StructField("cell", LongType()), *(StructField(name, DoubleType()) for name in "ab")]
 )
@@ -116,10 +119,11 @@ class PassTable:
             yield pa.record_batch([cells, *sums.take(cells, axis=1)], _CELLS.names)
 
         partial = self.rows.mapInArrow(partial_sums, _CELLS)
-        cells, *totals = partial.groupBy("cell").sum("a", "b").toArrow().columns
-        sums = np.zeros((2, math.prod(shape)))
-        sums[:, cells.to_numpy()] = [total.to_numpy() for total in totals]
-        return sums.reshape(2, *shape)
+        if self.tasks * math.prod(shape) > MAX_UNMERGED_CELLS:
+            partial = partial.groupBy("cell").sum("a", "b")
+        cells, *totals = (values.to_numpy() for values in partial.toArrow().columns)
+        sums = [np.bincount(cells, total, math.prod(shape)) for total in totals]
+        return np.array(sums, np.float64).reshape(2, *shape)
 
     def close(self) -> None:
         if self._folder:

@@ -66,7 +66,11 @@ def wide(spark):
     return frame, training_set(spark, frame)
 
 
-def test_boosting_equals_the_greedy_algorithm(wide):
+@pytest.mark.parametrize("merged", [False, True], ids=["default", "merged by a shuffle"])
+def test_boosting_equals_the_greedy_algorithm(wide, monkeypatch, merged):
+    if merged:
+        monkeypatch.setattr(binned_rows, "MAX_UNMERGED_CELLS", 0)
+        monkeypatch.setattr(binned_rows, "_LEAST_WORK_PER_TASK", 1000)
     frame, data = wide
     x, y = frame.drop(columns="y").to_numpy(), frame.y.to_numpy()
     expected = np.full(len(y), y.mean())
@@ -155,6 +159,7 @@ def test_bootstrap_samples_and_feature_draws_look_random():
 
 def test_a_forest_is_the_same_wherever_its_nodes_are_grown(curved, deep_forest, monkeypatch):
     monkeypatch.setattr(crowns, "MAX_CELLS", 1500)
+    monkeypatch.setattr(binned_rows, "MAX_UNMERGED_CELLS", 0)
     monkeypatch.setattr(binned_rows, "_LEAST_WORK_PER_TASK", 1)
     elsewhere = replace(curved, rows=curved.rows.repartition(7))
     other = forest.train_forest(elsewhere, None, 0.5, 6, branch_rows=1000)

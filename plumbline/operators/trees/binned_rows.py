@@ -28,6 +28,12 @@ MAX_UNMERGED_CELLS = 2_000_000
 
 # With fewer pairs of row and tree than this, a task takes longer to start than to run.
 _LEAST_WORK_PER_TASK = 32_768
+# A block may hold megabytes, so neither writers nor readers may gather thousands of them.
+_BLOCK_WRITING = {"parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
+_BLOCK_READING = {
+    "spark.sql.parquet.columnarReaderBatchSize": 1,
+    "spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20,
+}
 _CELLS = StructType(
     [StructField("cell", LongType()), *(StructField(name, DoubleType()) for name in "ab")]
 )
@@ -44,13 +50,13 @@ class Rows(NamedTuple):
     @classmethod
     def of(cls, batch: pa.RecordBatch) -> Rows:
         keys, folds, labels = (batch[name].to_numpy() for name in ("key", "fold", "label"))
-        return cls(keys.view(np.uint64), folds, labels, bin_matrix(batch))
+        return cls(keys.view(np.uint64), folds, labels, _bin_matrix(batch))
 
     def take(self, places: np.ndarray) -> Rows:
         return Rows(*(values.take(places, axis=-1) for values in self))
 
 
-def bin_matrix(batch: pa.RecordBatch) -> np.ndarray:
+def _bin_matrix(batch: pa.RecordBatch) -> np.ndarray:
     """The column ``bins`` of a batch with rows, as ``bins[feature, row]``."""
     width = len(batch["bins"][0].as_py())
     packed = batch["bins"].cast(pa.binary(width))
@@ -93,12 +99,18 @@ class PassTable:
         too_few = rows.rdd.getNumPartitions() < self.tasks
         self.replace(rows.repartition(self.tasks) if too_few else rows)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Store ``rows``, which may derive from the present ones, in their place."""
+    def replace(self, rows: DataFrame, blocks: bool = False) -> None:
+        """Store ``rows``, which may derive from the present ones, in their place.
+
+        With ``blocks``, each of them holds many train rows.
+        """
         folder = new_folder(rows.sparkSession, "trees")
-        rows.write.parquet(folder)
+        rows.write.options(**(_BLOCK_WRITING if blocks else {})).parquet(folder)
         self.close()
         self._folder = folder
+        if blocks:
+            for setting, value in _BLOCK_READING.items():
+                self._session.conf.set(setting, value)
         self._cached = self._session.read.schema(rows.schema).parquet(folder).persist()
         self.rows = self._cached.coalesce(self.tasks)
 

@@ -3,13 +3,16 @@
 One pass sums the histograms of one level for all fits at once, so a whole tuning grid takes no
 more passes than its deepest fit. Rows never move. Of two siblings only the lighter is summed; the
 other is their parent less that one.
+
+A pass does little with each row, so handing rows to Python one by one would cost more than the
+sums. The rows of each batch are therefore stacked once, into one row of arrays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import batched
+from itertools import batched, product
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 from plumbline.operators.model import BOOSTING, Model
 from plumbline.operators.preparation import Preparation
 from plumbline.operators.training_set import NO_FOLD, TrainingSet
-from plumbline.operators.trees.binned_rows import PassTable, bin_matrix, binned
+from plumbline.operators.trees.binned_rows import PassTable, Rows, binned
 from plumbline.operators.trees.binning import MAX_BINS, Binning
 from plumbline.operators.trees.ensemble import Trees
 from plumbline.operators.trees.growth import NODE, Growth
@@ -28,6 +31,7 @@ from plumbline.operators.trees.splits import add_to_histograms, from_histograms
 
 # Passes subtract the newest trees on the fly; after this many, the stored errors catch up.
 _TREES_PER_REWRITE = 10
+_BLOCKS = "folds array<int>, bins binary, errors array<double>"
 
 
 class Fit(NamedTuple):
@@ -69,6 +73,27 @@ class Boosted:
         )
 
 
+class _Block(NamedTuple):
+    """Stacked train rows: ``folds[row]``, ``bins[feature, row]`` and ``errors[fit, row]``."""
+
+    folds: np.ndarray
+    bins: np.ndarray
+    errors: np.ndarray
+
+    @classmethod
+    def each(cls, batch: pa.RecordBatch) -> Iterator[_Block]:
+        for folds, bins, errors in zip(*batch.columns, strict=True):
+            flat = np.frombuffer(bins.as_buffer(), np.uint8), errors.values.to_numpy()
+            yield cls(folds.values.to_numpy(), *(values.reshape(-1, len(folds)) for values in flat))
+
+    def as_row(self) -> pa.RecordBatch:
+        folds, errors = (
+            pa.ListArray.from_arrays([0, values.size], values.ravel())
+            for values in (self.folds, self.errors)
+        )
+        return pa.record_batch([folds, pa.array([self.bins.tobytes()]), errors], self._fields)
+
+
 class _Pending(NamedTuple):
     """The trees that the stored errors do not reflect yet: one per fit, stage after stage."""
 
@@ -105,8 +130,7 @@ def boost(
     with PassTable(binned(data, binning), data.labels.n * len(fits)) as table:
         means = (F.expr(f"avg(label) FILTER (WHERE fold != {fit.held_out})") for fit in fits)
         starts = [mean or 0.0 for mean in table.rows.agg(*means).first()]
-        errors = F.array(*(F.col("label") - start for start in starts))
-        table.replace(table.rows.select("fold", "bins", errors.alias("errors")))
+        table.replace(_stacked(table.rows, starts), blocks=True)
         results = [Boosted(f, data.preparation, data.labels.mean + s) for f, s in zip(fits, starts)]
 
         for numbers in batched(range(1, n_estimators + 1), _TREES_PER_REWRITE):
@@ -122,7 +146,7 @@ def boost(
             for result, sums in zip(results, _squared_errors(table, fits, pending, len(numbers))):
                 result.errors.extend(sums)
             if numbers[-1] < n_estimators:
-                table.replace(_caught_up(table.rows, pending))
+                table.replace(_caught_up(table.rows, pending), blocks=True)
     return dict(zip(fits, results))
 
 
@@ -162,8 +186,7 @@ def _histograms(
     slot_of[nodes["number"]] = np.arange(len(nodes))
 
     def add(batch: pa.RecordBatch, sums: np.ndarray) -> None:
-        bins, folds, stored = bin_matrix(batch), batch["fold"].to_numpy(), _stored_errors(batch)
-        for fit in np.unique(nodes["tree"]):
+        for (folds, bins, stored), fit in product(_Block.each(batch), np.unique(nodes["tree"])):
             (slots,) = slot_of.take(trees.all_leaves(bins, trees.roots[[fit]]))
             rows = np.flatnonzero((slots >= 0) & (folds != fits[fit].held_out))
             own = bins.take(rows, axis=1)
@@ -179,27 +202,30 @@ def _squared_errors(
     """By fit, pending tree and side: the rows that the fit learns from, then the others."""
 
     def add(batch: pa.RecordBatch, sums: np.ndarray) -> None:
-        bins, folds = bin_matrix(batch), batch["fold"].to_numpy()
-        for fit, stored in enumerate(_stored_errors(batch)):
-            squares = np.square(stored - pending.steps(bins, fit, len(fits)).cumsum(axis=0))
+        for (folds, bins, stored), fit in product(_Block.each(batch), range(len(fits))):
+            squares = np.square(stored[fit] - pending.steps(bins, fit, len(fits)).cumsum(axis=0))
             held_out = folds == fits[fit].held_out
             sums[:, fit] += [squares.sum(axis=1, where=side) for side in (~held_out, held_out)]
 
     return table.summed((len(fits), n_stages), add).transpose(1, 2, 0)
 
 
-def _caught_up(rows: DataFrame, pending: _Pending) -> DataFrame:
-    def subtract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bins, stored = bin_matrix(batch), _stored_errors(batch)
-            n_fits = len(stored)
-            errors = stored - [pending.steps(bins, fit, n_fits).sum(0) for fit in range(n_fits)]
-            lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * n_fits, errors.T.ravel())
-            yield batch.drop_columns("errors").append_column("errors", lists)
+def _stacked(rows: DataFrame, starts: Sequence[float]) -> DataFrame:
+    """Binned rows as blocks, with the errors of each fit's starting prediction."""
+
+    def stack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, folds, labels, bins in map(Rows.of, batches):
+            yield _Block(folds, bins, labels - np.array(starts)[:, None]).as_row()
 
-    return rows.mapInArrow(subtract, rows.schema)
+    return rows.mapInArrow(stack, _BLOCKS)
 
 
-def _stored_errors(batch: pa.RecordBatch) -> np.ndarray:
-    """``errors[fit, row]``."""
-    return batch["errors"].flatten().to_numpy().reshape(len(batch), -1).T
+def _caught_up(blocks: DataFrame, pending: _Pending) -> DataFrame:
+    def subtract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for folds, bins, stored in _Block.each(batch):
+                n_fits = len(stored)
+                steps = [pending.steps(bins, fit, n_fits).sum(axis=0) for fit in range(n_fits)]
+                yield _Block(folds, bins, stored - steps).as_row()
+
+    return blocks.mapInArrow(subtract, _BLOCKS)

@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.llm import text
 from plumbline.llm.tables import discard, salted_join, store
 
+# More words than this without an end are run-on text, such as a table or a transcript.
+LONGEST_SENTENCE = 50
+
 # A sentence ends with its line, with a full-width stop, or with . ! or ? and any closing quotes
 # or brackets before white space. The white space after it belongs to it.
 _SENTENCE_END = re.compile(r"""([.!?\n。！？](?:(?<![.!?])|["'”’)\]]*\s)\s*)""")
+_WORD = re.compile(r"\S+\s*")
+_NEIGHBOURS = 2
 _CLEANED = (
     "doc_id long, text string, n_sentences int, removed_sentences int, removed_chars long, "
     "removed array<struct<start long, end long>>"
@@ -63,10 +70,17 @@ class SpanRule:
 
 
 def split_sentences(content: str) -> list[str]:
-    """The sentences of a text. Joined, they give it back but for white space at its start."""
+    """The sentences of a text. Joined, they give it back but for white space at its start.
+
+    In run-on text, short phrases count as sentences; else no repeat within it would be found.
+    """
     pieces = _SENTENCE_END.split(content.lstrip())
     ended = [body + end for body, end in zip(pieces[::2], pieces[1::2], strict=False)]
-    return [*ended, pieces[-1]] if pieces[-1] else ended
+    sentences = []
+    for sentence in filter(None, [*ended, pieces[-1]]):
+        runs_on = len(sentence.split(maxsplit=LONGEST_SENTENCE)) > LONGEST_SENTENCE
+        sentences += _phrases(sentence) if runs_on else [sentence]
+    return sentences
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -115,6 +129,19 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     return text.map_slices(docs.join(repeats.hint("merge"), "doc_id", "left"), clean, _CLEANED)
 
 
+def _phrases(run_on: str) -> list[str]:
+    """Cut after each word with the least hash among its neighbours, about every fifth.
+
+    Only nearby words decide a cut, so a passage is cut alike wherever it stands.
+    """
+    words = _WORD.findall(run_on)
+    hashes = np.array([xxhash.xxh32_intdigest(word.rstrip().lower().encode()) for word in words])
+    nearby = sliding_window_view(np.pad(hashes, _NEIGHBOURS, "edge"), 2 * _NEIGHBOURS + 1)
+    cuts = np.flatnonzero((hashes == nearby.min(axis=1))[:-1]) + 1
+    bounds = itertools.pairwise([0, *cuts.tolist(), len(words)])
+    return ["".join(words[first:end]) for first, end in bounds]
+
+
 def _clean(content: str, repeats: list[bytes] | None, rule: SpanRule) -> dict:
     sentences, seen = split_sentences(content), set(repeats or ())
     covered = np.zeros(len(sentences), bool)

@@ -55,6 +55,21 @@ def test_exactly_the_repeated_runs_go(spark, rule):
         assert original == remaining
 
 
+def test_passages_are_found_in_text_without_sentence_ends(spark):
+    chance, texts = random.Random(4), []
+    passages = [" ".join(chance.choices(WORDS, k=51)) for _ in range(100)]
+    for passage in passages * 2:
+        before, after = (" ".join(chance.choices(WORDS, k=chance.randint(1, 80))) for _ in "ab")
+        texts.append(f"{before} {passage} {after}")
+
+    found = in_order(remove_repeated_spans(documents(spark, enumerate(texts))).collect())
+    assert [row[1] for row in found[:100]] == texts[:100]
+    for row, original, passage in zip(found[100:], texts[100:], passages, strict=True):
+        ((start, end),) = row[-1]
+        removed = original[start:end].strip()
+        assert removed in passage and len(removed.split()) >= SpanRule().min_words
+
+
 def test_odd_rows(spark):
     passage, other = (" ".join(WORDS[at : at + 35]) + ". " for at in (0, 50))
     rows = [(1, None), (2, ""), (3, " \n"), (4, passage), (4, passage), (5, passage), (5, other)]
@@ -80,3 +95,11 @@ def test_where_sentences_end():
 def test_sentences_lose_nothing(content):
     found = split_sentences(content)
     assert "".join(found) == content.lstrip() and all(sentence.split() for sentence in found)
+
+
+@given(st.lists(st.sampled_from(["a ", "A\t", "b  ", "c\u00a0", "d| "]), min_size=51, max_size=200))
+def test_phrases_lose_nothing_and_ignore_case_and_spacing(words):
+    content = "".join(words)
+    found, plain = split_sentences(content), split_sentences(" ".join(content.lower().split()))
+    assert "".join(found) == content
+    assert [phrase.lower().split() for phrase in found] == [phrase.split() for phrase in plain]

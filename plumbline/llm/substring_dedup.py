@@ -24,6 +24,7 @@ LONGEST_SENTENCE = 50
 _SENTENCE_END = re.compile(r"""([.!?\n。！？](?:(?<![.!?])|["'”’)\]]*\s)\s*)""")
 _WORD = re.compile(r"\S+\s*")
 _NEIGHBOURS = 2
+_LISTED = "doc_id long, repeats_itself boolean, spans array<binary>"
 _CLEANED = (
     "doc_id long, text string, n_sentences int, removed_sentences int, removed_chars long, "
     "removed array<struct<start long, end long>>"
@@ -98,10 +99,12 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
     def digests(batch: pa.RecordBatch) -> dict:
         found = [
-            list({digest for digest, _, _ in rule.spans(split_sentences(content))})
+            [digest for digest, _, _ in rule.spans(split_sentences(content))]
             for content in text.decoded(batch["text"])
         ]
-        return {"doc_id": batch["doc_id"], "spans": found}
+        distinct = [list(set(spans)) for spans in found]
+        repeats_itself = [len(some) < len(every) for some, every in zip(distinct, found)]
+        return {"doc_id": batch["doc_id"], "repeats_itself": repeats_itself, "spans": distinct}
 
     def clean(batch: pa.RecordBatch) -> dict:
         contents, repeats = text.decoded(batch["text"]), batch["repeats"].to_pylist()
@@ -112,8 +115,8 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
         return {**columns, "doc_id": batch["doc_id"], "text": remaining}
 
     named = docs.where("doc_id IS NOT NULL")
-    listed = text.map_slices(named, digests, "doc_id long, spans array<binary>")
-    spans = store(listed.select("doc_id", F.explode("spans").alias("span")))
+    listed = text.map_slices(named, digests, _LISTED)
+    spans = store(listed.select("doc_id", "repeats_itself", F.explode("spans").alias("span")))
     shared = store(
         spans.groupBy("span")
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
@@ -122,11 +125,15 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     repeats = store(
         salted_join(spans, shared, ["span"], weight="n", spread_by="doc_id")
         .where("doc_id > first_id")
+        .unionByName(spans.where("repeats_itself").select("doc_id"), allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(F.collect_set("span").alias("repeats"))
     )
     discard(spans, shared)
-    return text.map_slices(docs.join(repeats.hint("merge"), "doc_id", "left"), clean, _CLEANED)
+    marked = docs.join(repeats.hint("merge"), "doc_id", "left").withColumn(
+        "repeats", F.expr("if(doc_id IS NULL, array(), repeats)")
+    )
+    return text.map_slices(marked, clean, _CLEANED)
 
 
 def _phrases(run_on: str) -> list[str]:
@@ -143,9 +150,10 @@ def _phrases(run_on: str) -> list[str]:
 
 
 def _clean(content: str, repeats: list[bytes] | None, rule: SpanRule) -> dict:
+    """Remove the ``repeats`` of other texts and the text's own; None says that there is neither."""
     sentences, seen = split_sentences(content), set(repeats or ())
     covered = np.zeros(len(sentences), bool)
-    for digest, first, end in rule.spans(sentences):
+    for digest, first, end in [] if repeats is None else rule.spans(sentences):
         if digest in seen:
             covered[first:end] = True
         seen.add(digest)

@@ -70,6 +70,12 @@ def test_passages_are_found_in_text_without_sentence_ends(spark):
         assert removed in passage and len(removed.split()) >= SpanRule().min_words
 
 
+def test_a_text_that_repeats_only_itself(spark):
+    passage = " ".join(WORDS[:35]) + ". "
+    (found,) = remove_repeated_spans(documents(spark, [(1, f"{passage}So. {passage}")])).collect()
+    assert found.text == f"{passage}So. "
+
+
 def test_odd_rows(spark):
     passage, other = (" ".join(WORDS[at : at + 35]) + ". " for at in (0, 50))
     rows = [(1, None), (2, ""), (3, " \n"), (4, passage), (4, passage), (5, passage), (5, other)]

@@ -164,9 +164,9 @@ class _Join:
         )
 
 
-def _distinct_shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
+def _distinct_shingles(texts: text.Words, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted shingle hashes of each text, end to end, and the offsets between texts."""
-    tokens, lengths = text.word_hashes(texts)
+    tokens, lengths = texts.hashes(), texts.lengths
     keys = next(itertools.islice(ngram_counts.ngram_keys(tokens, lengths), words - 1, None))
     sets = []
     for start, end in itertools.pairwise(text.offsets_of(lengths).tolist()):
@@ -184,7 +184,7 @@ def _shingle_sets(docs: DataFrame, rule: JoinRule) -> DataFrame:
     words, similarity = rule.words, rule.similarity
 
     def describe(chunk: ngram_counts.Chunk) -> dict:
-        shingles, offsets = _distinct_shingles(chunk.texts, words)
+        shingles, offsets = _distinct_shingles(chunk.words, words)
         frequencies = ngram_counts.per_occurrence(chunk.sums[0], shingles)
         sizes = np.diff(offsets)
         n_shared = np.diff(text.offsets_of(frequencies > 1)[offsets])

@@ -16,7 +16,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,7 +69,8 @@ def score_documents(
     part = F.when(held_out, _HELD_OUT).when(tunes, _TUNING).otherwise(_TRAINING)
     parts = [docs.where(part == wanted) for wanted in (_TRAINING, _TUNING, _HELD_OUT)]
     chunks = ngram_counts.chunk_table(parts, chunk_bytes)
-    counts = [_count_ngrams(chunks, n) for n in range(1, order + 1)]
+    # The longest n-grams shuffle the most, so they go first, while the least is stored.
+    counts = [_count_ngrams(chunks, n) for n in range(order, 0, -1)][::-1]
     totals = _totals(chunks, counts[0])
 
     events = store(_deleted_events(chunks, counts, totals))
@@ -132,14 +132,13 @@ def _expectations(events: DataFrame, weights: np.ndarray, uniform: float) -> Dat
     )
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words, lengths = text.word_hashes(texts)
-    return np.insert(words, np.cumsum(lengths), _END), lengths + 1
+def _tokens(words: text.Words) -> tuple[np.ndarray, np.ndarray]:
+    return np.insert(words.hashes(), np.cumsum(words.lengths), _END), words.lengths + 1
 
 
 def _count_ngrams(chunks: DataFrame, n: int) -> DataFrame:
-    def keys_of(texts: pa.Array) -> np.ndarray:
-        return next(itertools.islice(ngram_counts.ngram_keys(*_tokens(texts)), n - 1, None))
+    def keys_of(words: text.Words) -> np.ndarray:
+        return next(itertools.islice(ngram_counts.ngram_keys(*_tokens(words)), n - 1, None))
 
     return ngram_counts.corpus_counts(chunks, keys_of, (_TRAINING, _TUNING))
 
@@ -169,12 +168,12 @@ def _deleted_events(chunks: DataFrame, counts: list[DataFrame], totals: _Totals)
     """The tokens of the tuning documents, each estimated without its own document."""
 
     def events(chunk: ngram_counts.Chunk) -> dict:
-        tokens, lengths = _tokens(chunk.texts)
+        tokens, lengths = _tokens(chunk.words)
         document = np.repeat(np.arange(len(lengths), dtype=np.uint64), lengths)
 
         def elsewhere(sums: np.ndarray, keys: np.ndarray) -> np.ndarray:
-            _, index, own = np.unique(keys + document, return_inverse=True, return_counts=True)
-            return ngram_counts.per_occurrence(sums, keys) - own[index]
+            in_document = ngram_counts.dense_ranks(ngram_counts.scrambled(keys + document))
+            return ngram_counts.per_occurrence(sums, keys) - np.bincount(in_document)[in_document]
 
         deleted = map(elsewhere, chunk.sums, ngram_counts.ngram_keys(tokens, lengths))
         other_tokens = np.repeat(totals.tokens - lengths, lengths)
@@ -195,7 +194,7 @@ def _scores(
     chunks: DataFrame, counts: list[DataFrame], totals: _Totals, weights: np.ndarray
 ) -> DataFrame:
     def score(chunk: ngram_counts.Chunk) -> dict:
-        tokens, lengths = _tokens(chunk.texts)
+        tokens, lengths = _tokens(chunk.words)
         starts = text.offsets_of(lengths)[:-1]
         keys = ngram_counts.ngram_keys(tokens, lengths)
         found = map(ngram_counts.per_occurrence, chunk.sums, keys)

@@ -1,9 +1,9 @@
 """Telling every n-gram of a corpus how often it occurs in the whole corpus.
 
-The counts grow with the corpus, so they are joined, never broadcast. Documents are grouped into
-chunks of a few megabytes. A chunk sends each of its distinct n-grams once, so the most frequent
-n-gram costs one entry per chunk. N-grams are added up by range of their 64-bit hashes, and only
-the sums travel back, in the order in which the chunk asked.
+The counts grow with the corpus, so they are joined, never broadcast. Documents are split into
+words once and grouped into chunks of a few megabytes. A chunk sends each of its distinct n-grams
+once, so the most frequent n-gram costs one entry per chunk. N-grams are added up by range of their
+64-bit hashes, and only the sums travel back, in the order in which the chunk asked.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from plumbline.llm.tables import store
 # A task needs about thirty times this much memory. Larger chunks shuffle less.
 CHUNK_BYTES = 6 << 20
 
-_CHUNKS = "doc_ids array<long>, texts array<string>, fullness double"
+_WORDS = "lengths array<long>, vocabulary array<long>, codes binary"
+_CHUNKS = f"doc_ids array<long>, {_WORDS}, fullness double"
 _REQUESTS = "chunk long, part int, shard int, keys array<long>, counts array<int>"
 _SUMS = "chunk long, part int, shard int, counts array<long>, occurrences long, distinct_keys long"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -35,7 +36,7 @@ class Chunk(NamedTuple):
 
     part: int
     doc_ids: pa.Array
-    texts: pa.Array
+    words: text.Words
     sums: list[np.ndarray]
 
 
@@ -62,7 +63,7 @@ def scrambled(keys: np.ndarray) -> np.ndarray:
 
 
 def chunk_table(parts: Sequence[DataFrame], chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """Store documents, without a shuffle, as rows of about ``chunk_bytes`` of whole texts.
+    """Store whole documents, unshuffled, as rows with the words of about ``chunk_bytes`` of text.
 
     A chunk's ``part`` is the place in ``parts`` of the table that its documents come from.
     """
@@ -71,8 +72,11 @@ def chunk_table(parts: Sequence[DataFrame], chunk_bytes: int = CHUNK_BYTES) -> D
 
     def as_row(pieces: list[pa.RecordBatch], size: int) -> pa.RecordBatch:
         docs = pa.concat_batches(pieces)
-        lists = [pa.ListArray.from_arrays([0, len(docs)], column) for column in docs.columns]
-        return pa.record_batch([*lists, [size / chunk_bytes]], schema=fields)
+        lengths, vocabulary, codes = text.split_words(docs["text"])
+        listed = docs["doc_id"], lengths, vocabulary.view(np.int64)
+        lists = [pa.ListArray.from_arrays([0, len(values)], values) for values in listed]
+        packed = codes.astype("<i4", copy=False).tobytes()
+        return pa.record_batch([*lists, [packed], [size / chunk_bytes]], schema=fields)
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, size = [], 0
@@ -98,12 +102,12 @@ def chunk_table(parts: Sequence[DataFrame], chunk_bytes: int = CHUNK_BYTES) -> D
 
 def corpus_counts(
     chunks: DataFrame,
-    keys_of: Callable[[pa.Array], np.ndarray],
+    keys_of: Callable[[text.Words], np.ndarray],
     counted_parts: Sequence[int] = (0,),
 ) -> DataFrame:
     """Store for each chunk how often its keys occur in all chunks of the ``counted_parts``.
 
-    ``keys_of`` turns texts into evenly spread unsigned 64-bit keys, one per occurrence. The
+    ``keys_of`` turns words into evenly spread unsigned 64-bit keys, one per occurrence. The
     result is meant for `map_with_counts`. Its ``occurrences`` and ``distinct_keys`` add up to
     those of all that was counted.
     """
@@ -114,8 +118,8 @@ def corpus_counts(
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk, part, texts in zip(*batch.columns, strict=True):
-                keys, counts = np.unique(keys_of(texts.values), return_counts=True)
+            for chunk, part, *stored in zip(*batch.columns, strict=True):
+                keys, counts = np.unique(keys_of(_words(*stored)), return_counts=True)
                 shard_of_key = (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
                 firsts = np.flatnonzero(np.diff(shard_of_key.view(np.int64), prepend=-1))
                 offsets = np.append(firsts, len(keys))
@@ -131,7 +135,7 @@ def corpus_counts(
 
     def add_up(requests: pa.Table) -> pa.Table:
         keys = requests["keys"].combine_chunks()
-        _, key_index = np.unique(keys.flatten().to_numpy(), return_inverse=True)
+        key_index = dense_ranks(keys.flatten().to_numpy().view(np.uint64))
         counts = pc.list_flatten(requests["counts"]).to_numpy()
         sums = np.bincount(key_index, counts).astype(np.int64)
         answers = pa.ListArray.from_arrays(text.offsets_of(keys.value_lengths()), sums[key_index])
@@ -140,7 +144,7 @@ def corpus_counts(
         asked = requests.select(["chunk", "part", "shard"]).columns
         return pa.table([*asked, answers, *totals], schema=sum_fields)
 
-    requests = chunks.select("chunk", "part", "texts").mapInArrow(ask, _REQUESTS)
+    requests = chunks.select("chunk", "part", *text.Words._fields).mapInArrow(ask, _REQUESTS)
     return store(requests.groupBy("shard").applyInArrow(add_up, _SUMS))
 
 
@@ -157,19 +161,45 @@ def map_with_counts(
             pc.list_flatten(answers["counts"].take(by_shard[table_of == table])).to_numpy()
             for table in range(n_tables)
         ]
-        part, doc_ids, texts = (chunk[name][0] for name in ("part", "doc_ids", "texts"))
-        columns = function(Chunk(part.as_py(), doc_ids.values, texts.values, sums))
+        words = _words(*(chunk[name][0] for name in text.Words._fields))
+        columns = function(Chunk(chunk["part"][0].as_py(), chunk["doc_ids"][0].values, words, sums))
         return pa.Table.from_pydict(columns, fields)
 
     answers = [
         sums.select("chunk", "shard", "counts", F.lit(table).alias("table"))
         for table, sums in enumerate(counts)
     ]
-    by_chunk = chunks.select("chunk", "part", "doc_ids", "texts").groupBy("chunk")
+    by_chunk = chunks.select("chunk", "part", "doc_ids", *text.Words._fields).groupBy("chunk")
     together = by_chunk.cogroup(reduce(DataFrame.union, answers).groupBy("chunk"))
     return together.applyInArrow(apply, schema)
 
 
 def per_occurrence(sums: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The corpus count of each of a chunk's ``keys``, from the ``sums`` of its distinct keys."""
-    return sums[np.unique(keys, return_inverse=True)[1]]
+    return sums.take(dense_ranks(keys))
+
+
+def dense_ranks(keys: np.ndarray) -> np.ndarray:
+    """The place of each unsigned 64-bit key among the sorted distinct keys.
+
+    Sorting values is several times faster than sorting indexes, so each key carries its index in
+    its low bits. Keys that differ in those bits alone are put in order afterwards.
+    """
+    low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    tagged = np.sort(keys & ~low_bits | np.arange(len(keys), dtype=np.uint64))
+    order = (tagged & low_bits).view(np.int64)
+    ordered = keys.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order.take(np.argsort(ordered, kind="stable"))
+        ordered = keys.take(order)
+    ranks = np.zeros(len(keys), np.intp)
+    ranks[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1])
+    return ranks
+
+
+def _words(lengths: pa.Scalar, vocabulary: pa.Scalar, codes: pa.Scalar) -> text.Words:
+    return text.Words(
+        lengths.values.to_numpy(),
+        vocabulary.values.to_numpy().view(np.uint64),
+        np.frombuffer(codes.as_buffer(), "<i4"),
+    )

@@ -96,11 +96,19 @@ def decoded(texts: pa.Array) -> list[str]:
     return [(raw or b"").decode(errors="replace") for raw in texts.cast(pa.binary()).to_pylist()]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word, text after text, and the number of words in each text.
+class Words(NamedTuple):
+    """Texts of so many words each, end to end, as ``codes`` into a vocabulary of 64-bit hashes."""
 
-    Words are separated by ASCII white space, and A to Z count as lower case.
-    """
+    lengths: np.ndarray
+    vocabulary: np.ndarray
+    codes: np.ndarray
+
+    def hashes(self) -> np.ndarray:
+        return self.vocabulary.take(self.codes)
+
+
+def split_words(texts: pa.Array) -> Words:
+    """Words are separated by ASCII white space, and A to Z count as lower case."""
     pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
     encoded = pieces.values.dictionary_encode()
     distinct = encoded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
@@ -109,7 +117,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     # White space at either end of a text leaves an empty piece.
     empty = np.flatnonzero(codes == encoded.dictionary.index("").as_py())
     offsets = pieces.offsets.to_numpy()
-    return hashes[np.delete(codes, empty)], np.diff(offsets - np.searchsorted(empty, offsets))
+    return Words(np.diff(offsets - empty.searchsorted(offsets)), hashes, np.delete(codes, empty))
 
 
 class Folded(NamedTuple):

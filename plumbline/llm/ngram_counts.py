@@ -75,7 +75,8 @@ def chunk_table(parts: Sequence[DataFrame], chunk_bytes: int = CHUNK_BYTES) -> D
         lengths, vocabulary, codes = text.split_words(docs["text"])
         listed = docs["doc_id"], lengths, vocabulary.view(np.int64)
         lists = [pa.ListArray.from_arrays([0, len(values)], values) for values in listed]
-        packed = codes.astype("<i4", copy=False).tobytes()
+        # The high bytes of the codes are mostly zero, and compress far better side by side.
+        packed = codes.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
         return pa.record_batch([*lists, [packed], [size / chunk_bytes]], schema=fields)
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,8 +199,9 @@ def dense_ranks(keys: np.ndarray) -> np.ndarray:
 
 
 def _words(lengths: pa.Scalar, vocabulary: pa.Scalar, codes: pa.Scalar) -> text.Words:
+    by_byte = np.frombuffer(codes.as_buffer(), np.uint8).reshape(4, -1)
     return text.Words(
         lengths.values.to_numpy(),
         vocabulary.values.to_numpy().view(np.uint64),
-        np.frombuffer(codes.as_buffer(), "<i4"),
+        np.stack(by_byte, axis=1).ravel().view("<i4"),
     )

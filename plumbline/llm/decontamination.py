@@ -2,8 +2,9 @@
 
 By the q-gram lemma, a text within k edits of a passage of m characters shares at least
 ``m + 1 - q * (k + 1)`` of its q-grams, all on k + 1 neighbouring diagonals of the alignment
-matrix (Rasmussen et al., 2006). Shared q-grams are counted in every such band, and only bands
-that meet the bound are aligned. The filter loses no match.
+matrix (Rasmussen et al., 2006). Shared q-grams are counted in every such band. A window slides
+along each band that meets the bound, and is aligned wherever it meets the bound on its own. The
+filter loses no match.
 """
 
 from __future__ import annotations
@@ -25,9 +26,12 @@ from plumbline.llm.tables import discard, per_document, store, without_ids
 BLOCK_CHARS = 2 << 20
 
 _HITS_AT_ONCE = 1 << 20
-_BANDS_AT_ONCE = 4096
+_BANDS_AT_ONCE = 512
+_WINDOWS_AT_ONCE = 4096
+# Within a band no index is needed, so windows count short q-grams, whose bound is tighter.
+_WINDOW_Q = 3
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
-# A hit is one integer: its passage in the high bits, its diagonal in the low ones.
+# A hit is one integer: its section in the high bits, its diagonal in the low ones.
 _DIAGONAL_BITS = 36
 _MATCHES = "doc_id long, item_id long, item_offset int, edits int, start long, end long"
 
@@ -36,20 +40,32 @@ _MATCHES = "doc_id long, item_id long, item_offset int, edits int, start long, e
 class MatchRule:
     """What counts as a leak.
 
-    Case, punctuation and white space are ignored. An item is cut into passages of
-    ``passage_chars`` that overlap by half, so that a part of a long item is found too. A shorter
-    item is one passage, unless it is under ``min_chars``: so little text proves no leak. A passage
+    Case, punctuation and white space are ignored. Every stretch of ``passage_chars`` of an item,
+    at any offset, is a passage, and every stretch of ``excerpt_chars`` is an excerpt. A shorter
+    item is taken whole, unless it is under ``min_chars``: so little text proves no leak. A stretch
     matches with up to ``edit_rate`` inserted, deleted or replaced characters per character.
     """
 
     passage_chars: int = 128
     min_chars: int = 32
     edit_rate: float = 0.1
+    excerpt_chars: int = 50
 
     def __post_init__(self) -> None:
         if not (2 <= self.min_chars <= self.passage_chars and 0 <= self.edit_rate < 0.5):
             raise ValueError("needs 2 <= min_chars <= passage_chars and 0 <= edit_rate < 0.5")
 
+    @property
+    def spans(self) -> set[int]:
+        """The lengths searched for. Excerpts are held between ``min_chars`` and a passage."""
+        excerpt = min(max(self.excerpt_chars, self.min_chars), self.passage_chars)
+        return {self.passage_chars, excerpt}
+
+    @property
+    def section_chars(self) -> int:
+        """Items are indexed in sections that overlap by half, so each passage is whole in one."""
+        return 2 * self.passage_chars
+
     def budget(self, lengths):
         """The edits allowed in passages of these lengths."""
         return np.floor(lengths * self.edit_rate + 1e-9).astype(np.int64)
@@ -67,38 +83,34 @@ def find_passages(
     rule: MatchRule = MatchRule(),
     block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
-    """The best match of each passage of ``benchmark`` (``item_id``, ``text``) in each row.
+    """The closest passage of each section of ``benchmark`` (``item_id``, ``text``) in each row.
 
     Columns: ``doc_id``, ``item_id``, ``item_offset`` (of the passage in the normalised item),
     ``edits``, and ``start`` and ``end`` of the match in the document's characters, counted from 0
-    with the end left out. Null and empty texts match nothing, ids are only passed on, and
-    repeated items count once. No document is shuffled.
+    with the end left out. Ties go to the first passage. Null and empty texts match nothing, ids
+    are only passed on, and repeated items count once. No document is shuffled.
     """
-    spark = docs.sparkSession
-    passages = store(_passages(benchmark, rule).distinct())
-    blocks = max(math.ceil(passages.count() * rule.passage_chars / block_chars), 1)
+    return _search(docs, benchmark, rule, {rule.passage_chars}, block_chars)
 
-    def search(block: int) -> DataFrame:
-        in_block = F.pmod(F.xxhash64(*passages.columns), F.lit(blocks)) == block
-        index = spark.sparkContext.broadcast(_Index(passages.where(in_block).toArrow(), rule))
-        rows = text.ids_and_texts(docs)
-        found = store(text.map_slices(rows, lambda batch: index.value.search(batch), _MATCHES))
-        index.destroy()
-        return found
 
-    matches = reduce(DataFrame.union, map(search, range(blocks)))
-    discard(passages)
-    return matches
+def find_leaks(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: MatchRule = MatchRule(),
+    block_chars: int = BLOCK_CHARS,
+) -> DataFrame:
+    """Like `find_passages`, but an excerpt counts too, unless a passage is at least as close."""
+    return _search(docs, benchmark, rule, rule.spans, block_chars)
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """One row per input row: ``doc_id``, ``contaminated``, ``n_items`` and their ``item_ids``.
 
-    ``edits`` is that of the closest match, or null. Rows with the same id, null included, are
-    judged together.
+    ``edits`` is that of the closest passage or excerpt, or null. Rows with the same id, null
+    included, are judged together.
     """
     items = F.array_sort(F.collect_set("item_id")).alias("item_ids")
-    matches = find_passages(docs, benchmark, **settings)
+    matches = find_leaks(docs, benchmark, **settings)
     found = per_document(docs, matches.groupBy("doc_id").agg(items, F.min("edits").alias("edits")))
     item_ids = F.coalesce("item_ids", F.array())
     return found.select(
@@ -112,69 +124,91 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, **settings) -> D
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """The rows of ``docs`` that `contamination_report` finds clean, with all their columns."""
-    leaks = find_passages(docs, benchmark, **settings).select("doc_id").distinct()
+    leaks = find_leaks(docs, benchmark, **settings).select("doc_id").distinct()
     return without_ids(docs, store(leaks))
 
 
-def _passages(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
+def _search(
+    docs: DataFrame, benchmark: DataFrame, rule: MatchRule, spans: set[int], block_chars: int
+) -> DataFrame:
+    spark = docs.sparkSession
+    sections = store(_sections(benchmark, rule).distinct())
+    blocks = max(math.ceil(sections.count() * rule.section_chars / block_chars), 1)
+
+    def search(block: int) -> DataFrame:
+        in_block = sections.where(F.pmod(F.xxhash64(*sections.columns), F.lit(blocks)) == block)
+        index = spark.sparkContext.broadcast(_Index(in_block.toArrow(), rule, spans))
+        rows = text.ids_and_texts(docs)
+        found = store(text.map_slices(rows, lambda batch: index.value.search(batch), _MATCHES))
+        index.destroy()
+        return found
+
+    matches = reduce(DataFrame.union, map(search, range(blocks)))
+    discard(sections)
+    return matches
+
+
+def _sections(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
     def cut(batch: pa.RecordBatch) -> dict:
         folded = text.fold(batch["text"], digits=True)
         items = folded.codes.tobytes().decode("utf-32-le").split(chr(text.GAP))[1:-1]
         return {"item_id": batch["item_id"], "item": [item.strip() for item in items]}
 
     rows = benchmark.selectExpr("bigint(item_id) AS item_id", "string(text) AS text")
-    last = F.greatest(F.length("item") - rule.passage_chars, F.lit(0))
-    offsets = F.array_append(F.sequence(F.lit(0), last, F.lit(rule.passage_chars // 2)), last)
+    last = F.greatest(F.length("item") - rule.passage_chars - 1, F.lit(0))
+    offsets = F.sequence(F.lit(0), last, F.lit(rule.passage_chars))
     return (
         text.map_slices(rows, cut, "item_id long, item string")
         .where(F.length("item") >= rule.min_chars)
         .withColumn("item_offset", F.explode(offsets))
-        .withColumn("passage", F.substring("item", F.col("item_offset") + 1, rule.passage_chars))
+        .withColumn("section", F.substring("item", F.col("item_offset") + 1, rule.section_chars))
         .drop("item")
     )
 
 
 class _Index:
-    """The q-grams of a block of passages, by hash slot. Collisions only add hits."""
-
-    def __init__(self, passages: pa.Table, rule: MatchRule) -> None:
-        self.labels = passages.select(["item_id", "item_offset"]).combine_chunks()
-        strings = np.array(passages["passage"].to_pylist(), f"U{rule.passage_chars}")
-        self.codes = strings.view(np.uint32).reshape(len(strings), rule.passage_chars)
+    """The q-grams of a block of sections, by hash slot. Collisions only add hits."""
+
+    def __init__(self, sections: pa.Table, rule: MatchRule, spans: set[int]) -> None:
+        self.item_ids = sections["item_id"].combine_chunks()
+        self.item_offsets = sections["item_offset"].to_numpy()
+        self.rule, self.spans, self.longest = rule, spans, rule.section_chars
+        # Any q up to the rule's finds the same. At that q, one shared word passes for an excerpt.
+        self.q = max(rule.q - 1, 1)
+        strings = np.array(sections["section"].to_pylist(), f"U{self.longest}")
+        self.codes = strings.view(np.uint32).reshape(len(strings), self.longest)
         self.lengths = np.strings.str_len(strings)
-        self.q, self.longest = rule.q, rule.passage_chars
-        self.budgets, self.most_edits = rule.budget(self.lengths), int(rule.budget(self.longest))
-        self.least_hits = self.lengths + 1 - self.q * (self.budgets + 1)
+        self.most_edits = int(rule.budget(rule.passage_chars))
 
-        passage, place = np.nonzero(np.arange(self.longest) <= self.lengths[:, None] - self.q)
+        section, place = np.nonzero(np.arange(self.longest) <= self.lengths[:, None] - self.q)
         self.bits = min(len(place).bit_length() + 4, 23)
-        slots = self._slots(self.codes.ravel())[passage * self.longest + place]
+        slots = self._slots(self.codes.ravel())[section * self.longest + place]
         # Adding a place in a text to a posting gives the hit, with a positive diagonal.
-        self.postings = ((passage << _DIAGONAL_BITS) + self.longest - place)[np.argsort(slots)]
+        self.postings = ((section << _DIAGONAL_BITS) + self.longest - place)[np.argsort(slots)]
         sizes = np.bincount(slots, minlength=1 << self.bits)
         self.occupied, self.offsets = sizes > 0, text.offsets_of(sizes).astype(np.int32)
 
     def search(self, docs: pa.RecordBatch) -> dict:
-        """The best match of each passage in each document, as columns."""
-        # A gap longer than any edit budget keeps matches from running into the next document.
-        folded = text.fold(docs["text"], digits=True, gap=self.most_edits + 1)
-        found = [np.empty((4, 0), np.int64)]
+        """The best match of each section in each document, as columns."""
+        # The band of a matching window ends before the next document, even if it hangs over.
+        gap = 4 * self.most_edits + 2
+        folded = text.fold(docs["text"], digits=True, gap=gap)
+        # The spaces around a text are no part of it.
+        folded.codes[folded.offsets[:-1]] = folded.codes[folded.offsets[1:] - gap - 1] = text.GAP
+        found = [np.empty((7, 0), np.int64)]
         for hits in self._hits(folded.codes):
-            bands = self._promising_bands(hits)
-            for first in range(0, len(bands), _BANDS_AT_ONCE):
-                found.append(self._align(folded.codes, bands[first : first + _BANDS_AT_ONCE]))
-        matches = np.hstack(found)
-        passage, edits, start, end = matches[:, np.lexsort(matches[::-1])]
-        doc = folded.text_of((start + end) // 2)
-        _, best = np.unique((passage << _DIAGONAL_BITS) + doc, return_index=True)
-        passage, edits, start, end, doc = np.stack([passage, edits, start, end, doc])[:, best]
-        # A match may hang over the ends of its text, into the spaces and the gap around it.
+            for span in self.spans:
+                bands = self._promising_bands(hits, span)
+                for first in range(0, len(bands), _BANDS_AT_ONCE):
+                    found += self._matches(folded, bands[first : first + _BANDS_AT_ONCE], span)
+        section, doc, offset, _, edits, start, end = _closest(np.hstack(found))
+        # A match may hang over the ends of its text, into the gap around it.
         start = np.maximum(start, folded.offsets[doc] + 1)
-        end = np.minimum(end, folded.offsets[doc + 1] - self.most_edits - 2)
-        labels = self.labels.take(passage)
+        end = np.minimum(end, folded.offsets[doc + 1] - gap - 1)
         return {
             "doc_id": docs["doc_id"].take(doc),
-            **{name: labels[name].combine_chunks() for name in labels.column_names},
+            "item_id": self.item_ids.take(section),
+            "item_offset": self.item_offsets[section] + offset,
             "edits": edits,
             "start": folded.original(doc, start),
             "end": folded.original(doc, end - 1) + 1,
@@ -195,38 +229,96 @@ class _Index:
         firsts = self.offsets[slots]
         counts = self.offsets[slots + 1] - firsts
         for run in text.bounded_runs(counts, _HITS_AT_ONCE):
-            beyond = places[run.stop - 1] + self.longest + self.most_edits
+            beyond = places[run.stop - 1] + self.rule.passage_chars + self.most_edits
             run = slice(run.start, np.searchsorted(places, beyond))
             before = text.offsets_of(counts[run])
             postings = np.repeat(firsts[run] - before[:-1], counts[run]) + np.arange(before[-1])
             yield np.sort(self.postings[postings] + np.repeat(places[run], counts[run]))
 
-    def _promising_bands(self, hits: np.ndarray) -> np.ndarray:
+    def _promising_bands(self, hits: np.ndarray, span: int) -> np.ndarray:
         """Where bands that meet the lemma's bound begin, rounded down to merge neighbours."""
-        passage = hits >> _DIAGONAL_BITS
-        last = np.arange(len(hits)) + self.least_hits[passage] - 1
-        within = hits.take(last, mode="clip") - hits <= self.budgets[passage]
+        lengths = np.minimum(self.lengths, span)
+        budgets, section = self.rule.budget(lengths), hits >> _DIAGONAL_BITS
+        last = np.arange(len(hits)) + (lengths - self.q * (budgets + 1))[section]
+        within = hits.take(last, mode="clip") - hits <= budgets[section]
         bands = hits[within & (last < len(hits))]
-        return np.unique(bands - bands % (1 << _DIAGONAL_BITS) % (self.most_edits + 1))
-
-    def _align(self, codes: np.ndarray, bands: np.ndarray) -> np.ndarray:
-        """Passage, edits, start and end of the bands whose best alignment is within budget.
+        bands -= bands % (1 << _DIAGONAL_BITS) % (self.rule.budget(span) + 1)
+        return bands[np.diff(bands, prepend=-1) > 0]
+
+    def _matches(self, folded: text.Folded, bands: np.ndarray, span: int) -> Iterator[np.ndarray]:
+        """Align each section's likeliest window in a document, and the rest unless it is exact."""
+        windows = self._promising_windows(folded, bands, span)
+        if not windows.size:
+            return
+        _, likeliest = np.unique(_pairs(windows), return_index=True)
+        matches = self._align(folded.codes, windows[:, likeliest], span)
+        yield matches
+        *_, edits, _, _ = matches
+        rest = np.delete(windows, likeliest, axis=1)
+        rest = rest[:, ~np.isin(_pairs(rest), _pairs(matches)[edits == 0])]
+        for first in range(0, rest.shape[1], _WINDOWS_AT_ONCE):
+            some = rest[:, first : first + _WINDOWS_AT_ONCE]
+            yield _closest(self._align(folded.codes, some, span))
+
+    def _promising_windows(self, folded: text.Folded, bands: np.ndarray, span: int) -> np.ndarray:
+        """The windows that meet the lemma's bound in their band, most shared q-grams first.
+
+        Each has a section, a document, an offset, a length and its earliest start in the text.
+        """
+        section, diagonal = np.divmod(bands, 1 << _DIAGONAL_BITS)
+        slack, q = int(self.rule.budget(span)), min(self.q, _WINDOW_Q)
+        width, lowest = 3 * slack + 1, diagonal - self.longest - slack
+        around = folded.codes.take(np.arange(self.longest + width)[:, None] + lowest, mode="clip")
+        wanted = np.ascontiguousarray(self.codes[section].T)
+        kept = np.zeros((self.longest - q + 1, len(bands)), bool)
+        for shift in range(width):
+            same = around[shift : shift + self.longest] == wanted
+            kept |= reduce(np.logical_and, (same[i : i + len(kept)] for i in range(q)))
+        before = np.zeros((len(kept) + 1, len(bands)), np.int32)
+        for place, row in enumerate(kept):
+            np.add(before[place], row, out=before[place + 1])
+        shared = before[span - q + 1 :] - before[: self.longest - span + 1]
+
+        lengths = np.minimum(self.lengths[section], span)
+        least = (lengths + 1 - q * (self.rule.budget(lengths) + 1)).astype(np.int32)
+        offset, band = np.divmod(np.flatnonzero(shared >= least), len(bands))
+        section, length, earliest = section[band], lengths[band], lowest[band] + offset
+        doc = folded.text_of(earliest + width + length - 1)
+        order = np.lexsort((earliest, offset, -shared[offset, band]))
+        inside = offset + length <= self.lengths[section]
+        return np.stack([section, doc, offset, length, earliest])[:, order[inside[order]]]
+
+    def _align(self, codes: np.ndarray, windows: np.ndarray, span: int) -> np.ndarray:
+        """Section, document, offset, length, edits, start and end of the windows within budget.
 
         A cell holds edits times the band's width, plus the diagonal on which its path began.
         """
-        passage, diagonal = np.divmod(bands, 1 << _DIAGONAL_BITS)
-        width, lowest = 3 * self.most_edits + 1, diagonal - self.longest - self.most_edits
-        window = codes.take(lowest[:, None] + np.arange(self.longest + width), mode="clip")
-        wanted, lengths = self.codes[passage], self.lengths[passage]
+        section, doc, offset, lengths, earliest = windows
+        width = 3 * int(self.rule.budget(span)) + 1
+        around = codes.take(earliest[:, None] + np.arange(span + width), mode="clip")
+        wanted = self.codes[section[:, None], offset[:, None] + np.arange(span)]
         insertions = np.arange(width, dtype=np.int32) * width
-        cells = np.tile(np.arange(width, dtype=np.int32), (len(bands), 1))
+        cells = np.tile(np.arange(width, dtype=np.int32), (len(section), 1))
         final = np.empty_like(cells)
         for row in range(lengths.max()):
             deletions = cells[:, 1:] + width
-            cells += (window[:, row : row + width] != wanted[:, row, None]) * np.int32(width)
+            cells += (around[:, row : row + width] != wanted[:, row, None]) * np.int32(width)
             np.minimum(cells[:, :-1], deletions, out=cells[:, :-1])
             cells = np.minimum.accumulate(cells - insertions, axis=1) + insertions
             np.copyto(final, cells, where=(lengths == row + 1)[:, None])
         edits, began = np.divmod(final.min(axis=1), width)
-        matches = np.stack([passage, edits, lowest + began, lowest + lengths + final.argmin(1)])
-        return matches[:, edits <= self.budgets[passage]]
+        start, end = earliest + began, earliest + lengths + final.argmin(1)
+        matches = np.stack([section, doc, offset, lengths, edits, start, end])
+        return matches[:, edits <= self.rule.budget(lengths)]
+
+
+def _pairs(rows: np.ndarray) -> np.ndarray:
+    """The section and document of each window or match, as one integer."""
+    return (rows[0] << _DIAGONAL_BITS) + rows[1]
+
+
+def _closest(matches: np.ndarray) -> np.ndarray:
+    """Per section and document, the match with the fewest edits, then the longest and first."""
+    _, _, offset, length, edits, start, end = matches
+    ranked = matches[:, np.lexsort((end, start, offset, -length, edits))]
+    return ranked[:, np.unique(_pairs(ranked), return_index=True)[1]]

@@ -64,6 +64,51 @@ def test_the_filter_loses_no_match(spark, letters, rule, block_chars):
         assert fewest_edits(passages[row.item_id], quoted) == row.edits
 
 
+def test_verbatim_excerpts_are_found_at_every_offset(spark):
+    essay, filler = " ".join(vocabulary(90)), " ".join(vocabulary(20, seed=1))
+    excerpts = [essay[i : i + n] for n in (50, 80, 135) for i in range(len(essay) - n + 1)]
+    rows = [(-1, filler), *enumerate(f"{filler} {excerpt} {filler}" for excerpt in excerpts)]
+    docs, benchmark = documents(spark, rows), items(spark, [(7, essay)])
+    assert in_order(contamination_report(docs, benchmark).collect()) == [
+        (-1, False, 0, [], None),
+        *[(doc_id, True, 1, [7], 0) for doc_id in range(len(excerpts))],
+    ]
+    assert [row.doc_id for row in drop_contaminated(docs, benchmark).collect()] == [-1]
+
+
+@pytest.mark.parametrize(
+    ("letters", "rule"), [("abcdefghijkl", MatchRule()), ("abc", MatchRule(40, 20, 0.2, 25))]
+)
+def test_edited_excerpts_match_as_if_every_stretch_were_aligned(spark, letters, rule):
+    chance = random.Random(5)
+    item = "".join(chance.choices(letters, k=rule.section_chars + 30))
+    stretches = [item[i : i + n] for n in rule.spans for i in range(len(item) - n + 1)]
+    # Corrupted excerpts, made up for this test.
+    texts = [
+        "".join(edited(stretch, chance.randrange(len(stretch) // 2), chance, letters))
+        for stretch in chance.choices(stretches, k=24)
+    ]
+
+    def closest(text):
+        within = [n for s in stretches if (n := fewest_edits(s, text)) <= rule.budget(len(s))]
+        return min(within, default=None)
+
+    expected = [*map(closest, texts)]
+    docs, benchmark = documents(spark, enumerate(texts)), items(spark, [(7, item)])
+    found = contamination_report(docs, benchmark, rule=rule).select("doc_id", "edits")
+    assert None in expected and any(expected)
+    assert in_order(found.collect()) == [*enumerate(expected)]
+
+
+def test_a_passage_without_a_close_excerpt_is_found_at_every_offset(spark):
+    item = "".join(vocabulary(80))
+    # Corruption made up for this test: twelve edits, six of them in any 50 characters.
+    passages = [item[i : i + 128] for i in range(len(item) - 127)]
+    texts = [f"{p[:39]}000000{p[45:83]}000000{p[89:]}" for p in passages]
+    found = contamination_report(documents(spark, enumerate(texts)), items(spark, [(7, item)]))
+    assert [row.edits for row in found.collect()] == [12] * len(texts)
+
+
 def test_the_job_flags_the_documents_that_quote_an_item(spark, medium_dir):
     docs = pd.read_parquet(f"{medium_dir}/documents.parquet")
     benchmark = pd.read_parquet(f"{medium_dir}/benchmark.parquet")

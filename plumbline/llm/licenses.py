@@ -19,9 +19,11 @@ from plumbline.llm.tables import per_document
 # The templates are broadcast. This admits all licence texts of the SPDX list.
 MAX_TEMPLATE_CHARS = 8 << 20
 
+_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
 # Paragraphs, lines and sentences.
-_SEPARATORS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"\n|[.!?]\s")
+_SEPARATORS = (_PARAGRAPH_BREAK, r"\n", r"\n|[.!?]\s")
 _ROUNDING = 1e-9
+_RUNS = "array<struct<first int, last int, anchored boolean, bigrams array<string>, before int>>"
 
 
 def find_licenses(
@@ -30,11 +32,12 @@ def find_licenses(
     """The licences in each document: ``doc_id``, ``license`` and its best ``similarity``.
 
     ``templates`` are pairs of licence and wording, by default `standard_templates`. They are
-    compared with the whole text and with each of its paragraphs, lines and sentences, so a notice
-    is found within a long text. Each such piece counts for its most similar licence only, with
-    ties to the first name. Case, punctuation and the British spelling "licence" are ignored.
-    Null texts and those of under two words match nothing. Rows with the same id, null included,
-    are one document.
+    compared with the whole text, with each of its paragraphs, lines and sentences, and with each
+    run of consecutive paragraphs, so a notice is found within a long text. Each such piece counts
+    for its most similar licence only, with ties to the first name. A run does not count if it is
+    just a part of another licence that a longer run quotes. Case, punctuation and the British
+    spelling "licence" are ignored. Null texts and those of under two words match nothing. Rows
+    with the same id, null included, are one document.
     """
     templates = standard_templates() if templates is None else templates
     if not 0 < threshold <= 1:
@@ -59,16 +62,22 @@ def find_licenses(
     )
     by_size = known.select("template", F.explode(F.sequence("smallest", "largest")).alias("size"))
 
-    shared = F.size(F.array_intersect("bigrams", "wanted"))
+    largest = known.agg(F.max("largest")).first()[0] or 0
     matches = (
-        _pieces(docs, _anchor_words(known))
+        _pieces(docs, _anchor_words(known), largest)
         .join(F.broadcast(by_size), "size")
         .join(F.broadcast(known), "template")
-        .withColumn("similarity", 2 * shared / (F.col("size") + F.size("wanted")))
+        .withColumn("shared", F.array_intersect("bigrams", "wanted"))
+        .withColumn("similarity", 2 * F.size("shared") / (F.col("size") + F.size("wanted")))
         .where(F.col("similarity") >= threshold - _ROUNDING)
     )
-    best = matches.groupBy("doc_id", F.xxhash64("bigrams")).agg(F.min(_ranked()).alias("best"))
-    return best.groupBy("doc_id", "best.license").agg(F.max("best.similarity").alias("similarity"))
+    best = (
+        matches.groupBy("doc_id", "text_hash", "first", "last", F.xxhash64("bigrams"))
+        .agg(F.min(_ranked().withField("shared", F.col("shared"))).alias("best"))
+        .select("doc_id", "text_hash", "first", "last", "best.*")
+    )
+    found = _without_parts(best, threshold)
+    return found.groupBy("doc_id", "license").agg(F.max("similarity").alias("similarity"))
 
 
 def license_report(docs: DataFrame, **settings) -> DataFrame:
@@ -90,6 +99,34 @@ def _ranked() -> Column:
     return F.struct((-F.col("similarity")).alias("rank"), "license", "similarity")
 
 
+def _without_parts(matches: DataFrame, threshold: float) -> DataFrame:
+    """Drop each run whose wording is part of a longer match of another licence around it.
+
+    The first clauses of BSD-3-Clause, for one, are the whole grant of BSD-2-Clause.
+    """
+
+    def is_part(run: Column, whole: Column) -> Column:
+        explained = F.size(F.array_intersect(run["shared"], whole["shared"]))
+        return (
+            (whole["first"] <= run["first"])
+            & (whole["last"] >= run["last"])
+            & (whole["license"] != run["license"])
+            & (F.size(whole["shared"]) > F.size(run["shared"]))
+            & (explained >= threshold * F.size(run["shared"]))
+        )
+
+    def counts(match: Column) -> Column:
+        return match["first"].isNull() | ~F.exists("runs", lambda whole: is_part(match, whole))
+
+    match = F.struct("first", "last", "license", "similarity", "shared")
+    run = F.when(F.col("first").isNotNull(), match)
+    return (
+        matches.groupBy("doc_id", "text_hash")
+        .agg(F.collect_list(match).alias("matches"), F.collect_list(run).alias("runs"))
+        .select("doc_id", F.inline(F.filter("matches", counts)))
+    )
+
+
 def _words(content: Column) -> Column:
     spelled = F.replace(F.lower(content), F.lit("licence"), F.lit("license"))
     return F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+"), 0)
@@ -117,15 +154,88 @@ def _anchor_words(known: DataFrame) -> list[str]:
     return sorted({word for (words,) in known.select(chosen).collect() for word in words})
 
 
-def _pieces(docs: DataFrame, anchors: list[str]) -> DataFrame:
-    """The bigrams, and their number, of each piece of text that holds an anchor word."""
+def _pieces(docs: DataFrame, anchors: list[str], largest: int) -> DataFrame:
+    """The bigrams, and their number, of each piece of text that holds an anchor word.
+
+    A run of paragraphs also has the places of its ``first`` and ``last``.
+    """
     anchored = F.split(F.lit(" ".join(anchors)), " ")
-    content = F.col("text").cast("string")
-    pieces = F.concat(F.array(content), *(F.split(content, pattern) for pattern in _SEPARATORS))
-    worded = F.transform(F.array_distinct(pieces), _words)
+    content, nowhere = F.col("text").cast("string"), F.lit(None).cast("int")
+
+    def piece(bigrams: Column, first: Column = nowhere, last: Column = nowhere) -> Column:
+        return _struct(bigrams=bigrams, first=first, last=last)
+
+    parts = F.concat(F.array(content), *(F.split(content, pattern) for pattern in _SEPARATORS))
+    worded = F.transform(F.array_distinct(parts), _words)
     wanted = F.filter(worded, lambda words: F.arrays_overlap(words, anchored))
+    runs = _paragraph_runs(content, anchored, largest)
+    pieces = F.concat(
+        F.transform(wanted, lambda words: piece(_bigrams(words))),
+        F.transform(runs, lambda run: piece(run["bigrams"], run["first"], run["last"])),
+    )
     return (
         docs.where(F.arrays_overlap(_words(content), anchored))
-        .select("doc_id", F.explode(F.transform(wanted, _bigrams)).alias("bigrams"))
+        .select("doc_id", "text", F.xxhash64(content).alias("text_hash"))
+        .select("doc_id", "text_hash", F.inline(pieces))
         .withColumn("size", F.size("bigrams"))
     )
+
+
+def _paragraph_runs(content: Column, anchors: Column, largest: int) -> Column:
+    """The runs of two or more paragraphs with an anchor word and at most ``largest`` bigrams.
+
+    One pass adds each paragraph to the runs that are still open. These are nested, so those of
+    equal size are equal and need be kept only once. A run is listed whenever it has grown.
+    """
+
+    def size(run: Column) -> Column:
+        return F.size(run["bigrams"])
+
+    def distinct(runs: Column) -> Column:
+        def is_new(run: Column, i: Column) -> Column:
+            return (size(run) <= largest) & ((i == 0) | (size(run) != size(F.get(runs, i - 1))))
+
+        return F.filter(runs, is_new)
+
+    def listed(state: Column) -> Column:
+        def has_grown(run: Column) -> Column:
+            return run["anchored"] & (run["first"] < run["last"]) & (size(run) > run["before"])
+
+        return F.concat(state["listed"], F.filter(distinct(state["open"]), has_grown))
+
+    def add(state: Column, paragraph: Column) -> Column:
+        place, words, own = state["place"], paragraph["words"], paragraph["bigrams"]
+        link = F.array(F.concat_ws(" ", state["last_word"], words[0]))
+
+        def extended(run: Column) -> Column:
+            return _struct(
+                first=run["first"],
+                last=place,
+                anchored=run["anchored"] | paragraph["anchored"],
+                bigrams=F.array_distinct(F.concat(run["bigrams"], link, own)),
+                before=size(run),
+            )
+
+        begun = _struct(
+            first=place, last=place, anchored=paragraph["anchored"], bigrams=own, before=F.lit(0)
+        )
+        return _struct(
+            place=place + 1,
+            last_word=F.element_at(words, -1),
+            open=F.concat(F.transform(distinct(state["open"]), extended), F.array(begun)),
+            listed=listed(state),
+        )
+
+    def described(words: Column) -> Column:
+        anchored = F.arrays_overlap(words, anchors)
+        return _struct(words=words, bigrams=_bigrams(words), anchored=anchored)
+
+    worded = F.transform(F.split(content, _PARAGRAPH_BREAK), _words)
+    paragraphs = F.transform(F.filter(worded, lambda words: F.size(words) > 0), described)
+    none = F.array().cast(_RUNS)
+    start = _struct(place=F.lit(0), last_word=F.lit(""), open=none, listed=none)
+    return F.aggregate(paragraphs, start, add, listed)
+
+
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))

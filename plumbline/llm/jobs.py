@@ -74,8 +74,9 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 2,048 tokens, keeping sources and copies apart."""
-    return packing.pack_documents(_documents(spark, data_dir))
+    """Pack all documents into sequences of 2,048 tokens, keeping sources and near copies apart."""
+    docs = _documents(spark, data_dir)
+    return packing.pack_documents(docs, components=jaccard_join.similarity_components(docs))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

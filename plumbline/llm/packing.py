@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.llm import text
-from plumbline.llm.tables import store
+from plumbline.llm.tables import discard, store
 from plumbline.llm.token_counts import token_count
 
 SHARD_ITEMS = 4096
@@ -24,18 +24,41 @@ _PIECES = (
 
 
 def pack_documents(
-    docs: DataFrame, capacity: int = 2048, ranks_path: str | None = None
+    docs: DataFrame,
+    capacity: int = 2048,
+    ranks_path: str | None = None,
+    components: DataFrame | None = None,
 ) -> DataFrame:
     """Count each document's tokens, add one to end it, and `pack_items`.
 
-    Texts that are equal but for the case of A to Z form a cluster. A null or empty text is just
-    its end token.
+    Texts that are equal but for the case of A to Z form a cluster. Given the ``components`` that
+    `similarity_components` finds in ``docs``, their near copies belong to it too. A null or empty
+    text is just its end token.
     """
     content = F.coalesce(F.col("text").cast("string"), F.lit(""))
     n_tokens = token_count(docs.sparkSession, content, ranks_path) + 1
     cluster = F.xxhash64(text.ascii_lower(content))
     items = docs.select("doc_id", "source", cluster.alias("cluster"), n_tokens.alias("n_tokens"))
-    return pack_items(items, capacity)
+    if components is None:
+        return pack_items(items, capacity)
+    counted = store(items)
+    packed = pack_items(_with_near_copies(counted, components), capacity)
+    discard(counted)
+    return packed
+
+
+def _with_near_copies(items: DataFrame, components: DataFrame) -> DataFrame:
+    """Give each cluster of equal texts its component, which blank texts and null ids then share."""
+    labels = components.select("doc_id", "component_id").distinct()
+    of_cluster = (
+        items.where(F.col("doc_id").isNotNull())
+        .groupBy("cluster")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .join(labels.hint("merge"), "doc_id")
+        .drop("doc_id")
+    )
+    labelled = items.join(of_cluster.hint("merge"), "cluster", "left")
+    return labelled.withColumn("cluster", F.coalesce("component_id", "cluster"))
 
 
 def pack_items(items: DataFrame, capacity: int, shard_items: int = SHARD_ITEMS) -> DataFrame:

@@ -81,6 +81,18 @@ def test_the_job_places_every_token_once(spark, medium_dir, n_tokens):
     assert pieces.n_tokens.sum() > 0.95 * 2048 * pieces.sequence_id.nunique()
 
 
+def test_the_job_keeps_near_copies_apart(spark, tmp_path):
+    page, other = (" ".join(vocabulary(60, seed=seed)) for seed in (1, 2))
+    texts = {1: page, 2: f"{page} more", 3: f"also {page}", None: page, 4: other, 5: "", 6: None}
+    rows = [(doc_id, text, f"s{doc_id}") for doc_id, text in texts.items()]
+    docs = table(spark, rows, "doc_id long, text string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = jobs.training_sequences(spark, str(tmp_path)).toPandas().fillna({"doc_id": 0})
+    assert_well_packed(pieces, 2048)
+    assert pieces.sequence_id[pieces.doc_id < 4].nunique() == 4
+    assert pieces.sort_values("doc_id").cluster.tolist() == [1, 1, 1, 1, 4, 5, 5]
+
+
 def test_odd_rows(spark, n_tokens):
     long = "  \n".join(" ".join(vocabulary(900, seed=seed)) for seed in range(50))
     rows = [(1, None, None), (2, "", None), (3, "A copy", "x"), (4, "a copy", "y"), (5, long, "x")]

@@ -15,6 +15,7 @@ from plumbline.operators.trees import binned_rows, boosting, crowns, forest, spl
 from plumbline.operators.trees.binning import Binning
 from plumbline.operators.trees.draws import Draws
 from plumbline.operators.trees.ensemble import Trees, feature_matrix
+from plumbline.operators.trees.routing import Router
 from plumbline.operators.tuning import search
 from plumbline.sources import files
 from plumbline.sources.model_store import load_model, save_model
@@ -217,6 +218,8 @@ def test_losing_the_cache_changes_nothing_and_no_files_stay_behind(spark, coarse
 
     def after_a_loss(*given):
         spark.catalog.clearCache()
+        for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+            blocks.unpersist()
         return aggregate(*given)
 
     def noted(*given):
@@ -277,3 +280,39 @@ def test_batch_evaluation_equals_walking_each_tree(depth):
     expected = [sum(walk(row, root) for root in trees.roots) for row in matrix.T]
     np.testing.assert_allclose(changed, expected, atol=1e-12)
     np.testing.assert_array_equal(trees.predict(matrix), changed)
+
+
+@pytest.mark.parametrize("depth", [0, 1, 5, 6, 9])
+def test_routing_a_block_equals_walking_the_tree(depth):
+    generator, size = np.random.default_rng(depth), 2 ** (depth + 1) - 1
+    nodes = np.arange(size)[:, None]
+    is_split = (nodes < size // 2) & (nodes % 7 != 4)
+    tests = generator.integers(5, size=size), generator.integers(0, 255, size, np.uint8)
+    children = np.where(is_split, 2 * nodes + [1, 2], nodes)
+    tree = Trees(np.zeros(1, int), *tests, children, generator.normal(size=size))
+    bins = generator.integers(0, 256, (5, 2000), np.uint8)
+    np.testing.assert_array_equal(Router(tree).values(bins), tree.value[tree.leaves(bins, 0)])
+
+
+@pytest.mark.parametrize("n_rows", [0, 40, 200_000])
+def test_joint_histograms_have_each_feature_as_a_margin(n_rows):
+    generator, sizes = np.random.default_rng(9), [256, 1, 64, 64, 7, 2, 2, 1]
+    bins = generator.integers(0, np.c_[sizes], (len(sizes), n_rows)).astype(np.uint8)
+    rows = generator.integers(3, size=n_rows), bins, *generator.random((2, n_rows))
+    expected, found = np.zeros((2, 3, len(sizes), 256)), np.zeros((3, len(sizes), 256, 2))
+    splits.add_to_histograms(expected, *rows)
+    splits.add_jointly(found, sizes, *rows)
+    np.testing.assert_allclose(np.moveaxis(found, -1, 0), expected, rtol=1e-12)
+
+
+def test_a_pass_has_one_even_task_per_core_however_the_rows_arrive(spark, coarse):
+    _, data = coarse
+    rows = binned_rows.binned(data, Binning.fit(data)).repartition(50, "fold")
+
+    def count_by_size(block, sums):
+        sums[len(block.keys)] += 1, len(block.keys)
+
+    with binned_rows.PassTable(rows, 10**9) as table:
+        blocks, held = table.summed((4001,), count_by_size)
+    assert (blocks.sum(), held.sum()) == (spark.sparkContext.defaultParallelism, 4000)
+    assert np.ptp(np.flatnonzero(blocks)) <= 5

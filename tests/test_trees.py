@@ -316,3 +316,16 @@ def test_a_pass_has_one_even_task_per_core_however_the_rows_arrive(spark, coarse
         blocks, held = table.summed((4001,), count_by_size)
     assert (blocks.sum(), held.sum()) == (spark.sparkContext.defaultParallelism, 4000)
     assert np.ptp(np.flatnonzero(blocks)) <= 5
+
+
+def test_shallow_forests_on_many_rows_copy_no_rows_to_branches(coarse):
+    _, data = coarse
+    many = replace(data, labels=replace(data.labels, n=10**8))
+    plan = forest.ForestPlan.of(many, [forest.Fit(0.7)], [10], [20], forest.BRANCH_ROWS)
+    (wave,) = plan.waves([0])
+    with binned_rows.PassTable(binned_rows.binned(data, plan.binning), 1) as table:
+        assert len(crowns.grow_crowns(table, plan, wave).buds) == 0
+
+    fits = [forest.Fit(0.4, 1), forest.Fit(0.7, 2)]
+    moved, in_place = (forest.forest_errors(own, fits, [4, 10], [3]) for own in (data, many))
+    np.testing.assert_allclose(list(in_place.values()), list(moved.values()), rtol=1e-10)

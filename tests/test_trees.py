@@ -329,3 +329,23 @@ def test_shallow_forests_on_many_rows_copy_no_rows_to_branches(coarse):
     fits = [forest.Fit(0.4, 1), forest.Fit(0.7, 2)]
     moved, in_place = (forest.forest_errors(own, fits, [4, 10], [3]) for own in (data, many))
     np.testing.assert_allclose(list(in_place.values()), list(moved.values()), rtol=1e-10)
+
+
+@pytest.mark.parametrize("depth", [0, 1, 3, 5, 6, 8])
+def test_changes_read_off_step_functions_equal_predicting_again(depth, monkeypatch):
+    monkeypatch.setattr("plumbline.operators.trees.ensemble._MAX_CURVE_POINTS", 1000)
+    generator, size = np.random.default_rng(depth), 2 ** (depth + 1) - 1
+
+    def random_tree():
+        nodes = np.arange(size)[:, None]
+        is_split = (nodes < size // 2) & (generator.random((size, 1)) < 0.9)
+        children = np.where(is_split, 2 * nodes + [1, 2], nodes)
+        tests = generator.integers(4, size=size), generator.integers(20, size=size) / 2
+        return Trees(np.zeros(1, int), *tests, children, generator.normal(size=size))
+
+    trees = Trees.join([random_tree() for _ in range(9)])
+    matrix, variants = (generator.integers(21, size=shape) / 2 for shape in [(5, 300), (5, 3, 300)])
+    found, before = list(trees.changes(matrix, variants)), trees.predict(matrix)
+    expected = [trees.predict_variants(matrix, *own) - before for own in enumerate(variants)]
+    np.testing.assert_allclose(found, expected, atol=1e-12)
+    assert not found[4].any()

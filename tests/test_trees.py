@@ -349,3 +349,13 @@ def test_changes_read_off_step_functions_equal_predicting_again(depth, monkeypat
     expected = [trees.predict_variants(matrix, *own) - before for own in enumerate(variants)]
     np.testing.assert_allclose(found, expected, atol=1e-12)
     assert not found[4].any()
+
+
+@pytest.mark.parametrize("largest", [5, 5000], ids=["narrow keys", "wide keys"])
+def test_rows_sort_by_node_and_bin_whatever_the_width_of_their_keys(largest):
+    counts = np.array([largest, *[2] * 5000])
+    node, start = np.arange(len(counts)).repeat(counts), (counts.cumsum() - counts).repeat(counts)
+    bins = np.random.default_rng(3).integers(0, 256, (2, len(node)), np.uint8)
+    order, sorted_bins = splits._sorted_within_nodes(bins, node, start)
+    np.testing.assert_array_equal(order, [np.lexsort((own, node)) for own in bins])
+    np.testing.assert_array_equal(sorted_bins, np.take_along_axis(bins, order, axis=1))

@@ -8,6 +8,8 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ def pack_documents(
     """
     content = F.coalesce(F.col("text").cast("string"), F.lit(""))
     n_tokens = token_count(docs.sparkSession, content, ranks_path) + 1
-    cluster = F.xxhash64(text.ascii_lower(content))
+    cluster = F.arrow_udf(_caseless_hashes, "long")(content)
     items = docs.select("doc_id", "source", cluster.alias("cluster"), n_tokens.alias("n_tokens"))
     if components is None:
         return pack_items(items, capacity)
@@ -47,6 +49,12 @@ def pack_documents(
     return packed
 
 
+def _caseless_hashes(texts: pa.Array) -> pa.Array:
+    """Spark's ``xxhash64`` of `text.ascii_lower`, which is slow there for texts beyond ASCII."""
+    lowered = pc.ascii_lower(texts).cast(pa.large_binary()).to_pylist()
+    return pa.array([xxhash.xxh64_intdigest(own, 42) for own in lowered], "uint64").view("int64")
+
+
 def _with_near_copies(items: DataFrame, components: DataFrame) -> DataFrame:
     """Give each cluster of equal texts its component, which blank texts and null ids then share."""
     labels = components.select("doc_id", "component_id").distinct()

@@ -5,8 +5,10 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, SparkSession
@@ -20,7 +22,15 @@ DEFAULT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The tokenizer's stack overflows on a million like characters, so long texts go in stretches.
 # These end before a word's leading space, where a token starts anyway, if there is one.
-_STRETCH = re.compile(r".{1,100000}(?= \S|\Z)|.{1,100000}", re.DOTALL)
+_STRETCH_SIZE = 100_000
+_STRETCH = re.compile(rf".{{1,{_STRETCH_SIZE}}}(?= \S|\Z)|.{{1,{_STRETCH_SIZE}}}", re.DOTALL)
+
+# A task remembers words of up to 16 bytes in so many slots, 17 MB in all.
+_SLOT_BITS, _KEY_BYTES = 20, 16
+# By a word's size, the bytes that fill its key. UTF-8 never has FF.
+_PADDING = np.triu(np.full((_KEY_BYTES + 1, _KEY_BYTES), 0xFF, np.uint8)).view(np.uint64)
+# Sets words apart that are tokenised in one call. None holds it, as `_cuts` would split it.
+_SEPARATOR = "a "
 
 
 def token_count(
@@ -34,18 +44,91 @@ def token_count(
     ``ranks_path`` is a tiktoken rank file on the machine that submits the job, by default
     `DEFAULT_RANKS` in the folder that the environment variable ``TOKENIZER_DIR`` names.
     """
-    path = Path(ranks_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS))
-    lines = map(bytes.split, path.read_bytes().splitlines())
-    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    encoding = spark.sparkContext.broadcast(
-        tiktoken.Encoding(path.name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-    )
+    encoding = spark.sparkContext.broadcast(_read_encoding(ranks_path, pattern))
     text.prepare_tasks(spark)
 
     @F.arrow_udf("long")
-    def count(texts: pa.Array) -> pa.Array:
-        encode = encoding.value.encode_ordinary
-        stretches = map(_STRETCH.findall, text.decoded(texts))
-        return pa.array([sum(len(encode(part)) for part in parts) for parts in stretches], "int64")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        by_word = _WordCounts(encoding.value)
+        for texts in map(text.decoded, batches):
+            if pattern == DEFAULT_PATTERN:
+                yield pa.array(by_word.of_texts(texts))
+            else:
+                yield pa.array([_n_tokens(encoding.value, own) for own in texts], "int64")
 
     return count(content.cast("string"))
+
+
+def _read_encoding(ranks_path: str | None, pattern: str) -> tiktoken.Encoding:
+    path = Path(ranks_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS))
+    lines = map(bytes.split, path.read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    gap = {_SEPARATOR: max(ranks.values()) + 1}
+    return tiktoken.Encoding(path.name, pat_str=pattern, mergeable_ranks=ranks, special_tokens=gap)
+
+
+class _WordCounts:
+    """Counts tokens word by word, so that a word which repeats is seldom tokenised again.
+
+    A word's hash picks its slot and the slot holds the word itself, so counts are exact.
+    """
+
+    def __init__(self, encoding: tiktoken.Encoding) -> None:
+        self._encoding = encoding
+        self._keys = np.tile(_PADDING[0], (1 << _SLOT_BITS, 1))
+        self._counts = np.zeros(1 << _SLOT_BITS, np.uint8)
+
+    def of_texts(self, texts: list[str]) -> np.ndarray:
+        parts = [own.encode() for own in texts]
+        offsets = text.offsets_of(list(map(len, parts)))
+        content = b"".join([*parts, bytes(_KEY_BYTES)])
+        cuts = _cuts(np.frombuffer(content, np.uint8, offsets[-1]), offsets)
+        return np.diff(text.offsets_of(self._of_words(content, cuts))[cuts.searchsorted(offsets)])
+
+    def _of_words(self, content: bytes, cuts: np.ndarray) -> np.ndarray:
+        sizes = np.diff(cuts)
+        windows = np.ndarray(cuts[-1], f"V{_KEY_BYTES}", content, strides=(1,))
+        keys = windows[cuts[:-1]].view(np.uint64).reshape(-1, 2)
+        keys |= _PADDING.take(sizes, axis=0, mode="clip")
+        hashes = (keys[:, 0] + keys[:, 1] * 0xBF58476D1CE4E5B9) * 0x9E3779B97F4A7C15
+        slots = (hashes >> (64 - _SLOT_BITS)).view(np.int64)
+        differs = self._keys.take(slots, axis=0) != keys
+        new = np.flatnonzero(differs[:, 0] | differs[:, 1] | (sizes > _KEY_BYTES))
+
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
+        words = pa.Array.from_buffers(pa.large_string(), len(sizes), buffers)
+        encoded, counts = words.take(new).dictionary_encode(), self._counts[slots].astype(np.int64)
+        counts[new] = self._tokenised(encoded.dictionary)[encoded.indices.to_numpy()]
+        kept = new[sizes[new] <= _KEY_BYTES]
+        self._keys[slots[kept]], self._counts[slots[kept]] = keys[kept], counts[kept]
+        return counts
+
+    def _tokenised(self, words: pa.Array) -> np.ndarray:
+        is_long = text.byte_sizes(words) > _STRETCH_SIZE
+        strings, counts = words.to_numpy(zero_copy_only=False), np.empty(len(words), np.int64)
+        joined = _SEPARATOR.join([*strings[~is_long], ""])
+        tokens = self._encoding.encode_to_numpy(joined, allowed_special="all")
+        ends = np.flatnonzero(tokens == self._encoding.max_token_value)
+        counts[~is_long] = np.diff(ends, prepend=-1) - 1
+        counts[is_long] = [_n_tokens(self._encoding, word) for word in strings[is_long]]
+        return counts
+
+
+def _cuts(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The ``offsets`` of texts, and places in their bytes where `DEFAULT_PATTERN` always splits.
+
+    That is before the last space of some white space, and after the last letter of a word.
+    """
+    before, after = content[:-1], content[1:]
+    # In UTF-8, white space beyond ASCII begins with C2, E1, E2 or E3.
+    may_be_blank = (after <= text.SPACE) | (after == 0xC2) | ((after >= 0xE1) & (after <= 0xE3))
+    is_letter = (content | 0x20) - ord("a") < 26
+    is_cut = np.zeros(len(content) + 1, bool)
+    is_cut[:-2] = (before == text.SPACE) & ~may_be_blank
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (after < 0x80)
+    is_cut[offsets] = True
+    return np.flatnonzero(is_cut)
+
+
+def _n_tokens(encoding: tiktoken.Encoding, content: str) -> int:
+    return sum(map(len, map(encoding.encode_ordinary, _STRETCH.findall(content))))

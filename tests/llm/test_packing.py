@@ -107,3 +107,39 @@ def test_odd_rows(spark, n_tokens):
 def test_items_without_tokens_and_an_empty_table(spark):
     for rows in [], [(1, "x", 1, None), (2, "x", 1, 0)]:
         assert pack_items(spark.createDataFrame(rows, ITEMS), 10).collect() == []
+
+
+@pytest.fixture(scope="module")
+def encoding():
+    return token_counts._read_encoding(None, token_counts.DEFAULT_PATTERN)
+
+
+def test_counting_by_word_equals_tokenising_whole_texts(encoding, n_tokens, monkeypatch):
+    monkeypatch.setattr(token_counts, "_SLOT_BITS", 6)
+    chance, by_word = random.Random(3), token_counts._WordCounts(encoding)
+    # Made up for the test: a jumble of all that affects where a token starts.
+    parts = [*"   \n\t\0\x1c\x85\xa0\u1680\u2003\u3000's1.aZé«—語", "'ll", "a ", "international"]
+    for length in [0, 1, *[40] * 20]:
+        texts = ["".join(chance.choices(parts, k=chance.randint(0, length))) for _ in range(200)]
+        assert by_word.of_texts(texts).tolist() == [n_tokens(text) - 1 for text in texts]
+
+
+def test_repeated_words_are_tokenised_once(encoding, monkeypatch):
+    by_word, seen = token_counts._WordCounts(encoding), []
+    tokenised = by_word._tokenised
+
+    def noted(words):
+        seen.extend(words.to_pylist())
+        return tokenised(words)
+
+    monkeypatch.setattr(by_word, "_tokenised", noted)
+    for _ in range(2):
+        assert by_word.of_texts(["to be, to be", "", " to"]).tolist() == [5, 0, 1]
+    assert seen == ["to", " be", ",", " to"]
+
+
+def test_equal_texts_cluster_by_their_hash_in_lower_case(spark):
+    rows = [(1, "Été Z", "x"), (2, None, "y")]
+    docs = table(spark, rows, "doc_id long, text string, source string")
+    expected = spark.sql("SELECT xxhash64('Été z'), xxhash64('')").first()
+    assert pack_documents(docs).toPandas().sort_values("doc_id").cluster.tolist() == list(expected)

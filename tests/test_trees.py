@@ -359,3 +359,12 @@ def test_rows_sort_by_node_and_bin_whatever_the_width_of_their_keys(largest):
     order, sorted_bins = splits._sorted_within_nodes(bins, node, start)
     np.testing.assert_array_equal(order, [np.lexsort((own, node)) for own in bins])
     np.testing.assert_array_equal(sorted_bins, np.take_along_axis(bins, order, axis=1))
+
+
+def test_forests_without_branches_are_validated_without_shuffling_votes(coarse, monkeypatch):
+    _, data = coarse
+    grid = [forest.Fit(0.4, 1), forest.Fit(0.7, 2)], [2, 8], [1, 3]
+    by_votes = forest.forest_errors(data, *grid)
+    monkeypatch.delattr(forest.votes, "cast_votes")
+    in_place = forest.forest_errors(replace(data, labels=replace(data.labels, n=10**8)), *grid)
+    np.testing.assert_allclose(list(in_place.values()), list(by_votes.values()), rtol=1e-10)

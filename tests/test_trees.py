@@ -368,3 +368,20 @@ def test_forests_without_branches_are_validated_without_shuffling_votes(coarse,
     monkeypatch.delattr(forest.votes, "cast_votes")
     in_place = forest.forest_errors(replace(data, labels=replace(data.labels, n=10**8)), *grid)
     np.testing.assert_allclose(list(in_place.values()), list(by_votes.values()), rtol=1e-10)
+
+
+def test_a_forest_without_branches_does_not_read_its_rows_again(coarse, monkeypatch):
+    _, data = coarse
+    expected = forest.train_forest(data, 8, 0.7, 3)
+    monkeypatch.delattr(binned_rows.PassTable, "read")
+    found = forest.train_forest(replace(data, labels=replace(data.labels, n=10**8)), 8, 0.7, 3)
+    np.testing.assert_allclose(found.gains, expected.gains, rtol=1e-10)
+
+
+def test_rows_walk_a_deep_tree_alike_in_every_slice_of_a_large_block():
+    generator, nodes = np.random.default_rng(10), np.arange(1023)[:, None]
+    tests = generator.integers(5, size=1023), generator.integers(0, 64, 1023, np.uint8)
+    children = np.where(nodes < 511, 2 * nodes + [1, 2], nodes)
+    tree = Trees(np.zeros(1, int), *tests, children, generator.normal(size=1023))
+    bins = generator.integers(0, 64, (5, 70_000), np.uint8)
+    np.testing.assert_array_equal(Router(tree).values(bins), tree.value[tree.leaves(bins, 0)])

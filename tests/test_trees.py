@@ -385,3 +385,13 @@ def test_rows_walk_a_deep_tree_alike_in_every_slice_of_a_large_block():
     tree = Trees(np.zeros(1, int), *tests, children, generator.normal(size=1023))
     bins = generator.integers(0, 64, (5, 70_000), np.uint8)
     np.testing.assert_array_equal(Router(tree).values(bins), tree.value[tree.leaves(bins, 0)])
+
+
+def test_train_rows_are_dealt_as_whole_blocks_and_none_changes(spark, coarse):
+    _, data = coarse
+    rows = binned_rows.binned(data, Binning.fit(data))
+    with binned_rows.PassTable(rows, 10**9) as table:
+        stored = table.read(spark).toArrow()
+    assert len(stored) == table.tasks
+    found = binned_rows.Rows.join(list(binned_rows.unpacked(stored.to_batches()))).batch()
+    assert found.sort_by("key").to_pylist() == rows.toArrow().sort_by("key").to_pylist()

@@ -51,7 +51,12 @@ class Binning:
 
     def bins(self, matrix: np.ndarray) -> np.ndarray:
         """The bin of each value of ``matrix[feature, row]``."""
-        return np.array([ends.searchsorted(row) for ends, row in zip(self.ends, matrix)], np.uint8)
+        bins = np.empty(matrix.shape, np.uint8)
+        for own, values, ends, size in zip(bins, matrix, self.ends, self.sizes):
+            # With so few ends, comparing with all of them is faster than a binary search.
+            is_below = values <= ends[: size - 1, None]
+            own[:] = size - 1 - is_below.view(np.uint8).sum(axis=0, dtype=np.uint8)
+        return bins
 
     def restore(self, trees: Trees) -> Trees:
         """Trees over bins, as trees over features."""

@@ -395,3 +395,11 @@ def test_train_rows_are_dealt_as_whole_blocks_and_none_changes(spark, coarse):
     assert len(stored) == table.tasks
     found = binned_rows.Rows.join(list(binned_rows.unpacked(stored.to_batches()))).batch()
     assert found.sort_by("key").to_pylist() == rows.toArrow().sort_by("key").to_pylist()
+
+
+@pytest.mark.parametrize("n_cuts", [0, 1, 63, 255])
+def test_a_value_falls_in_the_first_bin_that_does_not_end_below_it(n_cuts):
+    ends = np.append(np.arange(n_cuts), [np.inf] * (256 - n_cuts))
+    values = np.append(np.arange(-2, 520) / 2, [-np.inf, np.inf])
+    (found,) = Binning(ends[None]).bins(values[None])
+    np.testing.assert_array_equal(found, ends.searchsorted(values))

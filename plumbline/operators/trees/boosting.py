@@ -5,6 +5,9 @@ more passes than its deepest fit. Rows never move between passes.
 
 A pass does little with each row, so handing rows to Python one by one would cost more than the
 sums. Rows are therefore stacked once, into blocks of arrays.
+
+A root holds all rows, but its histograms follow from those of the tree before: each leaf takes its
+step off once for every row. Only the lighter leaves of the last level have to be counted for that.
 """
 
 from __future__ import annotations
@@ -24,11 +27,11 @@ from plumbline.operators.preparation import Preparation
 from plumbline.operators.training_set import NO_FOLD, TrainingSet
 from plumbline.operators.trees.binned_rows import PassTable, Rows, binned, packed, unpacked
 from plumbline.operators.trees.binning import MAX_BINS, Binning
-from plumbline.operators.trees.ensemble import Trees
+from plumbline.operators.trees.ensemble import Trees, gather
 from plumbline.operators.trees.growth import NODE, Growth, Sample
-from plumbline.operators.trees.in_place import grow_in_place
+from plumbline.operators.trees.in_place import MAX_CELLS, grow_in_place
 from plumbline.operators.trees.routing import Router
-from plumbline.operators.trees.splits import Splits, from_histograms
+from plumbline.operators.trees.splits import Splits, add_jointly, from_histograms
 
 # Passes subtract the newest trees on the fly; after this many, the stored errors catch up.
 _TREES_PER_REWRITE = 10
@@ -94,6 +97,17 @@ class _Block(NamedTuple):
 type _Pending = Sequence[Sequence[Router]]
 
 
+class _Carry(NamedTuple):
+    """What each fit's newest tree tells about the root of its next.
+
+    ``sums`` would be the root's histograms if every split of the last level sent all of its rows
+    to the heavier leaf. The ``corrections`` give a row's true error less the one so assumed.
+    """
+
+    sums: np.ndarray
+    corrections: list[Router]
+
+
 def train_boosting(
     data: TrainingSet, learning_rate: float, max_depth: int, n_estimators: int
 ) -> Model:
@@ -118,9 +132,10 @@ def boost(
         results = [Boosted(f, data.preparation, data.labels.mean + s) for f, s in zip(fits, starts)]
 
         for numbers in batched(range(1, n_estimators + 1), _TREES_PER_REWRITE):
-            pending = [[] for _ in fits]
+            # Starting without a carry keeps rounding errors from piling up.
+            pending, carry = [[] for _ in fits], None
             for _ in numbers:
-                growth = _grow_next_trees(table, binning, fits, pending)
+                growth, carry = _grow_next_trees(table, binning, fits, pending, carry)
                 rates = np.take([fit.learning_rate for fit in fits], growth.of_nodes("tree"))
                 steps, gains = rates * growth.means(), growth.gains(binning.n_features)
                 trees = growth.each_tree(steps)
@@ -148,24 +163,75 @@ def _mean_labels(table: PassTable, fits: Sequence[Fit]) -> list[float]:
 
 
 def _grow_next_trees(
-    table: PassTable, binning: Binning, fits: Sequence[Fit], pending: _Pending
-) -> Growth:
-    """One more tree for each fit, with a pass per level."""
-    depths = np.array([fit.max_depth for fit in fits])
+    table: PassTable, binning: Binning, fits: Sequence[Fit], pending: _Pending, carry: _Carry | None
+) -> tuple[Growth, _Carry | None]:
+    """One more tree for each fit, with a pass per level, and a carry if one pass can hold it."""
+    rates, depths, _ = map(np.array, zip(*fits))
+    is_carried = len(fits) * binning.ends.size <= MAX_CELLS
+    carried = np.zeros((2, len(fits), *binning.ends.shape)) if is_carried else None
 
     def sample(block: _Block, fit: int, wanted: np.ndarray) -> tuple[np.ndarray, Sample]:
-        rows = np.flatnonzero(wanted & (block.folds != fits[fit].held_out))
-        bins = block.bins if len(rows) == len(wanted) else block.bins.take(rows, axis=1)
-        errors = _subtract(pending[fit], bins, block.errors[fit].take(rows))
+        rows, bins = _fitted(block, fits[fit], wanted)
+        errors = _subtract(pending[fit], bins, gather(block.errors[fit], rows))
         return rows, Sample(bins, np.broadcast_to(1.0, len(rows)), errors)
 
     def is_open(nodes: np.ndarray) -> np.ndarray:
         return nodes["depth"] < depths[nodes["tree"]]
 
     def choose(nodes: np.ndarray, sums: np.ndarray) -> Splits:
-        return from_histograms(sums, np.indices((binning.n_features, len(nodes)))[0])
+        splits = from_histograms(sums, np.indices((binning.n_features, len(nodes)))[0])
+        if is_carried:
+            trees, is_root = nodes["tree"], nodes["depth"] == 0
+            carried[:, trees[is_root]] = sums[:, is_root]
+            steps = rates[trees] * _heavier_means(nodes, splits)
+            for at in np.flatnonzero((splits.gain <= 0) | (nodes["depth"] + 1 == depths[trees])):
+                carried[1, trees[at]] -= steps[at] * sums[0, at]
+        return splits
+
+    roots, of_roots = np.zeros(len(fits), NODE), carry and _corrected(table, binning, fits, carry)
+    growth = grow_in_place(table, binning, roots, sample, is_open, choose, of_roots=of_roots)
+    return growth, _Carry(carried, _corrections(growth, rates, depths)) if is_carried else None
+
+
+def _heavier_means(nodes: np.ndarray, splits: Splits) -> np.ndarray:
+    """The mean of each node's heavier child, the right one of equals; its own if it is a leaf."""
+    whole = np.array([nodes["weight"], nodes["total"]])
+    left = np.array([splits.left_weight, splits.left_total]) * (splits.gain > 0)
+    weight, total = np.where(2 * left[0] > whole[0], left, whole - left)
+    return total / np.maximum(weight, 1)
+
+
+def _corrections(growth: Growth, rates: np.ndarray, depths: np.ndarray) -> list[Router]:
+    """Trees that are 0 except in the lighter leaves of the last level. See `_Carry`."""
+    owners, weights = growth.of_nodes("tree"), growth.of_nodes("weight")
+    trees = growth.trees(rates[owners] * growth.means())
+    left, right = trees.children[growth.of_nodes("depth") + 1 == depths[owners]].T
+    lighter, heavier = np.where(weights[left] > weights[right], [right, left], [left, right])
+    values = np.zeros(len(trees))
+    values[lighter] = trees.value[heavier] - trees.value[lighter]
+    return list(map(Router, growth.each_tree(values)))
+
+
+def _corrected(
+    table: PassTable, binning: Binning, fits: Sequence[Fit], carry: _Carry
+) -> np.ndarray:
+    """The histograms of the next roots, from a pass that sums only the rows to be corrected."""
+    sizes, routers = binning.sizes, carry.corrections
+
+    def add(block: _Block, sums: np.ndarray) -> None:
+        for fit, router, own in zip(fits, routers, sums):
+            corrections = router.values(block.bins)
+            rows, bins = _fitted(block, fit, corrections != 0)
+            in_root, weights = np.zeros(len(rows), np.uint8), np.broadcast_to(0.0, len(rows))
+            add_jointly(own[None], sizes, in_root, bins, weights, gather(corrections, rows))
+
+    return carry.sums + table.summed(carry.sums.shape[1:], add)
+
 
-    return grow_in_place(table, binning, np.zeros(len(fits), NODE), sample, is_open, choose)
+def _fitted(block: _Block, fit: Fit, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places and the bins of those ``wanted`` rows that a fit learns from."""
+    rows = np.flatnonzero(wanted & (block.folds != fit.held_out))
+    return rows, block.bins if len(rows) == len(wanted) else gather(block.bins, rows)
 
 
 def _subtract(trees: Sequence[Router], bins: np.ndarray, errors: np.ndarray) -> np.ndarray:
@@ -185,7 +251,7 @@ def _squared_errors(
             errors, held_out = stored.copy(), np.flatnonzero(block.folds == fit.held_out)
             for tree, of_stage in zip(trees, of_fit):
                 squares = np.square(_subtract([tree], block.bins, errors))
-                of_stage[1] += squares.take(held_out).sum()
+                of_stage[1] += gather(squares, held_out).sum()
                 squares[held_out] = 0
                 of_stage[0] += squares.sum()
 

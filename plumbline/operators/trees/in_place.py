@@ -32,10 +32,12 @@ def grow_in_place(
     is_open: Callable[[np.ndarray], np.ndarray],
     choose: Callable[[np.ndarray, np.ndarray], Splits],
     max_cells: int = MAX_CELLS,
+    of_roots: np.ndarray | None = None,
 ) -> Growth:
     """Split every node that ``is_open``, as ``choose`` decides from nodes and their histograms.
 
     The newest nodes go first, so about one pass's histograms per level wait for their children.
+    A caller that knows the histograms ``of_roots`` saves the pass for them.
     """
     growth, waiting, per_pass = Growth(roots), [], max(1, max_cells // binning.ends.size)
 
@@ -60,7 +62,10 @@ def grow_in_place(
     open_roots = np.flatnonzero(is_open(growth.roots))
     for first in range(0, len(open_roots), per_pass):
         some = open_roots[first : first + per_pass]
-        sums = _histograms(table, binning, growth, growth.roots[some], sample)
+        if of_roots is None:
+            sums = _histograms(table, binning, growth, growth.roots[some], sample)
+        else:
+            sums = of_roots[:, some]
         growth.roots["weight"][some], growth.roots["total"][some] = sums[:, :, 0].sum(axis=2)
         split(growth.roots[some], sums)
         while waiting:

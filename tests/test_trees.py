@@ -15,6 +15,7 @@ from plumbline.operators.trees import binned_rows, boosting, crowns, forest, spl
 from plumbline.operators.trees.binning import Binning
 from plumbline.operators.trees.draws import Draws
 from plumbline.operators.trees.ensemble import Trees, feature_matrix
+from plumbline.operators.trees.in_place import _histograms
 from plumbline.operators.trees.routing import Router
 from plumbline.operators.tuning import search
 from plumbline.sources import files
@@ -403,3 +404,23 @@ def test_a_value_falls_in_the_first_bin_that_does_not_end_below_it(n_cuts):
     values = np.append(np.arange(-2, 520) / 2, [-np.inf, np.inf])
     (found,) = Binning(ends[None]).bins(values[None])
     np.testing.assert_array_equal(found, ends.searchsorted(values))
+
+
+@pytest.mark.parametrize("depth", [1, 3, 8])
+def test_carried_roots_give_the_trees_that_summing_all_rows_gives(coarse, monkeypatch, depth):
+    _, data = coarse
+    fits, summed_roots = [boosting.Fit(1.0, depth), boosting.Fit(0.3, 2, held_out=1)], []
+
+    def noted(table, binning, growth, nodes, sample):
+        summed_roots.extend(nodes["tree"][nodes["depth"] == 0])
+        return _histograms(table, binning, growth, nodes, sample)
+
+    monkeypatch.setattr("plumbline.operators.trees.in_place._histograms", noted)
+    carried = boosting.boost(data, fits, 3)
+    assert summed_roots == [0, 1]
+    monkeypatch.setattr(boosting, "MAX_CELLS", 2 * Binning.fit(data).ends.size - 1)
+    for fit, expected in boosting.boost(data, fits, 3).items():
+        one, other = carried[fit].model(3).trees, expected.model(3).trees
+        np.testing.assert_array_equal(one.threshold, other.threshold)
+        np.testing.assert_allclose(one.value, other.value, 0, 1e-10)
+    assert summed_roots == [0, 1] * 4

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 
@@ -63,6 +64,34 @@ class Binning:
         return replace(trees, threshold=self.ends[trees.feature, trees.threshold])
 
 
+class SharedBytes(NamedTuple):
+    """``bins[feature, row]`` in fewer ``lanes[lane, row]``, as features with few bins share a byte.
+
+    ``places`` has each feature's lane, its lowest bit there and its number of bits.
+    """
+
+    lanes: np.ndarray
+    places: list[tuple[int, int, int]]
+
+    @classmethod
+    def of(cls, bins: np.ndarray) -> SharedBytes:
+        lanes, used, places = np.zeros(bins.shape, np.uint8), np.zeros(len(bins), int), []
+        for own in bins:
+            width = max(1, int(own.max()).bit_length())
+            lane = int(np.argmax(used + width <= 8))
+            places.append((lane, used.item(lane), width))
+            lanes[lane] |= own << used.item(lane)
+            used[lane] += width
+        return cls(lanes[used > 0], places)
+
+    def bins(self) -> np.ndarray:
+        bins = np.empty((len(self.places), self.lanes.shape[1]), np.uint8)
+        for own, (lane, lowest, width) in zip(bins, self.places):
+            shifted = np.right_shift(self.lanes[lane], lowest, own) if lowest else self.lanes[lane]
+            np.bitwise_and(shifted, (1 << width) - 1, own)
+        return bins
+
+
 def _equal_weight_cuts(buckets: Sequence[Summary], max_bins: int) -> list[float]:
     """A cut after every value if there are few; else at even ranks, estimated within buckets."""
     passed = np.cumsum([bucket.n for bucket in buckets])

@@ -26,7 +26,7 @@ from plumbline.operators.model import BOOSTING, Model
 from plumbline.operators.preparation import Preparation
 from plumbline.operators.training_set import NO_FOLD, TrainingSet
 from plumbline.operators.trees.binned_rows import PassTable, Rows, binned, packed, unpacked
-from plumbline.operators.trees.binning import MAX_BINS, Binning
+from plumbline.operators.trees.binning import MAX_BINS, Binning, SharedBytes
 from plumbline.operators.trees.ensemble import Trees, gather
 from plumbline.operators.trees.growth import NODE, Growth, Sample
 from plumbline.operators.trees.in_place import MAX_CELLS, grow_in_place
@@ -92,6 +92,16 @@ class _Block(NamedTuple):
         flat = np.frombuffer(bins, np.uint8), np.frombuffer(errors)
         return cls(of_rows, *(values.reshape(-1, len(of_rows)) for values in flat))
 
+    def __reduce__(self) -> tuple:
+        """Every pass copies the cached blocks to Python, so they are cached without spare bits."""
+        fits_byte = 0 <= self.folds.min() and self.folds.max() <= np.iinfo(np.int8).max
+        folds = self.folds.astype(np.int8) if fits_byte else self.folds
+        return _widened, (folds, SharedBytes.of(self.bins), self.errors)
+
+
+def _widened(folds: np.ndarray, bins: SharedBytes, errors: np.ndarray) -> _Block:
+    return _Block(folds, bins.bins(), errors)
+
 
 # For each fit, the trees that the stored errors do not reflect yet.
 type _Pending = Sequence[Sequence[Router]]

@@ -1,5 +1,6 @@
 """Forests and boosting: against brute force, against each other's paths, and their invariants."""
 
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -424,3 +425,15 @@ def test_carried_roots_give_the_trees_that_summing_all_rows_gives(coarse, monkey
         np.testing.assert_array_equal(one.threshold, other.threshold)
         np.testing.assert_allclose(one.value, other.value, 0, 1e-10)
     assert summed_roots == [0, 1] * 4
+
+
+@pytest.mark.parametrize(("n_folds", "bytes_per_row"), [(5, 14), (300, 17)])
+def test_cached_blocks_drop_spare_bits_and_nothing_else(n_folds, bytes_per_row):
+    generator, sizes = np.random.default_rng(11), [256, 64, 64, 64, 1, 7, *[2] * 8]
+    bins = generator.integers(0, np.c_[sizes], (len(sizes), 5000)).astype(np.uint8)
+    folds = generator.integers(n_folds, size=5000, dtype=np.int32)
+    block = boosting._Block(folds, bins, generator.normal(size=(1, 5000)))
+    cached = pickle.dumps(block)
+    assert len(cached) // 5000 == bytes_per_row
+    for found, expected in zip(pickle.loads(cached), block, strict=True):
+        np.testing.assert_array_equal(found, expected)

@@ -165,6 +165,14 @@ def _dealt(rows: DataFrame, tasks: int) -> DataFrame:
     )
 
 
+def _keep_freed_memory() -> None:
+    """Spare a pass the page faults of getting its working memory anew for each block.
+
+    The C allocator holds on to twice the largest piece under 32 MB that it has seen freed.
+    """
+    np.empty(31 << 20, np.uint8)
+
+
 class _Partial(NamedTuple):
     """A run of ``size`` cells, with a bit for each that says whether it is among the ``values``."""
 
@@ -202,7 +210,7 @@ class PassTable:
         self.replace(_dealt(rows, self.tasks), Rows.unpack)
 
     def replace(self, blocks: DataFrame, unpack: Callable[..., Any]) -> None:
-        """Store `packed` ``blocks``, which may derive from the present ones, in their place."""
+        """Store `packed` ``blocks``, which may derive from the `stored` ones, in their place."""
         folder = new_folder(blocks.sparkSession, "trees")
         blocks.write.options(**_BLOCK_WRITING).parquet(folder)
         self.close()
@@ -211,6 +219,15 @@ class PassTable:
         self._blocks = self.stored.rdd.map(lambda row: unpack(*row))
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
+    def update(self, change: Callable[[Any], Any]) -> None:
+        """Cache what ``change`` makes of each block. A lost one is made anew from the `stored`."""
+        changed = self._blocks.map(change).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self._blocks, earlier = changed, self._blocks
+        try:
+            changed.count()
+        finally:
+            earlier.unpersist()
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The `packed` blocks in the caller's session, for work beyond a `summed` pass."""
         return spark.read.schema(self.stored.schema).parquet(self._folder)
@@ -220,6 +237,7 @@ class PassTable:
         n_runs = self.tasks if self.tasks * math.prod(shape) > MAX_UNMERGED_CELLS else 0
 
         def partial_sums(blocks: Iterable) -> Iterator[_Partial]:
+            _keep_freed_memory()
             sums = np.zeros((*shape, 2))
             for block in blocks:
                 add(block, sums)

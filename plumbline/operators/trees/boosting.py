@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import batched
 from typing import NamedTuple
 
@@ -33,8 +34,10 @@ from plumbline.operators.trees.in_place import MAX_CELLS, grow_in_place
 from plumbline.operators.trees.routing import Router
 from plumbline.operators.trees.splits import Splits, add_jointly, from_histograms
 
-# Passes subtract the newest trees on the fly; after this many, the stored errors catch up.
-_TREES_PER_REWRITE = 10
+# Passes subtract the newest trees on the fly; after this many, the cached errors catch up.
+_TREES_PER_UPDATE = 10
+# The files catch up once they lack half of the trees, or this many. That keeps the lineage short.
+_MAX_UNSTORED_TREES = 80
 # Blocks of many fits have fewer rows, to keep their errors to about 12 MB.
 _ERRORS_PER_BLOCK = 1_400_000
 _BLOCKS = "folds binary, bins binary, errors binary"
@@ -103,7 +106,7 @@ def _widened(folds: np.ndarray, bins: SharedBytes, errors: np.ndarray) -> _Block
     return _Block(folds, bins.bins(), errors)
 
 
-# For each fit, the trees that the stored errors do not reflect yet.
+# For each fit, the trees that the blocks' errors do not reflect yet.
 type _Pending = Sequence[Sequence[Router]]
 
 
@@ -141,7 +144,8 @@ def boost(
         table.replace(_stacked(table.stored, starts), _Block.unpack)
         results = [Boosted(f, data.preparation, data.labels.mean + s) for f, s in zip(fits, starts)]
 
-        for numbers in batched(range(1, n_estimators + 1), _TREES_PER_REWRITE):
+        unstored = [[] for _ in fits]
+        for numbers in batched(range(1, n_estimators + 1), _TREES_PER_UPDATE):
             # Starting without a carry keeps rounding errors from piling up.
             pending, carry = [[] for _ in fits], None
             for _ in numbers:
@@ -155,8 +159,14 @@ def boost(
                     result.gains.append(gain)
             for result, sums in zip(results, _squared_errors(table, fits, pending, len(numbers))):
                 result.errors.extend(sums)
-            if numbers[-1] < n_estimators:
-                table.replace(_caught_up(table.stored, pending), _Block.unpack)
+            if numbers[-1] == n_estimators:
+                break
+            unstored = [earlier + own for earlier, own in zip(unstored, pending)]
+            if len(unstored[0]) < min(numbers[-1] / 2, _MAX_UNSTORED_TREES):
+                table.update(partial(_caught_up, pending))
+            else:
+                table.replace(_rewritten(table.stored, unstored), _Block.unpack)
+                unstored = [[] for _ in fits]
     return dict(zip(fits, results))
 
 
@@ -280,12 +290,15 @@ def _stacked(rows: DataFrame, starts: Sequence[float]) -> DataFrame:
     return rows.mapInArrow(stack, _BLOCKS)
 
 
-def _caught_up(blocks: DataFrame, pending: _Pending) -> DataFrame:
+def _caught_up(pending: _Pending, block: _Block) -> _Block:
+    errors = block.errors.copy()
+    for trees, own in zip(pending, errors):
+        _subtract(trees, block.bins, own)
+    return block._replace(errors=errors)
+
+
+def _rewritten(blocks: DataFrame, pending: _Pending) -> DataFrame:
     def subtract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for folds, bins, stored in unpacked(batches, _Block.unpack):
-            errors = stored.copy()
-            for trees, own in zip(pending, errors):
-                _subtract(trees, bins, own)
-            yield packed(_Block(folds, bins, errors))
+        return (packed(_caught_up(pending, block)) for block in unpacked(batches, _Block.unpack))
 
     return blocks.mapInArrow(subtract, _BLOCKS)

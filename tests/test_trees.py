@@ -437,3 +437,28 @@ def test_cached_blocks_drop_spare_bits_and_nothing_else(n_folds, bytes_per_row):
     assert len(cached) // 5000 == bytes_per_row
     for found, expected in zip(pickle.loads(cached), block, strict=True):
         np.testing.assert_array_equal(found, expected)
+
+
+def test_errors_catch_up_in_the_cache_between_rewrites_and_survive_its_loss(coarse, monkeypatch):
+    frame, data = coarse
+    steps, update, rewrite = [], binned_rows.PassTable.update, boosting._rewritten
+
+    def update_and_lose(table, change):
+        update(table, change)
+        table._blocks.unpersist(blocking=True)
+        steps.append("cache")
+
+    def noted(blocks, pending):
+        steps.append(len(pending[0]))
+        return rewrite(blocks, pending)
+
+    monkeypatch.setattr(boosting, "_TREES_PER_UPDATE", 2)
+    monkeypatch.setattr(boosting, "_rewritten", noted)
+    monkeypatch.setattr(binned_rows.PassTable, "update", update_and_lose)
+    model = boosting.train_boosting(data, 0.2, 2, 15)
+    assert steps == [2, 2, "cache", 4, "cache", "cache", "cache"]
+    x, y = frame[list("abc")].to_numpy(), frame.y.to_numpy()
+    expected = np.full(len(y), y.mean())
+    for _ in range(15):
+        expected += 0.2 * greedy_tree(x, y - expected, np.ones(len(y)), 2)
+    np.testing.assert_allclose(predictions(model, data).prediction, expected, 0, 1e-10)

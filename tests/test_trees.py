@@ -462,3 +462,21 @@ def test_errors_catch_up_in_the_cache_between_rewrites_and_survive_its_loss(coar
     for _ in range(15):
         expected += 0.2 * greedy_tree(x, y - expected, np.ones(len(y)), 2)
     np.testing.assert_allclose(predictions(model, data).prediction, expected, 0, 1e-10)
+
+
+def test_many_fits_are_spread_over_blocks_that_keep_their_length(coarse, monkeypatch):
+    _, data = coarse
+    fits = [boosting.Fit(0.2, 3), boosting.Fit(0.5, 1, 0), boosting.Fit(0.1, 2, 4)]
+    monkeypatch.setattr(boosting, "_TREES_PER_UPDATE", 2)
+    expected, lengths, stacked = boosting.boost(data, fits, 7), [], boosting._stacked
+
+    def noted(*given):
+        lengths.extend(len(block.folds) // 4 for block in stacked(*given).collect())
+        return stacked(*given)
+
+    monkeypatch.setattr(boosting, "_ERRORS_PER_BLOCK", 8000)
+    monkeypatch.setattr(boosting, "_stacked", noted)
+    for fit, found in boosting.boost(data, fits, 7).items():
+        assert found.model(7).trees.to_bytes() == expected[fit].model(7).trees.to_bytes()
+        np.testing.assert_array_equal(found.errors, expected[fit].errors)
+    assert lengths == [4000, 4000]

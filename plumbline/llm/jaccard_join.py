@@ -168,11 +168,14 @@ def _distinct_shingles(texts: text.Words, words: int) -> tuple[np.ndarray, np.nd
     """The sorted shingle hashes of each text, end to end, and the offsets between texts."""
     tokens, lengths = texts.hashes(), texts.lengths
     keys = next(itertools.islice(ngram_counts.ngram_keys(tokens, lengths), words - 1, None))
-    sets = []
-    for start, end in itertools.pairwise(text.offsets_of(lengths).tolist()):
-        shingles = np.sort(keys[max(min(start + words, end) - 1, start) : end])
-        sets.append(np.concatenate([shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]]))
-    return np.concatenate(sets), text.offsets_of([len(shingles) for shingles in sets])
+    offsets, is_kept = text.offsets_of(lengths), np.zeros(len(keys), bool)
+    firsts = offsets[:-1] + np.clip(lengths - 1, 0, words - 1)
+    for first, end in zip(firsts.tolist(), offsets[1:].tolist(), strict=True):
+        keys[first:end].sort()
+        is_kept[first:end] = True
+    is_kept[1:] &= keys[1:] != keys[:-1]
+    is_kept[firsts[lengths > 0]] = True
+    return keys[is_kept], offsets - np.flatnonzero(~is_kept).searchsorted(offsets)
 
 
 def _shingle_sets(docs: DataFrame, rule: JoinRule) -> DataFrame:
@@ -187,7 +190,7 @@ def _shingle_sets(docs: DataFrame, rule: JoinRule) -> DataFrame:
         shingles, offsets = _distinct_shingles(chunk.words, words)
         frequencies = ngram_counts.per_occurrence(chunk.sums[0], shingles)
         sizes = np.diff(offsets)
-        n_shared = np.diff(text.offsets_of(frequencies > 1)[offsets])
+        n_shared = np.diff(np.flatnonzero(frequencies > 1).searchsorted(offsets))
         digests, shared = [None] * len(sizes), [None] * len(sizes)
         for doc in np.flatnonzero((sizes > 0) & (n_shared >= least_overlap(sizes, similarity))):
             own = slice(offsets[doc], offsets[doc + 1])

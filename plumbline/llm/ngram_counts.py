@@ -24,10 +24,14 @@ from plumbline.llm.tables import store
 # A task needs about thirty times this much memory. Larger chunks shuffle less.
 CHUNK_BYTES = 6 << 20
 
-_WORDS = "lengths array<long>, vocabulary array<long>, codes binary"
+# Long runs of numbers are binary: Spark copies that whole, but an array element by element.
+_WORDS = "lengths array<long>, vocabulary binary, codes binary"
 _CHUNKS = f"doc_ids array<long>, {_WORDS}, fullness double"
-_REQUESTS = "chunk long, part int, shard int, keys array<long>, counts array<int>"
-_SUMS = "chunk long, part int, shard int, counts array<long>, occurrences long, distinct_keys long"
+# A byte for each count. Those of `_LARGE` or more are listed in full as well.
+_COUNTS = "counts binary, large array<long>"
+_LARGE = 255
+_REQUESTS = f"chunk long, part int, shard int, keys binary, {_COUNTS}"
+_SUMS = f"chunk long, part int, shard int, {_COUNTS}, occurrences long, distinct_keys long"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -73,11 +77,12 @@ def chunk_table(parts: Sequence[DataFrame], chunk_bytes: int = CHUNK_BYTES) -> D
     def as_row(pieces: list[pa.RecordBatch], size: int) -> pa.RecordBatch:
         docs = pa.concat_batches(pieces)
         lengths, vocabulary, codes = text.split_words(docs["text"])
-        listed = docs["doc_id"], lengths, vocabulary.view(np.int64)
+        listed = docs["doc_id"], lengths
         lists = [pa.ListArray.from_arrays([0, len(values)], values) for values in listed]
         # The high bytes of the codes are mostly zero, and compress far better side by side.
         packed = codes.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
-        return pa.record_batch([*lists, [packed], [size / chunk_bytes]], schema=fields)
+        columns = [*lists, [vocabulary.tobytes()], [packed], [size / chunk_bytes]]
+        return pa.record_batch(columns, schema=fields)
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, size = [], 0
@@ -129,21 +134,20 @@ def corpus_counts(
                     pa.repeat(chunk, len(firsts)),
                     pa.repeat(part, len(firsts)),
                     shard_of_key[firsts],
-                    pa.ListArray.from_arrays(offsets, keys.view(np.int64)),
-                    pa.ListArray.from_arrays(offsets, counts.astype(np.int32)),
+                    _binary(keys, offsets),
+                    *_count_columns(counts, offsets),
                 ]
                 yield pa.record_batch(columns, schema=request_fields)
 
     def add_up(requests: pa.Table) -> pa.Table:
-        keys = requests["keys"].combine_chunks()
-        key_index = dense_ranks(keys.flatten().to_numpy().view(np.uint64))
-        counts = pc.list_flatten(requests["counts"]).to_numpy()
-        sums = np.bincount(key_index, counts).astype(np.int64)
-        answers = pa.ListArray.from_arrays(text.offsets_of(keys.value_lengths()), sums[key_index])
+        key_index = dense_ranks(_numbers(requests["keys"], np.uint64))
+        sums = np.bincount(key_index, _counts(requests)).astype(np.int64)
+        offsets = text.offsets_of(pc.binary_length(requests["counts"]).to_numpy())
+        answers = _count_columns(sums.take(key_index), offsets)
         totals = np.zeros((2, len(requests)), np.int64)
         totals[:, 0] = sums.sum(), np.count_nonzero(sums)
         asked = requests.select(["chunk", "part", "shard"]).columns
-        return pa.table([*asked, answers, *totals], schema=sum_fields)
+        return pa.table([*asked, *answers, *totals], schema=sum_fields)
 
     requests = chunks.select("chunk", "part", *text.Words._fields).mapInArrow(ask, _REQUESTS)
     return store(requests.groupBy("shard").applyInArrow(add_up, _SUMS))
@@ -158,16 +162,13 @@ def map_with_counts(
     def apply(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         by_shard = np.argsort(answers["shard"].to_numpy())
         table_of = answers["table"].to_numpy()[by_shard]
-        sums = [
-            pc.list_flatten(answers["counts"].take(by_shard[table_of == table])).to_numpy()
-            for table in range(n_tables)
-        ]
+        sums = [_counts(answers.take(by_shard[table_of == table])) for table in range(n_tables)]
         words = _words(*(chunk[name][0] for name in text.Words._fields))
         columns = function(Chunk(chunk["part"][0].as_py(), chunk["doc_ids"][0].values, words, sums))
         return pa.Table.from_pydict(columns, fields)
 
     answers = [
-        sums.select("chunk", "shard", "counts", F.lit(table).alias("table"))
+        sums.select("chunk", "shard", "counts", "large", F.lit(table).alias("table"))
         for table, sums in enumerate(counts)
     ]
     by_chunk = chunks.select("chunk", "part", "doc_ids", *text.Words._fields).groupBy("chunk")
@@ -187,21 +188,53 @@ def dense_ranks(keys: np.ndarray) -> np.ndarray:
     its low bits. Keys that differ in those bits alone are put in order afterwards.
     """
     low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
-    tagged = np.sort(keys & ~low_bits | np.arange(len(keys), dtype=np.uint64))
-    order = (tagged & low_bits).view(np.int64)
-    ordered = keys.take(order)
-    if (ordered[1:] < ordered[:-1]).any():
-        order = order.take(np.argsort(ordered, kind="stable"))
-        ordered = keys.take(order)
-    ranks = np.zeros(len(keys), np.intp)
-    ranks[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1])
+    tagged = keys & ~low_bits
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    is_new = np.ones(len(keys), bool)
+    is_new[1:] = (tagged[1:] ^ tagged[:-1]) > low_bits
+    tagged &= low_bits
+    order, alike = tagged.view(np.int64), np.flatnonzero(~is_new)
+    if (keys.take(order.take(alike)) != keys.take(order.take(alike - 1))).any():
+        unsure = np.flatnonzero(~(is_new & np.append(is_new[1:], True)))
+        order[unsure] = order[unsure][keys.take(order[unsure]).argsort(stable=True)]
+        is_new[alike] = keys.take(order.take(alike)) != keys.take(order.take(alike - 1))
+    is_new[:1] = False
+    ranks = np.empty(len(keys), np.intp)
+    ranks[order] = is_new.cumsum()
     return ranks
 
 
+def _binary(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """One value for each run of ``numbers`` between two ``offsets``."""
+    buffers = [None, pa.py_buffer(offsets * numbers.itemsize), pa.py_buffer(numbers)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
+def _numbers(runs: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(runs.to_pylist()), kind)
+
+
+def _count_columns(counts: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """The runs of ``counts`` between ``offsets`` in the form `_COUNTS`."""
+    large, small = np.flatnonzero(counts >= _LARGE), counts.astype(np.uint8)
+    small[large] = _LARGE
+    in_full = pa.ListArray.from_arrays(large.searchsorted(offsets), counts.take(large))
+    return _binary(small, offsets), in_full
+
+
+def _counts(rows: pa.Table) -> np.ndarray:
+    """The `_COUNTS` of all rows, end to end."""
+    small = _numbers(rows["counts"], np.uint8)
+    counts = small.astype(np.int64)
+    counts[small == _LARGE] = pc.list_flatten(rows["large"]).to_numpy()
+    return counts
+
+
 def _words(lengths: pa.Scalar, vocabulary: pa.Scalar, codes: pa.Scalar) -> text.Words:
     by_byte = np.frombuffer(codes.as_buffer(), np.uint8).reshape(4, -1)
     return text.Words(
         lengths.values.to_numpy(),
-        vocabulary.values.to_numpy().view(np.uint64),
+        np.frombuffer(vocabulary.as_py(), np.uint64),
         np.stack(by_byte, axis=1).ravel().view("<i4"),
     )

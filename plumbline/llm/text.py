@@ -12,7 +12,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,6 +24,7 @@ GAP = 0
 SLICE_BYTES = 512 << 10
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def ascii_lower(text: Column) -> Column:
@@ -109,15 +109,42 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array) -> Words:
     """Words are separated by ASCII white space, and A to Z count as lower case."""
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
-    encoded = pieces.values.dictionary_encode()
-    distinct = encoded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    codes = encoded.indices.to_numpy()
-    # White space at either end of a text leaves an empty piece.
-    empty = np.flatnonzero(codes == encoded.dictionary.index("").as_py())
-    offsets = pieces.offsets.to_numpy()
-    return Words(np.diff(offsets - empty.searchsorted(offsets)), hashes, np.delete(codes, empty))
+    lowered = pc.ascii_lower(texts.fill_null("")).cast(pa.large_binary())
+    parts = [_hashed_words(lowered[part].to_pylist()) for part in slices(texts) or [slice(0)]]
+    lengths, hashes = map(np.concatenate, zip(*parts, strict=True))
+    encoded = pa.array(hashes).dictionary_encode()
+    return Words(lengths, encoded.dictionary.to_numpy(), encoded.indices.to_numpy())
+
+
+def _hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """How many words each text has, and their hashes, which take in eight bytes at a time."""
+    content = np.frombuffer(b" ".join([b"", *texts, b" " * 8]), np.uint8)
+    is_blank = (content == SPACE) | (content - ord("\t") < 5)
+    edges = np.flatnonzero(is_blank[1:] != is_blank[:-1])
+    starts, sizes = edges[::2] + 1, edges[1::2] - edges[::2]
+    # This way no byte of a word is zero, so zeros can pad it.
+    windows = np.ndarray(len(content) - 7, "<u8", content ^ SPACE, strides=(1,))
+
+    def pieces(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return _mixed(windows[places] & _FIRST_BYTES.take(left, mode="clip"))
+
+    hashes, long = pieces(starts, sizes), np.flatnonzero(sizes > 8)
+    counts = (sizes[long] - 1) >> 3
+    owners, firsts = long.repeat(counts), offsets_of(counts)[:-1]
+    passed = 8 * (np.arange(1, len(owners) + 1) - firsts.repeat(counts))
+    later = _mixed(pieces(starts[owners] + passed, sizes[owners] - passed) + passed.view(np.uint64))
+    hashes[long] = _mixed(hashes[long] + np.add.reduceat(later, firsts))
+    return np.diff(starts.searchsorted(offsets_of([len(own) + 1 for own in texts]))), hashes
+
+
+def _mixed(keys: np.ndarray) -> np.ndarray:
+    """The SplitMix64 finaliser, in place."""
+    keys ^= keys >> 30
+    keys *= 0xBF58476D1CE4E5B9
+    keys ^= keys >> 27
+    keys *= 0x94D049BB133111EB
+    keys ^= keys >> 31
+    return keys
 
 
 class Folded(NamedTuple):

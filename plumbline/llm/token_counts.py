@@ -5,11 +5,11 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +19,17 @@ from plumbline.llm import text
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 # How the default vocabulary splits a text before it merges bytes.
 DEFAULT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Without its look-ahead it runs twice as fast, and differs only where blanks in a row precede text.
+_PLAIN_PATTERN = DEFAULT_PATTERN.replace(r"|\s+(?!\S)", "")
+_BLANK = r"\s\x0b\x85\p{Z}"
+_LAST_OF_BLANKS = rf"([{_BLANK}])([{_BLANK}][^{_BLANK}])"
 
 # The tokenizer's stack overflows on a million like characters, so long texts go in stretches.
 # These end before a word's leading space, where a token starts anyway, if there is one.
 _STRETCH_SIZE = 100_000
 _STRETCH = re.compile(rf".{{1,{_STRETCH_SIZE}}}(?= \S|\Z)|.{{1,{_STRETCH_SIZE}}}", re.DOTALL)
 
-# A task remembers words of up to 16 bytes in so many slots, 17 MB in all.
+# A worker remembers words of up to 16 bytes in so many slots, 17 MB in all.
 _SLOT_BITS, _KEY_BYTES = 20, 16
 # By a word's size, the bytes that fill its key. UTF-8 never has FF.
 _PADDING = np.triu(np.full((_KEY_BYTES + 1, _KEY_BYTES), 0xFF, np.uint8)).view(np.uint64)
@@ -44,17 +48,20 @@ def token_count(
     ``ranks_path`` is a tiktoken rank file on the machine that submits the job, by default
     `DEFAULT_RANKS` in the folder that the environment variable ``TOKENIZER_DIR`` names.
     """
-    encoding = spark.sparkContext.broadcast(_read_encoding(ranks_path, pattern))
+    encoding = _read_encoding(ranks_path, _PLAIN_PATTERN if pattern == DEFAULT_PATTERN else pattern)
+    by_word = spark.sparkContext.broadcast(_WordCounts(encoding))
     text.prepare_tasks(spark)
 
     @F.arrow_udf("long")
-    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        by_word = _WordCounts(encoding.value)
-        for texts in map(text.decoded, batches):
+    def count(texts: pa.Array) -> pa.Array:
+        counter, counts = by_word.value, np.empty(len(texts), np.int64)
+        for part in text.slices(texts):
+            strings = text.decoded(texts[part])
             if pattern == DEFAULT_PATTERN:
-                yield pa.array(by_word.of_texts(texts))
+                counts[part] = counter.of_texts(strings)
             else:
-                yield pa.array([_n_tokens(encoding.value, own) for own in texts], "int64")
+                counts[part] = [_n_tokens(counter.encoding, own) for own in strings]
+        return pa.array(counts)
 
     return count(content.cast("string"))
 
@@ -74,10 +81,14 @@ class _WordCounts:
     """
 
     def __init__(self, encoding: tiktoken.Encoding) -> None:
-        self._encoding = encoding
+        self.encoding = encoding
         self._keys = np.tile(_PADDING[0], (1 << _SLOT_BITS, 1))
         self._counts = np.zeros(1 << _SLOT_BITS, np.uint8)
 
+    def __reduce__(self) -> tuple:
+        """Only the vocabulary is broadcast. A worker's slots then last from task to task."""
+        return _WordCounts, (self.encoding,)
+
     def of_texts(self, texts: list[str]) -> np.ndarray:
         parts = [own.encode() for own in texts]
         offsets = text.offsets_of(list(map(len, parts)))
@@ -104,13 +115,21 @@ class _WordCounts:
         return counts
 
     def _tokenised(self, words: pa.Array) -> np.ndarray:
+        """Words are first cut where the look-ahead would cut them, so either pattern will do."""
+        if not pc.any(pc.match_substring_regex(words, _LAST_OF_BLANKS)).as_py():
+            return self._of_pieces(words)
+        marked = pc.replace_substring_regex(words, _LAST_OF_BLANKS, rf"\1{_SEPARATOR}\2")
+        pieces = pc.split_pattern(marked, _SEPARATOR)
+        return np.add.reduceat(self._of_pieces(pieces.values), pieces.offsets.to_numpy()[:-1])
+
+    def _of_pieces(self, words: pa.Array) -> np.ndarray:
         is_long = text.byte_sizes(words) > _STRETCH_SIZE
         strings, counts = words.to_numpy(zero_copy_only=False), np.empty(len(words), np.int64)
         joined = _SEPARATOR.join([*strings[~is_long], ""])
-        tokens = self._encoding.encode_to_numpy(joined, allowed_special="all")
-        ends = np.flatnonzero(tokens == self._encoding.max_token_value)
+        tokens = self.encoding.encode_to_numpy(joined, allowed_special="all")
+        ends = np.flatnonzero(tokens == self.encoding.max_token_value)
         counts[~is_long] = np.diff(ends, prepend=-1) - 1
-        counts[is_long] = [_n_tokens(self._encoding, word) for word in strings[is_long]]
+        counts[is_long] = [_n_tokens(self.encoding, word) for word in strings[is_long]]
         return counts
 
 

@@ -143,3 +143,13 @@ def test_equal_texts_cluster_by_their_hash_in_lower_case(spark):
     docs = table(spark, rows, "doc_id long, text string, source string")
     expected = spark.sql("SELECT xxhash64('Été z'), xxhash64('')").first()
     assert pack_documents(docs).toPandas().sort_values("doc_id").cluster.tolist() == list(expected)
+
+
+def test_counting_without_the_look_ahead_gives_the_same_counts(n_tokens):
+    plain = token_counts._read_encoding(None, token_counts._PLAIN_PATTERN)
+    chance, by_word = random.Random(4), token_counts._WordCounts(plain)
+    # Made up for the test: a jumble of every kind of white space and of what may follow it.
+    parts = [*filter(str.isspace, map(chr, range(0x3001))), *"\u180e\u200b\ufeff's1.aé語"]
+    parts += " \n" * 12
+    texts = ["".join(chance.choices(parts, k=chance.randint(0, 30))) for _ in range(5000)]
+    assert by_word.of_texts(texts).tolist() == [n_tokens(text) - 1 for text in texts]

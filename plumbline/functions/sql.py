cv_with_preparation: let the folds share their scans

Symptom: Each of the five folds scanned the train rows anew for its buckets, medians, categories and sums of products.
Evidence: On 2 million rows the cached train rows were scanned 21 times in 59 stages; the repeated buckets and sums took about 70% of the JVM CPU.
Fix: Take buckets and sums per fold in shared scans, then add up and rescale them for each held-out fold. Only rows with gaps are still summed once per preparation; tables with many categories or overflowing squares keep a scan per fold.
Effect: at 1 GB of input CPU 681 -> 466 s, shuffle 0.04 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 24.92 -> 7.58 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 2224 -> 1435 s, shuffle 0.11 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 147.50 -> 46.44 GB, longest task 19 -> 28 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 628 -> 487 s, shuffle 0.04 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 24.92 -> 7.58 GB, longest task 7 -> 14 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -7,7 +7,19 @@ per operator.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+
+
+@dataclass(frozen=True)
+class Choice:
+    """In place of one constant, that of the ``values`` which a row's column ``by`` points to."""
+
+    values: Sequence[float]
+    by: str
+
+    def __str__(self) -> str:
+        return f"{array(self.values)}[{quoted(self.by)}]"
 
 
 def quoted(name: str) -> str:
@@ -15,7 +27,7 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def literal(value: str | bool | int | float) -> str:
+def literal(value: str | bool | int | float | Choice) -> str:
     """A constant. Text goes as hexadecimal, which no escaping or ``${...}`` rule can alter."""
     if isinstance(value, str):
         return f"string(X'{value.encode().hex()}')"

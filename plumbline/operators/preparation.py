@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from plumbline.functions import sql
 from plumbline.functions.columns import numeric_columns, require_columns, with_expressions
 from plumbline.operators.categories import list_categories, with_list_position
-from plumbline.operators.summary import Summary, quantiles, summarize, value_buckets
+from plumbline.operators.summary import Buckets, Summary, quantiles, summarize, value_buckets
 from plumbline.session import in_parallel
 
 # Equal ratios can differ in their last bits, as filling reorders the arithmetic.
@@ -123,27 +123,47 @@ class Fitted(NamedTuple):
     feature_buckets: list[list[Summary]]
 
 
+class Scanned(NamedTuple):
+    """The `number_buckets` and the `list_categories` of some rows."""
+
+    buckets: Buckets
+    categories: dict[str, tuple[str, ...]]
+
+
+def number_buckets(
+    rows: DataFrame, label: str, numeric: Sequence[str], ratios: Sequence[Ratio], n_folds: int = 0
+) -> dict[str, list[Summary]]:
+    """The `value_buckets` of the numeric inputs, the parts of the ratios and the label."""
+    formulas = {part.name: part.formula for ratio in ratios for part in ratio.parts()}
+    return value_buckets(with_expressions(rows, formulas), [*numeric, *formulas, label], n_folds)
+
+
 def fit_preparation(
-    rows: DataFrame, label: str, inputs: Sequence[str], ratios: Sequence[Ratio] = ()
+    rows: DataFrame,
+    label: str,
+    inputs: Sequence[str],
+    ratios: Sequence[Ratio] = (),
+    known: Scanned | None = None,
 ) -> Fitted:
     """Learn from labelled ``rows``. An input whose type is not a number is categorical.
 
     Scales describe the filled values, yet need no scan after the medians are known: a fill is the
-    same in every row, so its effect follows from summaries that were taken without it.
+    same in every row, so its effect follows from summaries that were taken without it. What is
+    already ``known`` of the rows is not scanned for again.
     """
     require_columns(rows, [label, *inputs])
     numeric = numeric_columns(rows, inputs)
     parts = {ratio: ratio.parts() for ratio in ratios}
-    formulas = {part.name: part.formula for own in parts.values() for part in own}
+    categorical = [name for name in inputs if name not in numeric]
 
-    def scan_numbers() -> tuple[dict[str, list[Summary]], dict[str, float]]:
-        buckets = value_buckets(with_expressions(rows, formulas), [*numeric, *formulas, label])
+    def scan_numbers() -> tuple[Buckets, dict[str, float]]:
+        buckets = known.buckets if known else number_buckets(rows, label, numeric, ratios)
         return buckets, _medians(rows, {name: buckets[name] for name in numeric})
 
     (buckets, fills), categories = in_parallel(
         rows.sparkSession,
         scan_numbers,
-        lambda: list_categories(rows, [name for name in inputs if name not in numeric]),
+        lambda: known.categories if known else list_categories(rows, categorical),
     )
     labels, scales, measured = Summary.merge(buckets[label]), {}, {}
     for name, fill in fills.items():

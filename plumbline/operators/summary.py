@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_right
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -72,6 +72,13 @@ class Summary:
         return cls(n, mean, squares / n, lo, hi)
 
 
+@dataclass(frozen=True)
+class FoldSummary(Summary):
+    """Those of a bucket's values that belong to one fold."""
+
+    fold: int | None = None
+
+
 # Each column's occupied buckets in rising order.
 Buckets = Mapping[str, list[Summary]]
 
@@ -82,10 +89,34 @@ def summarize(rows: DataFrame, columns: Sequence[str]) -> dict[str, Summary]:
     return {name: Summary.merge(whole) for name, whole in zip(columns, parts)}
 
 
-def value_buckets(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[Summary]]:
-    """Each column's occupied buckets in rising order, in one scan."""
-    bucket = leading_bits("value", _BUCKET_BITS)
-    return dict(zip(columns, _bucket_summaries(rows, list(map(sql.finite, columns)), bucket)))
+def value_buckets(
+    rows: DataFrame, columns: Sequence[str], n_folds: int = 0
+) -> dict[str, list[Summary]]:
+    """Each column's occupied buckets in rising order, in one scan.
+
+    Given that the column ``fold`` has ``n_folds`` values, a bucket comes as one `FoldSummary` per
+    fold. Buckets are then about as many times wider, so that tasks hold no more totals.
+    """
+    bits = max(_BUCKET_BITS - math.ceil(math.log2(n_folds or 1)), 2)
+    values, bucket = list(map(sql.finite, columns)), leading_bits("value", bits)
+    return dict(zip(columns, _bucket_summaries(rows, values, bucket, n_folds)))
+
+
+def without_fold(buckets: Sequence[FoldSummary], fold: int) -> list[Summary]:
+    """From a column's buckets by fold, those of all other folds together."""
+    return _joined(bucket for bucket in buckets if bucket.fold != fold)
+
+
+def divide_at_medians(rows: DataFrame, buckets: Buckets, folds: Sequence[int]) -> Buckets:
+    """Refine buckets by fold until `quantiles` needs no scan for a median `without_fold`."""
+    buckets = dict(buckets)
+    while unsettled := [
+        (name, bucket) for name, own in buckets.items() for bucket in _hiding_medians(own, folds)
+    ]:
+        for (name, bucket), parts in zip(unsettled, _divide(rows, unsettled, len(folds))):
+            outside = [part for part in buckets[name] if not bucket.lo <= part.lo <= bucket.hi]
+            buckets[name] = sorted(outside + parts, key=lambda part: part.lo)
+    return buckets
 
 
 def quantiles(
@@ -149,7 +180,33 @@ def _select_ranks(
     return found
 
 
-def _divide(rows: DataFrame, buckets: Sequence[tuple[str, Summary]]) -> list[list[Summary]]:
+def _joined(buckets: Iterable[Summary]) -> list[Summary]:
+    """Merge those of the rising ``buckets`` whose ranges overlap."""
+    runs, reached = [], -math.inf
+    for bucket in buckets:
+        if bucket.lo > reached:
+            runs.append([])
+        runs[-1].append(bucket)
+        reached = max(reached, bucket.hi)
+    return [Summary.merge(run) for run in runs]
+
+
+def _hiding_medians(buckets: Sequence[FoldSummary], folds: Sequence[int]) -> list[Summary]:
+    """The buckets, over all folds, in which the median without some fold is not yet known."""
+    unknown = []
+    for fold in folds:
+        parts = without_fold(buckets, fold)
+        starts = list(accumulate((part.n for part in parts), initial=0))
+        ranks = (starts[-1] - 1) // 2, starts[-1] // 2
+        for part, start in zip(parts, starts):
+            if part.varies and any(start < rank < start + part.n - 1 for rank in ranks):
+                unknown.append(part.lo)
+    return [whole for whole in _joined(buckets) if any(whole.lo <= x <= whole.hi for x in unknown)]
+
+
+def _divide(
+    rows: DataFrame, buckets: Sequence[tuple[str, Summary]], n_folds: int = 0
+) -> list[list[Summary]]:
     """Divide each bucket in equal-width parts, or in single values once it is small."""
     if not buckets:
         return []
@@ -158,26 +215,28 @@ def _divide(rows: DataFrame, buckets: Sequence[tuple[str, Summary]]) -> list[lis
         number, lo, hi = f"double({sql.quoted(name)})", *map(sql.literal, (bucket.lo, bucket.hi))
         return f"if({number} >= {lo} AND {number} <= {hi}, {number}, NULL)"
 
-    value = F.col("value")
+    value, n_parts = F.col("value"), max(_BUCKET_PARTS // (n_folds or 1), 2)
     lo, width = per_column(b.lo for _, b in buckets), per_column(b.hi - b.lo for _, b in buckets)
     is_small = per_column(b.n <= _BUCKET_PARTS for _, b in buckets)
-    part = F.when(is_small, value).otherwise(F.floor((value - lo) / width * _BUCKET_PARTS))
-    return _bucket_summaries(rows, [inside(*bucket) for bucket in buckets], part)
+    part = F.when(is_small, value).otherwise(F.floor((value - lo) / width * n_parts))
+    return _bucket_summaries(rows, [inside(*bucket) for bucket in buckets], part, n_folds)
 
 
 def _bucket_summaries(
-    rows: DataFrame, values: Sequence[str], bucket: Column
+    rows: DataFrame, values: Sequence[str], bucket: Column, n_folds: int = 0
 ) -> list[list[Summary]]:
     """Summarise each SQL expression per ``bucket``, an order-keeping function of ``value``."""
     if not values:
         return []
+    kind, by = (FoldSummary, ["fold"]) if n_folds else (Summary, [])
     totals = (
-        rows.select(stack(values))
+        rows.select(stack(values), *by)
         .where("value IS NOT NULL")
-        .groupBy("column_no", scattered(bucket))
+        .groupBy("column_no", scattered(bucket), *by)
         .agg(F.count("value"), F.avg("value"), F.var_pop("value"), F.min("value"), F.max("value"))
     )
+    columns = totals.toArrow().to_pydict().values()
     summaries: list[list[Summary]] = [[] for _ in values]
-    for column_no, _, *statistics in zip(*totals.toArrow().to_pydict().values()):
-        summaries[column_no].append(Summary(*statistics))
+    for column_no, _, *fold, n, mean, variance, lo, hi in zip(*columns):
+        summaries[column_no].append(kind(n, mean, variance, lo, hi, *fold))
     return [sorted(parts, key=lambda part: part.lo) for parts in summaries]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from plumbline.functions.hashing import fold_number
 from plumbline.operators.cleaning import keep_labelled
 from plumbline.operators.moments import Moments, collect_fold_moments, collect_moments, product_sums
-from plumbline.operators.preparation import Preparation, Ratio, fit_preparation
+from plumbline.operators.preparation import Preparation, Ratio, Scanned, fit_preparation
 from plumbline.operators.summary import Summary
 
 DEFAULT_SEED = 42
@@ -47,12 +47,13 @@ class TrainingSet:
         key: str | None = None,
         seed: int = DEFAULT_SEED,
         folds: int = FOLDS,
+        known: Scanned | None = None,
     ) -> TrainingSet:
-        """Fit the preparation on those ``rows`` that have a label."""
+        """Fit the preparation on those ``rows`` that have a label, using what is ``known``."""
         if label in inputs:
             raise ValueError(f"the label {label} cannot also be an input")
         rows = keep_labelled(rows, label)
-        preparation, labels, buckets = fit_preparation(rows, label, inputs, ratios)
+        preparation, labels, buckets = fit_preparation(rows, label, inputs, ratios, known)
         if not labels.n:
             raise ValueError("there are no labelled rows to train on")
         if key:
